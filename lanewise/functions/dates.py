@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,6 +36,16 @@ def in_calendar(moment: str) -> Column:
     return within(moment, CALENDAR_START, CALENDAR_END)
 
 
+def on_days(days: Sequence[date]) -> Column:
+    """Whether a row came with the drop of one of these days."""
+    return F.expr(f"run_date IN ({date_literals(days) or 'NULL'})")
+
+
+def date_literals(days: Sequence[date]) -> str:
+    """The days as a comma-separated list in SQL."""
+    return ", ".join(f"DATE '{day}'" for day in days)
+
+
 def in_event_window(window_days: int) -> Column:
     """Whether an event row is dated within the ``window_days`` days that end on its drop's date."""
     return F.expr(f"datediff(run_date, date(event_time)) BETWEEN 0 AND {window_days - 1}")
@@ -61,6 +72,11 @@ def date_parts(moment: str, *parts: str, **renamed: str) -> list[Column]:
     return [F.expr(f"{_DATE_PARTS[part].format(day=day)} AS {name}") for name, part in wanted.items()]
 
 
+def week_start(moment: str) -> Column:
+    """The Monday on or before a date or time."""
+    return F.expr(f"trunc(date({moment}), 'week')")
+
+
 def days_between(start: str, end: str) -> Column:
     """Calendar days from ``start`` to ``end``; the time of day plays no part."""
     return F.expr(f"datediff(date({end}), date({start}))")

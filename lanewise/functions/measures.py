@@ -47,3 +47,8 @@ def each_that_holds(conditions: Mapping[str, Column | str]) -> Column:
     """Generator: one row with the name of each condition that holds."""
     names = F.array(*(F.when(as_column(test), name) for name, test in conditions.items()))
     return F.explode(F.array_compact(names))
+
+
+def each_of(names: Iterable[object]) -> Column:
+    """Generator: one row for each of a few fixed names."""
+    return F.explode(F.lit([str(name) for name in names]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.schema import DIM_CUSTOMER, DIM_SERVICE_LEVEL, DIM_WAREHOUSE, Dimension, Feed
+from lanewise.schema import DIM_CUSTOMER, DIM_SERVICE_LEVEL, DIM_WAREHOUSE, ORDERS, Dimension, Feed
 from lanewise.sources.records import Records
 
 # Attributes whose own names would clash or mislead once several dimensions share a row.
@@ -19,14 +19,17 @@ REPORT_NAMES = {
 def described(rows: DataFrame, records: Records, *dimensions: Dimension, feed: Feed | None = None) -> DataFrame:
     """``rows`` with the attributes of each dimension. An unlisted code serves as its own name.
 
-    Spark broadcasts a dimension while its measured size allows and shuffles it beyond that. For
-    that case, name the ``feed`` whose records the rows are, so that its hot codes are spread out.
-    Rows that were already aggregated by the code need none.
+    ``feed`` is the one that the codes come from; see :meth:`Records.look_up`.
     """
     for dimension in dimensions:
-        members = records.members(dimension).withColumnsRenamed(REPORT_NAMES.get(dimension, {}))
-        if feed is None:
-            rows = rows.join(members, dimension.key, "left")
-        else:
-            rows = records.skew(feed).join(rows, members, dimension.key, "left")
+        rows = records.look_up(rows, _attributes(records, dimension), dimension.key, feed)
     return rows.withColumns({d.label: F.expr(f"coalesce({d.label}, {d.key[0]})") for d in dimensions})
+
+
+def with_listed_service_level(orders: DataFrame, records: Records) -> DataFrame:
+    """The orders whose service level is listed, with its attributes."""
+    return records.look_up(orders, _attributes(records, DIM_SERVICE_LEVEL), DIM_SERVICE_LEVEL.key, ORDERS, "inner")
+
+
+def _attributes(records: Records, dimension: Dimension) -> DataFrame:
+    return records.members(dimension).withColumnsRenamed(REPORT_NAMES.get(dimension, {}))

@@ -1,8 +1,7 @@
-"""General DataFrame helpers: picking one version of a record, aggregating, stacking, literal rows."""
+"""General DataFrame helpers: aggregating, picking one version of a record, stacking, fitting a schema."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,17 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """One row per key: the first in ``order``, such as ``"run_date DESC"``. Ties must be copies.
-
-    Spark turns this into a limit per group that each task applies before the shuffle. A key with
-    a vast number of copies or versions therefore reaches its reducer as one row per input task.
-    """
-    position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{position} AS position").where("position = 1").drop("position")
-
-
-def aggregate(rows: DataFrame, keys: Sequence[Column | str], **measures: Column | str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Column | str) -> DataFrame:
     """``rows.groupBy(keys).agg(...)`` with each measure given as ``name="sum(x)"`` or as a column."""
     named = [
         F.expr(f"{measure} AS {name}") if isinstance(measure, str) else measure.alias(name)
@@ -30,38 +19,52 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], **measures: Column
     return rows.groupBy(*keys).agg(*named)
 
 
+def over(keys: Sequence[str], order: str | None = None) -> str:
+    """The SQL window clause for the rows of one key, in the given ``order`` if there is one."""
+    ordered = f" ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(dict.fromkeys(keys))}{ordered})"
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """One row per key: the one with the highest ``by``. Rows that tie must be copies.
+
+    This is an aggregate and not a window, so each task reduces a key to one row before the shuffle.
+    """
+    return aggregate(rows, key, **{name: f"max_by({name}, {by})" for name in rows.columns if name not in key})
+
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """One row per key: the one with the lowest ``by``. See :func:`latest_per_key`."""
+    return aggregate(rows, key, **{name: f"min_by({name}, {by})" for name in rows.columns if name not in key})
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, in its order and types. Absent ones are null."""
-    present = set(rows.columns)
+def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
+    """The columns of ``schema``, in its order and types. Those that ``rows`` lacks are null."""
+    present = rows.columns
 
     def fitted(column: T.StructField) -> str:
         value = f"`{column.name}`" if column.name in present else "NULL"
         return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
-    return rows.selectExpr(*map(fitted, schema))
+    others = [f"`{name}`" for name in present if keep_others and name not in schema.names]
+    return rows.selectExpr(*map(fitted, schema), *others)
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """No rows, in a way that the optimizer sees, so that it drops the joins to them."""
-    return conform(spark.range(0), schema).limit(0)
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row to select literals from. Unlike ``createDataFrame`` it needs no Python worker."""
+    return spark.range(0, 1, numPartitions=1)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """A handful of rows as one literal, which needs no Python worker on the executors."""
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(schema))))
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a way that the optimizer sees, so that it drops the joins to them."""
+    return conform(one_row(spark), schema).limit(0)
 
 
 def row_counts(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per frame: its name in the column ``label``, and its ``row_count``."""
     return stack(rows.selectExpr(f"'{name}' AS {label}", "count(*) AS row_count") for name, rows in frames.items())
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a frame's size. It comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import rate
 from lanewise.functions.otif import lane_name
-from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate
-from lanewise.schema import DIM_CARRIER, DIM_WAREHOUSE, LINE_KEY, ORDERS
+from lanewise.schema import LINE_KEY, ORDERS
 from lanewise.sources.records import Records
 
 LINE_STATUS_COLUMNS = [
@@ -64,14 +63,14 @@ def _performance(shipped_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("otif_rate", rate("otif_lines", "order_lines"))
 
 
-def carrier_performance(shipped_legs: DataFrame, records: Records) -> DataFrame:
+def carrier_performance(shipped_legs: DataFrame) -> DataFrame:
     """OTIF per carrier name, from ``status.shipped_leg_status``. Namesakes form one row."""
-    return _performance(described(shipped_legs, records, DIM_CARRIER), ["carrier_name"])
+    return _performance(shipped_legs, ["carrier_name"])
 
 
-def warehouse_performance(shipped_legs: DataFrame, records: Records) -> DataFrame:
+def warehouse_performance(shipped_legs: DataFrame) -> DataFrame:
     """OTIF per warehouse name, from ``status.shipped_leg_status``. Namesakes form one row."""
-    return _performance(described(shipped_legs, records, DIM_WAREHOUSE), ["warehouse_name"])
+    return _performance(shipped_legs, ["warehouse_name"])
 
 
 def lane_performance(shipped_legs: DataFrame) -> DataFrame:

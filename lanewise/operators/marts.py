@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import date_parts, days_between, in_calendar, whole_hours_between
 from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
-from lanewise.operators.attributes import REPORT_NAMES, described
+from lanewise.operators.attributes import described, with_listed_service_level
 from lanewise.schema import (
-    DIM_CARRIER,
     DIM_CUSTOMER,
     DIM_PRODUCT,
-    DIM_SERVICE_LEVEL,
-    DIM_WAREHOUSE,
     EVENTS,
+    LANE_DETAILS,
     LANE_KEY,
     LINE_KEY,
     ORDER_LINES,
@@ -74,7 +72,7 @@ def order_delivery(records: Records) -> DataFrame:
 def order_attributes(records: Records) -> DataFrame:
     """Mart rows with the attributes that describe them. No tracking event is read."""
     legs = status.legs(records, _shipments_with_lanes(records))
-    rows = records.skew(SHIPMENT_LINES).join(legs, status.promised_lines(records), LINE_KEY, "right")
+    rows = records.salt(LINE_KEY, SHIPMENT_LINES).join(legs, status.promised_lines(records), "right")
     rows = _with_line_attributes(_of_listed_orders(rows, records, customers=True), records)
     return rows.selectExpr(*MART_KEY, *ATTRIBUTE_COLUMNS)
 
@@ -89,26 +87,22 @@ def wide_mart(records: Records) -> DataFrame:
 
 def tracking_events(records: Records) -> DataFrame:
     """Each event of a known shipment, dated within the calendar, with the shipment's description."""
-    shipments = _named_shipments(records).withColumn("lane_name", lane_name())
+    shipments = status.named_shipments(records).withColumn("lane_name", lane_name())
     # The event's time is part of its key, so this filter runs at the scan, before versions are resolved.
-    events = records.current(EVENTS, next_key=["shipment_id"]).where(in_calendar("event_time"))
-    return (
-        records.skew(EVENTS)
-        .join(events, shipments, ["shipment_id"])
-        .select(
-            *_among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
-            F.expr("date(event_time) AS event_date"),
-            *date_parts("event_time", event_year="year", event_month="month", event_day_of_week="day_of_week"),
-            F.expr("hour(event_time) AS event_hour"),
-            "shipment_created_at",
-            "actual_ship_at",
-            "carrier_name",
-            "warehouse_name",
-            "origin_city",
-            "dest_city",
-            "lane_name",
-            whole_hours_between("actual_ship_at", "event_time").alias("hours_since_ship"),
-        )
+    events = records.joined(EVENTS, ["shipment_id"], shipments, how="inner").where(in_calendar("event_time"))
+    return events.select(
+        *_among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
+        F.expr("date(event_time) AS event_date"),
+        *date_parts("event_time", event_year="year", event_month="month", event_day_of_week="day_of_week"),
+        F.expr("hour(event_time) AS event_hour"),
+        "shipment_created_at",
+        "actual_ship_at",
+        "carrier_name",
+        "warehouse_name",
+        "origin_city",
+        "dest_city",
+        "lane_name",
+        whole_hours_between("actual_ship_at", "event_time").alias("hours_since_ship"),
     )
 
 
@@ -124,20 +118,16 @@ def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> Dat
     This join comes last, so that the rows leave it grouped by order and the roll-ups count distinct
     orders without another shuffle.
     """
-    levels = records.members(DIM_SERVICE_LEVEL).withColumnsRenamed(REPORT_NAMES[DIM_SERVICE_LEVEL])
-    orders = records.current(ORDERS).drop("run_date").join(levels, "service_level_code")
+    orders = with_listed_service_level(status.order_headers(records), records)
     if customers:
         orders = described(orders, records, DIM_CUSTOMER, feed=ORDERS)
     rows = rows.where(in_calendar("order_line_created_at"))
-    return records.skew(ORDER_LINES, SHIPMENT_LINES).join(rows, orders, ["order_id"])
-
-
-def _named_shipments(records: Records) -> DataFrame:
-    return described(status.shipment_headers(records), records, DIM_CARRIER, DIM_WAREHOUSE)
+    return records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES).join(rows, orders)
 
 
 def _shipments_with_lanes(records: Records) -> DataFrame:
-    return records.skew(SHIPMENTS).join(_named_shipments(records), records.lanes(), LANE_KEY, "left")
+    """Shipments with the regions and distance of their lane, in place of their own."""
+    return records.look_up(status.named_shipments(records).drop(*LANE_DETAILS), records.lanes(), LANE_KEY, SHIPMENTS)
 
 
 def _with_lateness(rows: DataFrame, shipments: bool) -> DataFrame:

@@ -119,3 +119,13 @@ def customer_metrics(rows: DataFrame, records: Records) -> DataFrame:
     }
     groups = aggregate(described(per_customer, records, DIM_CUSTOMER), keys, **totals)
     return groups.select(*keys, *date_parts(PROMISED, "year", "month", "month_name"), *totals)
+
+
+ROLLUPS: dict[str, Callable[[DataFrame, Records], DataFrame]] = {
+    "daily_metrics": lambda rows, _: daily_metrics(rows),
+    "carrier_metrics": carrier_metrics,
+    "warehouse_metrics": warehouse_metrics,
+    "lane_metrics": lane_metrics,
+    "customer_metrics": customer_metrics,
+    "service_level_metrics": service_level_metrics,
+}

@@ -1,104 +1,144 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
 
 Logistics data has such keys: the catch-all shipment that unreadable labels are booked on, the
-biggest customer, the best-selling product. Adaptive execution splits a skewed join only when both
-sides come straight from a shuffle, and here one side nearly always comes from the step that picks
-each record's latest version. So hot keys are looked for up front, and salted.
+biggest customer, a row that a broken sender repeats without end. Adaptive execution splits a skewed
+join only when both sides come straight from a shuffle, and never splits a window. Here one side
+nearly always comes from the step that picks each record's latest version. So hot keys are looked
+for up front, in a sample, and salted. What the sample finds decides only how the work is divided,
+never what it returns.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.frames import aggregate, estimated_bytes, literal_rows
+from lanewise.operators.frames import aggregate, over, stack
+from lanewise.operators.sizes import estimated_bytes, is_small
 
-# A table smaller than this fits into one task whole, so none of its keys can be a burden.
-SMALL_TABLE_BYTES = 16 * 2**20
-
-# How much of a table to look at for each shuffle partition: about a thousand rows.
+# How much of a table to sample for each shuffle partition: about a thousand rows.
 SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 
-# A key is cut into slices once it would fill more than this share of an average partition.
-SLICE_SHARE = 0.25
+# A key is hot, and is cut into slices, once it would fill a quarter of an average partition.
+SLICES_PER_PARTITION = 4
 
 
-class Skew:
-    """The hot keys of one table, found on first use, and joins that spread them over many tasks.
+@dataclass(frozen=True)
+class Salt:
+    """How to spread the rows of one table for work by the columns ``on``.
 
-    ``rows`` should be a plain scan, because it is read once more for each set of join columns.
-    ``row_key`` tells the rows of one hot key apart. Which keys are found to be hot decides only
-    how work is divided, never what a join returns.
+    The rows of a hot key are dealt out over ``slices`` by their ``record_key``. Without hot keys,
+    every method falls back to the plain join or window.
     """
 
-    def __init__(self, rows: DataFrame, row_key: Sequence[str]) -> None:
-        self._rows = rows
-        self._row_key = row_key
-        self._found: dict[tuple[str, ...], DataFrame | None] = {}
+    on: list[str]
+    record_key: list[str]
+    hot_hashes: tuple[int, ...] = ()
+    slices: int = 1
+    has_hot_record: bool = False
 
-    def hot_keys(self, on: Sequence[str]) -> DataFrame | None:
-        """The hot values of ``on`` with the number of ``slices`` each needs, or None without any.
+    @classmethod
+    def measure(cls, rows: DataFrame, on: Sequence[str], record_key: Sequence[str]) -> Salt:
+        """Look for hot keys in a sample of ``rows``, which should be a plain scan.
 
-        Each holds over ``SLICE_SHARE`` of a partition, so there are at most four per shuffle
-        partition, whatever the table's size. That bound is what allows the broadcast.
-        """
-        if tuple(on) not in self._found:
-            self._found[tuple(on)] = self._find_hot_keys(on)
-        return self._found[tuple(on)]
-
-    def _find_hot_keys(self, on: Sequence[str]) -> DataFrame | None:
-        size = estimated_bytes(self._rows)
-        if size <= SMALL_TABLE_BYTES:
-            return None
-        spark = self._rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / size)
-        counts = self._rows.select(*on).sample(fraction, seed=0).groupBy(*on).count()
-        rows_per_slice = counts.select(F.sum("count") * SLICE_SHARE / partitions).scalar()
-        sliced = counts.select(*on, F.ceil(F.col("count") / rows_per_slice).alias("slices"))
-        hot = sliced.where(F.col("slices") > 1).collect()
-        return F.broadcast(literal_rows(spark, hot, sliced.schema)) if hot else None
-
-    def join(self, many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``many.join(one, on, how)``, where ``many`` derives from this table.
-
-        ``one`` has one row per key, or a few. The rows of a hot key in ``many`` are dealt out over
-        its slices and its rows in ``one`` are repeated for each slice. ``how`` is ``inner``,
-        ``left``, ``left_semi``, ``left_anti`` or ``right``. For ``right``, ``many`` must still hold
-        every key of this table, so that a hot key is known to have a match.
+        There is room for only a few hot keys per shuffle partition, whatever the table's size, and
+        no more than that many counts are fetched.
         """
-        on = list(on)
-        hot = self.hot_keys(on)
-        if hot is None:
-            return many.join(one, on, how)
-        slices = F.coalesce("slices", F.lit(1))
-        dealt = many.join(hot, on, "left").select(
-            *many.columns,
-            F.pmod(F.xxhash64(*self._row_key), slices).alias("slice"),
-            F.lit(True).alias("is_matched"),
+        on, record_key = list(on), list(record_key)
+        if is_small(rows):
+            return cls(on, record_key)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_slices = SLICES_PER_PARTITION * partitions
+        fraction = min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / estimated_bytes(rows))
+        sample = rows.sample(fraction, seed=0).selectExpr(f"{_hash(on)} AS key", f"{_hash(record_key)} AS record")
+        largest = sample.rollup("key", "record").count().orderBy(F.desc("count")).take(1 + 2 * all_slices)
+        slice_rows = largest[0]["count"] / all_slices if largest else 0
+        hot = [group for group in largest if group.key is not None and group["count"] > slice_rows]
+        return cls(
+            on,
+            record_key,
+            hot_hashes=tuple(sorted({group.key for group in hot})),
+            slices=math.ceil(hot[0]["count"] / slice_rows) if hot else 1,
+            has_hot_record=any(group.record is not None for group in hot),
         )
-        repeated = one.join(hot, on, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        joined = dealt.join(repeated, [*on, "slice"], how)
-        if how == "right":
-            joined = joined.where(F.col("is_matched") | F.col("slices").isNull())
-        return joined.drop("slice", "slices", "is_matched")
-
-    def cluster(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Bring each key's rows together, unless a key is hot.
 
-        Later steps on ``on``, or on a longer key that contains it, then need no shuffle of their own.
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which to join or group the results of :meth:`deal` and :meth:`repeat`."""
+        return [*self.on, "salt"] if self.hot_hashes else self.on
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row of this table its ``salt``. All versions of a record get the same one."""
+        if not self.hot_hashes:
+            return rows
+        return rows.withColumn("salt", self._if_hot(f"int(pmod({_hash(self.record_key)}, {self.slices}))"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Prepare the other side of a join: the rows of a hot key are repeated for each ``salt``."""
+        if not self.hot_hashes:
+            return rows
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._if_hot(str(self.slices - 1)))))
+
+    def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
+        """``many.join(one, on, how)``, where ``many`` derives from this table and ``one`` has few rows per key."""
+        if how == "right" and self.hot_hashes:
+            unmatched = one.join(many.select(*self.on).distinct(), self.on, "left_anti")
+            return stack([self.join(many, one), unmatched])
+        joined = self.deal(many).join(self.repeat(one), self.keys, how)
+        return joined.drop("salt") if self.hot_hashes else joined
+
+    def fold_hot_copies(self, rows: DataFrame) -> DataFrame:
+        """Raw rows, each with the number of ``copies`` that it stands for.
+
+        No salt can part the copies of one row. If there are too many of them for a task, equal
+        rows are combined ahead of the shuffle. Otherwise that extra shuffle is saved.
         """
-        return rows.repartition(*on) if self.hot_keys(on) is None else rows
+        if self.has_hot_record:
+            return aggregate(rows, rows.columns, copies="count(*)")
+        return rows.selectExpr("*", "1L AS copies")
 
-    def with_totals(self, rows: DataFrame, on: Sequence[str], **totals: str) -> DataFrame:
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle raw rows once for all later steps by :attr:`keys` or more. Copies may be dropped."""
+        return self.deal(self.fold_hot_copies(rows).drop("copies")).repartition(*self.keys)
+
+    def with_totals(self, rows: DataFrame, **totals: str) -> DataFrame:
         """Each row with aggregates over all rows of its key, given as ``name="sum(x)"``.
 
         A window does this in one pass but takes a whole key into one task. So when a key is hot,
         the totals are aggregated apart and joined back.
         """
-        if self.hot_keys(on) is not None:
-            return self.join(rows, aggregate(rows, on, **totals), on)
-        window = f"OVER (PARTITION BY {', '.join(on)})"
-        return rows.selectExpr("*", *(f"{total} {window} AS {name}" for name, total in totals.items()))
+        if self.hot_hashes:
+            return self.join(rows, aggregate(rows, self.on, **totals))
+        return rows.selectExpr("*", *(f"{total} {over(self.on)} AS {name}" for name, total in totals.items()))
+
+    def time_slice(self, moment: str) -> Column:
+        """A salt that keeps rows in time order: the minute of ``moment`` for a hot key, else 0."""
+        minute = f"coalesce(timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', {moment}), 0)"
+        return self._if_hot(minute) if self.hot_hashes else F.lit(0)
+
+    def with_running_sum(self, rows: DataFrame, name: str, value: str, moment: str) -> DataFrame:
+        """Each row with the sum of ``value`` over its key's rows up to and including its ``moment``.
+
+        A hot key is summed minute by minute, and each minute starts from the total of those before.
+        """
+        if not self.hot_hashes:
+            return rows.selectExpr("*", f"sum({value}) {over(self.on, moment)} AS {name}")
+        keys = [*self.on, "slice"]
+        sliced = rows.withColumn("slice", self.time_slice(moment))
+        carried = aggregate(sliced, keys, subtotal=f"sum({value})").selectExpr(
+            *keys, f"sum(subtotal) {over(self.on, 'slice')} - subtotal AS carried"
+        )
+        running = f"carried + sum({value}) {over(keys, moment)} AS {name}"
+        return sliced.join(carried, keys).selectExpr(*rows.columns, running)
+
+    def _if_hot(self, value: str) -> Column:
+        hashes = ", ".join(f"{number}L" for number in self.hot_hashes)
+        return F.expr(f"if({_hash(self.on)} IN ({hashes}), {value}, 0)")
+
+
+def _hash(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(names)})"

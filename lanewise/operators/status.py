@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lanewise.functions.otif import IS_DELIVERY, otif_flags
+from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate
-from lanewise.schema import EVENTS, LINE_KEY, ORDER_LINES, ORDERS, PROMISES, SHIPMENT_LINES, SHIPMENTS, Feed
+from lanewise.schema import (
+    DIM_CARRIER,
+    DIM_WAREHOUSE,
+    EVENTS,
+    LINE_KEY,
+    ORDER_LINES,
+    ORDERS,
+    PROMISES,
+    SHIPMENT_LINES,
+    SHIPMENTS,
+    Dimension,
+    Feed,
+)
 from lanewise.sources.records import Records
 
 # What an order line takes from its legs. The first delivery decides, even if more is to follow.
@@ -21,21 +34,28 @@ def first_deliveries(records: Records) -> DataFrame:
     return aggregate(records.versions(EVENTS).where(IS_DELIVERY), ["shipment_id"], delivered_at="min(event_time)")
 
 
+def order_headers(records: Records) -> DataFrame:
+    """One row per order, ready to be joined to the records of another feed."""
+    return records.current(ORDERS).drop("run_date")
+
+
 def shipment_headers(records: Records) -> DataFrame:
     """One row per shipment, ready to be joined to the records of another feed."""
     return records.current(SHIPMENTS).drop("run_date")
 
 
+def named_shipments(records: Records) -> DataFrame:
+    """The :func:`shipment_headers` with the attributes of their carrier and warehouse."""
+    return described(shipment_headers(records), records, DIM_CARRIER, DIM_WAREHOUSE, feed=SHIPMENTS)
+
+
 def legs(records: Records, *per_shipment: DataFrame) -> DataFrame:
     """One row per leg, which is an order line's quantity on one shipment.
 
     Each of ``per_shipment`` has at most one row per ``shipment_id`` and adds its columns, null for
     the shipments that it lacks.
     """
-    rows = records.current(SHIPMENT_LINES, next_key=["shipment_id"]).drop("run_date")
-    for facts in per_shipment:
-        rows = records.skew(SHIPMENT_LINES).join(rows, facts, ["shipment_id"], "left")
-    return rows
+    return records.joined(SHIPMENT_LINES, ["shipment_id"], *per_shipment).drop("run_date")
 
 
 def promised_lines(records: Records) -> DataFrame:
@@ -61,17 +81,18 @@ def leg_status(records: Records, *per_shipment: DataFrame, keep_unshipped: bool
 
     With ``keep_unshipped``, a line without legs appears once, with null in the legs' columns.
     """
-    skew = records.skew(SHIPMENT_LINES)
-    totalled = skew.with_totals(legs(records, first_deliveries(records), *per_shipment), LINE_KEY, **LINE_TOTALS)
-    joined = skew.join(totalled, promised_lines(records), LINE_KEY, "right" if keep_unshipped else "inner")
+    salt = records.salt(LINE_KEY, SHIPMENT_LINES)
+    totalled = salt.with_totals(legs(records, first_deliveries(records), *per_shipment), **LINE_TOTALS)
+    joined = salt.join(totalled, promised_lines(records), "right" if keep_unshipped else "inner")
     return joined.withColumns(otif_flags())
 
 
-def shipped_leg_status(records: Records) -> DataFrame:
-    """The :func:`leg_status` of the legs whose shipment is known, with that shipment's columns."""
-    return leg_status(records, shipment_headers(records)).where("shipment_created_at IS NOT NULL")
+def shipped_leg_status(records: Records, *dimensions: Dimension) -> DataFrame:
+    """The :func:`leg_status` of the legs whose shipment is known, with its columns and those of ``dimensions``."""
+    shipments = described(shipment_headers(records), records, *dimensions, feed=SHIPMENTS)
+    return leg_status(records, shipments.selectExpr("*", "true AS has_shipment")).where("has_shipment")
 
 
-def with_orders(rows: DataFrame, records: Records, feed: Feed = ORDER_LINES, how: str = "inner") -> DataFrame:
-    """``rows``, which derive from ``feed``, with the columns of their order."""
-    return records.skew(feed).join(rows, records.current(ORDERS).drop("run_date"), ["order_id"], how)
+def with_orders(rows: DataFrame, records: Records, feed: Feed = ORDER_LINES) -> DataFrame:
+    """Those of ``rows`` whose order is known, with its columns. The rows derive from ``feed``."""
+    return records.salt(["order_id"], feed).join(rows, order_headers(records))

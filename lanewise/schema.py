@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
+DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 KILOMETRES = T.DecimalType(8, 2)
 TEXT = T.StringType()
@@ -22,6 +23,7 @@ TIME = T.TimestampNTZType()
 LINE_KEY = ["order_id", "line_number"]
 LANE_KEY = ["origin_country", "origin_city", "dest_country", "dest_city"]
 LANE_DETAILS = ["origin_region", "dest_region", "distance_km"]
+EVENT_DETAILS = ["ingested_at", "event_city", "event_country"]
 
 
 def columns(optional: Collection[str] = (), **types: T.DataType) -> T.StructType:
@@ -31,7 +33,10 @@ def columns(optional: Collection[str] = (), **types: T.DataType) -> T.StructType
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table with an optional natural ``key``, ``surrogate`` id and ``partition`` column."""
+    """A table with an optional natural ``key``, ``surrogate`` id and ``partition`` column.
+
+    Only tables whose rows never change are partitioned, so that a key stays in its partition.
+    """
 
     name: str
     schema: T.StructType = field(repr=False)
@@ -66,6 +71,11 @@ class Feed(Table):
     value_lists: dict[str, tuple[str, ...]] = field(default_factory=dict)
     immutable: bool = False
 
+    @property
+    def first_join_key(self) -> list[str]:
+        """The columns by which the feed's rows are first shuffled: its first parent's key, or its own."""
+        return self.parents[0].key if self.parents else self.key
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Dimension(Table):
@@ -306,15 +316,14 @@ def _fact(
 
     A fact keeps the feed's codes beside the ids they resolve to. They cost next to nothing in
     Parquet and save a join in most reports. ``first_run_date`` and ``last_run_date`` are the
-    earliest and the latest drop that the stored row was taken from.
+    earliest and the latest drop that the stored row was taken from; a backfilled event has neither.
     """
     kept = [column for column in feed.schema if column.name not in ("run_date", *LANE_DETAILS)]
     ids = [surrogate] if surrogate else []
     ids += ["order_line_id"] if ORDER_LINES in feed.parents else []
     ids += [dimension.surrogate for dimension in dimensions]
-    derived = columns(
-        **dict.fromkeys(ids, BIGINT), **dict.fromkeys(date_ids, INT), first_run_date=DATE, last_run_date=DATE
-    )
+    run_dates = dict.fromkeys(["first_run_date", "last_run_date"], DATE)
+    derived = columns(**dict.fromkeys(ids, BIGINT), **dict.fromkeys(date_ids, INT), **run_dates, optional=run_dates)
     return Fact(
         feed.name.replace("stg_", "fact_"),
         T.StructType([*kept, *derived]),
@@ -373,17 +382,24 @@ TABLE_AUDIT = Table(
         updated_rows=BIGINT,
         unchanged_rows=BIGINT,
         rejected_rows=BIGINT,
+        affected_rows=BIGINT,
         created_at=TIME,
     ),
     key=["run_id", "table_name"],
 )
+LANDING_AUDIT = Table(
+    "stg_landing_audit",
+    columns(
+        table_name=TEXT, run_date=DATE, received_rows=BIGINT, copy_rows=BIGINT, rejected_rows=BIGINT, staged_rows=BIGINT
+    ),
+    key=["table_name", "run_date"],
+)
 
 # The key columns of all feeds together. Each feed fills its own and leaves the others null.
 ANY_RECORD_KEY = [*LINE_KEY, *EVENTS.key]
 FEED_COLUMN_TYPES = {column.name: column.dataType for feed in FEEDS for column in feed.schema}
 
-QUARANTINE = Table(
-    "etl_quarantine",
-    columns(table_name=TEXT, reason=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES),
-    key=["table_name", "run_date", *ANY_RECORD_KEY],
-)
+# Whole rows of any feed that the load, or the landing in staging, turned away.
+_REJECTED_ROW = columns(table_name=TEXT, reason=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES)
+LOAD_QUARANTINE = Table("etl_quarantine", _REJECTED_ROW)
+STAGING_QUARANTINE = Table("stg_quarantine", _REJECTED_ROW)

@@ -46,10 +46,10 @@ class Folder:
         return not self.has(name) and self._files.rename(draft, self._child(name))
 
     @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """Make a uniquely named folder inside this one, and remove that folder after the block."""
-        name = f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+    def temporary_child(self, name: str) -> Iterator[str]:
+        """Yield the path of a child that does not exist yet, and remove what the block put there."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
         try:
             yield f"{self.path}/{name}"
         finally:
@@ -76,18 +76,17 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/lanewise-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str) -> DataFrame:
-    """Compute ``rows`` once into a new table under ``folder`` and return a reader of that table.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield ``keep(rows)``, which computes rows once into a table that lasts as long as the block.
 
-    This cuts the lineage, and unlike a cache the result survives the loss of any executor.
+    This cuts the lineage, and unlike a cache the table survives the loss of any executor.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with Folder(spark, shared_folder(spark)).temporary_child(f"lanewise-scratch-{uuid.uuid4().hex}") as folder:
 
+        def keep(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that materializes intermediate results for the duration of the block."""
-    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
-        yield lambda rows: materialize(rows, folder)
+        yield keep

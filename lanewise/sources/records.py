@@ -12,11 +12,13 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewise.operators.frames import aggregate, first_per_key, stack
-from lanewise.operators.skew import Skew
+from lanewise.operators.frames import earliest_per_key, latest_per_key, over, stack
+from lanewise.operators.sizes import is_small
+from lanewise.operators.skew import Salt
 from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_DETAILS, LANE_KEY, SHIPMENTS, Dimension, Feed, Table
-from lanewise.sources.feeds import FeedFolder
+from lanewise.sources.feeds import FeedFolder, InvalidFeed
 from lanewise.sources.store import Tables
 
 
@@ -25,20 +27,12 @@ class Records(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self._skews: dict[tuple[Feed, ...], Skew] = {}
+        self._salts: dict[tuple, Salt] = {}
 
     @abstractmethod
     def versions(self, feed: Feed) -> DataFrame:
         """Every row there is, with any copies and superseded versions."""
 
-    @abstractmethod
-    def current(self, feed: Feed, next_key: Sequence[str] = ()) -> DataFrame:
-        """One row per record: the version that stands.
-
-        ``next_key`` is a hint: the part of the record key that the caller will join or group on.
-        One shuffle can then serve both steps.
-        """
-
     @abstractmethod
     def members(self, dimension: Dimension) -> DataFrame:
         """One row per code of the dimension."""
@@ -47,20 +41,52 @@ class Records(ABC):
     def lanes(self) -> DataFrame:
         """One row per lane, with the regions and the distance that were last sent for it."""
 
+    @abstractmethod
+    def _standing(self, feed: Feed, versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Of each record's ``versions``, the one that stands."""
+
     @abstractmethod
     def _scan(self, feed: Feed) -> DataFrame:
         """The feed's rows as they lie on disk."""
 
+    def current(self, feed: Feed) -> DataFrame:
+        """One row per record: the version that stands."""
+        return self._standing(feed, self.versions(feed), feed.key)
+
     def keys(self, feed: Feed) -> DataFrame:
         """The key of every record, once."""
         return self._scan(feed).selectExpr(*feed.key).distinct()
 
-    def skew(self, *feeds: Feed) -> Skew:
-        """The hot keys of rows made from these feeds, for joins in which they have many rows per key."""
-        if feeds not in self._skews:
-            row_key = list(dict.fromkeys(name for feed in feeds for name in feed.key))
-            self._skews[feeds] = Skew(stack(map(self._scan, feeds)), row_key)
-        return self._skews[feeds]
+    def salt(self, on: Sequence[str], *feeds: Feed) -> Salt:
+        """How to spread rows that derive from these feeds, for work by the columns ``on``."""
+        wanted = (*on, *feeds)
+        if wanted not in self._salts:
+            record_key = list(dict.fromkeys(name for feed in feeds for name in feed.key))
+            self._salts[wanted] = Salt.measure(stack(map(self._scan, feeds)), on, record_key)
+        return self._salts[wanted]
+
+    def joined(self, feed: Feed, on: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
+        """The :meth:`current` records, joined to frames that have one row per value of ``on``.
+
+        ``on`` is part of the record key, so one shuffle serves both to pick versions and to join.
+        """
+        salt = self.salt(on, feed)
+        rows = self._standing(feed, salt.gather(self.versions(feed)), list(dict.fromkeys(salt.keys + feed.key)))
+        for other in others:
+            rows = rows.join(salt.repeat(other), salt.keys, how)
+        return rows.drop("salt")
+
+    def look_up(
+        self, rows: DataFrame, members: DataFrame, on: Sequence[str], feed: Feed | None, how: str = "left"
+    ) -> DataFrame:
+        """Join a dimension's ``members``: by broadcast while they are small, else by a salted shuffle.
+
+        ``feed`` is the one that the codes in ``rows`` come from. Rows that were already aggregated
+        by the code have no hot keys and need none.
+        """
+        if is_small(members):
+            return rows.join(F.broadcast(members), list(on), how)
+        return self.salt(on, feed).join(rows, members, how) if feed else rows.join(members, list(on), how)
 
 
 class StagedRecords(Records):
@@ -68,23 +94,28 @@ class StagedRecords(Records):
 
     def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> None:
         super().__init__(spark)
+        # Each table's files are listed once, so all that is built on these records sees the same input.
         self._read = cache(read)
 
     def versions(self, feed: Feed) -> DataFrame:
         return self._read(feed)
 
-    def current(self, feed: Feed, next_key: Sequence[str] = ()) -> DataFrame:
-        rows = self.skew(feed).cluster(self._read(feed), next_key) if next_key else self._read(feed)
-        return first_per_key(rows, feed.key, "run_date" if feed.immutable else "run_date DESC")
-
     def members(self, dimension: Dimension) -> DataFrame:
         """One row per code. Files cannot forbid a repeated code; then the lowest id stands."""
-        return first_per_key(self._read(dimension), dimension.key, dimension.surrogate)
+        return earliest_per_key(self._read(dimension), dimension.key, dimension.surrogate)
 
     def lanes(self) -> DataFrame:
-        """The lanes that shipments use. Within a drop the latest shipment is the last writer."""
-        newest_first = "run_date DESC, shipment_created_at DESC, shipment_id DESC"
-        return first_per_key(self._read(SHIPMENTS), LANE_KEY, newest_first).selectExpr(*LANE_KEY, *LANE_DETAILS)
+        """The lanes that shipments use. Within a drop the latest shipment is the last writer.
+
+        Spark applies this limit per lane in each task before the shuffle, so a busy lane is no burden.
+        """
+        newest_first = over(LANE_KEY, "run_date DESC, shipment_created_at DESC, shipment_id DESC")
+        ranked = self._read(SHIPMENTS).selectExpr(*LANE_KEY, *LANE_DETAILS, f"row_number() {newest_first} AS position")
+        return ranked.where("position = 1").drop("position")
+
+    def _standing(self, feed: Feed, versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        pick = earliest_per_key if feed.immutable else latest_per_key
+        return pick(versions, key, "run_date")
 
     def _scan(self, feed: Feed) -> DataFrame:
         return self._read(feed)
@@ -101,15 +132,13 @@ class StagedRecords(Records):
         """Only the feed rows that meet a condition on ``run_date``, which prunes staging partitions."""
         return self.transformed(lambda _, rows: rows.where(condition))
 
-    def replacing(self, feed: Feed, rows: DataFrame) -> StagedRecords:
-        """These records with other rows for one feed, such as those of a micro-batch."""
-        return StagedRecords(self.spark, lambda table: rows if table is feed else self._read(table))
-
-    def drop_range(self, feeds: Iterable[Feed] = FEEDS) -> tuple[date, date] | None:
-        """The first and the last day on which any of the feeds sent rows; None if none did."""
-        days = stack(self._read(feed).selectExpr("run_date") for feed in feeds)
-        first, last = aggregate(days, [], first_day="min(run_date)", last_day="max(run_date)").first()
-        return (first, last) if first else None
+    def drop_dates(self, feeds: Iterable[Feed] = FEEDS) -> list[date]:
+        """The days on which any of the feeds sent rows, in order."""
+        days = stack(self._read(feed).selectExpr("run_date") for feed in feeds).distinct()
+        found = [row.run_date for row in days.collect()]
+        if None in found:
+            raise InvalidFeed("some rows have no run_date")
+        return sorted(found)
 
 
 class LoadedRecords(Records):
@@ -117,13 +146,10 @@ class LoadedRecords(Records):
 
     def __init__(self, tables: Tables) -> None:
         super().__init__(tables.spark)
-        self._tables = Tables(tables.spark, tables.root, dict(tables.tables), {})
+        self._tables = tables.snapshot()
         self._read = cache(self._tables.read)
 
     def versions(self, feed: Feed) -> DataFrame:
-        return self.current(feed)
-
-    def current(self, feed: Feed, next_key: Sequence[str] = ()) -> DataFrame:
         fact = FACT_OF[feed]
         own_id = [fact.surrogate] if fact.surrogate else []
         return self._read(fact).selectExpr(*fact.key, *fact.tracked, *own_id, "last_run_date AS run_date")
@@ -134,6 +160,9 @@ class LoadedRecords(Records):
     def lanes(self) -> DataFrame:
         return self._read(DIM_LANE)
 
+    def _standing(self, feed: Feed, versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        return versions
+
     def _scan(self, feed: Feed) -> DataFrame:
         return self._tables.scan(FACT_OF[feed])
 

@@ -3,12 +3,12 @@
 Plain Parquet has no MERGE, and a table cannot be overwritten while it is being read. So every write
 goes to a new folder, and a small JSON commit says which folders make up each table::
 
-    <root>/<table>/write_id=<n>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/write_id=<n>/kept=true/[<partition>=<value>/]part-*.parquet
     <root>/_commits/<version>.json
 
 An upsert writes only the rows that changed; a reader takes each key's row from the latest write. A
-job that fails leaves no trace in the tables. Nothing is ever deleted here: folders that fell out of
-use are reported by :meth:`Store.unused_folders`, for the operator's retention policy.
+job that fails leaves no trace in the tables. A store takes one writing job at a time. Committed data
+is never deleted here: :meth:`Store.unused_folders` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -16,22 +16,20 @@ from __future__ import annotations
 import dataclasses
 import json
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewise.operators.frames import conform, empty_frame, first_per_key
+from lanewise.operators.frames import conform, empty_frame, latest_per_key
 from lanewise.schema import Table
 from lanewise.sources.folders import Folder, new_work_folder
 
-WRITE_ID = "write_id"
-
 
 class CommitConflict(RuntimeError):
-    """Another job changed the same table first. Nothing was committed; run the job again."""
+    """Another job changed the store first. Nothing was committed; run the job again."""
 
 
 @dataclasses.dataclass(frozen=True)
@@ -48,52 +46,72 @@ class StoredTable:
     last_surrogate: int = 0
 
 
+@dataclasses.dataclass(frozen=True)
+class Write:
+    """One write to a table, which gave it ``row_count`` rows."""
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    row_count: int
+
+    def read(self) -> DataFrame:
+        """The rows as they were written."""
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("kept")
+
+
 class Tables:
     """Read access to one version of a store. ``notes`` are the bookmarks that jobs keep in it."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, StoredTable], notes: dict) -> None:
         self.spark = spark
         self.root = root
-        self.tables = tables
-        self.notes = notes
+        self.tables = dict(tables)
+        self.notes = dict(notes)
 
-    def has(self, table: Table | str) -> bool:
-        return str(table) in self.tables
+    def snapshot(self) -> Tables:
+        """The tables as they are now, whatever is written later."""
+        return Tables(self.spark, self.root, self.tables, self.notes)
 
     def is_blank(self, table: Table | str) -> bool:
-        """Whether nothing was written to the table yet. This reads no data."""
-        return not self.tables[str(table)].folders
+        """Whether the table is missing or has no rows. This reads no data."""
+        return str(table) not in self.tables or not self._stored(table).folders
+
+    def last_surrogate(self, table: Table) -> int:
+        """No surrogate id of the table is higher than this, and those drawn from now on all will be."""
+        return self._stored(table).last_surrogate
 
     def paths(self, table: Table | str) -> list[str]:
         """The table's Parquet folders. Those of a published report can go straight to a BI tool."""
-        return [f"{self.root}/{table}/{folder}" for folder in self.tables[str(table)].folders]
+        return [f"{self.root}/{table}/{folder}" for folder in self._stored(table).folders]
 
     def scan(self, table: Table | str) -> DataFrame:
         """All rows in the table's folders, replaced versions included. This needs no shuffle."""
-        return self._scan(table, self.paths(table))
-
-    def read(self, table: Table | str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``matching``, only those whose key columns occur in it.
-
-        ``matching`` is applied before versions are resolved, so that the cost of resolving them
-        follows the rows asked for and not the table.
-        """
-        stored = self.tables[str(table)]
-        rows = self.scan(table)
-        if matching is not None and stored.folders:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        schema = self._schema(table).add("write_id", T.LongType())
+        if self.is_blank(table):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*self.paths(table))
+
+    def read(self, table: Table | str) -> DataFrame:
+        """The table's current rows. A declared table that was never written is empty."""
+        stored, rows = self._stored(table), self.scan(table)
         if stored.has_versions:
-            rows = first_per_key(rows, stored.key, f"{WRITE_ID} DESC")
+            rows = latest_per_key(rows, stored.key, "write_id")
         return rows.selectExpr(*self._schema(table).names)
 
-    def _schema(self, table: Table | str) -> T.StructType:
-        return T.StructType.fromJson(self.tables[str(table)].schema)
+    def added_since(self, earlier: Tables, table: Table) -> DataFrame:
+        """The rows that were appended to a table after an ``earlier`` snapshot. Older folders are not read."""
+        stored, known = self._stored(table), set(earlier._stored(table).folders)
+        added = dataclasses.replace(stored, folders=[folder for folder in stored.folders if folder not in known])
+        return Tables(self.spark, self.root, {table.name: added}, {}).read(table)
 
-    def _scan(self, table: Table | str, paths: list[str]) -> DataFrame:
-        schema = self._schema(table).add(WRITE_ID, T.LongType())
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+    def _stored(self, table: Table | str) -> StoredTable:
+        if isinstance(table, Table) and table.name not in self.tables:
+            return _declared(table)
+        return self.tables[str(table)]
+
+    def _schema(self, table: Table | str) -> T.StructType:
+        return T.StructType.fromJson(self._stored(table).schema)
 
 
 class Transaction(Tables):
@@ -101,84 +119,80 @@ class Transaction(Tables):
 
     Threads may write different tables at once. Rows are fitted to the declared columns, and a row
     without a surrogate id is given an unused one.
+
+    A write with a condition ``where`` gives the table only the rows that meet it. The others are set
+    aside in the same pass, and :meth:`Write.read` returns both kinds, with all their columns, until
+    the transaction ends. A load can so account for every row without computing it twice.
     """
 
-    def create(self, *tables: Table, reset: bool = False) -> None:
-        """Declare the tables that are missing. With ``reset``, existing ones start empty again."""
-        for table in tables:
-            if reset or not self.has(table):
-                declared = StoredTable(table.schema.jsonValue(), table.key, table.surrogate, table.partition)
-                self.tables[table.name] = declared
+    def __init__(self, base: Tables, cleanup: ExitStack) -> None:
+        super().__init__(base.spark, base.root, base.tables, base.notes)
+        self._cleanup = cleanup
+
+    def create(self, *tables: Table) -> None:
+        """Declare the tables that are missing."""
+        self.tables.update({table.name: self._stored(table) for table in tables})
+
+    def forget_all_but(self, tables: Iterable[Table]) -> None:
+        """Take every other table, and all notes, out of the store. Their files stay where they are."""
+        self.tables = {table.name: self._stored(table) for table in tables}
+        self.notes = {}
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. A bare name takes their schema."""
-        if isinstance(table, str):
-            self.create(Table(table, rows.schema), reset=True)
-        self._update(table, folders=self._write(table, rows), has_versions=False)
+        self.tables[str(table)] = _declared(Table(table, rows.schema) if isinstance(table, str) else table)
+        self.append(table, rows)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table | str, rows: DataFrame, where: str | None = None) -> Write:
         """Add rows whose keys the table does not hold yet."""
-        written = self._write(table, rows)
-        self._update(table, folders=self.tables[table.name].folders + written)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+        stored = self._stored(table)
+        write_id = max(time.time_ns(), stored.last_write_id + 1)
+        target = Folder(self.spark, f"{self.root}/{table}/write_id={write_id}")
+        rows = conform(rows, self._schema(table), keep_others=where is not None)
+        if where is not None:
+            self._cleanup.enter_context(target.temporary_child("kept=false"))
+        row_count, last_surrogate = _write_files(rows, stored, target.path, where)
+        if row_count:
+            folders = [f"write_id={write_id}/kept=true"]
+            if stored.partition:
+                names = Folder(self.spark, f"{target.path}/kept=true").names()
+                folders = [f"{folders[0]}/{name}" for name in names if name.startswith(f"{stored.partition}=")]
+            stored = dataclasses.replace(
+                stored, folders=stored.folders + folders, last_write_id=write_id, last_surrogate=last_surrogate
+            )
+        self.tables[str(table)] = stored
+        return Write(self.spark, target.path, rows.schema, row_count)
+
+    def upsert(self, table: Table, rows: DataFrame, where: str | None = None) -> Write:
         """Add rows, one per key, that take the place of any stored row with the same key."""
-        written = self._write(table, rows)
-        if written:
-            earlier = self.tables[table.name].folders
-            self._update(table, folders=earlier + written, has_versions=bool(earlier))
+        had_rows = not self.is_blank(table)
+        written = self.append(table, rows, where)
+        if had_rows and written.row_count:
+            self._update(table, has_versions=True)
+        return written
 
-    def clear_partitions(self, table: Table, values: list) -> None:
+    def clear_partitions(self, table: Table, values: Iterable[object]) -> None:
         """Take the partitions with these values out of the table."""
         cleared = {f"{table.partition}={value}" for value in values}
-        folders = self.tables[table.name].folders
+        folders = self._stored(table).folders
         self._update(table, folders=[folder for folder in folders if folder.split("/")[-1] not in cleared])
 
     def compact(self, table: Table | str) -> None:
-        """Rewrite a table that many writes have fragmented. Its rows stay as they are."""
-        if len({folder.split("/")[0] for folder in self.tables[str(table)].folders}) > 1:
-            self._update(table, folders=self._write(table, self.read(table)), has_versions=False)
+        """Rewrite the partitions, or the unpartitioned table, that lie in several writes. No row changes."""
+        by_partition: dict[str, list[str]] = {}
+        for folder in self._stored(table).folders:
+            by_partition.setdefault(folder.split("/")[-1], []).append(folder)
+        scattered = [folder for folders in by_partition.values() if len(folders) > 1 for folder in folders]
+        if scattered:
+            self._update(table, folders=scattered)
+            rows = self.read(table)
+            whole = [folders[0] for folders in by_partition.values() if len(folders) == 1]
+            self._update(table, folders=whole, has_versions=False)
+            self.append(table, rows)
 
     def _update(self, table: Table | str, **changes: object) -> None:
-        self.tables[str(table)] = dataclasses.replace(self.tables[str(table)], **changes)
-
-    def _write(self, table: Table | str, rows: DataFrame) -> list[str]:
-        """Write ``rows`` under a new write id and return the folders that hold them."""
-        if isinstance(table, Table):
-            self.create(table)
-        stored = self.tables[str(table)]
-        write_id = max(time.time_ns(), stored.last_write_id + 1)
-        folder = f"{WRITE_ID}={write_id}"
-        path = f"{self.root}/{table}/{folder}"
-        _laid_out(conform(rows, self._schema(table)), stored).write.parquet(path, partitionBy=stored.partition)
-        self._update(table, last_write_id=write_id)
-        if stored.surrogate:
-            highest = self._scan(table, [path]).agg(F.max(stored.surrogate)).first()[0]
-            if highest is None:
-                return []
-            self._update(table, last_surrogate=max(highest, stored.last_surrogate))
-        if stored.partition:
-            return [f"{folder}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
-        return [folder]
-
-
-def _laid_out(rows: DataFrame, stored: StoredTable) -> DataFrame:
-    """Arrange rows for writing: even files per partition, sorted by key, surrogate ids filled in.
-
-    Ids are drawn in the very stage that writes the files, from a range of each task's own. So they
-    need no global sort, and a task that is run again can neither repeat nor skip another's id.
-    """
-    order = stored.key
-    if stored.partition:
-        rows = rows.hint("rebalance", stored.partition)
-        order = [stored.partition, *order]
-    if order:
-        rows = rows.sortWithinPartitions(*order)
-    if stored.surrogate:
-        unused = F.monotonically_increasing_id() + (stored.last_surrogate + 1)
-        rows = rows.withColumn(stored.surrogate, F.coalesce(stored.surrogate, unused))
-    return rows
+        self.tables[str(table)] = dataclasses.replace(self._stored(table), **changes)
 
 
 class Store(Tables):
@@ -207,45 +221,63 @@ class Store(Tables):
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written in the block at once, or nothing if the block raises."""
         self.refresh()
-        tables, notes = self.tables, self.notes
-        changes = Transaction(self.spark, self.root, dict(tables), dict(notes))
-        yield changes
-        committed = changes.tables == tables and changes.notes == notes
-        while not committed:
-            merged = _rebased(tables, changes.tables, self.tables)
-            commit = {
-                "tables": {name: dataclasses.asdict(stored) for name, stored in merged.items()},
-                "notes": _rebased(notes, changes.notes, self.notes),
-            }
-            version = self.version + 1
-            committed = self._commits.publish_text(_commit_name(version), json.dumps(commit))
-            self.refresh()
-            if self.version < version:
-                raise OSError(f"cannot write commit {version} to {self._commits.path}")
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        base, version = self.snapshot(), self.version + 1
+        with ExitStack() as cleanup:
+            changes = Transaction(base, cleanup)
+            yield changes
+        if (changes.tables, changes.notes) == (base.tables, base.notes):
+            return
+        tables = {name: dataclasses.asdict(stored) for name, stored in changes.tables.items()}
+        commit = json.dumps({"tables": tables, "notes": changes.notes})
+        if not self._commits.publish_text(_commit_name(version), commit):
+            raise CommitConflict(f"another job committed version {version} of {self.root}")
+        self.tables, self.notes, self.version = changes.tables, changes.notes, version
+
+    def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return its rows as stored."""
         with self.transaction() as changes:
-            return changes.replace(name, rows)
+            return changes.replace(table, rows)
 
     def unused_folders(self) -> list[str]:
         """Writes that no table uses. They can go once no running job reads or writes them."""
         unused = []
-        for name in sorted(filter(Folder(self.spark, self.root).has, self.tables)):
-            used = {folder.split("/")[0] for folder in self.tables[name].folders}
-            table = Folder(self.spark, f"{self.root}/{name}")
-            unused += [f"{table.path}/{write}" for write in table.names() if write not in used]
+        used = {f"{name}/{folder.split('/')[0]}" for name, stored in self.tables.items() for folder in stored.folders}
+        for name in Folder(self.spark, self.root).names():
+            writes = [f"{name}/{write}" for write in Folder(self.spark, f"{self.root}/{name}").names()]
+            unused += [f"{self.root}/{write}" for write in writes if "/write_id=" in write and write not in used]
         return unused
 
 
+def _declared(table: Table) -> StoredTable:
+    return StoredTable(table.schema.jsonValue(), table.key, table.surrogate, table.partition)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _rebased(start: dict, ours: dict, committed: dict) -> dict:
-    """Our changes since ``start``, laid over what was committed in the meantime."""
-    changed = {name: value for name, value in ours.items() if value != start.get(name)}
-    contested = sorted(name for name in changed if committed.get(name) != start.get(name))
-    if contested:
-        raise CommitConflict(f"changed by another job: {', '.join(contested)}")
-    return committed | changed
+def _write_files(rows: DataFrame, stored: StoredTable, path: str, where: str | None) -> tuple[int, int]:
+    """Write even files per partition, sorted by key. Returns the rows kept and the highest id in use.
+
+    Ids are drawn in the very stage that writes the files, from a range of each task's own. So they
+    need no global sort, and a task that is run again cannot repeat another's id.
+    """
+    partitions = [stored.partition] if stored.partition else []
+    if where is None:
+        path = f"{path}/kept=true"
+    else:
+        rows = rows.withColumn("kept", F.expr(f"coalesce({where}, false)"))
+        rows = rows.withColumns({name: F.expr(f"if(kept, {name}, NULL)") for name in partitions})
+        partitions = ["kept", *partitions]
+    if stored.partition:
+        rows = rows.hint("rebalance", stored.partition)
+    if partitions or stored.key:
+        rows = rows.sortWithinPartitions(*partitions, *stored.key)
+    if stored.surrogate:
+        unused = f"{stored.last_surrogate + 1}L + monotonically_increasing_id()"
+        rows = rows.withColumn(stored.surrogate, F.expr(f"coalesce({stored.surrogate}, {unused})"))
+    written = Observation()
+    row_count = F.expr("count(*) AS rows" if where is None else "count_if(kept) AS rows")
+    last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
+    rows.observe(written, row_count, last_id).write.parquet(path, partitionBy=partitions)
+    return written.get["rows"], written.get["last_id"]
