@@ -56,9 +56,9 @@ def date_id(moment: str) -> Column:
     return F.expr(f"year({moment}) * 10000 + month({moment}) * 100 + dayofmonth({moment})")
 
 
-def date_id_of(day: date) -> int:
-    """The value of :func:`date_id` on ``day``."""
-    return day.year * 10000 + day.month * 100 + day.day
+def month_id(moment: str) -> Column:
+    """The month as the integer yyyymm."""
+    return F.expr(f"year({moment}) * 100 + month({moment})")
 
 
 def date_parts(moment: str, *parts: str, **renamed: str) -> list[Column]:

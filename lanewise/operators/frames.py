@@ -55,6 +55,12 @@ def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) ->
     return rows.selectExpr(*map(fitted, schema), *others)
 
 
+def among(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that ``rows`` has, each once. Loaded records have surrogate ids, staged ones do not."""
+    present = set(rows.columns)
+    return [name for name in dict.fromkeys(names) if name in present]
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A row to select literals from. Unlike ``createDataFrame`` it needs no Python worker."""
     return spark.range(0, 1, numPartitions=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import date_id, whole_seconds_between
+from lanewise.functions.dates import whole_seconds_between
 from lanewise.operators.frames import aggregate, over
 from lanewise.operators.status import shipment_headers
 from lanewise.schema import EVENTS, MILESTONES, SHIPMENTS
@@ -114,11 +114,7 @@ def missing_milestones(shipments: DataFrame, events: DataFrame) -> DataFrame:
     return (
         planned.where("reported_at IS NULL")
         .withColumn("event_time", F.expr(f"actual_ship_at + make_dt_interval(0, {hours})"))
-        .select(
-            *EVENTS.key,
-            F.expr("event_time + make_dt_interval(0, 0, minutes) AS ingested_at"),
-            "event_city",
-            "event_country",
-            date_id("event_time").alias("event_date_id"),
+        .selectExpr(
+            *EVENTS.key, "event_time + make_dt_interval(0, 0, minutes) AS ingested_at", "event_city", "event_country"
         )
     )

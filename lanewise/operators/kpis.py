@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import rate
 from lanewise.functions.otif import lane_name
-from lanewise.operators.frames import aggregate
+from lanewise.operators.frames import aggregate, among
+from lanewise.operators.sizes import shuffled
+from lanewise.operators.status import line_status
 from lanewise.schema import LINE_KEY, ORDERS
 from lanewise.sources.records import Records
 
@@ -25,6 +27,12 @@ LINE_STATUS_COLUMNS = [
 ]
 
 
+def line_status_report(records: Records) -> DataFrame:
+    """Each order line with its quantities, its delivery and promise, and the three verdicts."""
+    lines = line_status(records)
+    return lines.select(*among(lines, ["order_line_id", *LINE_STATUS_COLUMNS]))
+
+
 def daily_otif(status: DataFrame) -> DataFrame:
     """Lines, OTIF lines and their rate per promised day. Days outside the calendar are left out."""
     return aggregate(
@@ -41,7 +49,7 @@ def order_otif(status: DataFrame, records: Records) -> DataFrame:
     verdicts = aggregate(status, ["order_id"], is_on_time="min(is_on_time)", is_otif="min(is_otif)")
     orders = records.current(ORDERS).selectExpr("order_id", "date(order_created_at) AS order_date")
     return aggregate(
-        verdicts.join(orders.where(in_calendar("order_date")), "order_id"),
+        verdicts.join(shuffled(orders.where(in_calendar("order_date"))), "order_id"),
         ["order_date"],
         total_orders="count(*)",
         on_time_orders="sum(is_on_time)",

@@ -16,6 +16,7 @@ from lanewise.functions.dates import date_parts, days_between, in_calendar, whol
 from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
+from lanewise.operators.frames import among
 from lanewise.schema import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -82,7 +83,7 @@ def wide_mart(records: Records) -> DataFrame:
     rows = status.leg_status(records, _shipments_with_lanes(records), keep_unshipped=True)
     rows = _with_lateness(_of_listed_orders(rows, records, customers=True), shipments=True)
     rows = _with_line_attributes(_with_labels(rows), records)
-    return rows.selectExpr(*_among(rows, [*MART_KEY, *SURROGATE_IDS, *ATTRIBUTE_COLUMNS, *DELIVERY_COLUMNS]))
+    return rows.selectExpr(*among(rows, [*MART_KEY, *SURROGATE_IDS, *ATTRIBUTE_COLUMNS, *DELIVERY_COLUMNS]))
 
 
 def tracking_events(records: Records) -> DataFrame:
@@ -91,7 +92,7 @@ def tracking_events(records: Records) -> DataFrame:
     # The event's time is part of its key, so this filter runs at the scan, before versions are resolved.
     events = records.joined(EVENTS, ["shipment_id"], shipments, how="inner").where(in_calendar("event_time"))
     return events.select(
-        *_among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
+        *among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
         F.expr("date(event_time) AS event_date"),
         *date_parts("event_time", event_year="year", event_month="month", event_day_of_week="day_of_week"),
         F.expr("hour(event_time) AS event_hour"),
@@ -106,12 +107,6 @@ def tracking_events(records: Records) -> DataFrame:
     )
 
 
-def _among(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """Those of ``names`` that ``rows`` has, each once."""
-    present = set(rows.columns)
-    return [name for name in dict.fromkeys(names) if name in present]
-
-
 def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> DataFrame:
     """Keep the rows that belong in the mart, and add the columns of their order.
 

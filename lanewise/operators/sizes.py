@@ -25,6 +25,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the data, so that it is never broadcast and can always spill.
+
+    Most such sides were just shuffled by the join key to pick their versions. A broadcast would
+    save nothing, and would cost a stage and a round trip through the driver.
+    """
+    return rows.hint("merge")
+
+
 def near(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id occurs in ``wanted``, and possibly others. This does not shuffle ``rows``.
 

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.frames import aggregate, over, stack
-from lanewise.operators.sizes import estimated_bytes, is_small
+from lanewise.operators.sizes import estimated_bytes, is_small, shuffled
 
-# How much of a table to sample for each shuffle partition: about a thousand rows.
-SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
+# The rows to sample for each shuffle partition, and a first guess at a row's size in the files.
+SAMPLE_ROWS_PER_PARTITION = 1000
+TYPICAL_ROW_BYTES = 16
 
 # A key is hot, and is cut into slices, once it would fill a quarter of an average partition.
 SLICES_PER_PARTITION = 4
@@ -53,10 +54,18 @@ class Salt:
             return cls(on, record_key)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         all_slices = SLICES_PER_PARTITION * partitions
-        fraction = min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / estimated_bytes(rows))
-        sample = rows.sample(fraction, seed=0).selectExpr(f"{_hash(on)} AS key", f"{_hash(record_key)} AS record")
-        largest = sample.rollup("key", "record").count().orderBy(F.desc("count")).take(1 + 2 * all_slices)
-        slice_rows = largest[0]["count"] / all_slices if largest else 0
+        wanted_rows = SAMPLE_ROWS_PER_PARTITION * partitions
+        hashes = rows.selectExpr(f"{_hash(on)} AS key", f"{_hash(record_key)} AS record")
+        fraction = wanted_rows * TYPICAL_ROW_BYTES / estimated_bytes(rows)
+        while True:
+            counts = hashes.sample(min(fraction, 1.0), seed=0).rollup("key", "record").count()
+            largest = counts.orderBy(F.desc("count")).take(1 + 2 * all_slices)
+            sampled_rows = largest[0]["count"] if largest else 0
+            if fraction >= 1 or sampled_rows >= wanted_rows / 10:
+                break
+            # The size estimate knows nothing of filters, such as one drop out of years of files.
+            fraction *= wanted_rows / max(sampled_rows, 1)
+        slice_rows = sampled_rows / all_slices
         hot = [group for group in largest if group.key is not None and group["count"] > slice_rows]
         return cls(
             on,
@@ -79,9 +88,9 @@ class Salt:
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Prepare the other side of a join: the rows of a hot key are repeated for each ``salt``."""
-        if not self.hot_hashes:
-            return rows
-        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._if_hot(str(self.slices - 1)))))
+        if self.hot_hashes:
+            rows = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._if_hot(str(self.slices - 1)))))
+        return shuffled(rows)
 
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
         """``many.join(one, on, how)``, where ``many`` derives from this table and ``one`` has few rows per key."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lanewise.functions.otif import IS_DELIVERY, otif_flags
 from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate
+from lanewise.operators.sizes import shuffled
 from lanewise.schema import (
     DIM_CARRIER,
     DIM_WAREHOUSE,
@@ -61,7 +62,7 @@ def legs(records: Records, *per_shipment: DataFrame) -> DataFrame:
 def promised_lines(records: Records) -> DataFrame:
     """Every order line with its two promised dates, which are null if it has no promise."""
     promises = records.current(PROMISES).selectExpr(*LINE_KEY, "promised_ship_date", "promised_delivery_date")
-    return records.current(ORDER_LINES).join(promises, LINE_KEY, "left")
+    return records.current(ORDER_LINES).join(shuffled(promises), LINE_KEY, "left")
 
 
 def line_status(records: Records, line_legs: DataFrame | None = None, **more_totals: str) -> DataFrame:
@@ -73,7 +74,7 @@ def line_status(records: Records, line_legs: DataFrame | None = None, **more_tot
     if line_legs is None:
         line_legs = legs(records, first_deliveries(records))
     totals = aggregate(line_legs, LINE_KEY, **LINE_TOTALS, **more_totals)
-    return promised_lines(records).join(totals, LINE_KEY, "left").withColumns(otif_flags())
+    return promised_lines(records).join(shuffled(totals), LINE_KEY, "left").withColumns(otif_flags())
 
 
 def leg_status(records: Records, *per_shipment: DataFrame, keep_unshipped: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from lanewise.warehouse.publish import KPI_TABLES, publish_kpis
 
 def kpi_line_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each order line, whether it arrived on time and in full. Every other figure rests on this."""
-    return line_status(staged(spark, input_dir)).select(*kpis.LINE_STATUS_COLUMNS)
+    return kpis.line_status_report(staged(spark, input_dir))
 
 
 def kpi_otif_daily(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -310,9 +310,13 @@ DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_WAREHOUSE, DIM_CARRIER, DIM_SERVICE
 
 
 def _fact(
-    feed: Feed, surrogate: str | None = None, dimensions: tuple[Dimension, ...] = (), **date_ids: str
+    feed: Feed,
+    surrogate: str | None = None,
+    dimensions: tuple[Dimension, ...] = (),
+    month_id: str | None = None,
+    **date_ids: str,
 ) -> Fact:
-    """Declare the fact table of ``feed``.
+    """Declare the fact table of ``feed``. ``month_id`` names a partition column, the yyyymm of its one date.
 
     A fact keeps the feed's codes beside the ids they resolve to. They cost next to nothing in
     Parquet and save a join in most reports. ``first_run_date`` and ``last_run_date`` are the
@@ -323,13 +327,14 @@ def _fact(
     ids += ["order_line_id"] if ORDER_LINES in feed.parents else []
     ids += [dimension.surrogate for dimension in dimensions]
     run_dates = dict.fromkeys(["first_run_date", "last_run_date"], DATE)
-    derived = columns(**dict.fromkeys(ids, BIGINT), **dict.fromkeys(date_ids, INT), **run_dates, optional=run_dates)
+    periods = dict.fromkeys([*date_ids, *filter(None, [month_id])], INT)
+    derived = columns(**dict.fromkeys(ids, BIGINT), **periods, **run_dates, optional=run_dates)
     return Fact(
         feed.name.replace("stg_", "fact_"),
         T.StructType([*kept, *derived]),
         key=feed.key,
         surrogate=surrogate,
-        partition=next(iter(date_ids)) if feed.immutable else None,
+        partition=month_id,
         feed=feed,
         tracked=[column.name for column in kept if column.name not in feed.key],
         dimensions=dimensions,
@@ -351,7 +356,7 @@ FACT_SHIPMENTS = _fact(
     SHIPMENTS, dimensions=(DIM_CARRIER, DIM_WAREHOUSE, DIM_LANE), created_date_id="shipment_created_at"
 )
 FACT_SHIPMENT_LINES = _fact(SHIPMENT_LINES, "shipment_line_id")
-FACT_EVENTS = _fact(EVENTS, "event_id", event_date_id="event_time")
+FACT_EVENTS = _fact(EVENTS, "event_id", month_id="event_month_id", event_date_id="event_time")
 
 # Parents come before their children.
 FACTS = (FACT_ORDERS, FACT_ORDER_LINES, FACT_PROMISES, FACT_SHIPMENTS, FACT_SHIPMENT_LINES, FACT_EVENTS)

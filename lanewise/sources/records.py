@@ -101,7 +101,7 @@ class StagedRecords(Records):
         return self._read(feed)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        """One row per code. Files cannot forbid a repeated code; then the lowest id stands."""
+        """One row per code. Files cannot forbid a repeated code; then the row with the lowest id stands."""
         return earliest_per_key(self._read(dimension), dimension.key, dimension.surrogate)
 
     def lanes(self) -> DataFrame:

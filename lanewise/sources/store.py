@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and a table cannot be overwritten while it is being read. So every write
 goes to a new folder, and a small JSON commit says which folders make up each table::
 
-    <root>/<table>/write_id=<n>/kept=true/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/write_id=<n>/<partition>=<value>/part-*.parquet
     <root>/_commits/<version>.json
 
 An upsert writes only the rows that changed; a reader takes each key's row from the latest write. A
@@ -27,6 +27,12 @@ from lanewise.operators.frames import conform, empty_frame, latest_per_key
 from lanewise.schema import Table
 from lanewise.sources.folders import Folder, new_work_folder
 
+# A table that declares no partition column has this one, with a single value.
+WHOLE_COLUMN, WHOLE_VALUE = "part", 0
+
+# Spark's name for the partition of nulls. The rows that a write sets aside go there.
+SET_ASIDE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class CommitConflict(RuntimeError):
     """Another job changed the store first. Nothing was committed; run the job again."""
@@ -39,7 +45,7 @@ class StoredTable:
     schema: dict
     key: list[str]
     surrogate: str | None
-    partition: str | None
+    partition: str
     folders: list[str] = dataclasses.field(default_factory=list)
     has_versions: bool = False
     last_write_id: int = 0
@@ -57,7 +63,7 @@ class Write:
 
     def read(self) -> DataFrame:
         """The rows as they were written."""
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("kept")
+        return self.spark.read.schema(self.schema).parquet(self.path).drop(WHOLE_COLUMN)
 
 
 class Tables:
@@ -151,13 +157,10 @@ class Transaction(Tables):
         target = Folder(self.spark, f"{self.root}/{table}/write_id={write_id}")
         rows = conform(rows, self._schema(table), keep_others=where is not None)
         if where is not None:
-            self._cleanup.enter_context(target.temporary_child("kept=false"))
+            self._cleanup.enter_context(target.temporary_child(f"{stored.partition}={SET_ASIDE}"))
         row_count, last_surrogate = _write_files(rows, stored, target.path, where)
         if row_count:
-            folders = [f"write_id={write_id}/kept=true"]
-            if stored.partition:
-                names = Folder(self.spark, f"{target.path}/kept=true").names()
-                folders = [f"{folders[0]}/{name}" for name in names if name.startswith(f"{stored.partition}=")]
+            folders = [f"write_id={write_id}/{name}" for name in target.names() if "=" in name and SET_ASIDE not in name]
             stored = dataclasses.replace(
                 stored, folders=stored.folders + folders, last_write_id=write_id, last_surrogate=last_surrogate
             )
@@ -249,7 +252,7 @@ class Store(Tables):
 
 
 def _declared(table: Table) -> StoredTable:
-    return StoredTable(table.schema.jsonValue(), table.key, table.surrogate, table.partition)
+    return StoredTable(table.schema.jsonValue(), table.key, table.surrogate, table.partition or WHOLE_COLUMN)
 
 
 def _commit_name(version: int) -> str:
@@ -257,27 +260,19 @@ def _commit_name(version: int) -> str:
 
 
 def _write_files(rows: DataFrame, stored: StoredTable, path: str, where: str | None) -> tuple[int, int]:
-    """Write even files per partition, sorted by key. Returns the rows kept and the highest id in use.
+    """Write the rows as they lie, without a shuffle. Returns the number kept and the highest id in use.
 
     Ids are drawn in the very stage that writes the files, from a range of each task's own. So they
     need no global sort, and a task that is run again cannot repeat another's id.
     """
-    partitions = [stored.partition] if stored.partition else []
-    if where is None:
-        path = f"{path}/kept=true"
-    else:
-        rows = rows.withColumn("kept", F.expr(f"coalesce({where}, false)"))
-        rows = rows.withColumns({name: F.expr(f"if(kept, {name}, NULL)") for name in partitions})
-        partitions = ["kept", *partitions]
-    if stored.partition:
-        rows = rows.hint("rebalance", stored.partition)
-    if partitions or stored.key:
-        rows = rows.sortWithinPartitions(*partitions, *stored.key)
+    partition = str(WHOLE_VALUE) if stored.partition == WHOLE_COLUMN else stored.partition
+    partition = f"coalesce({partition}, raise_error('{stored.partition} must not be null'))"
+    filled = {stored.partition: F.expr(f"if({where}, {partition}, NULL)" if where else partition)}
     if stored.surrogate:
         unused = f"{stored.last_surrogate + 1}L + monotonically_increasing_id()"
-        rows = rows.withColumn(stored.surrogate, F.expr(f"coalesce({stored.surrogate}, {unused})"))
+        filled[stored.surrogate] = F.expr(f"coalesce({stored.surrogate}, {unused})")
     written = Observation()
-    row_count = F.expr("count(*) AS rows" if where is None else "count_if(kept) AS rows")
+    row_count = F.expr(f"count({stored.partition}) AS rows")
     last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
-    rows.observe(written, row_count, last_id).write.parquet(path, partitionBy=partitions)
+    rows.withColumns(filled).observe(written, row_count, last_id).write.parquet(path, partitionBy=stored.partition)
     return written.get["rows"], written.get["last_id"]

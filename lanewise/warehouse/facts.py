@@ -11,19 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import (
-    CALENDAR_START,
-    DEFAULT_WINDOW_DAYS,
-    date_id,
-    date_id_of,
-    in_calendar,
-    in_event_window,
-)
+from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, date_id, in_calendar, in_event_window, month_id
 from lanewise.functions.measures import any_of, first_that_holds
 from lanewise.operators.frames import over, stack
 from lanewise.operators.sizes import matching, near
@@ -79,18 +72,27 @@ def merge_fact(
     for dimension in fact.dimensions:
         if dimension is not DIM_SERVICE_LEVEL:
             rows = _with_member_id(rows, changes, dimension, drops, feed)
-    rows = rows.withColumns({name: date_id(moment) for name, moment in fact.date_ids.items()})
+    rows = with_calendar_ids(rows, fact)
     rows = rows.selectExpr(*dict.fromkeys([*fact.columns, *feed.columns]), "outcome", "reason", "is_written")
     write = changes.append if feed.immutable else changes.upsert
     return write(fact, rows, where="is_written").read().where("outcome IS NOT NULL")
 
 
+def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
+    """``rows`` with the fact's links to the calendar, and with its month if it is partitioned."""
+    ids = {name: date_id(moment) for name, moment in fact.date_ids.items()}
+    if fact.partition:
+        ids[fact.partition] = month_id(*fact.date_ids.values())
+    return rows.withColumns(ids)
+
+
 def _stored_rows(tables: Tables, fact: Fact, drops: Records, days: Sequence[date], options: LoadOptions) -> DataFrame:
-    """The stored rows of the records that the drops send again. Of events, only the window's partitions are read."""
+    """The stored rows of the records that the drops send again. Of events, only the window's are read."""
     rows = tables.read(fact)
     if fact.feed is EVENTS:
-        earliest = max(min(days), CALENDAR_START) - timedelta(options.window_days - 1)
-        rows = rows.where(F.col(fact.partition).between(date_id_of(earliest), date_id_of(max(days))))
+        first, last = f"DATE '{min(days)}' - {options.window_days - 1}", f"DATE '{max(days)}'"
+        rows = rows.where(F.col("event_month_id").between(month_id(first), month_id(last)))
+        rows = rows.where(F.col("event_date_id").between(date_id(first), date_id(last)))
     if not tables.is_blank(fact):
         rows = matching(rows, drops.keys(fact.feed))
     kept = [*fact.key, "first_run_date", "last_run_date", *filter(None, [fact.surrogate])]

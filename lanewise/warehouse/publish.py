@@ -29,7 +29,7 @@ def publish_kpis(store: Store, records: Records) -> None:
     """Store the ``KPI_TABLES``."""
     with store.transaction() as changes, scratch_tables(store.spark) as keep:
         with concurrently(store.spark) as start:
-            lines = start(changes.replace, "line_status", status.line_status(records).select(*kpis.LINE_STATUS_COLUMNS))
+            lines = start(changes.replace, "line_status", kpis.line_status_report(records))
             legs = start(keep, _named_legs(records))
         legs = _with_verdict(legs.result(), lines.result(), records)
         tables = {

@@ -10,7 +10,7 @@ from lanewise.operators.status import shipment_headers
 from lanewise.schema import EVENTS, FACT_EVENTS
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store
-from lanewise.warehouse.facts import LoadOptions
+from lanewise.warehouse.facts import LoadOptions, with_calendar_ids
 from lanewise.warehouse.load import load_drops
 from lanewise.warehouse.quarantine import quarantined
 
@@ -40,4 +40,4 @@ def backfill_milestones(store: Store, staged: Records | None = None) -> DataFram
         loaded = LoadedRecords(changes)
         reported = [records.versions(EVENTS).select(*EVENTS.key) for records in (loaded, staged) if records]
         missing = missing_milestones(shipment_headers(staged or loaded), stack(reported))
-        return changes.append(FACT_EVENTS, missing).read()
+        return changes.append(FACT_EVENTS, with_calendar_ids(missing, FACT_EVENTS)).read()

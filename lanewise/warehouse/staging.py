@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import on_days
 from lanewise.functions.measures import first_that_holds
 from lanewise.operators.frames import aggregate, stack
+from lanewise.operators.skew import Salt
 from lanewise.schema import FEEDS, LANDING_AUDIT, STAGING_QUARANTINE, TEXT_WIDTHS, Feed
 from lanewise.session import concurrently
 from lanewise.sources.feeds import FeedFolder, InvalidFeed
@@ -49,7 +50,10 @@ def _land_feed(
     folder.check_columns(feed)
     rows = folder.read(feed) if days is None else folder.read(feed).where(on_days(days))
     found_days = _checked_days(rows, feed)
-    distinct = aggregate(rows, feed.columns, copies="count(*)")
+    # One shuffle, by run date, both finds the copies and keeps each date in few files.
+    salt = Salt.measure(rows, ["run_date"], feed.key)
+    by_date = salt.deal(salt.fold_hot_copies(rows)).repartition(*salt.keys)
+    distinct = aggregate(by_date, by_date.drop("copies").columns, copies="sum(copies)").drop("salt")
     screened = distinct.withColumns({"reason": _too_long(feed), "drop_date": F.expr("run_date")})
     changes.clear_partitions(feed, found_days)
     written = changes.append(feed, screened, where="reason IS NULL")
