@@ -94,4 +94,4 @@ def whole_hours_between(start: str, end: str) -> Column:
 
 def hours_between(start: str, end: str) -> Column:
     """Elapsed hours with their fraction."""
-    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(18, 6))) / 3600")
+    return F.expr(f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND) / 3.6E9")

@@ -16,8 +16,9 @@ MAX_BROADCAST_BLOCKS = 4_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a frame's size. It comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of the files that a frame is made from, whatever is filtered or joined. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(position).computeStats().sizeInBytes()) for position in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
