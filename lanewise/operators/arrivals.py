@@ -19,14 +19,11 @@ BASELINE_DAYS = 7
 
 def drop_completeness(records: Records) -> DataFrame:
     """Rows per feed and day, days without any included, each rated missing, low or ok."""
-    calendar_rows = {feed: records.versions(feed).where(in_calendar("run_date")) for feed in FEEDS}
-    sent = [
-        rows.select(*feed.key, "run_date").distinct().selectExpr(f"'{feed}' AS table_name", "run_date", "1 AS sent")
-        for feed, rows in calendar_rows.items()
-    ]
-    days = days_spanned(stack(rows.select("run_date") for rows in calendar_rows.values()), "run_date")
-    expected = days.select(each_of(FEEDS).alias("table_name"), "run_date")
-    counts = aggregate(stack([*sent, expected]), ["table_name", "run_date"], staged_rows="count(sent)")
+    rows = stack(records.versions(feed).selectExpr(f"'{feed}' AS table_name", "run_date", *feed.key) for feed in FEEDS)
+    keys = ["table_name", "run_date"]
+    sent = aggregate(rows.where(in_calendar("run_date")).distinct(), keys, staged_rows="count(*)")
+    expected = days_spanned(sent.where("staged_rows > 0"), "run_date").withColumn("table_name", each_of(FEEDS))
+    counts = aggregate(stack([sent, expected]), keys, staged_rows="coalesce(sum(staged_rows), 0)")
     before = over(["table_name"], f"run_date ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING")
     baseline = f"if(count(*) {before} = {BASELINE_DAYS}, sum(staged_rows) {before}, NULL) AS previous_week_rows"
     verdicts = {"missing": "staged_rows = 0", "low": f"2 * {BASELINE_DAYS} * staged_rows < previous_week_rows"}

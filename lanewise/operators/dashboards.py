@@ -67,7 +67,7 @@ def carrier_ranking(rows: DataFrame, records: Records) -> DataFrame:
     ranks = aggregate(carriers, ["otif_rate"], carriers="count(*)").selectExpr(
         "otif_rate", "int(1 + sum(carriers) OVER (ORDER BY otif_rate DESC) - carriers) AS otif_rank"
     )
-    ranked = carriers.join(ranks, "otif_rate", "left")
+    ranked = carriers.join(F.broadcast(ranks), "otif_rate", "left")
     return ranked.select("carrier_name", *OTIF_MEASURES, "otif_rank", performance_band().alias("band"))
 
 

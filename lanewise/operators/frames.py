@@ -43,6 +43,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """``rows`` behind leading columns that hold the same text in every row."""
+    return rows.select(*(F.lit(str(text)).alias(name) for name, text in labels.items()), "*")
+
+
 def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
     """The columns of ``schema``, in its order and types. Those that ``rows`` lacks are null."""
     present = rows.columns

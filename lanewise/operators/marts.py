@@ -7,8 +7,6 @@ listed service level, have mart rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,10 @@ from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
 from lanewise.operators.frames import among
 from lanewise.schema import (
+    DIM_CARRIER,
     DIM_CUSTOMER,
     DIM_PRODUCT,
+    DIM_WAREHOUSE,
     EVENTS,
     LANE_DETAILS,
     LANE_KEY,
@@ -122,7 +122,7 @@ def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> Dat
 
 def _shipments_with_lanes(records: Records) -> DataFrame:
     """Shipments with the regions and distance of their lane, in place of their own."""
-    return records.look_up(status.named_shipments(records).drop(*LANE_DETAILS), records.lanes(), LANE_KEY, SHIPMENTS)
+    return records.look_up(status.shipment_headers(records).drop(*LANE_DETAILS), records.lanes(), LANE_KEY, SHIPMENTS)
 
 
 def _with_lateness(rows: DataFrame, shipments: bool) -> DataFrame:
@@ -145,9 +145,10 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 
 
 def _with_line_attributes(rows: DataFrame, records: Records) -> DataFrame:
-    """Add product, lane name and calendar attributes. A promise outside the calendar has none."""
+    """Add the attributes that need not travel through the shuffles. A promise outside the calendar has none."""
     promised_day = F.when(in_calendar("promised_delivery_date"), F.expr("promised_delivery_date"))
     rows = described(rows, records, DIM_PRODUCT, feed=ORDER_LINES)
+    rows = described(rows, records, DIM_CARRIER, DIM_WAREHOUSE, feed=SHIPMENTS)
     return rows.withColumn("promised_delivery_date", promised_day).select(
         "*",
         lane_name().alias("lane_name"),

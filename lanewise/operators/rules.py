@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.otif import IS_DELIVERY
 from lanewise.operators import status
-from lanewise.operators.frames import aggregate, among, stack
+from lanewise.operators.frames import aggregate, among, labelled, stack
 from lanewise.schema import EVENTS, LINE_KEY, ORDER_LINES, ORDERS, SHIPMENT_LINES, SHIPMENTS
 from lanewise.sources.records import Records
 
@@ -31,9 +31,9 @@ class Rule:
         rows = self.examined(records)
         if checked is not None:
             rows = rows.observe(checked, F.expr("count(*) AS rows"))
-        labels = [f"'{self.rule_id}' AS rule_id", f"'{self.description}' AS rule_description"]
         ids = among(rows, ["order_line_id", "shipment_line_id"])
-        return rows.where(self.broken_when).selectExpr(*labels, *ids, *self.columns)
+        broken = rows.where(self.broken_when).selectExpr(*ids, *self.columns)
+        return labelled(broken, rule_id=self.rule_id, rule_description=self.description)
 
 
 def _lines_with_order(records: Records) -> DataFrame:

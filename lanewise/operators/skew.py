@@ -21,7 +21,7 @@ from lanewise.operators.frames import aggregate, over, stack
 from lanewise.operators.sizes import estimated_bytes, is_small, shuffled
 
 # The rows to sample for each shuffle partition, and a first guess at a row's size in the files.
-SAMPLE_ROWS_PER_PARTITION = 1000
+SAMPLE_ROWS_PER_PARTITION = 400
 TYPICAL_ROW_BYTES = 16
 
 # A key is hot, and is cut into slices, once it would fill a quarter of an average partition.
@@ -38,41 +38,34 @@ class Salt:
 
     on: list[str]
     record_key: list[str]
-    hot_hashes: tuple[int, ...] = ()
+    hot_hashes: frozenset[int] = frozenset()
     slices: int = 1
     has_hot_record: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, on: Sequence[str], record_key: Sequence[str]) -> Salt:
-        """Look for hot keys in a sample of ``rows``, which should be a plain scan.
+        """Look for hot values of ``on`` in a sample of ``rows``, which should be a plain scan."""
+        return cls.measure_each(rows, [on], record_key)[0]
 
-        There is room for only a few hot keys per shuffle partition, whatever the table's size, and
-        no more than that many counts are fetched.
-        """
-        on, record_key = list(on), list(record_key)
+    @classmethod
+    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]], record_key: Sequence[str]) -> list[Salt]:
+        """:meth:`measure` for several sets of columns, from one sample."""
         if is_small(rows):
-            return cls(on, record_key)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        all_slices = SLICES_PER_PARTITION * partitions
-        wanted_rows = SAMPLE_ROWS_PER_PARTITION * partitions
-        hashes = rows.selectExpr(f"{_hash(on)} AS key", f"{_hash(record_key)} AS record")
-        fraction = wanted_rows * TYPICAL_ROW_BYTES / estimated_bytes(rows)
-        while True:
-            counts = hashes.sample(min(fraction, 1.0), seed=0).rollup("key", "record").count()
-            largest = counts.orderBy(F.desc("count")).take(1 + 2 * all_slices)
-            sampled_rows = largest[0]["count"] if largest else 0
-            if fraction >= 1 or sampled_rows >= wanted_rows / 10:
-                break
-            # The size estimate knows nothing of filters, such as one drop out of years of files.
-            fraction *= wanted_rows / max(sampled_rows, 1)
-        slice_rows = sampled_rows / all_slices
-        hot = [group for group in largest if group.key is not None and group["count"] > slice_rows]
-        return cls(
-            on,
-            record_key,
-            hot_hashes=tuple(sorted({group.key for group in hot})),
-            slices=math.ceil(hot[0]["count"] / slice_rows) if hot else 1,
-            has_hot_record=any(group.record is not None for group in hot),
+            return [cls(list(on), list(record_key)) for on in keys]
+        hot_records, *hot_keys = _slices_needed(rows, [record_key, *keys])
+        return [
+            cls(list(on), list(record_key), frozenset(hot), max(hot.values(), default=1), bool(hot_records))
+            for on, hot in zip(keys, hot_keys, strict=True)
+        ]
+
+    def combined(self, other: Salt) -> Salt:
+        """The salt for the joined rows of two tables: a key is hot if it is so in either."""
+        return Salt(
+            self.on,
+            list(dict.fromkeys(self.record_key + other.record_key)),
+            self.hot_hashes | other.hot_hashes,
+            max(self.slices, other.slices),
+            self.has_hot_record or other.has_hot_record,
         )
 
     @property
@@ -86,19 +79,25 @@ class Salt:
             return rows
         return rows.withColumn("salt", self._if_hot(f"int(pmod({_hash(self.record_key)}, {self.slices}))"))
 
-    def repeat(self, rows: DataFrame) -> DataFrame:
-        """Prepare the other side of a join: the rows of a hot key are repeated for each ``salt``."""
+    def repeat(self, rows: DataFrame, may_be_small: bool = False) -> DataFrame:
+        """Prepare the other side of a join: the rows of a hot key are repeated for each ``salt``.
+
+        If that side ``may_be_small``, Spark is left to broadcast it once it has measured it so.
+        """
         if self.hot_hashes:
             rows = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._if_hot(str(self.slices - 1)))))
-        return shuffled(rows)
+        return rows if may_be_small else shuffled(rows)
 
-    def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, many: DataFrame, one: DataFrame, how: str = "inner", may_be_small: bool = False) -> DataFrame:
         """``many.join(one, on, how)``, where ``many`` derives from this table and ``one`` has few rows per key."""
-        if how == "right" and self.hot_hashes:
-            unmatched = one.join(many.select(*self.on).distinct(), self.on, "left_anti")
-            return stack([self.join(many, one), unmatched])
-        joined = self.deal(many).join(self.repeat(one), self.keys, how)
-        return joined.drop("salt") if self.hot_hashes else joined
+        repeated = self.repeat(one, may_be_small)
+        if how != "right" or not self.hot_hashes:
+            return self.deal(many).join(repeated, self.keys, how).drop("salt")
+        # An empty slice does not tell that its key has no match, so that is settled apart for hot keys.
+        joined = self.deal(many).selectExpr("*", "true AS is_matched").join(repeated, self.keys, how)
+        matched_hot_keys = many.where(self._is_hot).select(*self.on).distinct()
+        unmatched = one.where(self._is_hot).join(F.broadcast(matched_hot_keys), self.on, "left_anti")
+        return stack([joined.where(f"is_matched OR NOT {self._is_hot}").drop("salt", "is_matched"), unmatched])
 
     def fold_hot_copies(self, rows: DataFrame) -> DataFrame:
         """Raw rows, each with the number of ``copies`` that it stands for.
@@ -117,12 +116,17 @@ class Salt:
     def with_totals(self, rows: DataFrame, **totals: str) -> DataFrame:
         """Each row with aggregates over all rows of its key, given as ``name="sum(x)"``.
 
-        A window does this in one pass but takes a whole key into one task. So when a key is hot,
-        the totals are aggregated apart and joined back.
+        A window does this in one pass, but sees only one slice of a hot key. So the totals of those
+        few keys are aggregated apart and broadcast.
         """
-        if self.hot_hashes:
-            return self.join(rows, aggregate(rows, self.on, **totals))
-        return rows.selectExpr("*", *(f"{total} {over(self.on)} AS {name}" for name, total in totals.items()))
+        totalled = self.deal(rows).selectExpr("*", *(f"{v} {over(self.keys)} AS {name}" for name, v in totals.items()))
+        if not self.hot_hashes:
+            return totalled
+        whole = aggregate(rows.where(self._is_hot), self.on, **totals)
+        whole = whole.selectExpr(*self.on, f"struct({', '.join(totals)}) AS whole")
+        return totalled.join(F.broadcast(whole), self.on, "left").selectExpr(
+            *rows.columns, *(f"if(whole IS NULL, {name}, whole.{name}) AS {name}" for name in totals)
+        )
 
     def time_slice(self, moment: str) -> Column:
         """A salt that keeps rows in time order: the minute of ``moment`` for a hot key, else 0."""
@@ -144,9 +148,40 @@ class Salt:
         running = f"carried + sum({value}) {over(keys, moment)} AS {name}"
         return sliced.join(carried, keys).selectExpr(*rows.columns, running)
 
+    @property
+    def _is_hot(self) -> str:
+        return f"({_hash(self.on)} IN ({', '.join(f'{number}L' for number in sorted(self.hot_hashes))}))"
+
     def _if_hot(self, value: str) -> Column:
-        hashes = ", ".join(f"{number}L" for number in self.hot_hashes)
-        return F.expr(f"if({_hash(self.on)} IN ({hashes}), {value}, 0)")
+        return F.expr(f"if({self._is_hot}, {value}, 0)")
+
+
+def _slices_needed(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of columns, the hashes of its hot values and the number of slices that each needs.
+
+    There is room for only a few hot values per shuffle partition, whatever the table's size, and no
+    more than that many counts are fetched.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_slices, wanted_rows = SLICES_PER_PARTITION * partitions, SAMPLE_ROWS_PER_PARTITION * partitions
+    # The constant at the end is counted like a key, and so gives the size of the sample.
+    hashes = f"posexplode(array({', '.join(map(_hash, keys))}, 0L)) AS (position, hash)"
+    fraction = wanted_rows * TYPICAL_ROW_BYTES / estimated_bytes(rows)
+    while True:
+        sample = rows.sample(min(fraction, 1.0), seed=0).selectExpr(hashes)
+        counts = aggregate(sample, ["position", "hash"], rows="count(*)")
+        largest = counts.orderBy(F.desc("rows")).take(1 + len(keys) * all_slices)
+        sampled_rows = largest[0].rows if largest else 0
+        if fraction >= 1 or sampled_rows >= wanted_rows / 5:
+            break
+        # The size estimate knows nothing of filters, such as one drop out of years of files.
+        fraction *= wanted_rows / max(sampled_rows, 1)
+    needed: list[dict[int, int]] = [{} for _ in keys]
+    for group in largest:
+        slices = math.ceil(all_slices * group.rows / sampled_rows)
+        if slices > 1 and group.position < len(keys):
+            needed[group.position][group.hash] = slices
+    return needed
 
 
 def _hash(names: Sequence[str]) -> str:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.frames import aggregate
-from lanewise.schema import EVENT_DETAILS, EVENTS, FACT_ORDERS, FACT_SHIPMENTS, ORDERS, SHIPMENTS
+from lanewise.schema import EVENT_DETAILS, EVENTS, FACT_ORDERS, ORDERS, SHIPMENTS
 from lanewise.sources.feeds import FeedFolder
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, loads, stalls
 from lanewise.streaming.jobs import read_event_log, run
-from lanewise.warehouse.load import load_drops
+from lanewise.warehouse.facts import first_accepted
 from lanewise.warehouse.setup import bootstrap
 
 
@@ -44,10 +44,9 @@ def stream_event_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stream_event_load(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load the shipments, stream their events into the fact, and account for the rows of each drop."""
-    store, drops = Store(spark), staged(spark, input_dir)
-    load_drops(store, drops, drops.drop_dates([SHIPMENTS]), facts=[FACT_SHIPMENTS], job="load_shipments")
-    run(loads.load_events(FeedFolder(spark, input_dir).stream(EVENTS), store))
+    """Stream events into the event fact by the rules of the daily load, and account for the rows of each drop."""
+    store, shipments = Store(spark), first_accepted(staged(spark, input_dir), SHIPMENTS)
+    run(loads.load_events(FeedFolder(spark, input_dir).stream(EVENTS), store, outside_parents={SHIPMENTS: shipments}))
     return loads.event_load_counts(store)
 
 
@@ -56,7 +55,8 @@ def stream_order_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     store = Store(spark)
     bootstrap(store, staged(spark, input_dir), FACT_ORDERS.dimensions)
     run(loads.load_orders(FeedFolder(spark, input_dir).stream(ORDERS), store))
-    return store.read(FACT_ORDERS).withColumnRenamed("last_run_date", "run_date").select(*ORDERS.columns, "first_run_date")
+    orders = store.read(FACT_ORDERS).withColumnRenamed("last_run_date", "run_date")
+    return orders.select(*ORDERS.columns, "first_run_date")
 
 
 def stream_first_delivery(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from lanewise.schema import (
     DIM_DATE,
     DIM_LANE,
     DIM_PRODUCT,
-    DIM_SERVICE_LEVEL,
     DIM_WAREHOUSE,
     EVENT_DETAILS,
     EVENTS,
@@ -25,6 +24,7 @@ from lanewise.schema import (
     LANE_DETAILS,
     LANE_KEY,
     LINE_KEY,
+    SHIPMENTS,
     Dimension,
     Fact,
 )
@@ -32,6 +32,7 @@ from lanewise.session import concurrently
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import dimensions, repair
+from lanewise.warehouse.facts import first_accepted
 from lanewise.warehouse.load import load_drops
 from lanewise.warehouse.setup import bootstrap, fill_calendar
 
@@ -67,12 +68,15 @@ def load_dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_dim_carrier_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """The carrier and the warehouse dimension after all shipment drops, one below the other."""
+
+    def generic(members: DataFrame, kind: str) -> DataFrame:
+        names = {f"{kind}_code": "code", f"{kind}_id": "member_id", f"{kind}_name": "name"}
+        return members.withColumnsRenamed(names).selectExpr("*", f"'{kind}' AS dimension")
+
     carriers, warehouses = _loaded_members(spark, input_dir, DIM_CARRIER, DIM_WAREHOUSE)
-    members = stack(
-        rows.selectExpr("*", f"'{kind}' AS dimension", f"{kind}_code AS code", f"{kind}_id AS member_id", f"{kind}_name AS name")
-        for kind, rows in {"carrier": carriers, "warehouse": warehouses}.items()
+    return stack([generic(carriers, "carrier"), generic(warehouses, "warehouse")]).select(
+        "dimension", "code", "member_id", "name", "carrier_type", "country", "region", "city", "is_new"
     )
-    return members.select("dimension", "code", "member_id", "name", "carrier_type", "country", "region", "city", "is_new")
 
 
 def load_dim_lane(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,14 +94,14 @@ def load_fact_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_fact_order_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order-line fact after all drops. A line is linked to its product, and keeps its id when it changes."""
-    lines = _loaded_facts(spark, input_dir, FACT_ORDERS, FACT_ORDER_LINES).read(FACT_ORDER_LINES)
+    lines = _loaded_facts(spark, input_dir, FACT_ORDER_LINES).read(FACT_ORDER_LINES)
     values = ["ordered_qty", "line_status", "order_line_created_at", "created_date_id"]
     return lines.select(*LINE_KEY, "order_line_id", "sku", "product_id", *values)
 
 
 def load_fact_promises(spark: SparkSession, input_dir: str) -> DataFrame:
     """The promise fact after all drops: for each loaded line, the promise of the latest drop that had one."""
-    promises = _loaded_facts(spark, input_dir, FACT_ORDERS, FACT_ORDER_LINES, FACT_PROMISES).read(FACT_PROMISES)
+    promises = _loaded_facts(spark, input_dir, FACT_ORDER_LINES, FACT_PROMISES).read(FACT_PROMISES)
     return promises.select(*LINE_KEY, *FACT_PROMISES.tracked, *FACT_PROMISES.date_ids)
 
 
@@ -109,20 +113,21 @@ def load_fact_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def load_fact_shipment_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The quantities that link loaded shipments to loaded order lines. A recount replaces the earlier one."""
-    store = _loaded_facts(spark, input_dir, FACT_ORDERS, FACT_ORDER_LINES, FACT_SHIPMENTS, FACT_SHIPMENT_LINES)
+    """The quantities that link accepted shipments to loaded order lines. A recount replaces the earlier one."""
+    store = _loaded_facts(spark, input_dir, FACT_ORDER_LINES, FACT_SHIPMENT_LINES)
     return store.read(FACT_SHIPMENT_LINES).select(*FACT_SHIPMENT_LINES.key, "shipment_line_id", "shipped_qty")
 
 
 def load_fact_tracking_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """The event fact after all drops: each event once, as it first arrived within the three-day window."""
-    events = _loaded_facts(spark, input_dir, FACT_SHIPMENTS, FACT_EVENTS).read(FACT_EVENTS)
+    events = _loaded_facts(spark, input_dir, FACT_EVENTS).read(FACT_EVENTS)
     return events.select(*EVENTS.key, "event_id", *EVENT_DETAILS, "event_date_id")
 
 
 def late_event_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the events, then recover and return those that a two-week window and late shipments let in."""
-    recovered = repair.recover_late_events(_loaded_facts(spark, input_dir, FACT_SHIPMENTS, FACT_EVENTS))
+    shipments = {SHIPMENTS: first_accepted(staged(spark, input_dir), SHIPMENTS)}
+    recovered = repair.recover_late_events(_loaded_facts(spark, input_dir, FACT_EVENTS), outside_parents=shipments)
     arrival = ["first_run_date AS run_date", "datediff(first_run_date, date(event_time)) AS days_behind"]
     return recovered.selectExpr(*EVENTS.key, *arrival, *EVENT_DETAILS)
 
@@ -148,8 +153,10 @@ def _loaded_members(spark: SparkSession, input_dir: str, *wanted: Dimension) ->
 
 
 def _loaded_facts(spark: SparkSession, input_dir: str, *facts: Fact) -> Store:
-    """A store with all drops of the last of ``facts``. The others are its ancestors, whose dimensions start empty."""
+    """A store with all drops of these facts. Of orders and shipments above them, only the keys are worked out."""
     store, drops = Store(spark), staged(spark, input_dir)
-    bootstrap(store, drops, {*facts[-1].dimensions, *([DIM_SERVICE_LEVEL] if FACT_ORDERS in facts else [])})
-    load_drops(store, drops, drops.drop_dates(fact.feed for fact in facts), facts=facts, job=f"load_{facts[-1]}")
+    feeds = [fact.feed for fact in facts]
+    above = {parent: first_accepted(drops, parent) for feed in feeds for parent in feed.parents if parent not in feeds}
+    bootstrap(store, drops, [dimension for fact in facts for dimension in fact.dimensions])
+    load_drops(store, drops, drops.drop_dates(feeds), facts=facts, job=f"load_{facts[-1]}", outside_parents=above)
     return store

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import CancelledError, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -38,21 +38,25 @@ def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``start(action, *args, after=futures)``, which runs an action on a thread of its own.
 
     Writes of different tables then share the cluster instead of queueing behind each other's
-    stragglers. The block ends when every action has, and raises the first failure. Actions keep
-    the caller's job group, so cancelling the group cancels them too.
+    stragglers. The block ends when every action has. After a failure no further action begins, and
+    that failure is raised. Actions keep the caller's job group, so cancelling it cancels them too.
     """
-    started: list[Future] = []
+    failures: list[BaseException] = []
 
     def run(action: Callable, args: tuple, after: list[Future]) -> object:
-        for prerequisite in after:
-            prerequisite.result()
-        return action(*args)
+        wait(after)
+        if failures:
+            raise CancelledError
+        try:
+            return action(*args)
+        except BaseException as failure:
+            failures.append(failure)
+            raise
 
     def start(action: Callable, *args: object, after: Iterable[Future] = ()) -> Future:
-        started.append(pool.submit(inheritable_thread_target(spark)(run), action, args, list(after)))
-        return started[-1]
+        return pool.submit(inheritable_thread_target(spark)(run), action, args, list(after))
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         yield start
-    for future in started:
-        future.result()
+    if failures:
+        raise failures[0]

@@ -9,12 +9,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators.frames import earliest_per_key, latest_per_key, over, stack
+from lanewise.operators.frames import aggregate, earliest_per_key, latest_per_key, stack
 from lanewise.operators.sizes import is_small
 from lanewise.operators.skew import Salt
 from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_DETAILS, LANE_KEY, SHIPMENTS, Dimension, Feed, Table
@@ -59,11 +59,14 @@ class Records(ABC):
 
     def salt(self, on: Sequence[str], *feeds: Feed) -> Salt:
         """How to spread rows that derive from these feeds, for work by the columns ``on``."""
-        wanted = (*on, *feeds)
-        if wanted not in self._salts:
-            record_key = list(dict.fromkeys(name for feed in feeds for name in feed.key))
-            self._salts[wanted] = Salt.measure(stack(map(self._scan, feeds)), on, record_key)
-        return self._salts[wanted]
+        for feed in feeds:
+            if (feed, *on) not in self._salts:
+                # The sample reads the record key anyway, so the keys within it are measured along.
+                keys = [on, *(other.key for other in FEEDS if set(other.key) <= set(feed.key))]
+                keys = list(dict.fromkeys(map(tuple, keys)))
+                for salt in Salt.measure_each(self._scan(feed), keys, feed.key):
+                    self._salts.setdefault((feed, *salt.on), salt)
+        return reduce(Salt.combined, (self._salts[(feed, *on)] for feed in feeds))
 
     def joined(self, feed: Feed, on: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
         """The :meth:`current` records, joined to frames that have one row per value of ``on``.
@@ -86,7 +89,9 @@ class Records(ABC):
         """
         if is_small(members):
             return rows.join(F.broadcast(members), list(on), how)
-        return self.salt(on, feed).join(rows, members, how) if feed else rows.join(members, list(on), how)
+        if feed is None:
+            return rows.join(members, list(on), how)
+        return self.salt(on, feed).join(rows, members, how, may_be_small=True)
 
 
 class StagedRecords(Records):
@@ -105,13 +110,11 @@ class StagedRecords(Records):
         return earliest_per_key(self._read(dimension), dimension.key, dimension.surrogate)
 
     def lanes(self) -> DataFrame:
-        """The lanes that shipments use. Within a drop the latest shipment is the last writer.
-
-        Spark applies this limit per lane in each task before the shuffle, so a busy lane is no burden.
-        """
-        newest_first = over(LANE_KEY, "run_date DESC, shipment_created_at DESC, shipment_id DESC")
-        ranked = self._read(SHIPMENTS).selectExpr(*LANE_KEY, *LANE_DETAILS, f"row_number() {newest_first} AS position")
-        return ranked.where("position = 1").drop("position")
+        """The lanes that shipments use. Within a drop the latest shipment is the last writer."""
+        last = f"max_by(struct({', '.join(LANE_DETAILS)}), struct(run_date, shipment_created_at, shipment_id))"
+        # Spark sorts rows to aggregate text. Led by a hash, that sort seldom has to compare names.
+        lane = [F.xxhash64(*LANE_KEY), *LANE_KEY]
+        return aggregate(self._read(SHIPMENTS), lane, details=last).selectExpr(*LANE_KEY, "details.*")
 
     def _standing(self, feed: Feed, versions: DataFrame, key: Sequence[str]) -> DataFrame:
         pick = earliest_per_key if feed.immutable else latest_per_key

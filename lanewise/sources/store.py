@@ -160,7 +160,8 @@ class Transaction(Tables):
             self._cleanup.enter_context(target.temporary_child(f"{stored.partition}={SET_ASIDE}"))
         row_count, last_surrogate = _write_files(rows, stored, target.path, where)
         if row_count:
-            folders = [f"write_id={write_id}/{name}" for name in target.names() if "=" in name and SET_ASIDE not in name]
+            partitions = [name for name in target.names() if "=" in name and SET_ASIDE not in name]
+            folders = [f"write_id={write_id}/{name}" for name in partitions]
             stored = dataclasses.replace(
                 stored, folders=stored.folders + folders, last_write_id=write_id, last_surrogate=last_surrogate
             )

@@ -17,7 +17,7 @@ from lanewise.operators import status
 from lanewise.operators.frames import aggregate, stack
 from lanewise.operators.sizes import near
 from lanewise.operators.skew import Salt
-from lanewise.schema import BIGINT, DATE, DOUBLE, INT, LINE_KEY, SHIPMENT_LINES, TIME, Table, columns
+from lanewise.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LINE_KEY, SHIPMENT_LINES, TIME, Table, columns
 from lanewise.sources.records import Records
 from lanewise.sources.store import Store, Tables, Transaction
 from lanewise.streaming.jobs import for_each_batch
@@ -32,10 +32,24 @@ LIVE_OTIF = Table(
     ),
 )
 
-# The state behind LIVE_OTIF: what each leg's line was promised, and each line's delivery so far.
-PROMISED_LEGS = "otif_live_legs"
+# The state behind LIVE_OTIF: what each leg's line was promised, and each line's delivery so far with
+# what that delivery added to the figures.
+PROMISED_LEGS = Table(
+    "otif_live_legs",
+    columns(shipment_id=BIGINT, order_id=BIGINT, line_number=INT, promised_delivery_date=DATE, in_full=BOOLEAN),
+)
 LINE_DELIVERIES = Table(
-    "otif_live_lines", columns(order_id=BIGINT, line_number=INT, actual_delivery_at=TIME, is_otif=INT), key=LINE_KEY
+    "otif_live_lines",
+    columns(
+        order_id=BIGINT,
+        line_number=INT,
+        promised_delivery_date=DATE,
+        actual_delivery_at=TIME,
+        is_otif=INT,
+        delivered_lines=INT,
+        otif_lines=INT,
+    ),
+    key=LINE_KEY,
 )
 
 
@@ -67,12 +81,12 @@ def refresh_live_otif(events: DataFrame, store: Store, orders: Records) -> DataS
 
     def merge(batch: DataFrame) -> None:
         with store.transaction() as changes:
-            written = changes.upsert(LINE_DELIVERIES, _lines_delivered_earlier(batch, changes), where="true")
+            written = changes.upsert(LINE_DELIVERIES, _lines_delivered_earlier(batch, changes))
             if written.row_count:
                 _add_to_figures(changes, written.read())
 
     with store.transaction() as changes:
-        if PROMISED_LEGS not in changes.tables:
+        if PROMISED_LEGS.name not in changes.tables:
             _start_figures(changes, orders)
     return for_each_batch(_deliveries(events).drop("first_reported_at"), store, LIVE_OTIF.name, merge)
 
@@ -87,8 +101,9 @@ def _start_figures(changes: Transaction, orders: Records) -> None:
     """Work out once all that does not depend on events, and start every promised day at no deliveries."""
     salt = orders.salt(LINE_KEY, SHIPMENT_LINES)
     lines = status.promised_lines(orders).where(in_calendar("promised_delivery_date")).drop("run_date")
-    legs = salt.with_totals(orders.joined(SHIPMENT_LINES, LINE_KEY, lines, how="inner"), total_shipped_qty="sum(shipped_qty)")
-    changes.replace(PROMISED_LEGS, legs.selectExpr(*SHIPMENT_LINES.key, "promised_delivery_date", f"{IN_FULL} AS in_full"))
+    legs = orders.joined(SHIPMENT_LINES, LINE_KEY, lines, how="inner")
+    legs = salt.with_totals(legs, total_shipped_qty="sum(shipped_qty)")
+    changes.replace(PROMISED_LEGS, legs.selectExpr("*", f"{IN_FULL} AS in_full"))
     _add_to_figures(changes, lines.selectExpr("promised_delivery_date", "1 AS order_lines"))
 
 
@@ -96,7 +111,8 @@ def _lines_delivered_earlier(deliveries: DataFrame, tables: Tables) -> DataFrame
     """The lines that these deliveries reach first, or earlier than known, and what that adds to the figures."""
     legs = tables.read(PROMISED_LEGS)
     arrivals = aggregate(deliveries, ["shipment_id"], delivered_at="min(delivered_at)")
-    arrived = Salt.measure(legs, ["shipment_id"], SHIPMENT_LINES.key).join(near(legs, deliveries, "shipment_id"), arrivals)
+    salt = Salt.measure(legs, ["shipment_id"], SHIPMENT_LINES.key)
+    arrived = salt.join(near(legs, deliveries, "shipment_id"), arrivals)
     lines = aggregate(arrived, [*LINE_KEY, "promised_delivery_date", "in_full"], actual_delivery_at="min(delivered_at)")
     stored = near(tables.read(LINE_DELIVERIES), arrived, "order_id")
     known = stored.selectExpr(*LINE_KEY, "struct(actual_delivery_at, is_otif) AS known")
@@ -105,7 +121,6 @@ def _lines_delivered_earlier(deliveries: DataFrame, tables: Tables) -> DataFrame
         .where("known IS NULL OR actual_delivery_at < known.actual_delivery_at")
         .selectExpr("*", f"int(in_full AND {ON_TIME}) AS is_otif")
         .selectExpr("*", "int(known IS NULL) AS delivered_lines", "is_otif - coalesce(known.is_otif, 0) AS otif_lines")
-        .drop("known", "in_full")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +18,7 @@ from lanewise.schema import (
     TEXT,
     TIME,
     Fact,
+    Feed,
     Table,
     columns,
 )
@@ -23,7 +26,7 @@ from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Tables, Transaction
 from lanewise.streaming.jobs import for_each_batch
 from lanewise.warehouse.facts import LoadOptions
-from lanewise.warehouse.load import DEFAULT_OPTIONS, AfterMerge, load_drops
+from lanewise.warehouse.load import DEFAULT_OPTIONS, load_drops
 
 # Accepted rows that brought an event which another drop had brought before.
 REPEATED_EVENTS = Table(
@@ -38,13 +41,21 @@ def load_orders(orders: DataFrame, store: Store, options: LoadOptions = DEFAULT_
     return _load(orders, store, FACT_ORDERS, options)
 
 
-def load_events(events: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> DataStreamWriter:
-    """Append new events of loaded shipments to the event fact, and note the repeated ones."""
+def load_events(
+    events: DataFrame,
+    store: Store,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    outside_parents: Mapping[Feed, DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Append the new events of known shipments to the event fact, and note the repeated ones.
+
+    A stream with a store of its own is given the shipments as ``outside_parents``.
+    """
 
     def note_repeats(changes: Transaction, _: Fact, verdicts: DataFrame) -> None:
         changes.upsert(REPEATED_EVENTS, verdicts.where("outcome = 'unchanged' AND NOT run_date <=> first_run_date"))
 
-    return _load(events, store, FACT_EVENTS, options, note_repeats)
+    return _load(events, store, FACT_EVENTS, options, outside_parents=outside_parents, after_merge=note_repeats)
 
 
 def event_load_counts(tables: Tables) -> DataFrame:
@@ -67,13 +78,11 @@ def event_load_counts(tables: Tables) -> DataFrame:
     )
 
 
-def _load(
-    rows: DataFrame, store: Store, fact: Fact, options: LoadOptions, after_merge: AfterMerge | None = None
-) -> DataStreamWriter:
+def _load(rows: DataFrame, store: Store, fact: Fact, options: LoadOptions, **load_arguments) -> DataStreamWriter:
     job = f"stream_{fact}"
 
     def load_batch(batch: DataFrame) -> None:
         drops = StagedRecords(store.spark, {fact.feed: batch}.__getitem__)
-        load_drops(store, drops, drops.drop_dates([fact.feed]), options, facts=[fact], job=job, after_merge=after_merge)
+        load_drops(store, drops, drops.drop_dates([fact.feed]), options, facts=[fact], job=job, **load_arguments)
 
     return for_each_batch(rows, store, job, load_batch)

@@ -54,7 +54,8 @@ def upsert_members(changes: Transaction, dimension: Dimension, drops: Records, o
     values = f"struct({', '.join(updated)})"
     stored = changes.read(dimension).withColumn("stored_values", F.expr(values)).drop(*updated)
     needs_writing = "stored_values IS NULL" if only_new else f"NOT {values} <=> stored_values"
-    changes.upsert(dimension, sent.dropna(subset=dimension.key).join(stored, dimension.key, "left").where(needs_writing))
+    members = sent.dropna(subset=dimension.key).join(stored, dimension.key, "left")
+    changes.upsert(dimension, members.where(needs_writing))
 
 
 def seed_lane_network(store: Store, drops: Records) -> DataFrame:

@@ -9,7 +9,7 @@ keeps that window short.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, date_id, in_calendar, in_event_window, month_id
 from lanewise.functions.measures import any_of, first_that_holds
-from lanewise.operators.frames import over, stack
+from lanewise.operators.attributes import with_listed_service_level
+from lanewise.operators.frames import aggregate, over, stack
 from lanewise.operators.sizes import matching, near
-from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, FACT_PROMISES, Dimension, Fact, Feed
+from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, FACT_PROMISES, ORDERS, Dimension, Fact, Feed
 from lanewise.sources.records import Records
 from lanewise.sources.store import Tables, Transaction
 
@@ -45,28 +46,40 @@ class LoadOptions:
     accept_late_parents: bool = False
 
 
-def merge_fact(
-    changes: Transaction, fact: Fact, drops: Records, days: Sequence[date], options: LoadOptions
-) -> DataFrame:
-    """Merge the ``drops`` of these ``days`` into ``fact``, whose parents and dimensions are up to date.
+@dataclass(frozen=True)
+class Batch:
+    """The ``drops`` of some ``days``, to be loaded together.
+
+    ``outside_parents`` stands in for parent facts that the store does not keep. Each has the parent's
+    key and ``first_run_date``, like :func:`first_accepted` or a fact of another store.
+    """
+
+    drops: Records
+    days: Sequence[date]
+    options: LoadOptions
+    outside_parents: Mapping[Feed, DataFrame]
+
+
+def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
+    """Merge a batch into ``fact``, whose parents and dimensions are up to date.
 
     Returns the feed's distinct rows, each with one of the ``OUTCOMES`` and, if it was rejected, the
     ``reason``. A drop that is older than the stored version of a record never rolls it back.
     """
-    feed = fact.feed
+    feed, drops, options = fact.feed, batch.drops, batch.options
     sent = drops.salt(feed.first_join_key, feed).fold_hot_copies(drops.versions(feed)).drop("copies")
-    stored = _stored_rows(changes, fact, drops, days, options)
+    stored = _stored_rows(changes, fact, batch)
     rows = stack([sent.selectExpr("*", "false AS is_stored"), stored.selectExpr("*", "true AS is_stored")])
 
     # The rows stay where their last join put them, so the window below needs no shuffle of its own.
     record = feed.key
     for parent in feed.parents:
         salt = drops.salt(parent.key, feed)
-        rows = salt.deal(rows).join(salt.repeat(_known_parents(changes, fact, parent, drops)), salt.keys, "left")
+        rows = salt.deal(rows).join(salt.repeat(_known_parents(changes, fact, parent, batch)), salt.keys, "left")
         record = salt.keys + feed.key
     if DIM_SERVICE_LEVEL in fact.dimensions:
         rows = _with_member_id(rows, changes, DIM_SERVICE_LEVEL, drops, feed)
-    rows = rows.withColumn("reason", _rejection_reason(fact, options))
+    rows = rows.withColumn("reason", F.when(F.expr("NOT is_stored"), _rejection_reason(fact, options)))
     rows = _judge_appends(rows, record) if feed.immutable else _judge_upserts(rows, fact, record, options)
 
     for dimension in fact.dimensions:
@@ -78,6 +91,15 @@ def merge_fact(
     return write(fact, rows, where="is_written").read().where("outcome IS NOT NULL")
 
 
+def first_accepted(drops: Records, feed: Feed) -> DataFrame:
+    """The keys of the orders or shipments that a load would accept, each with its ``first_run_date``."""
+    if feed.parents:
+        raise ValueError(f"whether a row of {feed} is accepted depends on its parents")
+    rows = with_listed_service_level(drops.versions(feed), drops) if feed is ORDERS else drops.versions(feed)
+    accepted = rows.where(_rejection_reason(FACT_OF[feed], LoadOptions()).isNull())
+    return aggregate(accepted, feed.key, first_run_date="min(run_date)")
+
+
 def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
     """``rows`` with the fact's links to the calendar, and with its month if it is partitioned."""
     ids = {name: date_id(moment) for name, moment in fact.date_ids.items()}
@@ -86,27 +108,28 @@ def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
     return rows.withColumns(ids)
 
 
-def _stored_rows(tables: Tables, fact: Fact, drops: Records, days: Sequence[date], options: LoadOptions) -> DataFrame:
+def _stored_rows(tables: Tables, fact: Fact, batch: Batch) -> DataFrame:
     """The stored rows of the records that the drops send again. Of events, only the window's are read."""
     rows = tables.read(fact)
     if fact.feed is EVENTS:
-        first, last = f"DATE '{min(days)}' - {options.window_days - 1}", f"DATE '{max(days)}'"
+        first, last = f"DATE '{min(batch.days)}' - {batch.options.window_days - 1}", f"DATE '{max(batch.days)}'"
         rows = rows.where(F.col("event_month_id").between(month_id(first), month_id(last)))
         rows = rows.where(F.col("event_date_id").between(date_id(first), date_id(last)))
     if not tables.is_blank(fact):
-        rows = matching(rows, drops.keys(fact.feed))
+        rows = matching(rows, batch.drops.keys(fact.feed))
     kept = [*fact.key, "first_run_date", "last_run_date", *filter(None, [fact.surrogate])]
     if fact.feed.immutable:
         return rows.selectExpr(*kept)
     return rows.selectExpr(*kept, *fact.tracked, "last_run_date AS run_date")
 
 
-def _known_parents(tables: Tables, fact: Fact, parent: Feed, drops: Records) -> DataFrame:
+def _known_parents(tables: Tables, fact: Fact, parent: Feed, batch: Batch) -> DataFrame:
     """The parent's records, each with its id and the drop that first brought it."""
     stored = FACT_OF[parent]
-    rows = tables.read(stored)
+    rows = batch.outside_parents[parent] if parent in batch.outside_parents else tables.read(stored)
+    # A fact's first load needs nearly all parents, and every later one only a few.
     if not tables.is_blank(fact):
-        rows = near(rows, drops.versions(fact.feed), parent.key[0])
+        rows = near(rows, batch.drops.versions(fact.feed), parent.key[0])
     return rows.selectExpr(*parent.key, *filter(None, [stored.surrogate]), f"first_run_date AS {parent}_since")
 
 
@@ -127,17 +150,18 @@ def _rejection_reason(fact: Fact, options: LoadOptions) -> Column:
     unknown = [f"{parent}_since IS NULL" for parent in feed.parents]
     too_late = [f"{parent}_since > run_date" for parent in feed.parents if not options.accept_late_parents]
     reasons["missing_parent"] = any_of(unknown + too_late)
-    return F.when(F.expr("NOT is_stored"), first_that_holds(reasons))
+    return first_that_holds(reasons)
 
 
 def _judge_appends(rows: DataFrame, record: Sequence[str]) -> DataFrame:
     """Verdicts where the first accepted version stands. The stored one has no ``run_date`` and sorts first."""
     in_order = over([*record, "reason"], "run_date")
+    so_far = over([*record, "reason"], "run_date ROWS UNBOUNDED PRECEDING")
     rows = rows.withColumns(
         {
             "is_written": F.expr(f"reason IS NULL AND row_number() {in_order} = 1"),
             "is_copy": F.expr(f"run_date <=> lag(run_date) {in_order}"),
-            "first_run_date": F.expr(f"first(if(is_stored, first_run_date, run_date)) {in_order}"),
+            "first_run_date": F.expr(f"first(if(is_stored, first_run_date, run_date)) {so_far}"),
         }
     )
     outcome = first_that_holds({"rejected": "reason IS NOT NULL", "inserted": "is_written"}, otherwise="unchanged")
@@ -155,10 +179,9 @@ def _judge_upserts(rows: DataFrame, fact: Fact, record: Sequence[str], options:
     versions = [*record, "reason", "is_stale"]
     in_order = over(versions, "run_date, is_stored DESC")
     of_record = over(versions, "run_date, is_stored DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    values = f"struct({', '.join(fact.tracked)})"
     history = {
         "is_copy": f"run_date <=> lag(if(is_stored, NULL, run_date)) {in_order}",
-        "is_same": f"{values} <=> lag({values}) {in_order}",
+        "is_same": " AND ".join(f"{name} <=> lag({name}) {in_order}" for name in fact.tracked),
         "is_superseded": f"if(is_stored, last(NOT is_stored) {of_record}, run_date < max(run_date) {of_record})",
         "stored_first": f"max(first_run_date) {of_record}",
         "stored_last": f"max(last_run_date) {of_record}",

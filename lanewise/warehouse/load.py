@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from lanewise.functions.dates import on_days
-from lanewise.schema import DIM_LANE, FACT_OF, FACTS, LOAD_QUARANTINE, Fact
+from lanewise.schema import DIM_LANE, FACT_OF, FACTS, LOAD_QUARANTINE, Dimension, Fact, Feed
 from lanewise.session import concurrently
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Transaction
 from lanewise.warehouse.audit import audited, finished_days
 from lanewise.warehouse.dimensions import FED_BY, upsert_members
-from lanewise.warehouse.facts import LoadOptions, merge_fact
+from lanewise.warehouse.facts import Batch, LoadOptions, merge_fact
 from lanewise.warehouse.quarantine import quarantine
 
 log = logging.getLogger(__name__)
@@ -72,61 +72,58 @@ def load_drops(
     *,
     facts: Sequence[Fact] = FACTS,
     job: str = DAILY_LOAD,
+    outside_parents: Mapping[Feed, DataFrame] | None = None,
     after_merge: AfterMerge | None = None,
 ) -> None:
     """Load the drops of ``days`` in one pass and one commit, as if each were loaded on its own in turn.
 
     ``facts`` lists parents before their children, and a load of only some needs a ``job`` name of its
-    own. ``after_merge(changes, fact, verdicts)`` is called within the transaction for each fact.
+    own. For ``outside_parents``, see :class:`Batch`. ``after_merge(changes, fact, verdicts)`` is called
+    within the transaction for each fact.
     """
     days = sorted(set(days))
     if not days:
         return
     log.info("%s: loading %d drops, %s to %s", job, len(days), days[0], days[-1])
     with audited(store, job, days, options.window_days) as (changes, runs):
-        verdicts = _merge_all(changes, drops.where(on_days(days)), days, options, facts, after_merge)
-        rejected = {fact.feed: rows.where("reason IS NOT NULL") for fact, rows in verdicts.items()}
+        batch = Batch(drops.where(on_days(days)), days, options, outside_parents or {})
+        verdicts = _merge_all(changes, batch, facts, after_merge)
         with concurrently(store.spark) as start:
-            start(quarantine, changes, LOAD_QUARANTINE, rejected, days)
+            start(quarantine, changes, LOAD_QUARANTINE, {fact.feed: rows for fact, rows in verdicts.items()}, days)
             start(runs.record_counts, changes, verdicts)
 
 
 def _merge_all(
-    changes: Transaction,
-    drops: StagedRecords,
-    days: Sequence[date],
-    options: LoadOptions,
-    facts: Sequence[Fact],
-    after_merge: AfterMerge | None,
+    changes: Transaction, batch: Batch, facts: Sequence[Fact], after_merge: AfterMerge | None
 ) -> dict[Fact, DataFrame]:
     """Merge each fact as soon as its dimensions and parents are done, and return the verdicts."""
 
     def merge(fact: Fact) -> DataFrame:
-        verdicts = merge_fact(changes, fact, drops, days, options)
-        if options.strict:
+        verdicts = merge_fact(changes, fact, batch)
+        if batch.options.strict:
             _refuse_broken_rows(fact, verdicts)
         if after_merge:
             after_merge(changes, fact, verdicts)
         return verdicts
 
-    def upsert_lanes() -> None:
-        as_of = changes.notes.get(LANES_AS_OF, "")
-        upsert_members(changes, DIM_LANE, drops, only_new=str(days[-1]) < as_of)
-        changes.notes[LANES_AS_OF] = max(str(days[-1]), as_of)
-
     merges: dict[Fact, Future] = {}
     with concurrently(changes.spark) as start:
         for fact in facts:
             needed = [merges[FACT_OF[parent]] for parent in fact.feed.parents if FACT_OF[parent] in merges]
-            for dimension in fact.dimensions:
-                if dimension is DIM_LANE:
-                    needed.append(start(upsert_lanes))
-                elif dimension in FED_BY:
-                    needed.append(start(upsert_members, changes, dimension, drops, options.keep_names))
+            needed += [start(_merge_dimension, changes, table, batch) for table in fact.dimensions if table in FED_BY]
             merges[fact] = start(merge, fact, after=needed)
     return {fact: merged.result() for fact, merged in merges.items()}
 
 
+def _merge_dimension(changes: Transaction, dimension: Dimension, batch: Batch) -> None:
+    """Merge the batch's members. Lanes that a later drop has described are not set back by an earlier one."""
+    only_new = batch.options.keep_names
+    if dimension is DIM_LANE:
+        latest, as_of = str(batch.days[-1]), changes.notes.get(LANES_AS_OF, "")
+        only_new, changes.notes[LANES_AS_OF] = latest < as_of, max(latest, as_of)
+    upsert_members(changes, dimension, batch.drops, only_new)
+
+
 def _refuse_broken_rows(fact: Fact, verdicts: DataFrame) -> None:
     """Raise on any rejection but that of an event outside the window, which is routine."""
     broken = verdicts.where("reason != 'outside_window'").select("reason", "run_date", *fact.key).first()

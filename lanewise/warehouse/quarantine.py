@@ -8,16 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lanewise.functions.dates import on_days
-from lanewise.operators.frames import conform, stack
+from lanewise.operators.frames import conform, labelled, stack
 from lanewise.schema import LOAD_QUARANTINE, Feed, Table
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Tables, Transaction
 
 
-def quarantine(changes: Transaction, table: Table, rejected: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:
-    """Add each feed's ``rejected`` rows, which have a ``reason``. A row that is already there is not added again."""
-    labelled = (rows.selectExpr(f"'{feed}' AS table_name", "reason", *feed.columns) for feed, rows in rejected.items())
-    rows = conform(stack(labelled), table.schema)
+def quarantine(changes: Transaction, table: Table, judged: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:
+    """Add those of each feed's rows that have a ``reason``. A row that is already there is not added again."""
+    rejected = (labelled(rows.select("reason", *feed.columns), table_name=feed) for feed, rows in judged.items())
+    rows = conform(stack(rejected).where("reason IS NOT NULL"), table.schema)
     if not changes.is_blank(table):
         # Compared as one struct, the nulls in the columns of other feeds are equal to each other.
         content = f"struct({', '.join(name for name in table.columns if name != 'reason')}) AS content"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from lanewise.operators.frames import stack
 from lanewise.operators.journeys import missing_milestones
 from lanewise.operators.status import shipment_headers
-from lanewise.schema import EVENTS, FACT_EVENTS
+from lanewise.schema import EVENTS, FACT_EVENTS, Feed
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store
 from lanewise.warehouse.facts import LoadOptions, with_calendar_ids
@@ -17,7 +19,9 @@ from lanewise.warehouse.quarantine import quarantined
 RECOVERY_WINDOW_DAYS = 14
 
 
-def recover_late_events(store: Store, window_days: int = RECOVERY_WINDOW_DAYS) -> DataFrame:
+def recover_late_events(
+    store: Store, window_days: int = RECOVERY_WINDOW_DAYS, outside_parents: Mapping[Feed, DataFrame] | None = None
+) -> DataFrame:
     """Load the events that a wider window, or a shipment that has arrived since, now lets in.
 
     Every row that the loads left out is in the quarantine, so only that is reprocessed and not the
@@ -25,8 +29,15 @@ def recover_late_events(store: Store, window_days: int = RECOVERY_WINDOW_DAYS) -
     """
     store.refresh()
     before, rejected = store.snapshot(), quarantined(store)
-    options = LoadOptions(window_days=window_days, accept_late_parents=True)
-    load_drops(store, rejected, rejected.drop_dates([EVENTS]), options, facts=[FACT_EVENTS], job="late_event_recovery")
+    load_drops(
+        store,
+        rejected,
+        rejected.drop_dates([EVENTS]),
+        LoadOptions(window_days=window_days, accept_late_parents=True),
+        facts=[FACT_EVENTS],
+        job="late_event_recovery",
+        outside_parents=outside_parents,
+    )
     return store.added_since(before, FACT_EVENTS)
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import on_days
 from lanewise.functions.measures import first_that_holds
-from lanewise.operators.frames import aggregate, stack
-from lanewise.operators.skew import Salt
+from lanewise.operators.frames import aggregate, labelled, stack
 from lanewise.schema import FEEDS, LANDING_AUDIT, STAGING_QUARANTINE, TEXT_WIDTHS, Feed
 from lanewise.session import concurrently
 from lanewise.sources.feeds import FeedFolder, InvalidFeed
@@ -27,14 +26,18 @@ def land_drops(store: Store, folder: FeedFolder, days: Sequence[date] | None = N
     the place of any that was staged for the same date. A missing column, or a null in a required
     one, raises :class:`InvalidFeed`, and then no feed is staged.
     """
+    files = StagedRecords(store.spark, folder.read)
+    drops = files if days is None else files.where(on_days(days))
+    with concurrently(store.spark) as start:
+        checks = {feed: start(_checked_days, folder, feed, drops.versions(feed)) for feed in FEEDS}
+    found_days = {feed: check.result() for feed, check in checks.items()}
+
     with store.transaction() as changes:
         with concurrently(store.spark) as start:
-            started = {feed: start(_land_feed, changes, folder, feed, days) for feed in FEEDS}
-        landed = {feed: landing.result()[0] for feed, landing in started.items()}
-        landed_days = sorted({day for landing in started.values() for day in landing.result()[1]})
-        rejected = {feed: rows.where("reason IS NOT NULL") for feed, rows in landed.items()}
+            writes = {feed: start(_stage, changes, feed, drops, found_days[feed]) for feed in FEEDS}
+        landed = {feed: write.result() for feed, write in writes.items()}
         with concurrently(store.spark) as start:
-            start(quarantine, changes, STAGING_QUARANTINE, rejected, landed_days)
+            start(quarantine, changes, STAGING_QUARANTINE, landed, sorted(set().union(*found_days.values())))
             start(changes.upsert, LANDING_AUDIT, _landing_counts(landed))
 
 
@@ -43,25 +46,21 @@ def landed_drops(tables: Tables) -> StagedRecords:
     return StagedRecords(tables.spark, tables.snapshot().read)
 
 
-def _land_feed(
-    changes: Transaction, folder: FeedFolder, feed: Feed, days: Sequence[date] | None
-) -> tuple[DataFrame, list[date]]:
-    """Stage one feed. Returns its distinct rows, with their ``copies`` and any ``reason``, and their dates."""
-    folder.check_columns(feed)
-    rows = folder.read(feed) if days is None else folder.read(feed).where(on_days(days))
-    found_days = _checked_days(rows, feed)
+def _stage(changes: Transaction, feed: Feed, drops: StagedRecords, days: Sequence[date]) -> DataFrame:
+    """Stage one feed. Returns its distinct rows, with their ``copies`` and any ``reason`` to reject them."""
     # One shuffle, by run date, both finds the copies and keeps each date in few files.
-    salt = Salt.measure(rows, ["run_date"], feed.key)
-    by_date = salt.deal(salt.fold_hot_copies(rows)).repartition(*salt.keys)
+    salt = drops.salt(["run_date"], feed)
+    by_date = salt.deal(salt.fold_hot_copies(drops.versions(feed))).repartition(*salt.keys)
     distinct = aggregate(by_date, by_date.drop("copies").columns, copies="sum(copies)").drop("salt")
+    # Rows that are set aside lose their partition, so they carry its date in a second column.
     screened = distinct.withColumns({"reason": _too_long(feed), "drop_date": F.expr("run_date")})
-    changes.clear_partitions(feed, found_days)
-    written = changes.append(feed, screened, where="reason IS NULL")
-    return written.read().withColumn("run_date", F.expr("drop_date")), found_days
+    changes.clear_partitions(feed, days)
+    return changes.append(feed, screened, where="reason IS NULL").read().withColumn("run_date", F.expr("drop_date"))
 
 
-def _checked_days(rows: DataFrame, feed: Feed) -> list[date]:
-    """The run dates among the rows, after making sure that no required column holds a null."""
+def _checked_days(folder: FeedFolder, feed: Feed, rows: DataFrame) -> list[date]:
+    """The run dates among the rows, after making sure that no column is missing and no required one null."""
+    folder.check_columns(feed)
     nulls = {name: f"count_if({name} IS NULL)" for name in feed.required}
     found = aggregate(rows, [F.expr("run_date AS day")], **nulls).collect()
     broken = [name for name in feed.required if any(row[name] for row in found)]
@@ -78,9 +77,8 @@ def _too_long(feed: Feed) -> Column:
 
 
 def _landing_counts(landed: dict[Feed, DataFrame]) -> DataFrame:
-    labelled = (rows.selectExpr(f"'{feed}' AS table_name", "run_date", "copies", "reason") for feed, rows in landed.items())
     return aggregate(
-        stack(labelled),
+        stack(labelled(rows.select("run_date", "copies", "reason"), table_name=feed) for feed, rows in landed.items()),
         LANDING_AUDIT.key,
         received_rows="sum(copies)",
         copy_rows="sum(copies - 1)",

@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from lanewise.operators.sizes import SMALL_TABLE_SETTING
 from lanewise.session import build_session
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from tests.awkward import awkward_rows
-from tests.support import settings, write_folder
+from tests.support import NOTHING_IS_SMALL, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run many plans on few rows, which never repays the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -61,6 +63,5 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make small tables take the ways meant for large ones: sampling, salting and shuffled look-ups."""
-    with settings(spark, {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         yield

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lanewise import schema
+from lanewise.operators.sizes import SMALL_TABLE_SETTING
 from lanewise.schema import Table
 
 InputRow = tuple[Table, dict]
 
+# Settings that make small tables take the ways meant for large ones: sampling, salting and shuffled look-ups.
+NOTHING_IS_SMALL = {SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 day = date.fromisoformat
 at = datetime.fromisoformat
 

@@ -5,7 +5,6 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lanewise.models import effects, risk, transit
 from lanewise.plans.statements import with_definitions
@@ -17,7 +16,9 @@ from tests.support import database, event, leg, line, order, promise, shipment,
 
 CUT_OFF = date(2025, 1, 13)
 
-OBSERVATIONS = "SELECT carrier_code, lane_name, service_level_code, is_otif FROM shipped_legs JOIN latest_orders USING (order_id)"
+OBSERVATIONS = """
+    SELECT carrier_code, lane_name, service_level_code, is_otif FROM shipped_legs JOIN latest_orders USING (order_id)
+"""
 DEPARTURES = """
     SELECT shipment_id, actual_ship_at::DATE AS left_on, delivered_at::DATE AS arrived_on, due_date,
         epoch(delivered_at - actual_ship_at) / 3600 AS hours
@@ -76,7 +77,8 @@ def test_risk_ranks_held_out_misses_high(spark, store, data_dir):
     input_dir = str(data_dir / "sf0.01")
     predictions = risk.train_and_score(store, staged(spark, input_dir), CUT_OFF)
     later = f"left_on >= '{CUT_OFF}' AND due_date IS NOT NULL"
-    assert values(predictions, "shipment_id", "due_date") == sorted(departures(input_dir, "shipment_id, due_date", later))
+    expected = sorted(departures(input_dir, "shipment_id, due_date", later))
+    assert values(predictions, "shipment_id", "due_date") == expected
 
     risks = dict(values(predictions, "shipment_id", "risk"))
     settled = f"{later} AND due_date < (SELECT max(run_date) FROM stg_tracking_events)"
@@ -106,14 +108,15 @@ def test_transit_estimates_beat_the_median_on_held_out_shipments(spark, store, d
 @pytest.mark.parametrize(("model", "column"), [(risk, "risk"), (transit, "predicted_hours")], ids=["risk", "transit"])
 def test_predictions_do_not_look_at_events_after_the_cut_off(spark, store, data_dir, model, column):
     records = staged(spark, str(data_dir / "sf0.001"))
-    blind = records.transformed(lambda feed, rows: rows.where(F.col("event_time") < CUT_OFF) if feed is EVENTS else rows)
+    blind = records.transformed(lambda feed, rows: rows.where(f"event_time < '{CUT_OFF}'") if feed is EVENTS else rows)
     seen, unseen = (values(model.train_and_score(store, r, CUT_OFF), "shipment_id", column) for r in (records, blind))
     assert seen == unseen
 
 
 @pytest.mark.parametrize(("model", "test"), [(risk, "risk BETWEEN 0 AND 1"), (transit, "predicted_hours > 0")])
-@pytest.mark.parametrize("history", [[], [shipment(1), leg(1, 1), promise(1), event(1, "DELIVERED", "2025-01-07 09:00")]])
-def test_a_shipment_unlike_any_before_still_gets_a_prediction(store, drops, model, test, history):
+@pytest.mark.parametrize("has_history", [False, True])
+def test_a_shipment_unlike_any_before_still_gets_a_prediction(store, drops, model, test, has_history):
+    history = [shipment(1), leg(1, 1), promise(1), event(1, "DELIVERED", "2025-01-07 09:00")] if has_history else []
     unseen = [shipment(2, "NEW", "NEW", actual_ship_at="2025-01-14 03:00"), leg(2, 2), promise(2)]
     predictions = model.train_and_score(store, drops(*history, *unseen), CUT_OFF)
     assert values(predictions, "shipment_id", test) == [(2, True)]

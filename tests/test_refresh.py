@@ -14,7 +14,10 @@ from tests.support import bag, database, day, line, promise, values
 
 @pytest.mark.parametrize(
     ("refresh", "table", "statement"),
-    [(refresh_daily_otif, RUNNING_OTIF, "kpi_otif_daily"), (refresh_promise_history, PROMISE_HISTORY, "promise_history")],
+    [
+        (refresh_daily_otif, RUNNING_OTIF, "kpi_otif_daily"),
+        (refresh_promise_history, PROMISE_HISTORY, "promise_history"),
+    ],
     ids=["daily_otif", "promise_history"],
 )
 def test_refreshing_in_steps_equals_one_build(spark, store, awkward_dir, refresh, table, statement):

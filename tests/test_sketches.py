@@ -9,7 +9,6 @@ import pytest
 from lanewise.operators import sketches
 from lanewise.plans.analyses import approx_customer_reach, approx_transit_quantiles
 from lanewise.plans.statements import with_definitions
-from lanewise.sources.records import staged
 from tests.support import database, day, leg, order, shipment, values
 
 EXACT_REACH = """

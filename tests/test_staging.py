@@ -19,7 +19,7 @@ def test_landing_a_date_again_replaces_only_that_date_of_that_feed(spark, store,
 
 def test_width_is_counted_in_characters_and_landing_again_changes_nothing(spark, store, folder):
     fits, too_long = "𝔘" * 80, "x" * 80 + " "
-    rows = [event(number, "AT_HUB", "2025-01-06 11:00", event_city=city) for number, city in enumerate([fits, too_long])]
+    rows = [event(n, "AT_HUB", "2025-01-06 11:00", event_city=city) for n, city in enumerate([fits, too_long])]
     files = FeedFolder(spark, folder(*rows, *rows))
     for _ in range(2):
         land_drops(store, files)
