@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import hours_between, in_calendar
 from lanewise.operators import status
 from lanewise.operators.frames import aggregate
+from lanewise.operators.sizes import shuffled
 from lanewise.schema import LINE_KEY, PROMISES, SHIPMENT_LINES
 from lanewise.sources.records import Records
 
@@ -30,8 +31,8 @@ def departures(records: Records, with_due_date: bool = False) -> DataFrame:
     shipments = (
         status.shipment_headers(records)
         .where("actual_ship_at IS NOT NULL")
-        .join(aggregate(legs, ["shipment_id"], **cargo), "shipment_id", "left")
-        .join(status.first_deliveries(records), "shipment_id", "left")
+        .join(shuffled(aggregate(legs, ["shipment_id"], **cargo)), "shipment_id", "left")
+        .join(shuffled(status.first_deliveries(records)), "shipment_id", "left")
     )
     band = f"int(least(greatest(coalesce(distance_km DIV {DISTANCE_BAND_KM}, -1), -1), {LAST_DISTANCE_BAND}))"
     return shipments.select(

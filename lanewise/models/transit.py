@@ -73,7 +73,7 @@ def predict(model: DataFrame, shipments: DataFrame) -> DataFrame:
     estimates = aggregate(candidates, ["kind"], hours="max_by(median_hours, size(features))")
     return (
         Salt.measure(shipments, ["kind"], ["shipment_id"])
-        .join(shipments, estimates, "left")
+        .join(shipments, estimates, "left", may_be_small=True)
         .selectExpr(
             "shipment_id", "actual_ship_at", f"coalesce(hours, {DEFAULT_HOURS}D) AS predicted_hours", "transit_hours"
         )

@@ -1,4 +1,4 @@
-"""Codes in the feeds that their dimension does not list, and their repair where they are misspelled."""
+"""Where feeds and dimensions disagree: unlisted and misspelled codes, and lanes with several descriptions."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.codes import plain_code
 from lanewise.operators.frames import aggregate, stack
-from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, Dimension, Feed
+from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_KEY, SHIPMENTS, Dimension, Feed
 from lanewise.sources.records import Records, StagedRecords
 
 # For each feed, the dimensions that it refers to by a single code.
@@ -32,6 +32,27 @@ def unknown_codes(records: Records) -> DataFrame:
     )
 
 
+def lane_conflicts(records: Records) -> DataFrame:
+    """Lanes whose rows name several regions for an end, or whose distances differ by more than a tenth.
+
+    The lane dimension keeps what came last, so it shows nothing of such a disagreement.
+    """
+    rows = records.versions(SHIPMENTS)
+    distances = {"min_distance_km": "min(distance_km)", "max_distance_km": "max(distance_km)"}
+    descriptions = aggregate(rows, [*LANE_KEY, "origin_region", "dest_region"], staged_rows="count(*)", **distances)
+    lanes = aggregate(
+        descriptions,
+        LANE_KEY,
+        staged_rows="sum(staged_rows)",
+        origin_regions="count(DISTINCT origin_region)",
+        dest_regions="count(DISTINCT dest_region)",
+        min_distance_km="min(min_distance_km)",
+        max_distance_km="max(max_distance_km)",
+    )
+    distances_differ = "max_distance_km - min_distance_km > 0.1 * abs(min_distance_km)"
+    return lanes.where(f"origin_regions > 1 OR dest_regions > 1 OR {distances_differ}")
+
+
 def with_codes_corrected(drops: StagedRecords, listed: Records) -> StagedRecords:
     """The drops with each misspelled code replaced by the one that the dimensions of ``listed`` have.
 
@@ -42,7 +63,7 @@ def with_codes_corrected(drops: StagedRecords, listed: Records) -> StagedRecords
         for dimension in CODED[feed]:
             code = dimension.key[0]
             corrections = _corrections(drops.versions(feed), listed, dimension)
-            rows = drops.salt(dimension.key, feed).join(rows, corrections, "left")
+            rows = drops.salt(dimension.key, feed).join(rows, corrections, "left", may_be_small=True)
             rows = rows.withColumn(code, F.coalesce("likely_code", code)).select(*feed.columns)
         return rows
 

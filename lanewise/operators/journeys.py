@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import whole_seconds_between
+from lanewise.functions.measures import average
 from lanewise.operators.frames import aggregate, over
+from lanewise.operators.sizes import shuffled
 from lanewise.operators.status import shipment_headers
 from lanewise.schema import EVENTS, MILESTONES, SHIPMENTS
 from lanewise.sources.records import Records
@@ -30,9 +34,10 @@ DELIVERY_DELAY_HOURS = (
 )
 
 
-def milestone_times(events: DataFrame) -> DataFrame:
-    """Per shipment, the earliest time of each milestone. Copies of events do no harm."""
-    return aggregate(events.where(F.col("event_type").isin(*MILESTONES)), ["shipment_id"], **_FIRST_TIMES)
+def with_milestone_times(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """The shipments with the earliest time of each milestone, if any. Copies of events do no harm."""
+    times = aggregate(events.where(F.col("event_type").isin(*MILESTONES)), ["shipment_id"], **_FIRST_TIMES)
+    return shipments.join(shuffled(times), "shipment_id", "left")
 
 
 def shipment_journeys(records: Records) -> DataFrame:
@@ -49,7 +54,7 @@ def shipment_journeys(records: Records) -> DataFrame:
     )
     return (
         records.keys(SHIPMENTS)
-        .join(journeys, "shipment_id", "left")
+        .join(shuffled(journeys), "shipment_id", "left")
         .withColumn("event_count", F.expr("coalesce(event_count, 0)"))
     )
 
@@ -78,6 +83,27 @@ def _event_slices(records: Records) -> DataFrame:
     )
 
 
+def stage_durations(records: Records) -> DataFrame:
+    """Per carrier, the mean and the longest hours from each milestone to the next.
+
+    A shipment counts for a stage if it has both of its milestones, in the right order.
+    """
+    shipments = with_milestone_times(shipment_headers(records), records.versions(EVENTS))
+    stages = [
+        f"'{start}', '{end}', {started_at}, {ended_at}"
+        for (start, started_at), (end, ended_at) in pairwise(MILESTONE_COLUMNS.items())
+    ]
+    names = "from_milestone, to_milestone, started_at, ended_at"
+    passed = shipments.selectExpr("carrier_code", f"stack({len(stages)}, {', '.join(stages)}) AS ({names})")
+    return aggregate(
+        passed.where("started_at <= ended_at").withColumn("seconds", whole_seconds_between("started_at", "ended_at")),
+        ["carrier_code", "from_milestone", "to_milestone"],
+        shipments="count(*)",
+        avg_hours=average("sum(seconds)", "3600 * count(*)"),
+        max_hours=average("max(seconds)", "3600"),
+    )
+
+
 def milestones_out_of_order(records: Records) -> DataFrame:
     """Each stage of a shipment that is timed before the nearest earlier stage that has a time."""
     stages = {"CREATED": "shipment_created_at", "SHIPPED": "actual_ship_at", **MILESTONE_COLUMNS}
@@ -87,7 +113,7 @@ def milestones_out_of_order(records: Records) -> DataFrame:
         for position, stage in enumerate(timed)
         if position > 0
     ]
-    shipments = shipment_headers(records).join(milestone_times(records.versions(EVENTS)), "shipment_id", "left")
+    shipments = with_milestone_times(shipment_headers(records), records.versions(EVENTS))
     return (
         shipments.selectExpr("shipment_id", f"inline(array({', '.join(steps)}))")
         .where("this.time < previous.time")
@@ -108,7 +134,7 @@ def missing_milestones(shipments: DataFrame, events: DataFrame) -> DataFrame:
         for kind, (hours, minutes, city, country) in STANDARD_JOURNEY.items()
     )
     names = "event_type, reported_at, hours, minutes, event_city, event_country"
-    departed = shipments.where("actual_ship_at IS NOT NULL").join(milestone_times(events), "shipment_id", "left")
+    departed = with_milestone_times(shipments.where("actual_ship_at IS NOT NULL"), events)
     planned = departed.selectExpr("shipment_id", "actual_ship_at", f"stack({len(MILESTONES)}, {plan}) AS ({names})")
     hours = f"hours + if(event_type = 'DELIVERED', {DELIVERY_DELAY_HOURS}, 0)"
     return (

@@ -9,6 +9,7 @@ from lanewise.functions.otif import IN_FULL
 from lanewise.operators import status
 from lanewise.operators.attributes import with_listed_service_level
 from lanewise.operators.frames import aggregate, over, stack
+from lanewise.operators.sizes import shuffled
 from lanewise.schema import LINE_KEY, ORDER_LINES, PROMISES
 from lanewise.sources.records import Records
 
@@ -38,7 +39,7 @@ def default_promises(records: Records) -> DataFrame:
     the service level's number of days after that.
     """
     orders = with_listed_service_level(status.order_headers(records), records)
-    lines = records.current(ORDER_LINES).join(records.keys(PROMISES), LINE_KEY, "left_anti")
+    lines = records.current(ORDER_LINES).join(shuffled(records.keys(PROMISES)), LINE_KEY, "left_anti")
     ship_date = "date_add(date(order_line_created_at), pmod(line_number, 2))"
     return (
         records.salt(["order_id"], ORDER_LINES)
@@ -81,7 +82,7 @@ def promise_periods(records: Records, open_periods: DataFrame) -> DataFrame:
 def otif_against_first_promise(records: Records) -> DataFrame:
     """Per service level, OTIF against the promise that stands and against the one first given."""
     first = aggregate(records.versions(PROMISES), LINE_KEY, first_promise="min_by(promised_delivery_date, run_date)")
-    lines = status.with_orders(status.line_status(records).join(first, LINE_KEY), records)
+    lines = status.with_orders(status.line_status(records).join(shuffled(first), LINE_KEY), records)
     kept_first = f"coalesce(date(actual_delivery_at) <= first_promise AND {IN_FULL}, false)"
     counts = aggregate(
         lines,

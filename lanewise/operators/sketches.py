@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from lanewise.functions.dates import hours_between, in_calendar, within
 from lanewise.operators import status
 from lanewise.operators.frames import aggregate
+from lanewise.operators.sizes import shuffled
 from lanewise.schema import SHIPMENT_LINES
 from lanewise.sources.records import Records
 
@@ -56,7 +57,7 @@ def _merged(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def transit_quantiles(records: Records) -> DataFrame:
     """Typical and worst-case hours from dispatch to delivery, per carrier and destination country."""
-    shipments = status.shipment_headers(records).join(status.first_deliveries(records), "shipment_id")
+    shipments = status.shipment_headers(records).join(shuffled(status.first_deliveries(records)), "shipment_id")
     transits = shipments.withColumn("hours", hours_between("actual_ship_at", "delivered_at")).where("hours >= 0")
     keys, shares = ["carrier_code", "dest_country"], ", ".join(map(str, TRANSIT_QUANTILES.values()))
     groups = aggregate(

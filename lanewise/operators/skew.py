@@ -117,7 +117,7 @@ class Salt:
         """Each row with aggregates over all rows of its key, given as ``name="sum(x)"``.
 
         A window does this in one pass, but sees only one slice of a hot key. So the totals of those
-        few keys are aggregated apart and broadcast.
+        few keys are aggregated apart and broadcast. Keys must not be null.
         """
         totalled = self.deal(rows).selectExpr("*", *(f"{v} {over(self.keys)} AS {name}" for name, v in totals.items()))
         if not self.hot_hashes:

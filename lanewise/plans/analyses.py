@@ -7,7 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.dates import CALENDAR_START
-from lanewise.operators import arrivals, consolidation, failures, journeys, promises, sketches, timeline, trends
+from lanewise.operators import (
+    arrivals,
+    consolidation,
+    failures,
+    fulfilment,
+    journeys,
+    promises,
+    sketches,
+    timeline,
+    trends,
+)
 from lanewise.schema import PROMISES
 from lanewise.sources.folders import scratch_tables
 from lanewise.sources.records import staged
@@ -31,6 +41,16 @@ def split_line_completion(spark: SparkSession, input_dir: str) -> DataFrame:
     return failures.split_line_completion(staged(spark, input_dir))
 
 
+def warehouse_dispatch_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each warehouse ships by the promised day, week by week, whatever the carriers do afterwards."""
+    return fulfilment.dispatch_performance(staged(spark, input_dir))
+
+
+def product_fill_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The share of each product's lines and units that were filled, to find those behind short shipments."""
+    return fulfilment.fill_rates(staged(spark, input_dir))
+
+
 def time_to_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per service level, how early or late deliveries come and how long customers wait."""
     return trends.time_to_delivery(staged(spark, input_dir))
@@ -75,6 +95,11 @@ def shipment_journey(spark: SparkSession, input_dir: str) -> DataFrame:
     return journeys.shipment_journeys(staged(spark, input_dir))
 
 
+def carrier_stage_durations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hours that each carrier takes from one milestone to the next, to see where shipments lose time."""
+    return journeys.stage_durations(staged(spark, input_dir))
+
+
 def event_arrival_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many days late each carrier's events arrive, to choose the load's window by."""
     return arrivals.event_arrival_lag(staged(spark, input_dir))

@@ -70,6 +70,11 @@ def dq_unknown_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     return codes.unknown_codes(staged(spark, input_dir))
 
 
+def dq_lane_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lanes that shipments describe with conflicting regions or distances, of which the load keeps only the last."""
+    return codes.lane_conflicts(staged(spark, input_dir))
+
+
 def dq_stale_promises(spark: SparkSession, input_dir: str) -> DataFrame:
     """Promises that an old version overwrote by being sent again, and how far that moved the date."""
     return promises.stale_promises(staged(spark, input_dir))

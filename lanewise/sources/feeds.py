@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.schema import Table
+from lanewise.sources.folders import Folder
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -14,6 +15,9 @@ FORMAT_OPTIONS = {
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
 
+# A stream works off a backlog in batches of this size, which bounds its state and what a crash loses.
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
 
 class InvalidFeed(ValueError):
     """A feed breaks its declared schema, so that none of it can be trusted."""
@@ -42,8 +46,13 @@ class FeedFolder:
         reader = self._configured(self.spark.readStream).schema(table.schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.load(f"{self.path}/{{{self._file_name(table)}}}")
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        name = self._file_name(table)
+        if not Folder(self.spark, self.path).has_folder(name):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            name = f"{{{name}}}"
+        return reader.load(f"{self.path}/{name}")
 
     def check_columns(self, table: Table) -> None:
         """Raise if the files lack a declared column, which :meth:`read` would fill with nulls.

@@ -24,6 +24,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._child(name)).isDirectory()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path)))

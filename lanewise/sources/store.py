@@ -266,14 +266,19 @@ def _write_files(rows: DataFrame, stored: StoredTable, path: str, where: str | N
     Ids are drawn in the very stage that writes the files, from a range of each task's own. So they
     need no global sort, and a task that is run again cannot repeat another's id.
     """
-    partition = str(WHOLE_VALUE) if stored.partition == WHOLE_COLUMN else stored.partition
-    partition = f"coalesce({partition}, raise_error('{stored.partition} must not be null'))"
-    filled = {stored.partition: F.expr(f"if({where}, {partition}, NULL)" if where else partition)}
+    is_whole, filled = stored.partition == WHOLE_COLUMN, {}
+    if is_whole and where is None:
+        # Naming the one partition in the path spares the sort that partitionBy asks for.
+        path, partitions = f"{path}/{WHOLE_COLUMN}={WHOLE_VALUE}", []
+    else:
+        partitions = [stored.partition]
+        value = WHOLE_VALUE if is_whole else f"coalesce({stored.partition}, raise_error('null {stored.partition}'))"
+        filled[stored.partition] = F.expr(f"if({where or 'true'}, {value}, NULL)")
     if stored.surrogate:
         unused = f"{stored.last_surrogate + 1}L + monotonically_increasing_id()"
         filled[stored.surrogate] = F.expr(f"coalesce({stored.surrogate}, {unused})")
     written = Observation()
-    row_count = F.expr(f"count({stored.partition}) AS rows")
+    row_count = F.expr(f"count({stored.partition if where else '*'}) AS rows")
     last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
-    rows.withColumns(filled).observe(written, row_count, last_id).write.parquet(path, partitionBy=stored.partition)
+    rows.withColumns(filled).observe(written, row_count, last_id).write.parquet(path, partitionBy=partitions)
     return written.get["rows"], written.get["last_id"]

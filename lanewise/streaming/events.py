@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,5 +53,18 @@ def unique_events(events: DataFrame, window_days: int) -> DataFrame:
     an event is forgotten as soon as no later drop can bring it again.
     """
     event_day = f"timestamp_seconds({SECONDS_PER_DAY}L * unix_date(date(event_time))) AS event_day"
-    timely = events.where(in_event_window(window_days)).selectExpr("*", event_day)
+    timely = _thinned(events.where(in_event_window(window_days))).selectExpr("*", event_day)
     return timely.withWatermark("event_day", f"{window_days} days").dropDuplicates([*EVENTS.key, "event_day"])
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, ahead of the shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing there, and would send a flood of copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

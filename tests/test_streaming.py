@@ -64,6 +64,13 @@ def test_ingest_keeps_every_row_exactly_once(store):
     assert bag(read_event_log(store, events.RAW_EVENTS).collect()) == sent
 
 
+def test_drops_may_arrive_as_folders_named_after_their_run_date(spark, store, awkward_dir, tmp_path):
+    sent = FeedFolder(spark, awkward_dir).read(EVENTS)
+    sent.write.parquet(f"{tmp_path}/{EVENTS}.parquet", partitionBy="run_date")
+    run(events.ingest_events(FeedFolder(spark, str(tmp_path)).stream(EVENTS, max_files_per_batch=8), store))
+    assert bag(read_event_log(store, events.RAW_EVENTS).collect()) == bag(sent.collect())
+
+
 def test_deduplication_passes_each_event_once_and_forgets_old_ones(spark, store, expected):
     Inbox(store, EVENTS, events.deduplicate_events).deliver_in_thirds(in_order=True)
     passed = read_event_log(store, events.UNIQUE_EVENTS)
