@@ -22,7 +22,7 @@ from lanewise.sources.records import LoadedRecords, Records, StagedRecords, stag
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, jobs, loads, stalls
 from lanewise.warehouse import build, integrity, load, publish, refresh, repair, setup, staging
-from lanewise.warehouse.facts import LoadOptions
+from lanewise.warehouse.options import LoadOptions
 
 PUBLISHERS = {"kpis": publish.publish_kpis, "quality": publish.publish_quality, "marts": publish.publish_marts}
 REFRESHERS = {"otif": refresh.refresh_daily_otif, "promises": refresh.refresh_promise_history}

@@ -10,7 +10,7 @@ from lanewise.operators import status
 from lanewise.operators.frames import aggregate
 from lanewise.operators.sizes import shuffled
 from lanewise.schema import LINE_KEY, PROMISES, SHIPMENT_LINES
-from lanewise.sources.records import Records
+from lanewise.sources.records import LoadedRecords, Records
 
 DISTANCE_BAND_KM = 150
 LAST_DISTANCE_BAND = 10
@@ -28,8 +28,10 @@ def departures(records: Records, with_due_date: bool = False) -> DataFrame:
         promises = records.current(PROMISES).where(in_calendar("promised_delivery_date")).drop("run_date")
         legs = records.salt(LINE_KEY, SHIPMENT_LINES).join(legs, promises, "left")
         cargo["due_date"] = "min(promised_delivery_date)"
+    # The load moves a shipment's distance to its lane.
+    headers = status.shipments_with_lanes if isinstance(records, LoadedRecords) else status.shipment_headers
     shipments = (
-        status.shipment_headers(records)
+        headers(records)
         .where("actual_ship_at IS NOT NULL")
         .join(shuffled(aggregate(legs, ["shipment_id"], **cargo)), "shipment_id", "left")
         .join(shuffled(status.first_deliveries(records)), "shipment_id", "left")

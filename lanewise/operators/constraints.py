@@ -48,7 +48,7 @@ def _invalid_rows(records: Records, feed: Feed) -> DataFrame:
     referenced = {parent: records.keys(parent) for parent in feed.parents}
     if feed is ORDERS:
         referenced[DIM_SERVICE_LEVEL] = records.members(DIM_SERVICE_LEVEL).select(*DIM_SERVICE_LEVEL.key)
-    rows = records.salt(feed.first_join_key, feed).fold_hot_copies(records.versions(feed))
+    rows = records.salt(feed.key, feed).fold_hot_copies(records.versions(feed))
     for table, keys in referenced.items():
         found = keys.selectExpr("*", f"true AS in_{table}")
         if isinstance(table, Feed):

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewise.functions.measures import as_column
+
 
 def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Column | str) -> DataFrame:
     """``rows.groupBy(keys).agg(...)`` with each measure given as ``name="sum(x)"`` or as a column."""
@@ -19,6 +21,11 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Colu
     return rows.groupBy(*keys).agg(*named)
 
 
+def with_columns(rows: DataFrame, /, **values: Column | str) -> DataFrame:
+    """``rows.withColumns(...)`` with each value given as ``name="a + b"`` or as a column."""
+    return rows.withColumns({name: as_column(value) for name, value in values.items()})
+
+
 def over(keys: Sequence[str], order: str | None = None) -> str:
     """The SQL window clause for the rows of one key, in the given ``order`` if there is one."""
     ordered = f" ORDER BY {order}" if order else ""

@@ -66,7 +66,7 @@ def _event_slices(records: Records) -> DataFrame:
     its longest silence lies either within a slice or between two neighbouring ones.
     """
     salt = records.salt(["shipment_id"], EVENTS)
-    events = salt.fold_hot_copies(records.versions(EVENTS).select(*EVENTS.key))
+    events = salt.without_hot_copies(records.versions(EVENTS).select(*EVENTS.key))
     in_time_order = over(["shipment_id", "slice"], "event_time, event_type")
     steps = events.withColumn("slice", salt.time_slice("event_time")).selectExpr(
         "*", f"lag(event_time) {in_time_order} AS previous_time", f"lag(event_type) {in_time_order} AS previous_type"

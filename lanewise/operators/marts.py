@@ -14,15 +14,13 @@ from lanewise.functions.dates import date_parts, days_between, in_calendar, whol
 from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
-from lanewise.operators.frames import among
+from lanewise.operators.frames import among, with_columns
 from lanewise.schema import (
     DIM_CARRIER,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_WAREHOUSE,
     EVENTS,
-    LANE_DETAILS,
-    LANE_KEY,
     LINE_KEY,
     ORDER_LINES,
     ORDERS,
@@ -72,7 +70,7 @@ def order_delivery(records: Records) -> DataFrame:
 
 def order_attributes(records: Records) -> DataFrame:
     """Mart rows with the attributes that describe them. No tracking event is read."""
-    legs = status.legs(records, _shipments_with_lanes(records))
+    legs = status.legs(records, status.shipments_with_lanes(records))
     rows = records.salt(LINE_KEY, SHIPMENT_LINES).join(legs, status.promised_lines(records), "right")
     rows = _with_line_attributes(_of_listed_orders(rows, records, customers=True), records)
     return rows.selectExpr(*MART_KEY, *ATTRIBUTE_COLUMNS)
@@ -80,7 +78,7 @@ def order_attributes(records: Records) -> DataFrame:
 
 def wide_mart(records: Records) -> DataFrame:
     """:func:`order_attributes` and :func:`order_delivery` in one, with any surrogate ids there are."""
-    rows = status.leg_status(records, _shipments_with_lanes(records), keep_unshipped=True)
+    rows = status.leg_status(records, status.shipments_with_lanes(records), keep_unshipped=True)
     rows = _with_lateness(_of_listed_orders(rows, records, customers=True), shipments=True)
     rows = _with_line_attributes(_with_labels(rows), records)
     return rows.selectExpr(*among(rows, [*MART_KEY, *SURROGATE_IDS, *ATTRIBUTE_COLUMNS, *DELIVERY_COLUMNS]))
@@ -120,11 +118,6 @@ def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> Dat
     return records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES).join(rows, orders)
 
 
-def _shipments_with_lanes(records: Records) -> DataFrame:
-    """Shipments with the regions and distance of their lane, in place of their own."""
-    return records.look_up(status.shipment_headers(records).drop(*LANE_DETAILS), records.lanes(), LANE_KEY, SHIPMENTS)
-
-
 def _with_lateness(rows: DataFrame, shipments: bool) -> DataFrame:
     measures = {"days_late": days_between("promised_delivery_date", "actual_delivery_at")}
     if shipments:
@@ -134,13 +127,12 @@ def _with_lateness(rows: DataFrame, shipments: bool) -> DataFrame:
 
 
 def _with_labels(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "promised_date": F.expr("promised_delivery_date"),
-            "actual_delivery_date": F.expr("date(actual_delivery_at)"),
-            "delivery_status": delivery_status(),
-            "lateness_bucket": lateness_bucket(),
-        }
+    return with_columns(
+        rows,
+        promised_date="promised_delivery_date",
+        actual_delivery_date="date(actual_delivery_at)",
+        delivery_status=delivery_status(),
+        lateness_bucket=lateness_bucket(),
     )
 
 

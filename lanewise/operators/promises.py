@@ -60,7 +60,7 @@ def promise_periods(records: Records, open_periods: DataFrame) -> DataFrame:
     A period starts whenever a promised date differs from the version before. An open period that
     stays open is not returned. A line has one version per drop, so the windows stay short.
     """
-    versions = records.salt(LINE_KEY, PROMISES).fold_hot_copies(records.versions(PROMISES))
+    versions = records.salt(LINE_KEY, PROMISES).without_hot_copies(records.versions(PROMISES))
     candidates = stack(
         [
             versions.selectExpr(*LINE_KEY, *PROMISED_DATES, "run_date AS valid_from"),

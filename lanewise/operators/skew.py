@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.frames import aggregate, over, stack
+from lanewise.operators.frames import aggregate, over, stack, with_columns
 from lanewise.operators.sizes import estimated_bytes, is_small, shuffled
 
 # The rows to sample for each shuffle partition, and a first guess at a row's size in the files.
@@ -96,7 +96,7 @@ class Salt:
         # An empty slice does not tell that its key has no match, so that is settled apart for hot keys.
         joined = self.deal(many).selectExpr("*", "true AS is_matched").join(repeated, self.keys, how)
         matched_hot_keys = many.where(self._is_hot).select(*self.on).distinct()
-        unmatched = one.where(self._is_hot).join(F.broadcast(matched_hot_keys), self.on, "left_anti")
+        unmatched = one.where(self._is_hot).join(matched_hot_keys, self.on, "left_anti")
         return stack([joined.where(f"is_matched OR NOT {self._is_hot}").drop("salt", "is_matched"), unmatched])
 
     def fold_hot_copies(self, rows: DataFrame) -> DataFrame:
@@ -109,22 +109,27 @@ class Salt:
             return aggregate(rows, rows.columns, copies="count(*)")
         return rows.selectExpr("*", "1L AS copies")
 
+    def without_hot_copies(self, rows: DataFrame) -> DataFrame:
+        """:meth:`fold_hot_copies` for work in which copies count once."""
+        return rows.distinct() if self.has_hot_record else rows
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle raw rows once for all later steps by :attr:`keys` or more. Copies may be dropped."""
-        return self.deal(self.fold_hot_copies(rows).drop("copies")).repartition(*self.keys)
+        return self.deal(self.without_hot_copies(rows)).repartition(*self.keys)
 
     def with_totals(self, rows: DataFrame, **totals: str) -> DataFrame:
         """Each row with aggregates over all rows of its key, given as ``name="sum(x)"``.
 
         A window does this in one pass, but sees only one slice of a hot key. So the totals of those
-        few keys are aggregated apart and broadcast. Keys must not be null.
+        few keys are aggregated apart and joined to each slice. Keys must not be null.
         """
-        totalled = self.deal(rows).selectExpr("*", *(f"{v} {over(self.keys)} AS {name}" for name, v in totals.items()))
+        windowed = {name: f"{total} {over(self.keys)}" for name, total in totals.items()}
+        totalled = with_columns(self.deal(rows), **windowed)
         if not self.hot_hashes:
             return totalled
         whole = aggregate(rows.where(self._is_hot), self.on, **totals)
         whole = whole.selectExpr(*self.on, f"struct({', '.join(totals)}) AS whole")
-        return totalled.join(F.broadcast(whole), self.on, "left").selectExpr(
+        return totalled.join(self.repeat(whole), self.keys, "left").selectExpr(
             *rows.columns, *(f"if(whole IS NULL, {name}, whole.{name}) AS {name}" for name in totals)
         )
 

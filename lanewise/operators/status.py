@@ -12,6 +12,8 @@ from lanewise.schema import (
     DIM_CARRIER,
     DIM_WAREHOUSE,
     EVENTS,
+    LANE_DETAILS,
+    LANE_KEY,
     LINE_KEY,
     ORDER_LINES,
     ORDERS,
@@ -50,6 +52,11 @@ def named_shipments(records: Records) -> DataFrame:
     return described(shipment_headers(records), records, DIM_CARRIER, DIM_WAREHOUSE, feed=SHIPMENTS)
 
 
+def shipments_with_lanes(records: Records) -> DataFrame:
+    """The :func:`shipment_headers` with the regions and distance of their lane, in place of any of their own."""
+    return records.look_up(shipment_headers(records).drop(*LANE_DETAILS), records.lanes(), LANE_KEY, SHIPMENTS)
+
+
 def legs(records: Records, *per_shipment: DataFrame) -> DataFrame:
     """One row per leg, which is an order line's quantity on one shipment.
 

@@ -52,6 +52,10 @@ class Table:
     def required(self) -> list[str]:
         return [column.name for column in self.schema if not column.nullable]
 
+    @property
+    def id_columns(self) -> list[str]:
+        return [self.surrogate] if self.surrogate else []
+
     def __str__(self) -> str:
         return self.name
 
@@ -71,11 +75,6 @@ class Feed(Table):
     value_lists: dict[str, tuple[str, ...]] = field(default_factory=dict)
     immutable: bool = False
 
-    @property
-    def first_join_key(self) -> list[str]:
-        """The columns by which the feed's rows are first shuffled: its first parent's key, or its own."""
-        return self.parents[0].key if self.parents else self.key
-
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Dimension(Table):
@@ -327,7 +326,7 @@ def _fact(
     ids += ["order_line_id"] if ORDER_LINES in feed.parents else []
     ids += [dimension.surrogate for dimension in dimensions]
     run_dates = dict.fromkeys(["first_run_date", "last_run_date"], DATE)
-    periods = dict.fromkeys([*date_ids, *filter(None, [month_id])], INT)
+    periods = dict.fromkeys([*date_ids, month_id] if month_id else date_ids, INT)
     derived = columns(**dict.fromkeys(ids, BIGINT), **periods, **run_dates, optional=run_dates)
     return Fact(
         feed.name.replace("stg_", "fact_"),

@@ -12,7 +12,15 @@ from lanewise.sources.folders import Folder
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        # A field without anything is still null, but "" stays empty text.
+        "nullValue": "\\N",
+    },
 }
 
 # A stream works off a backlog in batches of this size, which bounds its state and what a crash loses.

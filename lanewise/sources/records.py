@@ -154,8 +154,7 @@ class LoadedRecords(Records):
 
     def versions(self, feed: Feed) -> DataFrame:
         fact = FACT_OF[feed]
-        own_id = [fact.surrogate] if fact.surrogate else []
-        return self._read(fact).selectExpr(*fact.key, *fact.tracked, *own_id, "last_run_date AS run_date")
+        return self._read(fact).selectExpr(*fact.key, *fact.tracked, *fact.id_columns, "last_run_date AS run_date")
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension)

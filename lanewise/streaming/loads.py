@@ -25,8 +25,8 @@ from lanewise.schema import (
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Tables, Transaction
 from lanewise.streaming.jobs import for_each_batch
-from lanewise.warehouse.facts import LoadOptions
-from lanewise.warehouse.load import DEFAULT_OPTIONS, load_drops
+from lanewise.warehouse.load import load_drops
+from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
 
 # Accepted rows that brought an event which another drop had brought before.
 REPEATED_EVENTS = Table(

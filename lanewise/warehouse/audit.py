@@ -15,7 +15,7 @@ from lanewise.functions.measures import each_of
 from lanewise.operators.frames import aggregate, one_row, stack
 from lanewise.schema import RUN_AUDIT, TABLE_AUDIT, Fact
 from lanewise.sources.store import Store, Tables, Transaction
-from lanewise.warehouse.facts import OUTCOMES
+from lanewise.warehouse.verdicts import OUTCOMES
 
 OUTCOME_COLUMNS = [f"{outcome}_rows" for outcome in OUTCOMES]
 LAST_RUN_ID = "last_run_id"

@@ -9,8 +9,8 @@ from lanewise.operators.status import line_status
 from lanewise.schema import DIMENSIONS
 from lanewise.sources.records import LoadedRecords, StagedRecords
 from lanewise.sources.store import Store
-from lanewise.warehouse.facts import LoadOptions
-from lanewise.warehouse.load import DEFAULT_OPTIONS, replay
+from lanewise.warehouse.load import replay
+from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
 from lanewise.warehouse.setup import bootstrap
 
 

@@ -1,10 +1,7 @@
-"""Merge a feed's drops into its fact table, with a verdict on every row.
+"""Merge a feed's drops into its fact table.
 
-Any number of drops is merged in one pass, with the outcome of loading them day by day. Two things
-make that possible. A parent remembers the drop that first brought it, so a row can tell whether its
-parent was there in time. And the stored row joins the new versions of its record as the one before
-them, so a single window tells inserts from updates. A record has at most one version per drop, which
-keeps that window short.
+Any number of drops is merged in one pass, with the outcome of loading them day by day. That works
+because a parent remembers the drop that first brought it: a row can tell whether it was there in time.
 """
 
 from __future__ import annotations
@@ -13,42 +10,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, date_id, in_calendar, in_event_window, month_id
-from lanewise.functions.measures import any_of, first_that_holds
+from lanewise.functions.dates import date_id, month_id
 from lanewise.operators.attributes import with_listed_service_level
-from lanewise.operators.frames import aggregate, over, stack
+from lanewise.operators.frames import aggregate, stack
 from lanewise.operators.sizes import matching, near
-from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, FACT_PROMISES, ORDERS, Dimension, Fact, Feed
+from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, ORDERS, Dimension, Fact, Feed
 from lanewise.sources.records import Records
 from lanewise.sources.store import Tables, Transaction
-
-OUTCOMES = ("inserted", "updated", "unchanged", "rejected")
-
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """How drops are loaded.
-
-    window_days: an event may be dated on this many days, up to and including that of its drop.
-    strict: fail the run on a broken reference or a missing value, instead of quarantining the row.
-    keep_names: leave the names of listed customers, products, carriers and warehouses alone.
-    keep_newest_promise: ignore a promise that was changed earlier than the one it would replace.
-    accept_late_parents: take a row even if its parent only came with a later drop.
-    """
-
-    window_days: int = DEFAULT_WINDOW_DAYS
-    strict: bool = False
-    keep_names: bool = False
-    keep_newest_promise: bool = False
-    accept_late_parents: bool = False
+from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
+from lanewise.warehouse.verdicts import judge, rejection_reason
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The ``drops`` of some ``days``, to be loaded together.
+    """The ``drops`` of some ``days``, in order, to be loaded together.
 
     ``outside_parents`` stands in for parent facts that the store does not keep. Each has the parent's
     key and ``first_run_date``, like :func:`first_accepted` or a fact of another store.
@@ -63,30 +41,28 @@ class Batch:
 def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
     """Merge a batch into ``fact``, whose parents and dimensions are up to date.
 
-    Returns the feed's distinct rows, each with one of the ``OUTCOMES`` and, if it was rejected, the
-    ``reason``. A drop that is older than the stored version of a record never rolls it back.
+    Returns the feed's distinct rows, each with its ``outcome`` and, if it was rejected, the ``reason``.
+    A drop that is older than the stored version of a record never rolls it back.
     """
-    feed, drops, options = fact.feed, batch.drops, batch.options
-    sent = drops.salt(feed.first_join_key, feed).fold_hot_copies(drops.versions(feed)).drop("copies")
+    feed, drops = fact.feed, batch.drops
+    sent = drops.salt(feed.key, feed).without_hot_copies(drops.versions(feed))
     stored = _stored_rows(changes, fact, batch)
     rows = stack([sent.selectExpr("*", "false AS is_stored"), stored.selectExpr("*", "true AS is_stored")])
 
-    # The rows stay where their last join put them, so the window below needs no shuffle of its own.
+    # A record is judged where its last join put it, so the verdicts need no shuffle of their own.
     record = feed.key
     for parent in feed.parents:
         salt = drops.salt(parent.key, feed)
         rows = salt.deal(rows).join(salt.repeat(_known_parents(changes, fact, parent, batch)), salt.keys, "left")
         record = salt.keys + feed.key
-    if DIM_SERVICE_LEVEL in fact.dimensions:
+    if feed is ORDERS:
         rows = _with_member_id(rows, changes, DIM_SERVICE_LEVEL, drops, feed)
-    rows = rows.withColumn("reason", F.when(F.expr("NOT is_stored"), _rejection_reason(fact, options)))
-    rows = _judge_appends(rows, record) if feed.immutable else _judge_upserts(rows, fact, record, options)
+    rows = with_calendar_ids(judge(rows, fact, record, batch.options), fact)
 
     for dimension in fact.dimensions:
         if dimension is not DIM_SERVICE_LEVEL:
             rows = _with_member_id(rows, changes, dimension, drops, feed)
-    rows = with_calendar_ids(rows, fact)
-    rows = rows.selectExpr(*dict.fromkeys([*fact.columns, *feed.columns]), "outcome", "reason", "is_written")
+    rows = rows.selectExpr(*dict.fromkeys(fact.columns + feed.columns), "outcome", "reason", "is_written")
     write = changes.append if feed.immutable else changes.upsert
     return write(fact, rows, where="is_written").read().where("outcome IS NOT NULL")
 
@@ -96,7 +72,7 @@ def first_accepted(drops: Records, feed: Feed) -> DataFrame:
     if feed.parents:
         raise ValueError(f"whether a row of {feed} is accepted depends on its parents")
     rows = with_listed_service_level(drops.versions(feed), drops) if feed is ORDERS else drops.versions(feed)
-    accepted = rows.where(_rejection_reason(FACT_OF[feed], LoadOptions()).isNull())
+    accepted = rows.where(rejection_reason(FACT_OF[feed], DEFAULT_OPTIONS).isNull())
     return aggregate(accepted, feed.key, first_run_date="min(run_date)")
 
 
@@ -112,12 +88,12 @@ def _stored_rows(tables: Tables, fact: Fact, batch: Batch) -> DataFrame:
     """The stored rows of the records that the drops send again. Of events, only the window's are read."""
     rows = tables.read(fact)
     if fact.feed is EVENTS:
-        first, last = f"DATE '{min(batch.days)}' - {batch.options.window_days - 1}", f"DATE '{max(batch.days)}'"
+        first, last = f"DATE '{batch.days[0]}' - {batch.options.window_days - 1}", f"DATE '{batch.days[-1]}'"
         rows = rows.where(F.col("event_month_id").between(month_id(first), month_id(last)))
         rows = rows.where(F.col("event_date_id").between(date_id(first), date_id(last)))
     if not tables.is_blank(fact):
         rows = matching(rows, batch.drops.keys(fact.feed))
-    kept = [*fact.key, "first_run_date", "last_run_date", *filter(None, [fact.surrogate])]
+    kept = [*fact.key, *fact.id_columns, "first_run_date", "last_run_date"]
     if fact.feed.immutable:
         return rows.selectExpr(*kept)
     return rows.selectExpr(*kept, *fact.tracked, "last_run_date AS run_date")
@@ -125,80 +101,13 @@ def _stored_rows(tables: Tables, fact: Fact, batch: Batch) -> DataFrame:
 
 def _known_parents(tables: Tables, fact: Fact, parent: Feed, batch: Batch) -> DataFrame:
     """The parent's records, each with its id and the drop that first brought it."""
-    stored = FACT_OF[parent]
-    rows = batch.outside_parents[parent] if parent in batch.outside_parents else tables.read(stored)
+    rows = batch.outside_parents[parent] if parent in batch.outside_parents else tables.read(FACT_OF[parent])
     # A fact's first load needs nearly all parents, and every later one only a few.
     if not tables.is_blank(fact):
         rows = near(rows, batch.drops.versions(fact.feed), parent.key[0])
-    return rows.selectExpr(*parent.key, *filter(None, [stored.surrogate]), f"first_run_date AS {parent}_since")
+    return rows.selectExpr(*parent.key, *FACT_OF[parent].id_columns, f"first_run_date AS {parent}_since")
 
 
 def _with_member_id(rows: DataFrame, tables: Tables, dimension: Dimension, drops: Records, feed: Feed) -> DataFrame:
     ids = tables.read(dimension).select(*dimension.key, dimension.surrogate)
     return drops.look_up(rows, ids, dimension.key, feed)
-
-
-def _rejection_reason(fact: Fact, options: LoadOptions) -> Column:
-    """The first reason that there is to reject a new row; null if it is accepted."""
-    feed, reasons = fact.feed, {}
-    reasons["missing_value"] = " OR ".join(f"{name} IS NULL" for name in feed.required)
-    if feed is EVENTS:
-        reasons["outside_window"] = ~in_event_window(options.window_days)
-    reasons["outside_calendar"] = any_of(~in_calendar(moment) for moment in feed.dates)
-    if DIM_SERVICE_LEVEL in fact.dimensions:
-        reasons["unknown_service_level"] = "service_level_id IS NULL"
-    unknown = [f"{parent}_since IS NULL" for parent in feed.parents]
-    too_late = [f"{parent}_since > run_date" for parent in feed.parents if not options.accept_late_parents]
-    reasons["missing_parent"] = any_of(unknown + too_late)
-    return first_that_holds(reasons)
-
-
-def _judge_appends(rows: DataFrame, record: Sequence[str]) -> DataFrame:
-    """Verdicts where the first accepted version stands. The stored one has no ``run_date`` and sorts first."""
-    in_order = over([*record, "reason"], "run_date")
-    so_far = over([*record, "reason"], "run_date ROWS UNBOUNDED PRECEDING")
-    rows = rows.withColumns(
-        {
-            "is_written": F.expr(f"reason IS NULL AND row_number() {in_order} = 1"),
-            "is_copy": F.expr(f"run_date <=> lag(run_date) {in_order}"),
-            "first_run_date": F.expr(f"first(if(is_stored, first_run_date, run_date)) {so_far}"),
-        }
-    )
-    outcome = first_that_holds({"rejected": "reason IS NOT NULL", "inserted": "is_written"}, otherwise="unchanged")
-    return rows.where("NOT is_stored AND NOT is_copy").withColumns(
-        {"outcome": outcome, "last_run_date": F.expr("first_run_date")}
-    )
-
-
-def _judge_upserts(rows: DataFrame, fact: Fact, record: Sequence[str], options: LoadOptions) -> DataFrame:
-    """Verdicts where the latest accepted version stands. It is written only if the stored row differs."""
-    is_stale = "false"
-    if fact is FACT_PROMISES and options.keep_newest_promise:
-        newest = f"max(promise_updated_at) {over([*record, 'reason'], 'run_date')}"
-        is_stale = f"NOT is_stored AND promise_updated_at < {newest}"
-    versions = [*record, "reason", "is_stale"]
-    in_order = over(versions, "run_date, is_stored DESC")
-    of_record = over(versions, "run_date, is_stored DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    history = {
-        "is_copy": f"run_date <=> lag(if(is_stored, NULL, run_date)) {in_order}",
-        "is_same": " AND ".join(f"{name} <=> lag({name}) {in_order}" for name in fact.tracked),
-        "is_superseded": f"if(is_stored, last(NOT is_stored) {of_record}, run_date < max(run_date) {of_record})",
-        "stored_first": f"max(first_run_date) {of_record}",
-        "stored_last": f"max(last_run_date) {of_record}",
-        "first_run_date": f"min(coalesce(first_run_date, run_date)) {of_record}",
-    }
-    if fact.surrogate:
-        history[fact.surrogate] = f"max({fact.surrogate}) {of_record}"
-    rows = rows.withColumn("is_stale", F.expr(is_stale))
-    rows = rows.withColumns({name: F.expr(value) for name, value in history.items()}).where("NOT is_copy")
-
-    outcomes = {
-        "rejected": "reason IS NOT NULL",
-        "unchanged": "is_stale OR is_same OR run_date < stored_last",
-        "inserted": "stored_last IS NULL AND run_date = first_run_date",
-    }
-    rows = rows.withColumn("outcome", F.when(F.expr("NOT is_stored"), first_that_holds(outcomes, otherwise="updated")))
-    differs = "outcome <=> 'updated' OR NOT (first_run_date <=> stored_first AND run_date <=> stored_last)"
-    is_written = f"reason IS NULL AND NOT is_stale AND NOT is_superseded AND ({differs})"
-    rows = rows.withColumns({"is_written": F.expr(is_written), "last_run_date": F.expr("run_date")})
-    return rows.where("is_written OR NOT is_stored")

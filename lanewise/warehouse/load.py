@@ -16,13 +16,13 @@ from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Transaction
 from lanewise.warehouse.audit import audited, finished_days
 from lanewise.warehouse.dimensions import FED_BY, upsert_members
-from lanewise.warehouse.facts import Batch, LoadOptions, merge_fact
+from lanewise.warehouse.facts import Batch, merge_fact
+from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
 from lanewise.warehouse.quarantine import quarantine
 
 log = logging.getLogger(__name__)
 
 DAILY_LOAD = "daily_load"
-DEFAULT_OPTIONS = LoadOptions()
 
 # A replay merges this many drops in each pass, and loses no more than that when it is stopped.
 DROPS_PER_COMMIT = 92

@@ -123,7 +123,7 @@ def _history_of_touched_lines(
 
     def rows_about(feed: Feed, wanted: DataFrame) -> DataFrame:
         salt = drops.salt(wanted.columns, feed)
-        rows = salt.fold_hot_copies(near(drops.versions(feed), wanted, wanted.columns[0])).drop("copies")
+        rows = salt.without_hot_copies(near(drops.versions(feed), wanted, wanted.columns[0]))
         return salt.join(rows, wanted, "left_semi", may_be_small=True)
 
     new = drops.where(f"run_date > DATE '{since}'")

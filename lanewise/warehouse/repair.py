@@ -12,8 +12,9 @@ from lanewise.operators.status import shipment_headers
 from lanewise.schema import EVENTS, FACT_EVENTS, Feed
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store
-from lanewise.warehouse.facts import LoadOptions, with_calendar_ids
+from lanewise.warehouse.facts import with_calendar_ids
 from lanewise.warehouse.load import load_drops
+from lanewise.warehouse.options import LoadOptions
 from lanewise.warehouse.quarantine import quarantined
 
 RECOVERY_WINDOW_DAYS = 14

@@ -29,6 +29,7 @@ def warehouse(spark, input_dir, tmp_path_factory) -> str:
         "publish kpis quality marts",
         "refresh promises --date 2025-01-07",
         f"stream otif --input {input_dir}",
+        "train transit --date 2025-01-06",
         "compact",
     ):
         main([*command.split(), "--warehouse", root])
@@ -41,6 +42,10 @@ def test_the_schedule_leaves_published_and_streamed_figures_in_agreement(spark,
     assert values(store.read("otif_daily")) == values(store.read("otif_daily_live").drop("delivered_lines"))
 
 
+def test_a_model_can_be_applied_to_the_loaded_facts(spark, warehouse):
+    assert values(Store(spark, warehouse).read("transit_predictions"), "shipment_id", "transit_hours") == [(1, 23.0)]
+
+
 def test_verify_shows_the_row_counts_and_stores_the_closing_report(spark, warehouse, capsys):
     main(["verify", "--warehouse", warehouse])
     assert "|table     |fact_tracking_events|5 " in capsys.readouterr().out

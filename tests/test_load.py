@@ -24,10 +24,11 @@ from lanewise.schema import (
 from lanewise.sources.records import LoadedRecords, staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import repair
-from lanewise.warehouse.facts import OUTCOMES, LoadOptions
 from lanewise.warehouse.integrity import constraint_violations
 from lanewise.warehouse.load import BrokenReference, daily_load, load_drops, replay
+from lanewise.warehouse.options import LoadOptions
 from lanewise.warehouse.setup import bootstrap, compact
+from lanewise.warehouse.verdicts import OUTCOMES
 from tests.awkward import DROP_DAYS, awkward_rows
 from tests.brute_force import SlowWarehouse
 from tests.support import at, bag, day, event, leg, line, order, promise, shipment, values
