@@ -21,7 +21,7 @@ from lanewise.sources.feeds import FORMAT_OPTIONS, FeedFolder
 from lanewise.sources.records import LoadedRecords, Records, StagedRecords, staged
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, jobs, loads, stalls
-from lanewise.warehouse import build, integrity, load, publish, refresh, repair, setup, staging
+from lanewise.warehouse import build, integrity, load, publish, refresh, repair, screening, setup, staging
 from lanewise.warehouse.options import LoadOptions
 
 PUBLISHERS = {"kpis": publish.publish_kpis, "quality": publish.publish_quality, "marts": publish.publish_marts}
@@ -49,6 +49,13 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     staging.land_drops(Store(spark, args.warehouse), FeedFolder(spark, args.input, args.format), args.date)
 
 
+def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows that loading the input folder would reject, without loading it."""
+    drops = staged(spark, args.input, args.format)
+    rejected = screening.screen_drops(Store(spark, args.warehouse), drops, _load_options(args))
+    return rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load one day's drop, from staging or from the input folder."""
     store = Store(spark, args.warehouse)
@@ -178,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_init, warehouse, source).add_argument("--reset", action="store_true", help="empty all but staging first")
     command(_land, warehouse, source).add_argument("--date", action="append", help="only this drop", **day)
+    command(_screen, warehouse, source, loading, output)
     command(_load, warehouse, optional_source, loading, correcting).add_argument("--date", required=True, **day)
     replay = command(_replay, warehouse, optional_source, loading, correcting)
     replay.add_argument("--first", default=date.min, **day)

@@ -11,7 +11,7 @@ from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, loads, stalls
 from lanewise.streaming.jobs import read_event_log, run
-from lanewise.warehouse.facts import first_accepted
+from lanewise.warehouse.screening import first_accepted
 from lanewise.warehouse.setup import bootstrap
 
 

@@ -32,8 +32,8 @@ from lanewise.session import concurrently
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import dimensions, repair
-from lanewise.warehouse.facts import first_accepted
 from lanewise.warehouse.load import load_drops
+from lanewise.warehouse.screening import first_accepted
 from lanewise.warehouse.setup import bootstrap, fill_calendar
 
 

@@ -403,7 +403,8 @@ LANDING_AUDIT = Table(
 ANY_RECORD_KEY = [*LINE_KEY, *EVENTS.key]
 FEED_COLUMN_TYPES = {column.name: column.dataType for feed in FEEDS for column in feed.schema}
 
-# Whole rows of any feed that the load, or the landing in staging, turned away.
-_REJECTED_ROW = columns(table_name=TEXT, reason=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES)
-LOAD_QUARANTINE = Table("etl_quarantine", _REJECTED_ROW)
-STAGING_QUARANTINE = Table("stg_quarantine", _REJECTED_ROW)
+# Whole rows of any feed that were turned away: by the landing in staging, by a dry run or by the load.
+REJECTED_ROW = columns(table_name=TEXT, reason=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES)
+STAGING_QUARANTINE = Table("stg_quarantine", REJECTED_ROW)
+SCREENING_QUARANTINE = Table("screening_quarantine", REJECTED_ROW)
+LOAD_QUARANTINE = Table("etl_quarantine", REJECTED_ROW)

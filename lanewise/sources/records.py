@@ -101,6 +101,7 @@ class StagedRecords(Records):
         super().__init__(spark)
         # Each table's files are listed once, so all that is built on these records sees the same input.
         self._read = cache(read)
+        self._drop_dates: dict[tuple[Feed, ...], set[date]] = {}
 
     def versions(self, feed: Feed) -> DataFrame:
         return self._read(feed)
@@ -137,11 +138,13 @@ class StagedRecords(Records):
 
     def drop_dates(self, feeds: Iterable[Feed] = FEEDS) -> list[date]:
         """The days on which any of the feeds sent rows, in order."""
-        days = stack(self._read(feed).selectExpr("run_date") for feed in feeds).distinct()
-        found = [row.run_date for row in days.collect()]
-        if None in found:
+        feeds = tuple(feeds)
+        if feeds not in self._drop_dates:
+            days = stack(self._read(feed).selectExpr("run_date") for feed in feeds).distinct()
+            self._drop_dates[feeds] = {row.run_date for row in days.collect()}
+        if None in self._drop_dates[feeds]:
             raise InvalidFeed("some rows have no run_date")
-        return sorted(found)
+        return sorted(self._drop_dates[feeds])
 
 
 class LoadedRecords(Records):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewise.operators.frames import conform, empty_frame, latest_per_key
+from lanewise.operators.frames import among, conform, empty_frame, latest_per_key
 from lanewise.schema import Table
 from lanewise.sources.folders import Folder, new_work_folder
 
@@ -183,14 +183,20 @@ class Transaction(Tables):
         self._update(table, folders=[folder for folder in folders if folder.split("/")[-1] not in cleared])
 
     def compact(self, table: Table | str) -> None:
-        """Rewrite the partitions, or the unpartitioned table, that lie in several writes. No row changes."""
+        """Rewrite the partitions, or the unpartitioned table, that lie in several writes. No row changes.
+
+        The rows are put in key order, so that a later look-up of recent ids skips most files.
+        """
+        stored = self._stored(table)
         by_partition: dict[str, list[str]] = {}
-        for folder in self._stored(table).folders:
+        for folder in stored.folders:
             by_partition.setdefault(folder.split("/")[-1], []).append(folder)
         scattered = [folder for folders in by_partition.values() if len(folders) > 1 for folder in folders]
         if scattered:
             self._update(table, folders=scattered)
             rows = self.read(table)
+            if stored.key:
+                rows = rows.orderBy(*among(rows, [stored.partition, *stored.key]))
             whole = [folders[0] for folders in by_partition.values() if len(folders) == 1]
             self._update(table, folders=whole, has_versions=False)
             self.append(table, rows)

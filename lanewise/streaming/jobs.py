@@ -13,11 +13,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.schema import EVENTS
 from lanewise.sources.store import Store
+from lanewise.warehouse.setup import compact
+
+# Every batch adds a folder to the tables that it changes. This many are a day of five-minute batches.
+BATCHES_PER_COMPACTION = 288
 
 
 def for_each_batch(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that calls ``apply`` with each batch. After a crash it may get the same batch twice."""
-    return _named(stream, store, name).foreachBatch(lambda batch, _: apply(batch))
+
+    def process(batch: DataFrame, number: int) -> None:
+        apply(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(store)
+
+    return _named(stream, store, name).foreachBatch(process)
 
 
 def into_event_log(events: DataFrame, store: Store, name: str) -> DataStreamWriter:

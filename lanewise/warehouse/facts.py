@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import date_id, month_id
-from lanewise.operators.attributes import with_listed_service_level
-from lanewise.operators.frames import aggregate, stack
+from lanewise.operators.frames import stack
 from lanewise.operators.sizes import matching, near
 from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, ORDERS, Dimension, Fact, Feed
 from lanewise.sources.records import Records
 from lanewise.sources.store import Tables, Transaction
-from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
-from lanewise.warehouse.verdicts import judge, rejection_reason
+from lanewise.warehouse.options import LoadOptions
+from lanewise.warehouse.verdicts import judge
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,7 @@ class Batch:
     """The ``drops`` of some ``days``, in order, to be loaded together.
 
     ``outside_parents`` stands in for parent facts that the store does not keep. Each has the parent's
-    key and ``first_run_date``, like :func:`first_accepted` or a fact of another store.
+    key and ``first_run_date``, like ``screening.first_accepted`` or a fact of another store.
     """
 
     drops: Records
@@ -67,15 +66,6 @@ def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
     return write(fact, rows, where="is_written").read().where("outcome IS NOT NULL")
 
 
-def first_accepted(drops: Records, feed: Feed) -> DataFrame:
-    """The keys of the orders or shipments that a load would accept, each with its ``first_run_date``."""
-    if feed.parents:
-        raise ValueError(f"whether a row of {feed} is accepted depends on its parents")
-    rows = with_listed_service_level(drops.versions(feed), drops) if feed is ORDERS else drops.versions(feed)
-    accepted = rows.where(rejection_reason(FACT_OF[feed], DEFAULT_OPTIONS).isNull())
-    return aggregate(accepted, feed.key, first_run_date="min(run_date)")
-
-
 def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
     """``rows`` with the fact's links to the calendar, and with its month if it is partitioned."""
     ids = {name: date_id(moment) for name, moment in fact.date_ids.items()}

@@ -18,7 +18,7 @@ from lanewise.warehouse.audit import audited, finished_days
 from lanewise.warehouse.dimensions import FED_BY, upsert_members
 from lanewise.warehouse.facts import Batch, merge_fact
 from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
-from lanewise.warehouse.quarantine import quarantine
+from lanewise.warehouse.quarantine import quarantine, refuse_broken_rows, rejected_rows
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,6 @@ LANES_AS_OF = "lanes_as_of"
 AfterMerge = Callable[[Transaction, Fact, DataFrame], None]
 
 
-class BrokenReference(ValueError):
-    """A strict load met a row that refers to something unknown, or lacks a required value."""
-
-
 def daily_load(
     store: Store,
     drops: StagedRecords,
@@ -101,7 +97,7 @@ def _merge_all(
     def merge(fact: Fact) -> DataFrame:
         verdicts = merge_fact(changes, fact, batch)
         if batch.options.strict:
-            _refuse_broken_rows(fact, verdicts)
+            refuse_broken_rows(rejected_rows({fact.feed: verdicts}))
         if after_merge:
             after_merge(changes, fact, verdicts)
         return verdicts
@@ -122,10 +118,3 @@ def _merge_dimension(changes: Transaction, dimension: Dimension, batch: Batch) -
         latest, as_of = str(batch.days[-1]), changes.notes.get(LANES_AS_OF, "")
         only_new, changes.notes[LANES_AS_OF] = latest < as_of, max(latest, as_of)
     upsert_members(changes, dimension, batch.drops, only_new)
-
-
-def _refuse_broken_rows(fact: Fact, verdicts: DataFrame) -> None:
-    """Raise on any rejection but that of an event outside the window, which is routine."""
-    broken = verdicts.where("reason != 'outside_window'").select("reason", "run_date", *fact.key).first()
-    if broken:
-        raise BrokenReference(f"{fact.feed}: {broken.asDict()}")

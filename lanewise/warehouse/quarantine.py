@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame
 
 from lanewise.functions.dates import on_days
 from lanewise.operators.frames import conform, labelled, stack
-from lanewise.schema import LOAD_QUARANTINE, Feed, Table
+from lanewise.schema import LOAD_QUARANTINE, REJECTED_ROW, Feed, Table
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Tables, Transaction
 
 
+class BrokenReference(ValueError):
+    """A strict job met a row that refers to something unknown, or lacks a required value."""
+
+
+def rejected_rows(judged: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Those of each feed's rows that have a ``reason``, together, in the columns of a quarantine table."""
+    feeds = (labelled(rows.select("reason", *feed.columns), table_name=feed) for feed, rows in judged.items())
+    return conform(stack(feeds).where("reason IS NOT NULL"), REJECTED_ROW)
+
+
 def quarantine(changes: Transaction, table: Table, judged: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:
-    """Add those of each feed's rows that have a ``reason``. A row that is already there is not added again."""
-    rejected = (labelled(rows.select("reason", *feed.columns), table_name=feed) for feed, rows in judged.items())
-    rows = conform(stack(rejected).where("reason IS NOT NULL"), table.schema)
+    """Add the :func:`rejected_rows` of these ``days``. A row that is already there is not added again."""
+    rows = rejected_rows(judged)
     if not changes.is_blank(table):
         # Compared as one struct, the nulls in the columns of other feeds are equal to each other.
         content = f"struct({', '.join(name for name in table.columns if name != 'reason')}) AS content"
@@ -30,3 +39,10 @@ def quarantined(tables: Tables) -> StagedRecords:
     """The rows that the load rejected, as drops that can be loaded again."""
     rows = tables.read(LOAD_QUARANTINE)
     return StagedRecords(tables.spark, lambda feed: rows.where(f"table_name = '{feed}'").select(*feed.columns))
+
+
+def refuse_broken_rows(rejected: DataFrame) -> None:
+    """Raise on any of the :func:`rejected_rows` but an event outside the window, which is routine."""
+    broken = rejected.where("reason != 'outside_window'").first()
+    if broken:
+        raise BrokenReference({name: str(value) for name, value in broken.asDict().items() if value is not None})

@@ -25,8 +25,10 @@ from lanewise.sources.records import LoadedRecords, staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import repair
 from lanewise.warehouse.integrity import constraint_violations
-from lanewise.warehouse.load import BrokenReference, daily_load, load_drops, replay
+from lanewise.warehouse.load import daily_load, load_drops, replay
 from lanewise.warehouse.options import LoadOptions
+from lanewise.warehouse.quarantine import BrokenReference
+from lanewise.warehouse.screening import screen_drops
 from lanewise.warehouse.setup import bootstrap, compact
 from lanewise.warehouse.verdicts import OUTCOMES
 from tests.awkward import DROP_DAYS, awkward_rows
@@ -77,6 +79,13 @@ def test_audit_and_quarantine_equal_those_of_a_row_by_row_load(replayed, slow):
     assert bag(replayed.read(LOAD_QUARANTINE).select("table_name", "run_date", "reason").collect()) == slow.rejected
 
 
+def test_screening_foretells_the_quarantine_of_the_load(spark, store, replayed, awkward_dir):
+    records = staged(spark, awkward_dir)
+    assert bag(screen_drops(store, records).collect()) == bag(replayed.read(LOAD_QUARANTINE).collect())
+    with pytest.raises(BrokenReference):
+        screen_drops(store, records, LoadOptions(strict=True))
+
+
 def test_the_loaded_warehouse_keeps_all_constraints(replayed):
     assert values(constraint_violations(replayed).where("violations > 0")) == []
 

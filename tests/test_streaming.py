@@ -89,7 +89,8 @@ def test_deduplication_passes_each_event_once_and_forgets_old_ones(spark, store,
     ],
     ids=["counts", "first_deliveries", "stalls"],
 )
-def test_a_table_that_follows_the_stream(store, expected, job, table, statement, in_order):
+def test_a_table_that_follows_the_stream(store, expected, monkeypatch, job, table, statement, in_order):
+    monkeypatch.setattr("lanewise.streaming.jobs.BATCHES_PER_COMPACTION", 2)
     Inbox(store, EVENTS, job).deliver_in_thirds(in_order)
     assert bag(store.read(table).collect()) == expected(statement)
 
