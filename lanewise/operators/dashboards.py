@@ -12,7 +12,7 @@ from lanewise.functions.measures import RATE_DECIMALS, rate
 from lanewise.functions.otif import LATE_DELIVERY_LIMIT, OTIF_TARGET, lane_name, performance_band
 from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate
-from lanewise.operators.rollups import MEASURES, OTIF_MEASURES, PROMISED, measures
+from lanewise.operators.rollups import OTIF_MEASURES, PROMISED, measures
 from lanewise.schema import DIM_CARRIER, DIM_CUSTOMER
 from lanewise.sources.records import Records
 
@@ -34,10 +34,9 @@ def executive_cards(rows: DataFrame) -> DataFrame:
     cards = aggregate(
         rows,
         [],
-        **measures("otif_rate", "total_orders"),
-        avg_delivery_days=MEASURES["avg_transit_days"](),
+        **measures("otif_rate", "total_orders", "avg_transit_days"),
         late_deliveries="count_if(days_late > 0)",
-    )
+    ).withColumnRenamed("avg_transit_days", "avg_delivery_days")
     return cards.selectExpr(
         "*",
         f"otif_rate >= {OTIF_TARGET} AS meets_otif_target",

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import rate
 from lanewise.functions.otif import lane_name
-from lanewise.operators.frames import aggregate, among
+from lanewise.operators.frames import aggregate
 from lanewise.operators.sizes import shuffled
 from lanewise.operators.status import line_status
-from lanewise.schema import LINE_KEY, ORDERS
+from lanewise.schema import FACT_ORDER_LINES, LINE_KEY, ORDERS
 from lanewise.sources.records import Records
 
 LINE_STATUS_COLUMNS = [
@@ -29,8 +29,7 @@ LINE_STATUS_COLUMNS = [
 
 def line_status_report(records: Records) -> DataFrame:
     """Each order line with its quantities, its delivery and promise, and the three verdicts."""
-    lines = line_status(records)
-    return lines.select(*among(lines, ["order_line_id", *LINE_STATUS_COLUMNS]))
+    return line_status(records).select(*records.id_columns(FACT_ORDER_LINES), *LINE_STATUS_COLUMNS)
 
 
 def daily_otif(status: DataFrame) -> DataFrame:
@@ -62,8 +61,7 @@ def _performance(shipped_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """OTIF per group of shipments.
 
     ``order_lines`` counts a line once but ``otif_lines`` counts it once per leg, so a group that
-    splits its lines can show a rate above 1. That is how this KPI has always been published;
-    ``trends.carrier_weekly_trend`` counts both sides alike.
+    splits its lines can show a rate above 1. ``trends.carrier_weekly_trend`` counts both alike.
     """
     counts = aggregate(
         shipped_legs, keys, order_lines="count(DISTINCT order_id, line_number)", otif_lines="sum(is_otif)"

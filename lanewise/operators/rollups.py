@@ -16,32 +16,31 @@ from lanewise.functions.measures import average, rate
 from lanewise.functions.otif import lane_name
 from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate
-from lanewise.schema import DIM_CARRIER, DIM_CUSTOMER, DIM_SERVICE_LEVEL, DIM_WAREHOUSE, LANE_KEY
+from lanewise.schema import DIM_CARRIER, DIM_CUSTOMER, DIM_LANE, DIM_SERVICE_LEVEL, DIM_WAREHOUSE, LANE_KEY
 from lanewise.sources.records import Records
 
 PROMISED = "promised_delivery_date"
-
-MEASURES: dict[str, Callable[[], Column | str]] = {
-    "total_orders": lambda: "count(DISTINCT order_id)",
-    "total_order_lines": lambda: "count(*)",
-    "total_units_ordered": lambda: "sum(ordered_qty)",
-    "total_units_shipped": lambda: "sum(shipped_qty)",
-    "otif_lines": lambda: "sum(is_otif)",
-    "on_time_lines": lambda: "sum(is_on_time)",
-    "in_full_lines": lambda: "sum(is_in_full)",
-    "otif_rate": lambda: rate("sum(is_otif)", "count(*)"),
-    "on_time_rate": lambda: rate("sum(is_on_time)", "count(*)"),
-    "in_full_rate": lambda: rate("sum(is_in_full)", "count(*)"),
-    "avg_days_late": lambda: average("sum(days_late)", "count(days_late)"),
-    "max_days_late": lambda: "max(days_late)",
-    "avg_transit_days": lambda: average("sum(transit_days)", "count(transit_days)"),
-}
 OTIF_MEASURES = ["total_order_lines", "otif_lines", "otif_rate"]
 
 
 def measures(*names: str) -> dict[str, Column | str]:
-    """The named ``MEASURES``, as keyword arguments for ``aggregate``."""
-    return {name: MEASURES[name]() for name in names}
+    """The named measures over mart rows, or all of them, as keyword arguments for ``aggregate``."""
+    defined = {
+        "total_orders": "count(DISTINCT order_id)",
+        "total_order_lines": "count(*)",
+        "total_units_ordered": "sum(ordered_qty)",
+        "total_units_shipped": "sum(shipped_qty)",
+        "otif_lines": "sum(is_otif)",
+        "on_time_lines": "sum(is_on_time)",
+        "in_full_lines": "sum(is_in_full)",
+        "otif_rate": rate("sum(is_otif)", "count(*)"),
+        "on_time_rate": rate("sum(is_on_time)", "count(*)"),
+        "in_full_rate": rate("sum(is_in_full)", "count(*)"),
+        "avg_days_late": average("sum(days_late)", "count(days_late)"),
+        "max_days_late": "max(days_late)",
+        "avg_transit_days": average("sum(transit_days)", "count(transit_days)"),
+    }
+    return {name: defined[name] for name in names or defined}
 
 
 def _per_promised_day(rows: DataFrame, codes: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -54,9 +53,10 @@ def _per_promised_day(rows: DataFrame, codes: Sequence[str], names: Sequence[str
 
 def daily_metrics(rows: DataFrame) -> DataFrame:
     """Every measure per promised day, for time-series charts."""
+    names = list(measures())
     parts = date_parts("calendar_date", "year", "month", "month_name", "week_of_year", "day_of_week", "is_weekend")
-    days = _per_promised_day(rows, [], list(MEASURES)).withColumnRenamed(PROMISED, "calendar_date")
-    return days.select("calendar_date", *parts, *MEASURES)
+    days = _per_promised_day(rows, [], names).withColumnRenamed(PROMISED, "calendar_date")
+    return days.select("calendar_date", *parts, *names)
 
 
 def carrier_metrics(rows: DataFrame, records: Records) -> DataFrame:
@@ -65,7 +65,8 @@ def carrier_metrics(rows: DataFrame, records: Records) -> DataFrame:
     names = [*volume, "otif_lines", "otif_rate", "on_time_rate", "avg_days_late", "avg_transit_days"]
     parts = date_parts(PROMISED, "year", "month", "month_name", "week_of_year")
     groups = described(_per_promised_day(rows, ["carrier_code"], names), records, DIM_CARRIER)
-    return groups.select("carrier_code", PROMISED, "carrier_name", "carrier_type", *parts, *names)
+    carrier = [*records.id_columns(DIM_CARRIER), "carrier_code"]
+    return groups.select(*carrier, PROMISED, "carrier_name", "carrier_type", *parts, *names)
 
 
 def warehouse_metrics(rows: DataFrame, records: Records) -> DataFrame:
@@ -74,7 +75,7 @@ def warehouse_metrics(rows: DataFrame, records: Records) -> DataFrame:
     place = ["warehouse_name", "warehouse_country", "warehouse_region", "warehouse_city"]
     parts = date_parts(PROMISED, "year", "month", "month_name")
     groups = described(_per_promised_day(rows, ["warehouse_code"], names), records, DIM_WAREHOUSE)
-    return groups.select("warehouse_code", PROMISED, *place, *parts, *names)
+    return groups.select(*records.id_columns(DIM_WAREHOUSE), "warehouse_code", PROMISED, *place, *parts, *names)
 
 
 def lane_metrics(rows: DataFrame, records: Records) -> DataFrame:
@@ -82,7 +83,8 @@ def lane_metrics(rows: DataFrame, records: Records) -> DataFrame:
     names = [*OTIF_MEASURES, "avg_days_late", "avg_transit_days"]
     parts = date_parts(PROMISED, "year", "month")
     groups = _per_promised_day(rows, LANE_KEY, names).join(records.lanes(), LANE_KEY, "left")
-    return groups.select(*LANE_KEY, PROMISED, lane_name().alias("lane_name"), "distance_km", *parts, *names)
+    lane = [*records.id_columns(DIM_LANE), *LANE_KEY]
+    return groups.select(*lane, PROMISED, lane_name().alias("lane_name"), "distance_km", *parts, *names)
 
 
 def service_level_metrics(rows: DataFrame, records: Records) -> DataFrame:

@@ -57,6 +57,10 @@ class Records(ABC):
         """The key of every record, once."""
         return self._scan(feed).selectExpr(*feed.key).distinct()
 
+    def id_columns(self, table: Table) -> list[str]:
+        """The table's surrogate id, if every row is sure to have one. Only the load gives ids out."""
+        return []
+
     def salt(self, on: Sequence[str], *feeds: Feed) -> Salt:
         """How to spread rows that derive from these feeds, for work by the columns ``on``."""
         for feed in feeds:
@@ -165,6 +169,9 @@ class LoadedRecords(Records):
     def lanes(self) -> DataFrame:
         return self._read(DIM_LANE)
 
+    def id_columns(self, table: Table) -> list[str]:
+        return table.id_columns
+
     def _standing(self, feed: Feed, versions: DataFrame, key: Sequence[str]) -> DataFrame:
         return versions
 

@@ -79,9 +79,12 @@ class Tables:
         """The tables as they are now, whatever is written later."""
         return Tables(self.spark, self.root, self.tables, self.notes)
 
+    def has(self, table: Table | str) -> bool:
+        return str(table) in self.tables
+
     def is_blank(self, table: Table | str) -> bool:
         """Whether the table is missing or has no rows. This reads no data."""
-        return str(table) not in self.tables or not self._stored(table).folders
+        return not self.has(table) or not self._stored(table).folders
 
     def last_surrogate(self, table: Table) -> int:
         """No surrogate id of the table is higher than this, and those drawn from now on all will be."""
@@ -112,7 +115,7 @@ class Tables:
         return Tables(self.spark, self.root, {table.name: added}, {}).read(table)
 
     def _stored(self, table: Table | str) -> StoredTable:
-        if isinstance(table, Table) and table.name not in self.tables:
+        if isinstance(table, Table) and not self.has(table):
             return _declared(table)
         return self.tables[str(table)]
 

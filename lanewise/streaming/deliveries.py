@@ -86,7 +86,7 @@ def refresh_live_otif(events: DataFrame, store: Store, orders: Records) -> DataS
                 _add_to_figures(changes, written.read())
 
     with store.transaction() as changes:
-        if PROMISED_LEGS.name not in changes.tables:
+        if not changes.has(PROMISED_LEGS):
             _start_figures(changes, orders)
     return for_each_batch(_deliveries(events).drop("first_reported_at"), store, LIVE_OTIF.name, merge)
 

@@ -24,8 +24,8 @@ SECONDS_PER_DAY = 86_400
 
 
 def ingest_events(events: DataFrame, store: Store) -> DataStreamWriter:
-    """Append every row, unchanged, to the event log ``RAW_EVENTS``."""
-    return into_event_log(events, store, RAW_EVENTS)
+    """Append every row, unchanged, to the event log ``RAW_EVENTS``, which is partitioned by run date."""
+    return into_event_log(events, store, RAW_EVENTS).partitionBy("run_date")
 
 
 def deduplicate_events(events: DataFrame, store: Store, window_days: int = DEFAULT_WINDOW_DAYS) -> DataStreamWriter:

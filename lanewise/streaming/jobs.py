@@ -31,8 +31,8 @@ def for_each_batch(stream: DataFrame, store: Store, name: str, apply: Callable[[
 
 
 def into_event_log(events: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A writer that appends event rows, exactly once, to a folder that is partitioned by run date."""
-    return _named(events, store, name).format("parquet").partitionBy("run_date").option("path", f"{store.root}/{name}")
+    """A writer that appends event rows, exactly once, to a Parquet folder in the store."""
+    return _named(events, store, name).format("parquet").option("path", f"{store.root}/{name}")
 
 
 def read_event_log(store: Store, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import date_literals
 from lanewise.functions.measures import each_of
-from lanewise.operators.frames import aggregate, one_row, stack
+from lanewise.operators.frames import aggregate, labelled, one_row, stack
 from lanewise.schema import RUN_AUDIT, TABLE_AUDIT, Fact
 from lanewise.sources.store import Store, Tables, Transaction
 from lanewise.warehouse.verdicts import OUTCOMES
@@ -50,12 +50,15 @@ class Runs:
         ``affected_rows`` follows the convention of SQL upserts: an insert counts once, an update twice.
         """
         expected = self._numbered(changes.spark).withColumn("table_name", each_of(verdicts))
-        judged = [rows.selectExpr("run_date", f"'{fact}' AS table_name", "outcome") for fact, rows in verdicts.items()]
+        tallies = [
+            labelled(aggregate(rows, ["run_date", "outcome"], rows="count(*)"), table_name=fact)
+            for fact, rows in verdicts.items()
+        ]
         counts = aggregate(
-            stack([expected, *judged]),
+            stack([expected, *tallies]),
             ["run_date", "table_name"],
             run_id="max(run_id)",
-            **{f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
+            **{f"{outcome}_rows": f"sum(if(outcome = '{outcome}', rows, 0))" for outcome in OUTCOMES},
         )
         extras = ["inserted_rows + 2 * updated_rows AS affected_rows", f"'{_now()}' AS created_at"]
         changes.append(TABLE_AUDIT, counts.selectExpr("*", *extras))

@@ -10,7 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lanewise.functions.dates import on_days
-from lanewise.schema import DIM_LANE, FACT_OF, FACTS, LOAD_QUARANTINE, Dimension, Fact, Feed
+from lanewise.schema import (
+    DIM_LANE,
+    DIM_SERVICE_LEVEL,
+    FACT_OF,
+    FACT_ORDERS,
+    FACTS,
+    LOAD_QUARANTINE,
+    Dimension,
+    Fact,
+    Feed,
+)
 from lanewise.session import concurrently
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Transaction
@@ -33,6 +43,10 @@ LANES_AS_OF = "lanes_as_of"
 AfterMerge = Callable[[Transaction, Fact, DataFrame], None]
 
 
+class NotSetUp(RuntimeError):
+    """The store is not a warehouse yet."""
+
+
 def daily_load(
     store: Store,
     drops: StagedRecords,
@@ -80,6 +94,9 @@ def load_drops(
     days = sorted(set(days))
     if not days:
         return
+    store.refresh()
+    if FACT_ORDERS in facts and not store.has(DIM_SERVICE_LEVEL):
+        raise NotSetUp(f"{store.root} has no service levels, so every order would be rejected; bootstrap it first")
     log.info("%s: loading %d drops, %s to %s", job, len(days), days[0], days[-1])
     with audited(store, job, days, options.window_days) as (changes, runs):
         batch = Batch(drops.where(on_days(days)), days, options, outside_parents or {})
@@ -87,6 +104,7 @@ def load_drops(
         with concurrently(store.spark) as start:
             start(quarantine, changes, LOAD_QUARANTINE, {fact.feed: rows for fact, rows in verdicts.items()}, days)
             start(runs.record_counts, changes, verdicts)
+    log.info("%s: committed version %d of %s", job, store.version, store.root)
 
 
 def _merge_all(

@@ -31,7 +31,7 @@ def bootstrap(store: Store, seeds: Records, dimensions: Iterable[Dimension] = DI
     """Create the tables that are missing, fill the calendar and merge the ``seeds`` into the dimensions.
 
     Doing so again changes nothing. ``reset`` starts the warehouse afresh, with its audit and all that
-    was derived from it. Only staging stays, so that its drops can be replayed.
+    was derived from it. Staging stays, so that its drops can be replayed, and streams do not rewind.
     """
     with store.transaction() as changes, concurrently(store.spark) as start:
         if reset:

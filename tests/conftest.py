@@ -15,7 +15,8 @@ from tests.support import NOTHING_IS_SMALL, settings, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",

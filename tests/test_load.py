@@ -25,7 +25,7 @@ from lanewise.sources.records import LoadedRecords, staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import repair
 from lanewise.warehouse.integrity import constraint_violations
-from lanewise.warehouse.load import daily_load, load_drops, replay
+from lanewise.warehouse.load import NotSetUp, daily_load, load_drops, replay
 from lanewise.warehouse.options import LoadOptions
 from lanewise.warehouse.quarantine import BrokenReference
 from lanewise.warehouse.screening import screen_drops
@@ -146,6 +146,12 @@ def test_a_failed_run_is_audited_raised_and_leaves_no_rows(spark, store, drops):
     assert restarted.read(FACT_ORDER_LINES).count() == 1
 
 
+def test_a_store_that_was_never_set_up_is_refused(store, drops):
+    with pytest.raises(NotSetUp):
+        daily_load(store, drops(order(1)), MONDAY)
+    assert store.version == 0
+
+
 def test_a_strict_load_fails_on_an_orphan(store, drops):
     with pytest.raises(BrokenReference, match="missing_parent"):
         load_in_turn(store, drops(order(1), line(2)), [MONDAY], [FACT_ORDERS, FACT_ORDER_LINES], strict=True)

@@ -36,6 +36,7 @@ def test_new_master_data_never_takes_or_changes_an_id_in_use(store, drops):
 
 def test_a_reset_keeps_staging_so_that_it_can_be_replayed(spark, store, folder):
     input_dir = folder(shipment(1))
+    bootstrap(store, staged(spark, input_dir))
     land_drops(store, FeedFolder(spark, input_dir))
     replay(store, landed_drops(store))
     bootstrap(store, staged(spark, input_dir), reset=True)

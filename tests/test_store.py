@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from lanewise.schema import BIGINT, INT, TEXT, Table, columns
 from lanewise.sources.folders import Folder, scratch_tables, shared_folder
@@ -38,6 +39,21 @@ def test_a_failed_transaction_changes_no_table(spark, store, rows):
     assert reopened.is_blank(READINGS)
 
 
+def test_a_task_that_dies_while_writing_repeats_no_row_and_no_id(spark, store):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (1, 0):
+            raise OSError("executor lost")
+
+    things = spark.range(60_000, numPartitions=3).selectExpr("string(id) AS code")
+    with store.transaction() as changes:
+        written = changes.append(THINGS, things.mapInArrow(die_at_the_end_of_the_first_attempt, things.schema))
+    counts = values(store.read(THINGS), "count(*)", "count(DISTINCT code)", "count(DISTINCT thing_id)")
+    assert counts == [(60_000, 60_000, 60_000)]
+    assert written.row_count == 60_000
+
+
 def test_a_reader_keeps_its_version_when_the_table_is_replaced(store, rows):
     earlier = store.publish("report", rows(("a", 1)))
     store.publish("report", rows(("b", 2)))
