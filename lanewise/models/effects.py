@@ -7,8 +7,6 @@ three, enter the fit. So the legs are read once, however many sweeps it takes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +17,7 @@ from lanewise.operators import status
 from lanewise.operators.frames import aggregate
 from lanewise.operators.skew import Salt
 from lanewise.schema import SHIPMENT_LINES
+from lanewise.sources.folders import Keep
 from lanewise.sources.records import Records
 
 FACTORS = ("carrier", "lane", "service")
@@ -32,9 +31,7 @@ TOLERANCE = 1e-12
 MAX_LOCAL_CELLS = 200_000
 
 
-def otif_effects(
-    records: Records, keep: Callable[[DataFrame], DataFrame], max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
+def otif_effects(records: Records, keep: Keep, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
     """Per factor and level: its legs, their plain OTIF rate, and that rate with the other factors evened out.
 
     ``keep`` comes from ``scratch_tables``, and the result must be used within that block.
@@ -74,7 +71,7 @@ def _fit_in_memory(cells: DataFrame, mean: float) -> DataFrame:
     return cells.sparkSession.createDataFrame(table)
 
 
-def _fit_distributed(cells: DataFrame, mean: float, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fit_distributed(cells: DataFrame, mean: float, keep: Keep) -> DataFrame:
     """The same sweeps as :func:`_fit_in_memory`, with one aggregation and join for each step."""
     salts = {factor: Salt.measure(cells, [factor], FACTORS) for factor in FACTORS}
     cells = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})

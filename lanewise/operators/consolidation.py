@@ -7,17 +7,16 @@ with the logarithm of the longest chain, and the number of links never grows at
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from lanewise.operators.frames import aggregate
 from lanewise.operators.skew import Salt
 from lanewise.schema import SHIPMENT_LINES
+from lanewise.sources.folders import Keep
 from lanewise.sources.records import Records
 
 
-def consolidation_groups(records: Records, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def consolidation_groups(records: Records, keep: Keep) -> DataFrame:
     """Every shipped order with its group: the lowest order id in it, and its orders and shipments.
 
     Each order is linked only to the lowest order of its shipment, so a shipment with n orders makes
@@ -40,7 +39,7 @@ def consolidation_groups(records: Records, keep: Callable[[DataFrame], DataFrame
     return totalled.select("order_id", "group_id", "group_orders", "group_shipments")
 
 
-def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """Rewire links from ``high`` to ``low`` until every node points straight at its component's lowest."""
     while True:
         links = keep(links.distinct())

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import any_of, each_of, each_that_holds
-from lanewise.operators.frames import aggregate, one_row, stack
+from lanewise.operators.attributes import described
+from lanewise.operators.frames import aggregate, labelled, one_row, stack
 from lanewise.schema import DIM_SERVICE_LEVEL, FEEDS, ORDERS, Feed
+from lanewise.session import concurrently
+from lanewise.sources.folders import Keep
 from lanewise.sources.records import Records
 
 CONTENT_CHECKS = ("primary_key", "foreign_key", "calendar", "value_list")
 ALL_CHECKS = (*CONTENT_CHECKS, "not_null")
 
 
-def violating_rows(records: Records) -> DataFrame:
+def violating_rows(records: Records, keep: Keep) -> DataFrame:
     """The raw rows of any feed that fail a check, once per ``check_name`` that they fail.
 
     ``violations`` is the number of raw rows that a row stands for. A repeated primary key is given
-    by its key columns alone, and counts the rows beyond the first.
+    by its key columns alone, and counts the rows beyond the first. The result lasts as long as ``keep``.
     """
+    parents = {parent for feed in FEEDS for parent in feed.parents}
+    with concurrently(records.spark) as start:
+        searches = {parent: start(keep, _missing_keys(records, parent)) for parent in parents}
+    missing = {parent: search.result() for parent, search in searches.items()}
     return stack(
-        rows.selectExpr(f"'{feed}' AS table_name", "*")
+        labelled(rows, table_name=feed)
         for feed in FEEDS
-        for rows in (_invalid_rows(records, feed), _repeated_keys(records, feed))
+        for rows in (_invalid_rows(records, feed, missing), _repeated_keys(records, feed))
     )
 
 
@@ -44,19 +51,24 @@ def _repeated_keys(records: Records, feed: Feed) -> DataFrame:
     return surplus.where("violations > 0").selectExpr("'primary_key' AS check_name", "*")
 
 
-def _invalid_rows(records: Records, feed: Feed) -> DataFrame:
-    referenced = {parent: records.keys(parent) for parent in feed.parents}
-    if feed is ORDERS:
-        referenced[DIM_SERVICE_LEVEL] = records.members(DIM_SERVICE_LEVEL).select(*DIM_SERVICE_LEVEL.key)
+def _missing_keys(records: Records, parent: Feed) -> DataFrame:
+    """The keys that rows refer to and the parent lacks. While they are few, no whole row has to be shuffled."""
+    used = stack(records.versions(feed).select(*parent.key) for feed in FEEDS if parent in feed.parents)
+    sent = records.versions(parent).selectExpr(*parent.key, "true AS is_sent")
+    keys = aggregate(stack([used, sent]), parent.key, **{f"not_in_{parent}": "count(is_sent) = 0"})
+    return keys.where(f"not_in_{parent}")
+
+
+def _invalid_rows(records: Records, feed: Feed, missing: Mapping[Feed, DataFrame]) -> DataFrame:
     rows = records.salt(feed.key, feed).fold_hot_copies(records.versions(feed))
-    for table, keys in referenced.items():
-        found = keys.selectExpr("*", f"true AS in_{table}")
-        if isinstance(table, Feed):
-            rows = records.salt(table.key, feed).join(rows, found, "left")
-        else:
-            rows = records.look_up(rows, found, table.key, feed)
+    broken_references = [f"not_in_{parent}" for parent in feed.parents]
+    for parent in feed.parents:
+        rows = records.look_up(rows, missing[parent], parent.key, feed)
+    if feed is ORDERS:
+        rows = described(rows, records, DIM_SERVICE_LEVEL, feed=feed)
+        broken_references.append("service_level_id IS NULL")
     checks = {
-        "foreign_key": any_of(f"in_{table} IS NULL" for table in referenced),
+        "foreign_key": any_of(broken_references),
         "calendar": any_of(~in_calendar(moment) for moment in feed.dates),
         "value_list": any_of(~F.col(name).isin(*allowed) for name, allowed in feed.value_lists.items()),
         "not_null": any_of(f"{name} IS NULL" for name in feed.required),

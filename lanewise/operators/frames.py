@@ -41,8 +41,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
-    """One row per key: the one with the lowest ``by``. See :func:`latest_per_key`."""
-    return aggregate(rows, key, **{name: f"min_by({name}, {by})" for name in rows.columns if name not in key})
+    """One row per key: the one with the lowest ``by``. Rows that tie must be copies.
+
+    This serves events and dimensions, which are mostly text, and for those a ranking is cheaper than an
+    aggregate. Spark applies its limit in each task, so here too a key is one row before the shuffle.
+    """
+    return rows.selectExpr("*", f"row_number() {over(key, by)} AS position").where("position = 1").drop("position")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

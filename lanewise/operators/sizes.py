@@ -30,7 +30,7 @@ def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join's side that grows with the data, so that it is never broadcast and can always spill.
 
     Most such sides were just shuffled by the join key to pick their versions. A broadcast would
-    save nothing, and would cost a stage and a round trip through the driver.
+    save nothing, and would cost a stage of its own.
     """
     return rows.hint("merge")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import arrivals, codes, constraints, journeys, promises, rules
 from lanewise.operators.status import line_status
+from lanewise.sources.folders import scratch_tables
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.warehouse.publish import publish_quality
@@ -56,7 +57,9 @@ def dq_declared_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The rows themselves are stored, together with any that have a null in a required column.
     """
-    violations = Store(spark).publish("dq_constraint_violations", constraints.violating_rows(staged(spark, input_dir)))
+    with scratch_tables(spark) as keep:
+        found = constraints.violating_rows(staged(spark, input_dir), keep)
+        violations = Store(spark).publish("dq_constraint_violations", found)
     return constraints.violation_counts(violations, constraints.CONTENT_CHECKS)
 
 

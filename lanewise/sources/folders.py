@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What :func:`scratch_tables` yields: a function that writes rows down and returns them as written.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """The few file operations that Spark has no call for, through Hadoop's file system API."""
@@ -80,7 +83,7 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield ``keep(rows)``, which computes rows once into a table that lasts as long as the block.
 
     This cuts the lineage, and unlike a cache the table survives the loss of any executor.

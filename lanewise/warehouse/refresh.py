@@ -6,7 +6,6 @@ rows. Drops up to that date are not looked at again, so a repeated refresh chang
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -35,7 +34,7 @@ from lanewise.schema import (
     Table,
     columns,
 )
-from lanewise.sources.folders import scratch_tables
+from lanewise.sources.folders import Keep, scratch_tables
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Tables
 
@@ -116,9 +115,7 @@ def _reflected_through(tables: Tables, table: Table) -> date | None:
     return date.fromisoformat(tables.notes[table.name]) if table.name in tables.notes else None
 
 
-def _history_of_touched_lines(
-    drops: StagedRecords, since: date, keep: Callable[[DataFrame], DataFrame]
-) -> StagedRecords:
+def _history_of_touched_lines(drops: StagedRecords, since: date, keep: Keep) -> StagedRecords:
     """All rows, old and new, about the lines whose status a drop after ``since`` may have changed."""
 
     def rows_about(feed: Feed, wanted: DataFrame) -> DataFrame:

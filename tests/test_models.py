@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lanewise.models import effects, risk, transit
+from lanewise.plans import models as plans
 from lanewise.plans.statements import with_definitions
 from lanewise.schema import EVENTS
 from lanewise.sources.folders import scratch_tables
@@ -113,6 +114,20 @@ def test_predictions_do_not_look_at_events_after_the_cut_off(spark, store, data_
     assert seen == unseen
 
 
+@pytest.mark.parametrize(
+    ("plan", "test"),
+    [
+        (plans.at_risk_shipments, "risk BETWEEN 0 AND 1"),
+        (plans.delivery_time_estimate, "predicted_hours BETWEEN 0.5 AND 1E6"),
+        (plans.otif_driver_effects, "adjusted_rate IS NOT NULL"),
+    ],
+    ids=["risk", "transit", "effects"],
+)
+@pytest.mark.usefixtures("nothing_is_small")
+def test_awkward_rows_get_usable_numbers(spark, awkward_dir, plan, test):
+    assert set(values(plan(spark, awkward_dir), test)) == {(True,)}
+
+
 @pytest.mark.parametrize(("model", "test"), [(risk, "risk BETWEEN 0 AND 1"), (transit, "predicted_hours > 0")])
 @pytest.mark.parametrize("has_history", [False, True])
 def test_a_shipment_unlike_any_before_still_gets_a_prediction(store, drops, model, test, has_history):
