@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,38 +62,51 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
+    def session_child(self, name: str) -> str:
+        """Make a new child folder that is removed when the Spark application ends, and return its path."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it is given a temporary folder.
+    Only a local session may go without the setting; it uses the machine's temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lanewise-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for output that must outlive the call that writes it."""
-    return f"{shared_folder(spark)}/lanewise-{uuid.uuid4().hex}"
+    """An empty folder in the shared one, for output that outlives a call. It goes with the application."""
+    return Folder(spark, shared_folder(spark)).session_child(f"lanewise-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Yield ``keep(rows)``, which computes rows once into a table that lasts as long as the block.
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """An unused path in the shared folder, for output that lasts as long as a ``with`` block."""
+    return Folder(spark, shared_folder(spark)).temporary_child(f"lanewise-scratch-{uuid.uuid4().hex}")
+
+
+def write_down(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a new table under ``folder``, or in a new work folder, and return that table.
 
     This cuts the lineage, and unlike a cache the table survives the loss of any executor.
     """
-    with Folder(spark, shared_folder(spark)).temporary_child(f"lanewise-scratch-{uuid.uuid4().hex}") as folder:
+    path = f"{folder or new_work_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-        def keep(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
 
-        yield keep
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield ``keep(rows)``, which is :func:`write_down` for tables that last as long as the block."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: write_down(rows, folder)
