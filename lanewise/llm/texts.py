@@ -39,29 +39,58 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def runs(*columns: np.ndarray) -> list[slice]:
+    """The runs of equal rows."""
+    return [slice(start, stop) for start, stop in pairwise([*run_starts(*columns).tolist(), len(columns[0])])]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of these sizes begins when they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     """Cut an array of texts or lists into slices of about ``limit`` bytes or elements."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    cuts = run_starts(np.cumsum(sizes + 1, dtype=np.int64) // limit)
-    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(values)]))
+    return runs(np.cumsum(sizes + 1, dtype=np.int64) // limit)
 
 
-def chunkwise(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
-    """The column that ``function`` computes from arrays of the ``columns``, a chunk of the first at a time."""
+def partitionwise(transform: Callable[[Iterator], Iterator[pa.Array]], returns: str, column: Column) -> Column:
+    """The column that ``transform`` makes of each partition's :func:`chunks`, an array for an array."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arrays = batch.flatten()
-            for chunk in chunks(arrays[0]):
-                yield function(*(array[chunk] for array in arrays))
+        yield from transform(batch[chunk] for batch in batches for chunk in chunks(batch))
+
+    return F.arrow_udf(over_batches, returns)(column)
+
+
+def chunkwise(function: Callable[[pa.Array], pa.Array], returns: str, column: Column) -> Column:
+    """:func:`partitionwise` for work that keeps nothing from one chunk to the next."""
+    return partitionwise(lambda arrays: map(function, arrays), returns, column)
+
 
-    return F.arrow_udf(over_batches, returns)(F.struct(*(c.alias(f"c{n}") for n, c in enumerate(columns))))
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to :func:`chunks` of their column ``text``."""
+    return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Cut batches that are sorted by ``key`` anew, so that no group is split. Each comes with its groups."""
+
+    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[slice]]:
+        batch = pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+        return batch, runs(batch[key].to_numpy())
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = run_starts(batch[key].to_numpy())[-1]
+        if last_group:
+            yield joined([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield joined(waiting)
 
 
 def as_bytes(texts: pa.Array) -> pa.Array:
@@ -77,6 +106,11 @@ def laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """An array of the lists ``values[offsets[n]:offsets[n + 1]]``."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def cut_up(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of :func:`laid_out`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
