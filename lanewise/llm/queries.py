@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.expressions import or_empty
+from lanewise.llm.byte_bpe import ID, Vocabulary, encode_and_decode
+from lanewise.llm.embedding_dedup import Descent, embedding_duplicates
+from lanewise.llm.expressions import BLANKS, let, or_empty
+from lanewise.llm.jaccard_join import jaccard_components
 from lanewise.llm.line_dedup import drop_frequent_lines
 from lanewise.llm.packing import pack_batches, word_sequences
+from lanewise.llm.personal_data import SpanClassifier
+from lanewise.llm.personal_kinds import BASE_KINDS
 from lanewise.llm.quality_classifier import fit_classifier
 from lanewise.llm.quality_rules import assess_quality
+from lanewise.llm.substring_dedup import drop_repeated_passages
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -35,6 +41,23 @@ def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's well-formed personal data by kind, and all spans found as ``kind:start:stop``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+
+    def summary(spans: Column) -> Column:
+        base = F.filter(spans, lambda span: span.is_base)
+        counts = [(F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long") for kind in BASE_KINDS]
+        named = [count.alias(f"n_{kind}") for kind, count in zip(BASE_KINDS, counts, strict=True)]
+        return F.struct(*named, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+    docs = read_table(spark, input_dir, "documents")
+    found = SpanClassifier.fit(docs).find(docs)
+    return found.select("doc_id", let(F.col("spans"), summary).alias("summary")).select("doc_id", "summary.*")
+
+
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the voting rules keep it."""
     judged, _ = assess_quality(read_table(spark, input_dir, "documents"))
@@ -42,6 +65,18 @@ def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability", "objections")
 
 
+def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group among those that share nine tenths of their three-word shingles."""
+    return jaccard_components(read_table(spark, input_dir, "documents"), width=3, threshold=0.9)
+
+
+def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 words that an earlier one has. The digest is of the words left."""
+    cleaned = drop_repeated_passages(read_table(spark, input_dir, "documents"), window=50)
+    words = F.trim(F.regexp_replace(or_empty("text"), rf"[{BLANKS}](?:[{BLANKS}]++|(?<! ))", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def length_bucket_packing(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents as sequences of up to 2,048 words, each with its place in a batch of 65,536."""
     return pack_batches(word_sequences(read_table(spark, input_dir, "documents")))
@@ -52,3 +87,20 @@ def quality_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents")
     scored = fit_classifier(docs, training_labels(spark, input_dir)).score(docs)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def byte_bpe(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of what those decode to."""
+    coded = encode_and_decode(read_table(spark, input_dir, "documents"), Vocabulary.load())
+    return coded.select(
+        "doc_id",
+        (F.length("packed_ids") / ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and the recall that the search's audit measured."""
+    grouped, recall = embedding_duplicates(read_table(spark, input_dir, "embeddings"), Descent(threshold=0.95))
+    return grouped.withColumn("audited_recall", F.lit(recall))
