@@ -1,86 +1,89 @@
 """Separate the effects of carrier, lane and service level on OTIF, so that none is blamed for another.
 
-This is an additive model with a ridge penalty, fitted by backfitting: each factor in turn takes the
-shrunken mean of what the other two leave unexplained. Only counts per *cell*, a combination of the
-three, enter the fit. So the legs are read once, however many sweeps it takes.
+This is an additive model with a ridge penalty. Only counts per *cell*, a combination of the three, enter
+the fit, so the legs are read once. The normal equations are solved by conjugate gradients, in the form of
+Chronopoulos and Gear, whose two inner products come out of one pass. Each step is a single Spark job: it
+scans the cells and writes one row per level.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions.otif import lane_name
 from lanewise.operators import status
-from lanewise.operators.frames import aggregate
+from lanewise.operators.frames import aggregate, stack, with_columns
+from lanewise.operators.sizes import is_small
 from lanewise.operators.skew import Salt
 from lanewise.schema import SHIPMENT_LINES
 from lanewise.sources.folders import Keep
 from lanewise.sources.records import Records
 
 FACTORS = ("carrier", "lane", "service")
+LEVEL = ["factor", "level"]
 
 # Each observation adds this much of its effects' squares to the loss. That makes the solution
-# unique, and shrinks the error by at least a constant factor in every sweep.
+# unique, and shrinks the error by at least a constant factor in every step.
 PENALTY = 0.1
-TOLERANCE = 1e-12
 
-# Up to this many cells, some 20 MB, are swept in memory. More stay distributed.
-MAX_LOCAL_CELLS = 200_000
+# The fit ends when no effect is this far from the solution.
+TOLERANCE = 1e-10
 
 
-def otif_effects(records: Records, keep: Keep, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def otif_effects(records: Records, keep: Keep) -> DataFrame:
     """Per factor and level: its legs, their plain OTIF rate, and that rate with the other factors evened out.
 
     ``keep`` comes from ``scratch_tables``, and the result must be used within that block.
     """
     legs = status.with_orders(status.shipped_leg_status(records), records, SHIPMENT_LINES)
-    levels = [F.expr("carrier_code AS carrier"), lane_name().alias("lane"), F.expr("service_level_code AS service")]
-    cells = keep(aggregate(legs, levels, legs="count(*)", otif_legs="sum(is_otif)"))
-    count, mean = cells.selectExpr("count(*)", "coalesce(sum(otif_legs) / sum(legs), 0)").first()
-    fitted = _fit_in_memory(cells, mean) if count <= max_local_cells else _fit_distributed(cells, mean, keep)
-    by_factor = ", ".join(f"'{factor}', {factor}, {factor}_effect" for factor in FACTORS)
-    return aggregate(
-        fitted.selectExpr("legs", "otif_legs", f"stack({len(FACTORS)}, {by_factor}) AS (factor, level, effect)"),
-        ["factor", "level"],
-        observations="sum(legs)",
-        raw_rate="sum(otif_legs) / sum(legs)",
-        adjusted_rate=F.max("effect") + mean,
+    names = [F.expr("carrier_code AS carrier"), lane_name().alias("lane"), F.expr("service_level_code AS service")]
+    cells = keep(aggregate(legs, names, legs="count(*)", otif_legs="sum(is_otif)"))
+    mean = cells.selectExpr("coalesce(sum(otif_legs) / sum(legs), 0)").first()[0]
+    levels = aggregate(_per_level(cells), LEVEL, observations="sum(legs)", otif_legs="sum(otif_legs)")
+    zeros = dict.fromkeys(["effect", "step", "step_image"], "0D")
+    start = with_columns(levels, residual=f"otif_legs - observations * {mean!r}D", **zeros)
+    return _solve(cells, keep(start), keep).selectExpr(
+        *LEVEL, "observations", "otif_legs / observations AS raw_rate", f"effect + {mean!r}D AS adjusted_rate"
     )
 
 
-def _fit_in_memory(cells: DataFrame, mean: float) -> DataFrame:
-    """The cells with each factor's effect."""
-    table = cells.toArrow().sort_by([(factor, "ascending") for factor in FACTORS])
-    legs = table["legs"].to_numpy()
-    unexplained = table["otif_legs"].to_numpy() - legs * mean
-    levels = {factor: table[factor].combine_chunks().dictionary_encode().indices.to_numpy() for factor in FACTORS}
-    effects = {factor: np.zeros(len(legs)) for factor in FACTORS}
-    moved = np.inf
-    while moved > TOLERANCE:
-        moved = 0.0
-        for factor, level in levels.items():
-            left_for_factor = unexplained + legs * effects[factor]
-            effect = (np.bincount(level, left_for_factor) / np.bincount(level, legs) / (1 + PENALTY))[level]
-            moved = max(moved, np.abs(effect - effects[factor]).max(initial=0.0))
-            effects[factor], unexplained = effect, left_for_factor - legs * effect
-    for factor, effect in effects.items():
-        table = table.append_column(f"{factor}_effect", pa.array(effect))
-    return cells.sparkSession.createDataFrame(table)
-
-
-def _fit_distributed(cells: DataFrame, mean: float, keep: Keep) -> DataFrame:
-    """The same sweeps as :func:`_fit_in_memory`, with one aggregation and join for each step."""
-    salts = {factor: Salt.measure(cells, [factor], FACTORS) for factor in FACTORS}
-    cells = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})
+def _solve(cells: DataFrame, levels: DataFrame, keep: Keep) -> DataFrame:
+    """The levels with their ``effect``. An *image* is a vector multiplied by the matrix of the equations.
+
+    A level's ``pull`` is its residual per observation, which puts large and small levels on one scale.
+    """
+    salts = dict(zip(FACTORS, Salt.measure_each(cells, [[factor] for factor in FACTORS], FACTORS), strict=True))
+    previous_norm, length = float("inf"), 1.0
     while True:
-        for factor, salt in salts.items():
-            others = " + ".join(f"{other}_effect" for other in FACTORS if other != factor)
-            totals = {"left_for_factor": f"sum(otif_legs - legs * ({mean!r}D + {others}))", "level_legs": "sum(legs)"}
-            effect = F.expr(f"left_for_factor / level_legs / {1 + PENALTY}D")
-            step = {f"{factor}_moved": F.abs(effect - F.col(f"{factor}_effect")), f"{factor}_effect": effect}
-            cells = keep(salt.with_totals(cells, **totals).withColumns(step).drop(*totals))
-        if cells.where(" OR ".join(f"{factor}_moved > {TOLERANCE}" for factor in FACTORS)).isEmpty():
-            return cells
+        sums = Observation()
+        products = ["coalesce(sum(pull * residual), 0D) AS norm", "sum(pull * pull_image) AS curvature"]
+        pulled = _with_pull_image(with_columns(levels, pull="residual / observations"), cells, salts)
+        levels = keep(pulled.observe(sums, *map(F.expr, products)))
+        norm = sums.get["norm"]
+        if norm <= (TOLERANCE * PENALTY) ** 2:
+            return levels
+        carried = norm / previous_norm
+        previous_norm, length = norm, norm / (sums.get["curvature"] - carried * norm / length)
+        turned = {"step": f"pull + {carried!r}D * step", "step_image": f"pull_image + {carried!r}D * step_image"}
+        moved = {"effect": f"effect + {length!r}D * step", "residual": f"residual - {length!r}D * step_image"}
+        levels = with_columns(with_columns(levels, **turned), **moved).drop("pull_image")
+
+
+def _with_pull_image(levels: DataFrame, cells: DataFrame, salts: dict[str, Salt]) -> DataFrame:
+    for factor, salt in salts.items():
+        own = levels.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", f"pull AS {factor}_pull")
+        cells = cells.join(F.broadcast(own), factor) if is_small(own) else salt.join(cells, own)
+    shares = with_columns(cells, share=f"legs * ({' + '.join(f'{factor}_pull' for factor in FACTORS)})")
+    return aggregate(
+        stack([levels, _per_level(shares).select(*LEVEL, "share")]),
+        LEVEL,
+        **{name: f"max({name})" for name in levels.columns if name not in LEVEL},
+        pull_image=f"sum(share) + {PENALTY}D * max(residual)",
+    )
+
+
+def _per_level(cells: DataFrame) -> DataFrame:
+    """Each cell once for each of its three levels."""
+    levels = ", ".join(f"'{factor}', {factor}" for factor in FACTORS)
+    return cells.selectExpr("*", f"stack({len(FACTORS)}, {levels}) AS (factor, level)")

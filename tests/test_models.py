@@ -13,7 +13,7 @@ from lanewise.schema import EVENTS
 from lanewise.sources.folders import scratch_tables
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
-from tests.support import database, event, leg, line, order, promise, shipment, values
+from tests.support import database, event, leg, promise, shipment, values
 
 CUT_OFF = date(2025, 1, 13)
 
@@ -49,24 +49,18 @@ def exact_effects(input_dir: str) -> dict[tuple[str, str], tuple]:
     return dict(zip(levels, figures, strict=True))
 
 
-def assert_exact_effects(spark, input_dir: str, **limits) -> None:
-    with scratch_tables(spark) as keep:
-        found = {row[:2]: row[2:] for row in effects.otif_effects(staged(spark, input_dir), keep, **limits).collect()}
+def assert_exact_effects(spark, input_dir: str) -> None:
+    found = {row[:2]: row[2:] for row in plans.otif_driver_effects(spark, input_dir).collect()}
     assert found == {level: pytest.approx(figures, abs=1e-9) for level, figures in exact_effects(input_dir).items()}
 
 
-def test_effects_solve_the_ridge_problem(spark, data_dir, awkward_dir):
-    assert_exact_effects(spark, str(data_dir / "sf0.001"))
-    assert_exact_effects(spark, awkward_dir)
+def test_effects_solve_the_ridge_problem(spark, data_dir):
+    assert_exact_effects(spark, str(data_dir / "sf0.01"))
 
 
-def test_effects_are_the_same_when_the_cells_stay_distributed(spark, folder):
-    rows = []
-    for n in range(17):
-        rows += [order(n, "C1", ["STANDARD", "EXPRESS"][n % 2]), line(n), promise(n), leg(n, n)]
-        rows.append(shipment(n, f"CARRIER{n // 2 % 2}", dest_city=f"City{n // 4 % 2}"))
-        rows.append(event(n, "DELIVERED", f"2025-01-0{7 + n % 3} 09:00"))
-    assert_exact_effects(spark, folder(*rows), max_local_cells=0)
+@pytest.mark.usefixtures("nothing_is_small")
+def test_effects_are_the_same_when_no_level_is_broadcast(spark, awkward_dir):
+    assert_exact_effects(spark, awkward_dir)
 
 
 def test_effects_of_nothing_are_empty(spark, drops):
