@@ -141,7 +141,8 @@ class Codec:
         for start in range(0, len(ids), TOKENS_PER_DECODE):
             block = slice(start, start + TOKENS_PER_DECODE)
             positions = np.arange(len(ids[block]), dtype=np.int32)
-            self._database.register("encoded", pa.table({"text": texts[block], "position": positions, "id": ids[block]}))
+            encoded = pa.table({"text": texts[block], "position": positions, "id": ids[block]})
+            self._database.register("encoded", encoded)
             for text, spelling, is_known in self._database.execute(DECODE_SQL).fetchall():
                 parts[text].append(spelling.encode("latin-1") if is_known else None)
         return pa.array([None if None in own else b"".join(own) for own in parts], pa.binary())
@@ -150,7 +151,8 @@ class Codec:
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = {piece: [word.encode() for word in self._split(piece.decode())] for piece in pieces if piece not in known}
+        unknown = (piece for piece in pieces if piece not in known)
+        split = {piece: [word.encode() for word in self._split(piece.decode())] for piece in unknown}
         new = {word for words in split.values() for word in words if word not in known}
         short = pa.array([word for word in new if len(word) <= LONGEST_QUERIED_WORD], pa.large_binary())
         for chunk in chunks(short, BYTES_PER_MERGE):
@@ -161,7 +163,8 @@ class Codec:
 
     def _merge(self, words: pa.Array) -> list[bytes]:
         data, offsets = laid_out(words)
-        owners, ids = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets)), self._vocabulary.byte_ids[data]
+        owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        ids = self._vocabulary.byte_ids[data]
         following = np.roll(ids, -1)
         following[offsets[1:] - 1] = -1
         starts = (np.arange(len(data)) - offsets[owners]).astype(np.int32)
@@ -233,7 +236,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def both(codec: Codec, texts: pa.Array) -> pa.Array:
         ids, offsets = codec.encode(texts)
         packed = cut_up(ids.view(np.uint8), offsets * ID.itemsize).cast(pa.binary())
-        return pa.StructArray.from_arrays([packed, codec.decode(ids.astype(np.int32), offsets)], ["packed_ids", "decoded"])
+        decoded = codec.decode(ids.astype(np.int32), offsets)
+        return pa.StructArray.from_arrays([packed, decoded], ["packed_ids", "decoded"])
 
     return with_fields(docs, _coded(docs, vocabulary, both, "packed_ids binary, decoded binary", "text"))
 

@@ -69,7 +69,7 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
     """
     finite = "coalesce(abs(x) < double('inf'), false)"
     usable = F.expr(f"if(forall(embedding, x -> {finite}) AND exists(embedding, x -> x != 0), embedding, NULL)")
-    by_id = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), usable.alias("embedding")).dropna(subset="vec_id")
+    by_id = vectors.select(F.col("vec_id").cast("long"), usable.alias("embedding")).dropna(subset="vec_id")
     fingerprint = F.expr("if(embedding IS NULL, NULL, (xxhash64(embedding), xxhash64(1, embedding)))")
     with scratch_tables(vectors.sparkSession) as keep:
         rows = keep(by_id.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("key", fingerprint))
@@ -78,7 +78,8 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
         links, recall = find_links(points.select("id", "embedding"), descent, keep)
         roots = connected_components(links.where("id > neighbour").select("id", "neighbour"), keep)
 
-        weighed = lookup(links, keep(points.where("copies > 1").selectExpr("id AS neighbour", "copies")), "neighbour", "left")
+        copied = keep(points.where("copies > 1").selectExpr("id AS neighbour", "copies"))
+        weighed = lookup(links, copied, "neighbour", "left")
         degrees = weighed.groupBy("id").agg(F.expr("sum(coalesce(copies, 1)) AS others"))
         known = points.join(degrees, "id", "left").join(roots.toDF("id", "root"), "id", "left")
         known = keep(known.selectExpr("key", "copies - 1 + coalesce(others, 0) AS n", "coalesce(root, id) AS root"))
@@ -110,7 +111,8 @@ def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFra
             near = _near_neighbourhoods(graph if is_spreading else graph.where(is_link), descent)
             found = _compare(near.union(_wide_neighbourhoods(graph.where(is_link), keep)), points, descent)
         links = graph.where(is_link).select("id", "neighbour", "cosine")
-        audited = points.orderBy(F.xxhash64("id", F.lit(attempt))).limit(min(descent.audited, MAX_AUDIT_NUMBERS // dimension))
+        shuffled = points.orderBy(F.xxhash64("id", F.lit(attempt)))
+        audited = shuffled.limit(max(min(descent.audited, MAX_AUDIT_NUMBERS // dimension), 1))
         recall = _recall(links, points, audited, descent.threshold)
         if recall >= descent.min_recall:
             return links, recall

@@ -48,7 +48,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has a word at least, and the threshold is above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).dropna(subset="doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with scratch_tables(docs.sparkSession) as keep:
         cleared = keep(unmatchable(texts, width, least))
         ids = texts.groupBy("doc_id").count().join(cleared, "doc_id", "left")
@@ -134,12 +134,12 @@ def _index(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[chunk] for batch in batches for chunk in chunks(batch["shingles"])):
             rows = []
-            for number, shingles, listed in zip(batch["id"].to_pylist(), batch["shingles"], batch["frequent"], strict=True):
+            for number, shingles, listed in zip(batch["id"], batch["shingles"], batch["frequent"], strict=True):
                 shingles, (shared, counts) = shingles.values.to_numpy(), listed.values.flatten()
                 # Two sets can go by one id, and then each gets the list of both.
                 shared, at, _ = np.intersect1d(shared.to_numpy(), shingles, return_indices=True)
                 found = signatures(shingles, shared, counts.to_numpy()[at], threshold)
-                facts = np.tile([[number], [len(shingles)], [len(shingles) - len(shared)]], len(found))
+                facts = np.tile([[number.as_py()], [len(shingles)], [len(shingles) - len(shared)]], len(found))
                 rows.append(np.vstack([list(found), list(found.values()), facts]))
             yield pa.record_batch(list(np.hstack(rows)), ["signature", "lacking", "id", "size", "rare"])
 
@@ -196,4 +196,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction, keep:
     others = lookup(sets.toDF("other", "other_shingles"), pairs.select("other").distinct(), "other", "left_semi")
     both = lookup(sets, pairs, "id").join(keep(others), "other")
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return both.where(_is_enough(overlap, F.size("shingles"), F.size("other_shingles"), threshold)).select("id", "other")
+    is_link = _is_enough(overlap, F.size("shingles"), F.size("other_shingles"), threshold)
+    return both.where(is_link).select("id", "other")

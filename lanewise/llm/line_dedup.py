@@ -134,7 +134,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return hashed.select(*ROW_KEY, F.inline_outer("lines")).where("line IS NOT NULL")
 
 
-def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame, prefix: str = "") -> DataFrame:
     """Take the ``unwanted`` lines, a written table of hashes, out of documents with these :func:`hashed_lines`."""
     hits = lookup(lines, unwanted, "line", "left_semi")
     edits = write_down(hits.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("numbers")).alias("edits")))
@@ -146,18 +146,18 @@ def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFr
         text = F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
         return F.struct(
             F.when(dropped.isNull(), F.col("text")).otherwise(text).alias("text"),
-            F.size(all_lines).cast("long").alias("n_lines"),
-            F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+            F.size(all_lines).cast("long").alias(f"{prefix}n_lines"),
+            F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias(f"{prefix}n_dropped"),
         )
 
     return with_fields(with_edits(docs, edits, name), let(F.split(or_empty("text"), "\n"), edited)).drop(name)
 
 
-def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4, prefix: str = "") -> DataFrame:
     """Every row, its ``text`` without the lines whose key is in ``min_documents`` or more documents.
 
     The corpus is dealt into ``batches`` that go through one :class:`LineIndex`; their number does not
-    change the result. Adds ``n_lines``, counted before dropping, and ``n_dropped``.
+    change the result. Adds ``n_lines``, counted before dropping, and ``n_dropped``, after any ``prefix``.
 
     A null or empty text is one empty line, and stays as it is. Texts of any length are handled whole.
     Each row counts as a document, also if it is repeated or has no id. An empty table gives an empty one.
@@ -170,7 +170,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int =
         index = LineIndex(spark, f"{folder}/index")
         for batch in range(batches):
             index.add(str(batch), lines.where(F.col("batch") == batch))
-        return drop_lines(docs, lines, write_down(index.frequent(min_documents), folder))
+        return drop_lines(docs, lines, write_down(index.frequent(min_documents), folder), prefix)
 
 
 def _hash_lines(texts: pa.Array) -> pa.Array:

@@ -41,7 +41,7 @@ class SpanClassifier:
     def fit(cls, docs: DataFrame, min_probability: float = 0.5) -> SpanClassifier:
         """Learn from every span that is proposed in any ``text``. Without spans, labelers are trusted alike."""
         spans = docs.select(F.inline_outer(proposed_spans(F.col("text"))))
-        patterns = spans.groupBy("kind", "votes", "features", F.col("is_base").cast("int").alias("known")).count().collect()
+        patterns = spans.groupBy("kind", "votes", "features", F.expr("int(is_base) AS known")).count().collect()
         models = {
             kind: LabelModel.fit(
                 LABELERS, [row for row in patterns if row.kind == number], PRESUMED_PERSONAL_SHARE, len(FEATURES)
@@ -67,7 +67,8 @@ class SpanClassifier:
             return F.struct(F.lit(KINDS)[span.kind].alias("kind"), *fields, probability.alias("probability"))
 
         favoured = F.filter(proposed_spans(text), lambda span: F.array_contains(span.votes, 1))
-        return F.filter(F.transform(F.sort_array(favoured), scored), lambda span: span.probability >= self.min_probability)
+        in_order = F.transform(F.sort_array(favoured), scored)
+        return F.filter(in_order, lambda span: span.probability >= self.min_probability)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Every row, with the :meth:`spans` of its whole ``text`` as ``spans``.

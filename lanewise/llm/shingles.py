@@ -11,11 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from lanewise.llm.joins import shuffle_partitions
-from lanewise.llm.texts import GOLDEN, Words, as_lists, chunkwise, mix, offsets_of, run_starts, text_chunks, whole_groups
+from lanewise.llm.texts import (
+    GOLDEN,
+    Words,
+    as_lists,
+    chunkwise,
+    mix,
+    offsets_of,
+    run_starts,
+    text_chunks,
+    whole_groups,
+)
 
 # Postings are shuffled as arrays, which costs a fraction of a row each. A task holds about this many.
 POSTINGS_PER_FLUSH = 2**20
 BUCKETS_PER_PARTITION = 8
+POSTINGS = "bucket long, shingle array<long>, doc_id array<long>, size array<int>"
+PRIVATE_COUNTS = "bucket long, doc_id array<long>, size array<int>, private array<int>"
 
 # The screen reads this many times the share of shingles that a document may lose and still be linked.
 WITNESS_FACTOR = 2
@@ -108,8 +120,7 @@ def unmatchable(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    posted = docs.mapInArrow(post, "bucket long, shingle array<long>, doc_id array<long>, size array<int>")
-    counted = by_bucket(posted).mapInArrow(report, "bucket long, doc_id array<long>, size array<int>, private array<int>")
+    counted = by_bucket(docs.mapInArrow(post, POSTINGS)).mapInArrow(report, PRIVATE_COUNTS)
     return by_bucket(counted).mapInArrow(judge, "doc_id long, size int")
 
 

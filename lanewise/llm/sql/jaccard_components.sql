@@ -6,7 +6,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 2, 1)), lambda n: array_to_string(words[n + 1:n + 3], ' '))) AS shingle
+           unnest([array_to_string(words[n + 1:n + 3], ' ') FOR n IN range(greatest(len(words) - 2, 1))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

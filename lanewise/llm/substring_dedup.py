@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.joins import ROW_KEY, beside_texts, lookup, private_name, row_key, shuffle_partitions, with_edits, with_fields
+from lanewise.llm.joins import (
+    ROW_KEY,
+    beside_texts,
+    lookup,
+    private_name,
+    row_key,
+    shuffle_partitions,
+    with_edits,
+    with_fields,
+)
 from lanewise.llm.suffix_trees import Leaves, first_documents
 from lanewise.llm.texts import Words, as_lists, chunks, text_chunks
 from lanewise.sources.folders import Keep, scratch_tables, write_down

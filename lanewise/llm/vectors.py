@@ -67,8 +67,8 @@ def edge_batches(found: Iterable[Edges], threshold: float) -> Iterator[pa.Record
     def batch(parts: list[Edges]) -> pa.RecordBatch:
         ids, neighbours, cosines = map(np.concatenate, zip(*parts, strict=True))
         links = cosines >= threshold
-        both_ways = [np.append(ids, neighbours[links]), np.append(neighbours, ids[links]), np.append(cosines, cosines[links])]
-        edges = pa.table(both_ways, ["id", "neighbour", "cosine"])
+        ends = [np.append(ids, neighbours[links]), np.append(neighbours, ids[links])]
+        edges = pa.table([*ends, np.append(cosines, cosines[links])], ["id", "neighbour", "cosine"])
         distinct = edges.group_by(["id", "neighbour"], use_threads=False).aggregate([("cosine", "max")])
         return pa.record_batch([column.combine_chunks() for column in distinct.columns], edges.column_names)
 

@@ -31,7 +31,8 @@ def library_ids(vocabulary):
 def test_ids_equal_the_library_s_on_awkward_texts(rng, vocabulary, library_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 100)
     monkeypatch.setattr(byte_bpe, "TOKENS_PER_DECODE", 10_000)
-    parts = [*"  \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u200b\x00'.-1²é中🙂\u0301", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"  \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u200b\x00'.-1²é中🙂\u0301"]
+    parts += ["'s", "'ll", "the", "<|endoftext|>"]
     mixed = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
     runs = [piece * count for piece in ["a", "ab", "=", " ", "\n", "0", "中"] for count in [85, 255, 256, 257, 3001]]
     any_characters = ["".join(chr(rng.randrange(0xD800)) for _ in range(8)) for _ in range(2000)]
@@ -56,7 +57,8 @@ def test_odd_rows_survive_encoding_and_decoding(spark, rng, vocabulary, library_
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = spark.createDataFrame([([64],), ([64, 10**6],), ([None],), ([],), (None,)], "token_ids array<int>")
-    assert [row.decoded for row in decode_tokens(lists.coalesce(1), vocabulary).collect()] == [b"a", None, None, b"", b""]
+    decoded = decode_tokens(lists.coalesce(1), vocabulary)
+    assert [row.decoded for row in decoded.collect()] == [b"a", None, None, b"", b""]
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):

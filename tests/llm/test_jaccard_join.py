@@ -26,7 +26,7 @@ def brute_force(texts, width, threshold):
     split = [words_of(ascii_lower(text or "")) for text in texts]
     sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, min(len(w), 1)))} for w in split]
     pairs = combinations([(number, own) for number, own in enumerate(sets) if own], 2)
-    links = [(a, b) for (a, one), (b, other) in pairs if len(one & other) >= Fraction(str(threshold)) * len(one | other)]
+    links = [(a, b) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)]
     return {(number, len(sets[number]), root) for number, root in smallest_reachable(range(len(sets)), links).items()}
 
 
@@ -50,7 +50,7 @@ def test_components_equal_those_of_all_pairs(spark, rng, monkeypatch):
     very_long = made_up_words(rng, 20_000)
     texts += [" ".join(very_long), "\n".join(very_long[:-1900]).upper(), " ".join(very_long[2100:])]
     rng.shuffle(texts)
-    assert set(jaccard_components(corpus(spark, texts), 3, 0.9).collect()) == brute_force(texts, 3, 0.9)
+    assert set(jaccard_components(corpus(spark, texts), 3, 0.9).collect()) == brute_force(texts, 3, Fraction(9, 10))
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
@@ -72,7 +72,8 @@ def test_similar_sets_always_share_a_signature_that_admits_them(rng, threshold):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, rng, spread_out):
     a, b, c, d = (" ".join(made_up_words(rng, 80)) for _ in range(4))
-    rows = [(5, a), (5, a), (7, a + " more"), (-3, b), (2**62, b), (None, b), (8, None), (9, ""), (20, c), (20, d), (21, d)]
+    rows = [(5, a), (5, a), (7, a + " more"), (-3, b), (2**62, b), (None, b), (8, None), (9, "")]
+    rows += [(20, c), (20, d), (21, d)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -37,7 +37,8 @@ def test_every_word_is_in_one_batch_within_the_budget(spark, rng, spread_out):
         assert row.padded_length == min(length for length in lengths if length >= len(words_of(row.text)))
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(number for number, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * key[1] <= 256 for key, slots in batches.items())
+    assert all(sorted(slots) == list(range(len(slots))) for slots in batches.values())
+    assert all(len(slots) * length <= 256 for (_, length), slots in batches.items())
     assert max(Counter(key[1] for key, slots in batches.items() if len(slots) < 256 // key[1]).values()) == 1
 
 

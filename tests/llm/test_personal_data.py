@@ -48,8 +48,12 @@ PLAIN_FINDERS = [
 
 
 def plain_spans(text):
-    matches = [(kind, match, check) for kind, pattern, check in PLAIN_FINDERS for match in re.finditer(pattern, text or "")]
-    return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, check in PLAIN_FINDERS
+        for match in re.finditer(pattern, text or "")
+        if check(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +62,7 @@ def classifier(spark):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, rng, classifier):
-    parts = ["a@b.c", "_", "@", ".", ".", "-", " ", "+", "+49", "(", "0", "007", "255", "256", "4111", "1111", "🙂", "\n"]
+    parts = [*"_@..- +(0🙂\n", "a@b.c", "+49", "007", "255", "256", "4111", "1111"]
     texts = [*ODD_TEXTS, *REDACTIONS, *("".join(rng.choices(parts, k=60)) for _ in range(1500)), "1.2.3.4.5.6.7.8"]
     found = classifier.find(corpus(spark, texts)).collect()
     base = [[span[:3] for span in row.spans if span.is_base] for row in found]

@@ -26,7 +26,8 @@ def plain_counts(text):
 
 def test_counts_equal_plain_ones_on_odd_rows(spark, rng):
     parts = ["a", "b", "é", "🙂", "#", "<>", " ", " ", " ", "\n", "\t", "\r", "\v"]
-    texts = [*ODD_TEXTS, "a a a", "a a a a", prose(rng, 60_000), *("".join(rng.choices(parts, k=n)) for n in range(300))]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", prose(rng, 60_000)]
+    texts += ["".join(rng.choices(parts, k=length)) for length in range(300)]
     rows = [*enumerate(texts), (None, "no id"), (5, "one")]
     judged = assess_quality(with_clashing_columns(documents(spark, rows)))[0].collect()
     expected = Counter((doc_id, *plain_counts(text)) for doc_id, text in rows)

@@ -32,8 +32,8 @@ def test_passages_of_fifty_words_go_from_later_documents(spark, rng, spread_out)
         words = made_up_words(rng, rng.randint(0, 30)) + source[start : start + rng.choice([49, 50, 51, 90])]
         return "".join(word + rng.choice([" ", "\n", "\t "]) for word in words + made_up_words(rng, rng.randint(0, 30)))
 
-    texts = [*ODD_TEXTS, *(quoting() for _ in range(80)), "la " * 70, "la " * 49, "la " * 200, " ".join(very_long[:60] * 2)]
-    texts += [" ".join(very_long[-70:]), " ".join(very_long)]
+    texts = [*ODD_TEXTS, *(quoting() for _ in range(80)), "la " * 70, "la " * 49, "la " * 200]
+    texts += [" ".join(very_long[:60] * 2), " ".join(very_long[-70:]), " ".join(very_long)]
     rows = [*enumerate(texts), (None, " ".join(source)), (30, texts[30]), (30, quoting()), (-1, quoting())]
     cleaned = drop_repeated_passages(with_clashing_columns(documents(spark, rows)))
     assert summary(cleaned) == Counter(brute_force(rows, 50))

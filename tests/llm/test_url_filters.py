@@ -9,7 +9,7 @@ from lanewise.llm.url_filters import ALLOW, BLOCK, SiteRule, UrlList, canonical_
 from tests.llm.corpora import CLASHING_NAMES, plan_of, with_clashing_columns
 
 RULES = [SiteRule(BLOCK, "net"), SiteRule(ALLOW, "example.net", "/en/")]
-LISTED = ["http://example.com/bad?b=2&a=1", "https://example.net/en/bad", None, "no url", "http://example.com/bad?a=1&b=2"]
+LISTED = ["http://example.com/bad?b=2&a=1", "https://example.net/en/bad", None, "no url"] * 2
 
 # For each URL: its host, path, rule and verdict.
 EXPECTED = {
