@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import BLANKS
 from lanewise.llm.jaccard_join import drop_near_duplicates
+from lanewise.llm.joins import private_name
 from lanewise.llm.line_dedup import drop_frequent_lines
 from lanewise.llm.packing import pack_batches, word_sequences
 from lanewise.llm.personal_data import SpanClassifier
@@ -27,9 +28,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and the documents that consist of nothing else."""
-    cleaned = drop_frequent_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(f"[^{BLANKS}]"))
-    return _recounted(left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
+    own = private_name()
+    cleaned = drop_frequent_lines(docs, min_documents=10, prefix=own)
+    left = cleaned.where((F.col(f"{own}n_dropped") == 0) | F.col("text").rlike(f"[^{BLANKS}]"))
+    return _recounted(left.drop(f"{own}n_lines", f"{own}n_dropped"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
