@@ -11,20 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import views
-from lanewise.functions.dates import DEFAULT_WINDOW_DAYS
+from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, Calendar
 from lanewise.models import risk, transit
 from lanewise.operators.codes import with_codes_corrected
 from lanewise.plans.catalog import PLANS
 from lanewise.schema import EVENTS, ORDERS
 from lanewise.session import build_session
 from lanewise.sources.feeds import FORMAT_OPTIONS, FeedFolder
-from lanewise.sources.records import LoadedRecords, Records, StagedRecords, staged
+from lanewise.sources.records import LoadedRecords, Records, StagedRecords, staged, stored_calendar
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, jobs, loads, stalls
-from lanewise.warehouse import build, integrity, load, publish, refresh, repair, screening, setup, staging
+from lanewise.warehouse import build, integrity, load, lookalikes, publish, refresh, repair, screening, setup, staging
 from lanewise.warehouse.options import LoadOptions
 
-PUBLISHERS = {"kpis": publish.publish_kpis, "quality": publish.publish_quality, "marts": publish.publish_marts}
 REFRESHERS = {"otif": refresh.refresh_daily_otif, "promises": refresh.refresh_promise_history}
 MODELS = {"risk": risk.train_and_score, "transit": transit.train_and_score}
 STREAMS = {
@@ -41,7 +40,13 @@ STREAMS = {
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse and seed its dimensions from the input folder."""
-    setup.bootstrap(Store(spark, args.warehouse), staged(spark, args.input, args.format), reset=args.reset)
+    seeds, calendar = staged(spark, args.input, args.format), args.calendar and Calendar(*args.calendar)
+    setup.bootstrap(Store(spark, args.warehouse), seeds, reset=args.reset, calendar=calendar)
+
+
+def _extend(spark: SparkSession, args: Namespace) -> None:
+    """Add days to the calendar, and load the rows that were rejected for the lack of them."""
+    repair.extend_calendar(Store(spark, args.warehouse), Calendar(*args.calendar), _load_options(args))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -51,8 +56,8 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows that loading the input folder would reject, without loading it."""
-    drops = staged(spark, args.input, args.format)
-    rejected = screening.screen_drops(Store(spark, args.warehouse), drops, _load_options(args))
+    store = Store(spark, args.warehouse)
+    rejected = screening.screen_drops(store, _drops(store, args), _load_options(args))
     return rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason")
 
 
@@ -63,7 +68,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
-    """Load every drop in a range that has not been loaded yet."""
+    """Load every drop in a range that is new, or has changed since it was loaded."""
     store = Store(spark, args.warehouse)
     load.replay(store, _drops_to_load(store, args), args.first, args.last, _load_options(args))
 
@@ -71,7 +76,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set up the warehouse, load all outstanding drops and show daily OTIF."""
     drops = staged(spark, args.input, args.format)
-    return build.build_warehouse(Store(spark, args.warehouse), drops, _load_options(args)).orderBy(1)
+    return build.build_warehouse(Store(spark, args.warehouse), drops, _load_options(args), args.since).orderBy(1)
 
 
 def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,6 +84,16 @@ def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
     return repair.recover_late_events(Store(spark, args.warehouse), args.window_days)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the quarantined lines, promises and legs whose parent has arrived since."""
+    return repair.recover_orphans(Store(spark, args.warehouse), _load_options(args))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge members whose codes differ only in case or outer spaces into those of the input folder."""
+    return lookalikes.merge_lookalikes(Store(spark, args.warehouse), staged(spark, args.input, args.format))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add estimated events for the milestones that loaded shipments never reported."""
     return repair.backfill_milestones(Store(spark, args.warehouse))
@@ -87,9 +102,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Store reports on the loaded facts, or on everything in the input folder."""
     store = Store(spark, args.warehouse)
-    records = _records(store, args)
-    for name in args.reports:
-        PUBLISHERS[name](store, records)
+    publish.publish_reports(store, _records(store, args), args.reports)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -121,7 +134,7 @@ def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite fragmented tables, and list the folders that are no longer in use."""
+    """Gather small files, and list the folders that are no longer in use."""
     store = Store(spark, args.warehouse)
     setup.compact(store)
     for folder in store.unused_folders():
@@ -139,7 +152,9 @@ def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _drops(store: Store, args: Namespace) -> StagedRecords:
-    return staged(store.spark, args.input, args.format) if args.input else staging.landed_drops(store)
+    if args.input:
+        return staged(store.spark, args.input, args.format, stored_calendar(store))
+    return staging.landed_drops(store)
 
 
 def _drops_to_load(store: Store, args: Namespace) -> StagedRecords:
@@ -148,7 +163,7 @@ def _drops_to_load(store: Store, args: Namespace) -> StagedRecords:
 
 
 def _records(store: Store, args: Namespace) -> Records:
-    return staged(store.spark, args.input, args.format) if args.input else LoadedRecords(store)
+    return _drops(store, args) if args.input else LoadedRecords(store)
 
 
 def _load_options(args: Namespace) -> LoadOptions:
@@ -183,17 +198,24 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command(_init, warehouse, source).add_argument("--reset", action="store_true", help="empty all but staging first")
+    days = {"nargs": 2, "help": "the calendar's first and last day", **day}
+    init = command(_init, warehouse, source)
+    init.add_argument("--reset", action="store_true", help="empty all but staging first")
+    init.add_argument("--calendar", **days)
+    command(_extend, warehouse, loading).add_argument("--calendar", required=True, **days)
     command(_land, warehouse, source).add_argument("--date", action="append", help="only this drop", **day)
     command(_screen, warehouse, source, loading, output)
     command(_load, warehouse, optional_source, loading, correcting).add_argument("--date", required=True, **day)
     replay = command(_replay, warehouse, optional_source, loading, correcting)
     replay.add_argument("--first", default=date.min, **day)
     replay.add_argument("--last", default=date.max, **day)
-    command(_build, warehouse, source, loading, output)
+    building = command(_build, warehouse, source, loading, output)
+    building.add_argument("--since", default=date.min, help="do not look at earlier drops", **day)
     command(_recover, warehouse, output).add_argument("--window-days", type=int, default=repair.RECOVERY_WINDOW_DAYS)
+    command(_adopt, warehouse, loading, output)
+    command(_merge, warehouse, source, output)
     command(_backfill, warehouse, output)
-    command(_publish, warehouse, optional_source).add_argument("reports", nargs="+", choices=PUBLISHERS)
+    command(_publish, warehouse, optional_source).add_argument("reports", nargs="+", choices=publish.REPORT_KINDS)
     refreshing = command(_refresh, warehouse, optional_source, output)
     refreshing.add_argument("table", choices=REFRESHERS)
     refreshing.add_argument("--date", required=True, **day)

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The days that the warehouse reports on.
-CALENDAR_START = date(2024, 1, 1)
-CALENDAR_END = date(2026, 12, 31)
-
 # A drop may hold the events of this many days, its own day included.
 DEFAULT_WINDOW_DAYS = 3
 
@@ -31,9 +28,26 @@ def within(moment: str, first: date, last: date) -> Column:
     return F.expr(f"date({moment}) BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
-def in_calendar(moment: str) -> Column:
-    """Whether a date or time falls on a day of the calendar. This stands in for a join to it."""
-    return within(moment, CALENDAR_START, CALENDAR_END)
+@dataclass(frozen=True)
+class Calendar:
+    """The days that a warehouse accepts and reports on, from ``first`` to ``last``."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"a calendar cannot run from {self.first} back to {self.last}")
+
+    def holds(self, moment: str) -> Column:
+        """Whether a date or time falls on one of the days. They have no gaps, so this spares a join to them."""
+        return within(moment, self.first, self.last)
+
+    def including(self, other: Calendar) -> Calendar:
+        return Calendar(min(self.first, other.first), max(self.last, other.last))
+
+
+DEFAULT_CALENDAR = Calendar(date(2024, 1, 1), date(2026, 12, 31))
 
 
 def on_days(days: Sequence[date]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import hours_between, in_calendar
+from lanewise.functions.dates import hours_between
 from lanewise.operators import status
 from lanewise.operators.frames import aggregate
 from lanewise.operators.sizes import shuffled
@@ -25,7 +25,7 @@ def departures(records: Records, with_due_date: bool = False) -> DataFrame:
     legs = records.joined(SHIPMENT_LINES, ["order_id"], status.order_headers(records))
     cargo = {"service": "min(service_level_code) || '/' || max(service_level_code)"}
     if with_due_date:
-        promises = records.current(PROMISES).where(in_calendar("promised_delivery_date")).drop("run_date")
+        promises = records.current(PROMISES).where(records.calendar.holds("promised_delivery_date")).drop("run_date")
         legs = records.salt(LINE_KEY, SHIPMENT_LINES).join(legs, promises, "left")
         cargo["due_date"] = "min(promised_delivery_date)"
     # The load moves a shipment's distance to its lane.

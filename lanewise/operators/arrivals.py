@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import each_of, first_that_holds, rate
 from lanewise.operators.calendar import days_spanned
 from lanewise.operators.frames import aggregate, over, stack
@@ -21,8 +20,9 @@ def drop_completeness(records: Records) -> DataFrame:
     """Rows per feed and day, days without any included, each rated missing, low or ok."""
     rows = stack(records.versions(feed).selectExpr(f"'{feed}' AS table_name", "run_date", *feed.key) for feed in FEEDS)
     keys = ["table_name", "run_date"]
-    sent = aggregate(rows.where(in_calendar("run_date")).distinct(), keys, staged_rows="count(*)")
-    expected = days_spanned(sent.where("staged_rows > 0"), "run_date").withColumn("table_name", each_of(FEEDS))
+    sent = aggregate(rows.where(records.calendar.holds("run_date")).distinct(), keys, staged_rows="count(*)")
+    days = days_spanned(sent.where("staged_rows > 0"), "run_date", records.calendar)
+    expected = days.withColumn("table_name", each_of(FEEDS))
     counts = aggregate(stack([sent, expected]), keys, staged_rows="coalesce(sum(staged_rows), 0)")
     before = over(["table_name"], f"run_date ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING")
     baseline = f"if(count(*) {before} = {BASELINE_DAYS}, sum(staged_rows) {before}, NULL) AS previous_week_rows"

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.functions.dates import CALENDAR_END, CALENDAR_START, date_id, date_parts, in_calendar
+from lanewise.functions.dates import Calendar, date_id, date_parts
 from lanewise.operators.frames import aggregate
 from lanewise.schema import DIM_DATE, ORDERS
 from lanewise.sources.records import Records
@@ -18,24 +18,24 @@ def days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     return offsets.selectExpr(f"date_add(DATE '{first}', int(id)) AS {name}")
 
 
-def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """The rows of the calendar dimension."""
     parts = [name for name in DIM_DATE.columns if name not in ("date_id", "calendar_date")]
-    return days(spark, first, last, "calendar_date").select(
+    return days(spark, calendar.first, calendar.last, "calendar_date").select(
         date_id("calendar_date").alias("date_id"), "calendar_date", *date_parts("calendar_date", *parts)
     )
 
 
-def days_spanned(rows: DataFrame, name: str) -> DataFrame:
+def days_spanned(rows: DataFrame, name: str, calendar: Calendar) -> DataFrame:
     """Every day from the first to the last ``run_date`` of ``rows`` that lies in the calendar."""
-    span = rows.where(in_calendar("run_date")).selectExpr("sequence(min(run_date), max(run_date)) AS days")
+    span = rows.where(calendar.holds("run_date")).selectExpr("sequence(min(run_date), max(run_date)) AS days")
     return span.selectExpr(f"explode(days) AS {name}")
 
 
-def order_volume(calendar_days: DataFrame, records: Records) -> DataFrame:
+def order_volume(dim_date: DataFrame, records: Records) -> DataFrame:
     """The calendar with ``orders_created``, the number of orders placed on each day."""
     placed = records.current(ORDERS).selectExpr("date(order_created_at) AS calendar_date")
     volume = aggregate(placed, ["calendar_date"], orders="count(*)")
-    return calendar_days.join(volume, "calendar_date", "left").selectExpr(
-        *calendar_days.columns, "coalesce(orders, 0) AS orders_created"
+    return dim_date.join(volume, "calendar_date", "left").selectExpr(
+        *dim_date.columns, "coalesce(orders, 0) AS orders_created"
     )

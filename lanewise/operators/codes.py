@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.codes import plain_code
 from lanewise.operators.frames import aggregate, stack
-from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_KEY, SHIPMENTS, Dimension, Feed
+from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_DETAILS, LANE_KEY, SHIPMENTS, Dimension, Feed
 from lanewise.sources.records import Records, StagedRecords
 
 # For each feed, the dimensions that it refers to by a single code.
@@ -33,24 +33,26 @@ def unknown_codes(records: Records) -> DataFrame:
 
 
 def lane_conflicts(records: Records) -> DataFrame:
-    """Lanes whose rows name several regions for an end, or whose distances differ by more than a tenth.
+    """Lanes whose rows disagree in a region or in the distance, however slightly. Null disagrees with any value.
 
-    The lane dimension keeps what came last, so it shows nothing of such a disagreement.
+    The counts of regions and distances include null as one. The lane dimension keeps only what came
+    last, so ``is_erased`` marks the lanes where that put null in place of a known value.
     """
-    rows = records.versions(SHIPMENTS)
-    distances = {"min_distance_km": "min(distance_km)", "max_distance_km": "max(distance_km)"}
-    descriptions = aggregate(rows, [*LANE_KEY, "origin_region", "dest_region"], staged_rows="count(*)", **distances)
+    descriptions = aggregate(records.versions(SHIPMENTS), [*LANE_KEY, *LANE_DETAILS], staged_rows="count(*)")
     lanes = aggregate(
         descriptions,
         LANE_KEY,
         staged_rows="sum(staged_rows)",
-        origin_regions="count(DISTINCT origin_region)",
-        dest_regions="count(DISTINCT dest_region)",
-        min_distance_km="min(min_distance_km)",
-        max_distance_km="max(max_distance_km)",
+        origin_regions="count(DISTINCT struct(origin_region))",
+        dest_regions="count(DISTINCT struct(dest_region))",
+        distances="count(DISTINCT struct(distance_km))",
+        min_distance_km="min(distance_km)",
+        max_distance_km="max(distance_km)",
     )
-    distances_differ = "max_distance_km - min_distance_km > 0.1 * abs(min_distance_km)"
-    return lanes.where(f"origin_regions > 1 OR dest_regions > 1 OR {distances_differ}")
+    variants = dict(zip(LANE_DETAILS, ["origin_regions", "dest_regions", "distances"], strict=True))
+    is_erased = " OR ".join(f"{detail} IS NULL AND {count} > 1" for detail, count in variants.items())
+    conflicts = lanes.where(f"greatest({', '.join(variants.values())}) > 1").join(records.lanes(), LANE_KEY)
+    return conflicts.selectExpr(*lanes.columns, "distance_km AS kept_distance_km", f"{is_erased} AS is_erased")
 
 
 def with_codes_corrected(drops: StagedRecords, listed: Records) -> StagedRecords:
@@ -67,7 +69,7 @@ def with_codes_corrected(drops: StagedRecords, listed: Records) -> StagedRecords
             rows = rows.withColumn(code, F.coalesce("likely_code", code)).select(*feed.columns)
         return rows
 
-    return drops.transformed(correct)
+    return drops.transformed(correct, same_drops=True)
 
 
 def _corrections(rows: DataFrame, listed: Records, dimension: Dimension) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import any_of, each_of, each_that_holds
 from lanewise.operators.attributes import described
 from lanewise.operators.frames import aggregate, labelled, one_row, stack
@@ -69,7 +68,7 @@ def _invalid_rows(records: Records, feed: Feed, missing: Mapping[Feed, DataFrame
         broken_references.append("service_level_id IS NULL")
     checks = {
         "foreign_key": any_of(broken_references),
-        "calendar": any_of(~in_calendar(moment) for moment in feed.dates),
+        "calendar": any_of(~records.calendar.holds(moment) for moment in feed.dates),
         "value_list": any_of(~F.col(name).isin(*allowed) for name, allowed in feed.value_lists.items()),
         "not_null": any_of(f"{name} IS NULL" for name in feed.required),
     }

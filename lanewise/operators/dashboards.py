@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import in_calendar
+from lanewise.functions.dates import DEFAULT_CALENDAR, Calendar
 from lanewise.functions.measures import RATE_DECIMALS, rate
 from lanewise.functions.otif import LATE_DELIVERY_LIMIT, OTIF_TARGET, lane_name, performance_band
 from lanewise.operators.attributes import described
@@ -44,9 +44,9 @@ def executive_cards(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(rows: DataFrame) -> DataFrame:
+def daily_trend(rows: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """OTIF per promised day, with the rate of the seven days to it and the gap to the target."""
-    days = aggregate(rows.where(in_calendar(PROMISED)), [PROMISED], **measures(*OTIF_MEASURES))
+    days = aggregate(rows.where(calendar.holds(PROMISED)), [PROMISED], **measures(*OTIF_MEASURES))
     # The window has no partition, which is safe here: it sees one row per day of the calendar.
     week = f"OVER (ORDER BY unix_date({PROMISED}) RANGE BETWEEN {TREND_DAYS - 1} PRECEDING AND CURRENT ROW)"
     return days.withColumns(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanewise.functions.dates import days_between, in_calendar, week_start
+from lanewise.functions.dates import days_between, week_start
 from lanewise.functions.measures import average, rate
 from lanewise.functions.otif import IN_FULL, IS_CANCELLED
 from lanewise.operators import status
@@ -18,7 +19,7 @@ from lanewise.sources.records import Records
 def dispatch_performance(records: Records) -> DataFrame:
     """Per warehouse and week of the promised ship date, the legs that left in time, left late or have not left."""
     legs = status.legs(records, status.shipment_headers(records)).where("warehouse_code IS NOT NULL")
-    promised = status.promised_lines(records).where(in_calendar("promised_ship_date"))
+    promised = status.promised_lines(records).where(records.calendar.holds("promised_ship_date"))
     legs = records.salt(LINE_KEY, SHIPMENT_LINES).join(legs, promised)
     return aggregate(
         legs.withColumn("days_late", days_between("promised_ship_date", "actual_ship_at")),
@@ -35,16 +36,23 @@ def dispatch_performance(records: Records) -> DataFrame:
 def fill_rates(records: Records) -> DataFrame:
     """Per product, the share of lines and of units that were filled. Excess on one line makes up for no other.
 
-    Only uncancelled lines with a positive quantity count, and only once something of them has shipped.
+    Uncancelled lines with a positive quantity count once something of them has shipped or they are due.
+    A line is due if it was promised to leave by the day of the latest drop of lines, or has no promise.
+    ``unshipped_lines`` are due, and count as not filled. ``waiting_lines`` are not, and are in no rate.
     """
+    latest_drop = records.versions(ORDER_LINES).selectExpr("max(run_date)").first()[0]
+    is_due = F.coalesce(F.col("promised_ship_date") <= F.lit(latest_drop), F.lit(True))
     shipped = aggregate(records.joined(SHIPMENT_LINES, LINE_KEY), LINE_KEY, total_shipped_qty="sum(shipped_qty)")
-    lines = records.current(ORDER_LINES).where(f"ordered_qty > 0 AND NOT {IS_CANCELLED}")
+    lines = status.promised_lines(records).where(f"ordered_qty > 0 AND NOT {IS_CANCELLED}")
+    lines = lines.join(shuffled(shipped), LINE_KEY, "left")
     products = aggregate(
-        lines.join(shuffled(shipped), LINE_KEY),
+        lines.withColumn("counts", is_due | F.isnotnull("total_shipped_qty")),
         ["sku"],
-        order_lines="count(*)",
+        order_lines="count_if(counts)",
         in_full_lines=f"count_if({IN_FULL})",
-        ordered_units="sum(ordered_qty)",
+        unshipped_lines="count_if(counts AND total_shipped_qty IS NULL)",
+        waiting_lines="count_if(NOT counts)",
+        ordered_units="sum(if(counts, ordered_qty, 0))",
         filled_units="sum(least(greatest(total_shipped_qty, 0), ordered_qty))",
     )
     return described(products, records, DIM_PRODUCT).select(

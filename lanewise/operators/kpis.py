@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.dates import in_calendar
+from lanewise.functions.dates import DEFAULT_CALENDAR, Calendar
 from lanewise.functions.measures import rate
 from lanewise.functions.otif import lane_name
 from lanewise.operators.frames import aggregate
@@ -32,10 +32,10 @@ def line_status_report(records: Records) -> DataFrame:
     return line_status(records).select(*records.id_columns(FACT_ORDER_LINES), *LINE_STATUS_COLUMNS)
 
 
-def daily_otif(status: DataFrame) -> DataFrame:
+def daily_otif(status: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Lines, OTIF lines and their rate per promised day. Days outside the calendar are left out."""
     return aggregate(
-        status.where(in_calendar("promised_delivery_date")),
+        status.where(calendar.holds("promised_delivery_date")),
         ["promised_delivery_date"],
         order_lines="count(*)",
         otif_lines="sum(is_otif)",
@@ -48,7 +48,7 @@ def order_otif(status: DataFrame, records: Records) -> DataFrame:
     verdicts = aggregate(status, ["order_id"], is_on_time="min(is_on_time)", is_otif="min(is_otif)")
     orders = records.current(ORDERS).selectExpr("order_id", "date(order_created_at) AS order_date")
     return aggregate(
-        verdicts.join(shuffled(orders.where(in_calendar("order_date"))), "order_id"),
+        verdicts.join(shuffled(orders.where(records.calendar.holds("order_date"))), "order_id"),
         ["order_date"],
         total_orders="count(*)",
         on_time_orders="sum(is_on_time)",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import date_parts, days_between, in_calendar, whole_hours_between
+from lanewise.functions.dates import date_parts, days_between, whole_hours_between
 from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
@@ -88,8 +88,8 @@ def tracking_events(records: Records) -> DataFrame:
     """Each event of a known shipment, dated within the calendar, with the shipment's description."""
     shipments = status.named_shipments(records).withColumn("lane_name", lane_name())
     # The event's time is part of its key, so this filter runs at the scan, before versions are resolved.
-    events = records.joined(EVENTS, ["shipment_id"], shipments, how="inner").where(in_calendar("event_time"))
-    return events.select(
+    events = records.joined(EVENTS, ["shipment_id"], shipments, how="inner")
+    return events.where(records.calendar.holds("event_time")).select(
         *among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
         F.expr("date(event_time) AS event_date"),
         *date_parts("event_time", event_year="year", event_month="month", event_day_of_week="day_of_week"),
@@ -114,7 +114,7 @@ def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> Dat
     orders = with_listed_service_level(status.order_headers(records), records)
     if customers:
         orders = described(orders, records, DIM_CUSTOMER, feed=ORDERS)
-    rows = rows.where(in_calendar("order_line_created_at"))
+    rows = rows.where(records.calendar.holds("order_line_created_at"))
     return records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES).join(rows, orders)
 
 
@@ -138,7 +138,7 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 
 def _with_line_attributes(rows: DataFrame, records: Records) -> DataFrame:
     """Add the attributes that need not travel through the shuffles. A promise outside the calendar has none."""
-    promised_day = F.when(in_calendar("promised_delivery_date"), F.expr("promised_delivery_date"))
+    promised_day = F.when(records.calendar.holds("promised_delivery_date"), F.expr("promised_delivery_date"))
     rows = described(rows, records, DIM_PRODUCT, feed=ORDER_LINES)
     rows = described(rows, records, DIM_CARRIER, DIM_WAREHOUSE, feed=SHIPMENTS)
     return rows.withColumn("promised_delivery_date", promised_day).select(

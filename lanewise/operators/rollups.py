@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from lanewise.functions.dates import date_parts, in_calendar
+from lanewise.functions.dates import DEFAULT_CALENDAR, Calendar, date_parts
 from lanewise.functions.measures import average, rate
 from lanewise.functions.otif import lane_name
 from lanewise.operators.attributes import described
@@ -43,19 +43,19 @@ def measures(*names: str) -> dict[str, Column | str]:
     return {name: defined[name] for name in names or defined}
 
 
-def _per_promised_day(rows: DataFrame, codes: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _per_promised_day(rows: DataFrame, calendar: Calendar, codes: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The named measures per promised day and codes. Rows that lack a code are left out."""
-    rows = rows.where(in_calendar(PROMISED))
+    rows = rows.where(calendar.holds(PROMISED))
     if codes:
         rows = rows.where(" AND ".join(f"{code} IS NOT NULL" for code in codes))
     return aggregate(rows, [*codes, PROMISED], **measures(*names))
 
 
-def daily_metrics(rows: DataFrame) -> DataFrame:
+def daily_metrics(rows: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every measure per promised day, for time-series charts."""
     names = list(measures())
     parts = date_parts("calendar_date", "year", "month", "month_name", "week_of_year", "day_of_week", "is_weekend")
-    days = _per_promised_day(rows, [], names).withColumnRenamed(PROMISED, "calendar_date")
+    days = _per_promised_day(rows, calendar, [], names).withColumnRenamed(PROMISED, "calendar_date")
     return days.select("calendar_date", *parts, *names)
 
 
@@ -64,7 +64,7 @@ def carrier_metrics(rows: DataFrame, records: Records) -> DataFrame:
     volume = ["total_orders", "total_order_lines", "total_units_shipped"]
     names = [*volume, "otif_lines", "otif_rate", "on_time_rate", "avg_days_late", "avg_transit_days"]
     parts = date_parts(PROMISED, "year", "month", "month_name", "week_of_year")
-    groups = described(_per_promised_day(rows, ["carrier_code"], names), records, DIM_CARRIER)
+    groups = described(_per_promised_day(rows, records.calendar, ["carrier_code"], names), records, DIM_CARRIER)
     carrier = [*records.id_columns(DIM_CARRIER), "carrier_code"]
     return groups.select(*carrier, PROMISED, "carrier_name", "carrier_type", *parts, *names)
 
@@ -74,7 +74,7 @@ def warehouse_metrics(rows: DataFrame, records: Records) -> DataFrame:
     names = ["total_orders", *OTIF_MEASURES, "on_time_rate", "avg_days_late"]
     place = ["warehouse_name", "warehouse_country", "warehouse_region", "warehouse_city"]
     parts = date_parts(PROMISED, "year", "month", "month_name")
-    groups = described(_per_promised_day(rows, ["warehouse_code"], names), records, DIM_WAREHOUSE)
+    groups = described(_per_promised_day(rows, records.calendar, ["warehouse_code"], names), records, DIM_WAREHOUSE)
     return groups.select(*records.id_columns(DIM_WAREHOUSE), "warehouse_code", PROMISED, *place, *parts, *names)
 
 
@@ -82,7 +82,7 @@ def lane_metrics(rows: DataFrame, records: Records) -> DataFrame:
     """Volume, OTIF and lateness per lane and promised day."""
     names = [*OTIF_MEASURES, "avg_days_late", "avg_transit_days"]
     parts = date_parts(PROMISED, "year", "month")
-    groups = _per_promised_day(rows, LANE_KEY, names).join(records.lanes(), LANE_KEY, "left")
+    groups = _per_promised_day(rows, records.calendar, LANE_KEY, names).join(records.lanes(), LANE_KEY, "left")
     lane = [*records.id_columns(DIM_LANE), *LANE_KEY]
     return groups.select(*lane, PROMISED, lane_name().alias("lane_name"), "distance_km", *parts, *names)
 
@@ -91,7 +91,8 @@ def service_level_metrics(rows: DataFrame, records: Records) -> DataFrame:
     """Volume, OTIF and lateness per service level and promised day."""
     names = ["total_orders", *OTIF_MEASURES, "on_time_rate", "avg_days_late", "avg_transit_days"]
     parts = date_parts(PROMISED, "year", "month")
-    groups = described(_per_promised_day(rows, ["service_level_code"], names), records, DIM_SERVICE_LEVEL)
+    days = _per_promised_day(rows, records.calendar, ["service_level_code"], names)
+    groups = described(days, records, DIM_SERVICE_LEVEL)
     return groups.select("service_level_code", PROMISED, "service_level_name", "service_level_days", *parts, *names)
 
 
@@ -103,7 +104,7 @@ def customer_metrics(rows: DataFrame, records: Records) -> DataFrame:
     customer one row a day for the join to the dimension.
     """
     per_customer = aggregate(
-        rows.where(in_calendar(PROMISED)),
+        rows.where(records.calendar.holds(PROMISED)),
         ["customer_code", PROMISED],
         **measures("total_orders", "total_order_lines", "total_units_ordered", "otif_lines"),
         days_late="sum(days_late)",
@@ -124,7 +125,7 @@ def customer_metrics(rows: DataFrame, records: Records) -> DataFrame:
 
 
 ROLLUPS: dict[str, Callable[[DataFrame, Records], DataFrame]] = {
-    "daily_metrics": lambda rows, _: daily_metrics(rows),
+    "daily_metrics": lambda rows, records: daily_metrics(rows, records.calendar),
     "carrier_metrics": carrier_metrics,
     "warehouse_metrics": warehouse_metrics,
     "lane_metrics": lane_metrics,

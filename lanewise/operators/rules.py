@@ -5,35 +5,67 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lanewise.functions.otif import IS_DELIVERY
 from lanewise.operators import status
-from lanewise.operators.frames import aggregate, among, labelled, stack
-from lanewise.schema import EVENTS, LINE_KEY, ORDER_LINES, ORDERS, SHIPMENT_LINES, SHIPMENTS
+from lanewise.operators.frames import aggregate, among, labelled, stack, with_columns
+from lanewise.schema import EVENTS, FACT_ORDER_LINES, LINE_KEY, ORDER_LINES, ORDERS, PROMISES, SHIPMENT_LINES, SHIPMENTS
 from lanewise.sources.records import Records
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule looks at the rows that ``examined`` returns and reports ``columns`` of those ``broken_when``."""
+    """A rule looks at the rows that ``examined`` returns and reports ``columns`` of those ``broken_when``.
+
+    Where all rules run together, it finds them among the rows of ``shared``, as those ``applies_to``.
+    """
 
     rule_id: str
     name: str
     description: str
     examined: Callable[[Records], DataFrame]
+    shared: Callable[[Records], DataFrame]
+    applies_to: str
     broken_when: str
     columns: list[str]
 
-    def violations(self, records: Records, checked: Observation | None = None) -> DataFrame:
-        """The rows that break the rule. ``checked`` counts the ``rows`` examined, in the same pass."""
-        rows = self.examined(records)
-        if checked is not None:
-            rows = rows.observe(checked, F.expr("count(*) AS rows"))
-        ids = among(rows, ["order_line_id", "shipment_line_id"])
-        broken = rows.where(self.broken_when).selectExpr(*ids, *self.columns)
-        return labelled(broken, rule_id=self.rule_id, rule_description=self.description)
+    def violations(self, records: Records) -> DataFrame:
+        """The rows that break the rule."""
+        return self.reported(self.examined(records).where(self.broken_when))
+
+    def reported(self, broken: DataFrame) -> DataFrame:
+        """Broken rows as the rule reports them. Surrogate ids are there only for loaded records."""
+        shown = broken.selectExpr(*among(broken, self.columns))
+        return labelled(shown, rule_id=self.rule_id, rule_description=self.description)
+
+
+def lines_and_legs(records: Records) -> DataFrame:
+    """Each order line and each leg, with all that any rule or risk asks of it. Every feed is read once."""
+    promises = records.current(PROMISES).selectExpr(*LINE_KEY, "promised_ship_date", "promised_delivery_date")
+    lines = _lines_with_order(records).selectExpr(
+        *LINE_KEY, *records.id_columns(FACT_ORDER_LINES), "ordered_qty", "has_order", "'line' AS kind"
+    )
+    shipments = records.keys(SHIPMENTS).selectExpr("*", "true AS has_shipment")
+    legs = status.legs(records, shipments, status.first_deliveries(records)).selectExpr("*", "'leg' AS kind")
+    of_line = {
+        "missing_order_line": "min(kind IS DISTINCT FROM 'line')",
+        "actual_delivery_at": "min(delivered_at)",
+        "ship_by": "max(promised_ship_date)",
+        "deliver_by": "max(promised_delivery_date)",
+    }
+    rows = records.salt(LINE_KEY, SHIPMENT_LINES).with_totals(stack([lines, legs, promises]), **of_line)
+    promised = {"promised_ship_date": "ship_by", "promised_delivery_date": "deliver_by"}
+    return with_columns(rows.where("kind IS NOT NULL"), missing_shipment="has_shipment IS NULL", **promised)
+
+
+def counted_events(records: Records) -> DataFrame:
+    """Each event with the number of its rows and the creation of its shipment, from one read of either feed."""
+    salt = records.salt(["shipment_id"], EVENTS)
+    rows = salt.deal(salt.fold_hot_copies(records.versions(EVENTS).select(*EVENTS.key))).repartition(*salt.keys)
+    events = aggregate(rows, rows.drop("copies").columns, duplicate_count="sum(copies)")
+    created = status.shipment_headers(records).select("shipment_id", "shipment_created_at")
+    return events.join(salt.repeat(created), salt.keys, "left")
 
 
 def _lines_with_order(records: Records) -> DataFrame:
@@ -58,43 +90,55 @@ def _events_with_count(records: Records) -> DataFrame:
     return aggregate(records.versions(EVENTS), EVENTS.key, duplicate_count="count(*)")
 
 
+IS_LINE = "kind = 'line'"
+
 LINE_WITHOUT_ORDER = Rule(
     rule_id="DQ_ORD_001",
     name="dq_order_line_without_order",
     description="Order line without matching order",
     examined=_lines_with_order,
+    shared=lines_and_legs,
+    applies_to=IS_LINE,
     broken_when="has_order IS NULL",
-    columns=LINE_KEY,
+    columns=["order_line_id", *LINE_KEY],
 )
 INVALID_QUANTITY = Rule(
     rule_id="DQ_ORD_002",
     name="dq_invalid_ordered_qty",
     description="Ordered quantity is zero or negative",
     examined=lambda records: records.current(ORDER_LINES),
+    shared=lines_and_legs,
+    applies_to=IS_LINE,
     broken_when="ordered_qty <= 0",
-    columns=[*LINE_KEY, "ordered_qty"],
+    columns=["order_line_id", *LINE_KEY, "ordered_qty"],
 )
 INVALID_PROMISE = Rule(
     rule_id="DQ_PRM_001",
     name="dq_missing_or_invalid_promise",
     description="Missing or invalid promise dates",
     examined=status.promised_lines,
+    shared=lines_and_legs,
+    applies_to=IS_LINE,
     broken_when="promised_delivery_date IS NULL OR promised_delivery_date < promised_ship_date",
-    columns=[*LINE_KEY, "promised_ship_date", "promised_delivery_date"],
+    columns=["order_line_id", *LINE_KEY, "promised_ship_date", "promised_delivery_date"],
 )
 BROKEN_LEG = Rule(
     rule_id="DQ_SHP_001",
     name="dq_shipment_line_integrity",
     description="Shipment line without valid shipment or order line",
     examined=_legs_with_parents,
+    shared=lines_and_legs,
+    applies_to="kind = 'leg'",
     broken_when="missing_shipment OR missing_order_line",
-    columns=[*SHIPMENT_LINES.key, "missing_shipment", "missing_order_line"],
+    columns=["shipment_line_id", *SHIPMENT_LINES.key, "missing_shipment", "missing_order_line"],
 )
 EARLY_DELIVERY = Rule(
     rule_id="DQ_EVT_001",
     name="dq_delivered_before_shipped",
     description="Delivered event occurs before shipment creation",
     examined=_deliveries_with_shipment,
+    shared=counted_events,
+    applies_to=IS_DELIVERY,
     broken_when="event_time < shipment_created_at",
     columns=["shipment_id", "event_time", "shipment_created_at"],
 )
@@ -103,6 +147,8 @@ DUPLICATE_EVENT = Rule(
     name="dq_duplicate_tracking_events",
     description="Duplicate tracking events detected",
     examined=_events_with_count,
+    shared=counted_events,
+    applies_to="true",
     broken_when="duplicate_count > 1",
     columns=[*EVENTS.key, "duplicate_count"],
 )

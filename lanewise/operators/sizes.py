@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.measures import any_of
+
 # A table whose files are no larger than this fits into one task whole. It is safe to broadcast, and
 # none of its keys can be a burden. The setting overrides the default for a session.
 SMALL_TABLE_SETTING = "spark.lanewise.smallTableBytes"
@@ -14,6 +16,10 @@ SMALL_TABLE_BYTES = 8 * 2**20
 ID_BLOCK_BITS = 12
 MAX_BROADCAST_BLOCKS = 4_000_000
 
+# The blocks of a stretch of 2**12 give one range of ids to the scan, which takes up to so many ranges.
+STRETCH_BITS = 12
+MAX_PUSHED_RANGES = 64
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files that a frame is made from, whatever is filtered or joined. This runs no job."""
@@ -40,17 +46,20 @@ def near(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
 
     A day's keys are too many to broadcast, and joining on them would shuffle years of history. But
     sources issue ids in order, so the day's ids fall into few blocks, even with stragglers. Those
-    are counted and broadcast instead. If even the blocks are too many, only their range is used.
+    are counted and broadcast instead. The scan is given their ranges, so it skips the files between a
+    stray old id and the recent ones. If even the blocks are too many, only the ranges are used.
     """
     if is_small(rows):
         return rows
     block = F.shiftright(id_column, ID_BLOCK_BITS)
-    blocks = wanted.select(block.alias("id_block")).distinct()
-    count, lowest, highest = blocks.selectExpr("count(id_block)", "min(id_block)", "max(id_block)").first()
-    if count == 0:
-        return rows.limit(0)
-    rows = rows.where(F.col(id_column).between(lowest << ID_BLOCK_BITS, ((highest + 1) << ID_BLOCK_BITS) - 1))
-    if count > MAX_BROADCAST_BLOCKS:
+    blocks = wanted.select(block.alias("id_block")).distinct().dropna()
+    extent = [F.count("*"), F.min("id_block"), F.max("id_block")]
+    stretches = blocks.groupBy(F.shiftright("id_block", STRETCH_BITS)).agg(*extent).take(MAX_PUSHED_RANGES + 1)
+    if len(stretches) > MAX_PUSHED_RANGES:
+        stretches = blocks.agg(*extent).collect()
+    ranges = [(lowest << ID_BLOCK_BITS, ((highest + 1) << ID_BLOCK_BITS) - 1) for *_, lowest, highest in stretches]
+    rows = rows.where(any_of(F.col(id_column).between(*ids) for ids in ranges))
+    if sum(count for *_, count, _, _ in stretches) > MAX_BROADCAST_BLOCKS:
         return rows
     return rows.join(F.broadcast(blocks), block == F.col("id_block"), "left_semi")
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.dates import hours_between, in_calendar, within
+from lanewise.functions.dates import hours_between, within
 from lanewise.operators import status
 from lanewise.operators.frames import aggregate
 from lanewise.operators.sizes import shuffled
@@ -24,7 +24,7 @@ TRANSIT_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 def daily_reach(records: Records) -> DataFrame:
     """Per carrier and day of shipment creation: the number of legs, and sketches of their customers and orders."""
-    legs = status.legs(records, status.shipment_headers(records)).where(in_calendar("shipment_created_at"))
+    legs = status.legs(records, status.shipment_headers(records)).where(records.calendar.holds("shipment_created_at"))
     return aggregate(
         status.with_orders(legs, records, SHIPMENT_LINES).selectExpr("*", "date(shipment_created_at) AS day"),
         ["carrier_code", "day"],

@@ -129,7 +129,7 @@ class Salt:
             return totalled
         whole = aggregate(rows.where(self._is_hot), self.on, **totals)
         whole = whole.selectExpr(*self.on, f"struct({', '.join(totals)}) AS whole")
-        return totalled.join(self.repeat(whole), self.keys, "left").selectExpr(
+        return totalled.join(self.repeat(whole, may_be_small=True), self.keys, "left").selectExpr(
             *rows.columns, *(f"if(whole IS NULL, {name}, whole.{name}) AS {name}" for name in totals)
         )
 

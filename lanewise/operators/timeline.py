@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.dates import in_calendar
 from lanewise.functions.otif import IS_DELIVERY, otif_flags
 from lanewise.operators.frames import aggregate, over, stack
 from lanewise.schema import EVENTS, LINE_KEY, ORDER_LINES, PROMISES, SHIPMENT_LINES
@@ -85,7 +84,7 @@ def otif_then_and_now(records: Records, cut_off: str) -> DataFrame:
     then = f"valid_from <= {cut_off} AND (valid_to IS NULL OR valid_to > {cut_off})"
     states = status_timeline(records).selectExpr("*", f"{then} AS held_then", "valid_to IS NULL AS holds_now")
     return aggregate(
-        states.where(in_calendar("promised_delivery_date")).where("held_then OR holds_now"),
+        states.where(records.calendar.holds("promised_delivery_date")).where("held_then OR holds_now"),
         ["promised_delivery_date"],
         first_lines="count_if(held_then)",
         first_otif_lines="count_if(held_then AND is_otif = 1)",

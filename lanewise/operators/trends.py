@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import (
-    CALENDAR_END,
-    CALENDAR_START,
-    days_between,
-    in_calendar,
-    week_start,
-    whole_hours_between,
-)
+from lanewise.functions.dates import days_between, week_start, whole_hours_between
 from lanewise.functions.measures import average, first_that_holds, rate
 from lanewise.functions.otif import IS_CANCELLED
 from lanewise.operators import status
@@ -24,7 +17,7 @@ from lanewise.sources.records import Records
 
 def carrier_weekly_trend(records: Records) -> DataFrame:
     """OTIF per carrier and promised week, against the week before. A line counts once per carrier."""
-    legs = status.shipped_leg_status(records).where(in_calendar("promised_delivery_date"))
+    legs = status.shipped_leg_status(records).where(records.calendar.holds("promised_delivery_date"))
     lines = legs.select(*LINE_KEY, "carrier_code", week_start("promised_delivery_date").alias("week_start"), "is_otif")
     weeks = aggregate(
         lines.distinct(),
@@ -54,7 +47,7 @@ def open_backlog(records: Records) -> DataFrame:
         "bigint(ordered_qty) AS units",
         "date(order_line_created_at) AS opened_on",
         "nvl2(promised_delivery_date, greatest(promised_delivery_date, date(order_line_created_at)), NULL) AS due_on",
-        f"coalesce(date(actual_delivery_at), DATE '{CALENDAR_END}' + 1) AS closed_on",
+        f"coalesce(date(actual_delivery_at), DATE '{records.calendar.last}' + 1) AS closed_on",
     ).where("opened_on < closed_on")
     movements = spans.selectExpr(
         """stack(3,
@@ -62,11 +55,11 @@ def open_backlog(records: Records) -> DataFrame:
             due_on, 0, 0L, if(due_on < closed_on, 1, 0),
             closed_on, -1, -units, if(due_on < closed_on, -1, 0)
         ) AS (day, lines, units, overdue)"""
-    ).where(f"day <= DATE '{CALENDAR_END}'")
+    ).where(f"day <= DATE '{records.calendar.last}'")
     reported = days_spanned(records.versions(ORDER_LINES), "day").selectExpr("day", "true AS is_reported")
     per_day = aggregate(
         stack([movements, reported]),
-        [F.expr(f"greatest(day, DATE '{CALENDAR_START}') AS calendar_date")],
+        [F.expr(f"greatest(day, DATE '{records.calendar.first}') AS calendar_date")],
         open_lines="sum(lines)",
         open_units="sum(units)",
         overdue_lines="sum(overdue)",
@@ -86,7 +79,7 @@ def time_to_delivery(records: Records) -> DataFrame:
     Waits are whole hours, so the exact percentiles can be read off a histogram, without sorting lines.
     """
     delivered = status.line_status(records).where("actual_delivery_at IS NOT NULL")
-    lines = status.with_orders(delivered.where(in_calendar("promised_delivery_date")), records)
+    lines = status.with_orders(delivered.where(records.calendar.holds("promised_delivery_date")), records)
     level = ["service_level_code"]
     histogram = aggregate(
         lines.withColumn("days_late", days_between("promised_delivery_date", "actual_delivery_at")),

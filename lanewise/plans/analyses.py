@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.functions.dates import CALENDAR_START
+from lanewise.functions.dates import DEFAULT_CALENDAR
 from lanewise.operators import (
     arrivals,
     consolidation,
@@ -47,7 +47,7 @@ def warehouse_dispatch_performance(spark: SparkSession, input_dir: str) -> DataF
 
 
 def product_fill_rate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The share of each product's lines and units that were filled, to find those behind short shipments."""
+    """The share of each product's due lines and units that were filled, to find those behind short shipments."""
     return fulfilment.fill_rates(staged(spark, input_dir))
 
 
@@ -79,7 +79,7 @@ def otif_against_first_promise(spark: SparkSession, input_dir: str) -> DataFrame
 def promise_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """The validity periods of each line's promise, stored from the earlier drops and updated with the latest."""
     store, drops = Store(spark), staged(spark, input_dir)
-    latest = max(drops.drop_dates([PROMISES]), default=CALENDAR_START)
+    latest = max(drops.drop_dates([PROMISES]), default=DEFAULT_CALENDAR.first)
     refresh_promise_history(store, drops, through=latest - timedelta(days=1))
     refresh_promise_history(store, drops, through=latest)
     return store.read(PROMISE_HISTORY)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.functions.dates import CALENDAR_START
+from lanewise.functions.dates import DEFAULT_CALENDAR
 from lanewise.operators import marts, rollups, rules
 from lanewise.operators.frames import row_counts
 from lanewise.sources.records import staged
@@ -17,7 +17,8 @@ from lanewise.warehouse.refresh import OTIF_FEEDS, refresh_daily_otif
 
 def mart_order_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store and return the main extract: each order line and shipment with its lateness, flags and labels."""
-    return Store(spark).publish("order_delivery", marts.order_delivery(staged(spark, input_dir)))
+    extract = marts.order_delivery(staged(spark, input_dir))
+    return Store(spark).publish("order_delivery", extract, partition="promised_date")
 
 
 def mart_order_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,6 +81,6 @@ def mart_publish(spark: SparkSession, input_dir: str) -> DataFrame:
 def mart_incremental_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store daily OTIF as it stood before the latest drop, refresh it with that drop and list the changed days."""
     store, drops = Store(spark), staged(spark, input_dir)
-    latest = max(drops.drop_dates(OTIF_FEEDS), default=CALENDAR_START)
+    latest = max(drops.drop_dates(OTIF_FEEDS), default=DEFAULT_CALENDAR.first)
     refresh_daily_otif(store, drops, through=latest - timedelta(days=1))
     return refresh_daily_otif(store, drops, through=latest)

@@ -7,11 +7,11 @@ SELECT
     days_late,
     (actual_ship_at::DATE - promised_ship_date)::INT AS ship_days_late,
     transit_days, is_on_time, is_in_full, is_otif,
-    if(
-        actual_delivery_at IS NULL,
-        'Not Delivered',
-        ['OTIF', 'On Time - Short Ship', 'Late - Full', 'Late - Short Ship'][4 - 2 * is_on_time - is_in_full]
-    ) AS delivery_status,
+    CASE
+        WHEN actual_delivery_at IS NULL THEN 'Not Delivered'
+        WHEN is_on_time = 1 THEN if(is_in_full = 1, 'OTIF', 'On Time - Short Ship')
+        ELSE if(is_in_full = 1, 'Late - Full', 'Late - Short Ship')
+    END AS delivery_status,
     CASE
         WHEN actual_delivery_at IS NULL THEN 'Pending'
         WHEN days_late < 1 THEN 'On Time'

@@ -5,10 +5,14 @@ The statements are written to be plainly right, not fast. No job runs them; the
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
+from lanewise.schema import FEEDS, TEXT_WIDTHS, Feed
+
 _FOLDER = files("lanewise.plans") / "sql"
 _SHARED = "shared_definitions"
+_JUDGED = ["judged_orders", "judged_lines", "judged_promises", "judged_shipments", "judged_legs", "judged_events"]
 
 # Surrogate ids may take any unused value, so the statements of these plans leave them out.
 OPEN_COLUMNS = {
@@ -34,9 +38,27 @@ def with_definitions(query: str) -> str:
 def statements() -> dict[str, str]:
     """The statement of each plan that has one, by the plan's name."""
     texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in _FOLDER.iterdir()}
-    return {name: with_definitions(text) for name, text in sorted(texts.items()) if name != _SHARED}
+    whole = {name: with_definitions(text) for name, text in sorted(texts.items()) if name != _SHARED}
+    landed = [f"FROM {feed} WHERE {_fits_widths(feed)}" for feed in FEEDS]
+    accepted = [with_definitions(f"SELECT * EXCLUDE (reason) FROM {rows} WHERE reason IS NULL") for rows in _JUDGED]
+    return whole | {
+        "staging_to_warehouse": _over(landed, whole["staging_to_warehouse"], landing=whole["staging_land_drops"]),
+        "star_schema_reports": _over(accepted, whole["star_schema_reports"]),
+    }
 
 
 def complete_statements() -> dict[str, str]:
     """The statements that give every column of their plan."""
     return {name: text for name, text in statements().items() if name not in OPEN_COLUMNS}
+
+
+def _over(feed_rows: list[str], statement: str, **others: str) -> str:
+    """A statement that reads these rows in place of the six feeds, and may use ``others`` by name."""
+    tables = {f"kept_{feed}": rows for feed, rows in zip(FEEDS, feed_rows, strict=True)} | others
+    redirected = re.sub(rf"\b({'|'.join(feed.name for feed in FEEDS)})\b", r"kept_\1", statement)
+    return f"WITH {', '.join(f'{name} AS ({rows})' for name, rows in tables.items())} SELECT * FROM ({redirected})"
+
+
+def _fits_widths(feed: Feed) -> str:
+    tests = [f"coalesce(len({name}), 0) <= {TEXT_WIDTHS[name]}" for name in feed.columns if name in TEXT_WIDTHS]
+    return " AND ".join(tests) or "true"

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.frames import aggregate
-from lanewise.schema import EVENT_DETAILS, EVENTS, FACT_ORDERS, ORDERS, SHIPMENTS
+from lanewise.schema import EVENT_DETAILS, EVENTS, FACT_ORDERS, FACT_SHIPMENTS, ORDERS, SHIPMENTS
 from lanewise.sources.feeds import FeedFolder
 from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.streaming import deliveries, events, loads, stalls
-from lanewise.streaming.jobs import read_event_log, run
-from lanewise.warehouse.screening import first_accepted
+from lanewise.streaming.jobs import catch_up, read_event_log, run
+from lanewise.warehouse.load import load_drops
 from lanewise.warehouse.setup import bootstrap
 
 
@@ -32,21 +32,22 @@ def stream_event_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pass each tracking event on once, without repeats and without rows outside the three-day window."""
     store = Store(spark)
-    run(events.deduplicate_events(FeedFolder(spark, input_dir).stream(EVENTS), store))
+    catch_up(events.deduplicate_events, FeedFolder(spark, input_dir), EVENTS, store)
     return read_event_log(store, events.UNIQUE_EVENTS).select(*EVENTS.key, *EVENT_DETAILS, "run_date")
 
 
 def stream_event_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count distinct tracking events per day and type as they come in."""
     store = Store(spark)
-    run(events.count_events(FeedFolder(spark, input_dir).stream(EVENTS), store))
+    catch_up(events.count_events, FeedFolder(spark, input_dir), EVENTS, store)
     return store.read(events.EVENT_COUNTS)
 
 
 def stream_event_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream events into the event fact by the rules of the daily load, and account for the rows of each drop."""
-    store, shipments = Store(spark), first_accepted(staged(spark, input_dir), SHIPMENTS)
-    run(loads.load_events(FeedFolder(spark, input_dir).stream(EVENTS), store, outside_parents={SHIPMENTS: shipments}))
+    store, drops = Store(spark), staged(spark, input_dir)
+    load_drops(store, drops, drops.drop_dates([SHIPMENTS]), facts=[FACT_SHIPMENTS], job=f"load_{FACT_SHIPMENTS}")
+    catch_up(loads.load_events, FeedFolder(spark, input_dir), EVENTS, store)
     return loads.event_load_counts(store)
 
 
@@ -76,5 +77,5 @@ def stream_otif_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_stalled_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Raise an alert for each time that a shipment under way sent no event for over two days."""
     store = Store(spark)
-    run(stalls.watch_for_stalls(FeedFolder(spark, input_dir).stream(EVENTS), store))
+    catch_up(stalls.watch_for_stalls, FeedFolder(spark, input_dir), EVENTS, store)
     return store.read(stalls.STALLED_SHIPMENTS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.functions.dates import DEFAULT_CALENDAR
 from lanewise.operators.calendar import order_volume
 from lanewise.operators.frames import stack
 from lanewise.schema import (
@@ -21,6 +22,7 @@ from lanewise.schema import (
     FACT_PROMISES,
     FACT_SHIPMENT_LINES,
     FACT_SHIPMENTS,
+    FACTS,
     LANE_DETAILS,
     LANE_KEY,
     LINE_KEY,
@@ -33,6 +35,7 @@ from lanewise.sources.records import staged
 from lanewise.sources.store import Store
 from lanewise.warehouse import dimensions, repair
 from lanewise.warehouse.load import load_drops
+from lanewise.warehouse.lookalikes import merge_lookalikes
 from lanewise.warehouse.screening import first_accepted
 from lanewise.warehouse.setup import bootstrap, fill_calendar
 
@@ -41,7 +44,7 @@ def calendar_order_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the calendar dimension and show the orders placed on each of its days, quiet ones included."""
     store = Store(spark)
     with store.transaction() as changes:
-        fill_calendar(changes)
+        fill_calendar(changes, DEFAULT_CALENDAR)
     return order_volume(store.read(DIM_DATE), staged(spark, input_dir))
 
 
@@ -132,9 +135,23 @@ def late_event_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     return recovered.selectExpr(*EVENTS.key, *arrival, *EVENT_DETAILS)
 
 
+def late_parent_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load orders and shipments, then retry the rows that came before their parent, and tell what became of each."""
+    store = _loaded_facts(spark, input_dir, *(fact for fact in FACTS if fact is not FACT_EVENTS))
+    return repair.recover_orphans(store).select("table_name", *LINE_KEY, "shipment_id", "run_date", "outcome")
+
+
+def lookalike_member_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load orders, lines and shipments, then merge the members that misspelled codes made, and move their facts."""
+    store = _loaded_facts(spark, input_dir, FACT_ORDERS, FACT_ORDER_LINES, FACT_SHIPMENTS)
+    return merge_lookalikes(store, staged(spark, input_dir))
+
+
 def milestone_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Append to the event fact, and return, an estimate of each milestone that a departed shipment never reported."""
-    added = repair.backfill_milestones(Store(spark), staged(spark, input_dir))
+    """Store the reported events, then append and return an estimate of each milestone that a shipment lacks."""
+    store, drops = Store(spark), staged(spark, input_dir)
+    repair.import_events(store, drops)
+    added = repair.backfill_milestones(store, drops)
     return added.select(*EVENTS.key, *EVENT_DETAILS, "event_date_id")
 
 

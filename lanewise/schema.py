@@ -33,9 +33,10 @@ def columns(optional: Collection[str] = (), **types: T.DataType) -> T.StructType
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table with an optional natural ``key``, ``surrogate`` id and ``partition`` column.
+    """A table with an optional natural ``key`` and ``surrogate`` id, and the way that it is partitioned.
 
-    Only tables whose rows never change are partitioned, so that a key stays in its partition.
+    That is by the column ``partition``, by the SQL ``partition_value`` under that name, or by ranges of
+    the id column ``id_range``. It must be something that a record never changes.
     """
 
     name: str
@@ -43,6 +44,8 @@ class Table:
     key: list[str] = field(default_factory=list)
     surrogate: str | None = None
     partition: str | None = None
+    partition_value: str | None = None
+    id_range: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -238,6 +241,7 @@ DIM_CUSTOMER = Dimension(
     ),
     key=["customer_code"],
     surrogate="customer_id",
+    id_range="customer_id",
     label="customer_name",
 )
 DIM_PRODUCT = Dimension(
@@ -317,6 +321,9 @@ def _fact(
 ) -> Fact:
     """Declare the fact table of ``feed``. ``month_id`` names a partition column, the yyyymm of its one date.
 
+    A fact without one is partitioned by ranges of its leading id. Sources issue ids in order and
+    change only recent records, so a drop touches few ranges however long the history is.
+
     A fact keeps the feed's codes beside the ids they resolve to. They cost next to nothing in
     Parquet and save a join in most reports. ``first_run_date`` and ``last_run_date`` are the
     earliest and the latest drop that the stored row was taken from; a backfilled event has neither.
@@ -334,6 +341,7 @@ def _fact(
         key=feed.key,
         surrogate=surrogate,
         partition=month_id,
+        id_range=None if month_id else feed.key[0],
         feed=feed,
         tracked=[column.name for column in kept if column.name not in feed.key],
         dimensions=dimensions,
@@ -387,6 +395,7 @@ TABLE_AUDIT = Table(
         unchanged_rows=BIGINT,
         rejected_rows=BIGINT,
         affected_rows=BIGINT,
+        notes=TEXT,
         created_at=TIME,
     ),
     key=["run_id", "table_name"],
@@ -405,6 +414,17 @@ FEED_COLUMN_TYPES = {column.name: column.dataType for feed in FEEDS for column i
 
 # Whole rows of any feed that were turned away: by the landing in staging, by a dry run or by the load.
 REJECTED_ROW = columns(table_name=TEXT, reason=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES)
-STAGING_QUARANTINE = Table("stg_quarantine", REJECTED_ROW)
+BY_RUN_MONTH = {"partition": "run_month", "partition_value": "trunc(run_date, 'month')"}
+STAGING_QUARANTINE = Table("stg_quarantine", REJECTED_ROW, **BY_RUN_MONTH)
 SCREENING_QUARANTINE = Table("screening_quarantine", REJECTED_ROW)
-LOAD_QUARANTINE = Table("etl_quarantine", REJECTED_ROW)
+LOAD_QUARANTINE = Table("etl_quarantine", REJECTED_ROW, **BY_RUN_MONTH)
+
+# Rows that a retry took out of the load's quarantine: 'inserted', or 'superseded' by another version.
+RECOVERED_ROWS = Table(
+    "etl_recovered_rows",
+    columns(table_name=TEXT, outcome=TEXT, **FEED_COLUMN_TYPES, optional=FEED_COLUMN_TYPES),
+    **BY_RUN_MONTH,
+)
+MEMBER_MERGES = Table(
+    "etl_member_merges", columns(dimension=TEXT, merged_code=TEXT, surviving_code=TEXT, moved_rows=BIGINT)
+)

@@ -35,6 +35,16 @@ class Folder:
         """The names of the files and folders directly inside, sorted."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a child."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def move(self, name: str, target: str) -> None:
+        """Give a child another path inside this folder."""
+        self._files.mkdirs(self._child(target).getParent())
+        if self.has(target) or not self._files.rename(self._child(name), self._child(target)):
+            raise OSError(f"{self.path}/{name} could not be moved to {target}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

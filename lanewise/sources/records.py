@@ -14,6 +14,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.dates import DEFAULT_CALENDAR, Calendar
 from lanewise.operators.frames import aggregate, earliest_per_key, latest_per_key, stack
 from lanewise.operators.sizes import is_small
 from lanewise.operators.skew import Salt
@@ -21,12 +22,32 @@ from lanewise.schema import DIM_LANE, FACT_OF, FEEDS, LANE_DETAILS, LANE_KEY, SH
 from lanewise.sources.feeds import FeedFolder, InvalidFeed
 from lanewise.sources.store import Tables
 
+# The note that holds the first and the last day of a warehouse's calendar dimension.
+CALENDAR = "calendar"
+
+# For each run date, a digest of the rows that each feed sent, by the feed's name.
+Fingerprints = dict[date, dict[str, str]]
+
+
+def stored_calendar(tables: Tables) -> Calendar:
+    """The calendar that the warehouse was set up with or extended to."""
+    return Calendar(*map(date.fromisoformat, tables.notes[CALENDAR])) if CALENDAR in tables.notes else DEFAULT_CALENDAR
+
+
+def fingerprint(feed: Feed) -> str:
+    """An aggregate that changes when any of a feed's rows does, and ignores their order."""
+    # A hash skips nulls, and so could not tell which of two neighbouring columns holds a value.
+    nulls = [f"{name} IS NULL" for name in feed.columns if name not in feed.required]
+    hashed = f"xxhash64({', '.join([*feed.columns, *nulls])})"
+    return f"concat_ws(':', count(*), hex(bit_xor({hashed})), sum(shiftright({hashed}, 40)))"
+
 
 class Records(ABC):
     """The records of the six feeds and the members of the dimensions, under the feeds' column names."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, calendar: Calendar) -> None:
         self.spark = spark
+        self.calendar = calendar
         self._salts: dict[tuple, Salt] = {}
 
     @abstractmethod
@@ -99,10 +120,21 @@ class Records(ABC):
 
 
 class StagedRecords(Records):
-    """Records as the drops brought them. ``read`` returns the raw rows of a feed or dimension."""
-
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> None:
-        super().__init__(spark)
+    """Records as the drops brought them. ``read`` returns the raw rows of a feed or dimension.
+
+    Where the :meth:`fingerprints` are known without reading the rows, ``known_fingerprints`` returns them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[Table], DataFrame],
+        calendar: Calendar = DEFAULT_CALENDAR,
+        known_fingerprints: Callable[[date, date], Fingerprints] | None = None,
+    ) -> None:
+        super().__init__(spark, calendar)
+        self._find_fingerprints = known_fingerprints or self._take_fingerprints
+        self._fingerprints: dict[tuple[date, date], Fingerprints] = {}
         # Each table's files are listed once, so all that is built on these records sees the same input.
         self._read = cache(read)
         self._drop_dates: dict[tuple[Feed, ...], set[date]] = {}
@@ -128,13 +160,16 @@ class StagedRecords(Records):
     def _scan(self, feed: Feed) -> DataFrame:
         return self._read(feed)
 
-    def transformed(self, change: Callable[[Feed, DataFrame], DataFrame]) -> StagedRecords:
-        """These records with ``change`` applied to the rows of each feed; dimensions stay whole."""
+    def transformed(self, change: Callable[[Feed, DataFrame], DataFrame], same_drops: bool = False) -> StagedRecords:
+        """These records with ``change`` applied to the rows of each feed; dimensions stay whole.
+
+        With ``same_drops`` they keep their fingerprints, so that a replay does not take them for corrections.
+        """
 
         def read(table: Table) -> DataFrame:
             return change(table, self._read(table)) if isinstance(table, Feed) else self._read(table)
 
-        return StagedRecords(self.spark, read)
+        return StagedRecords(self.spark, read, self.calendar, self.fingerprints if same_drops else None)
 
     def where(self, condition: Column | str) -> StagedRecords:
         """Only the feed rows that meet a condition on ``run_date``, which prunes staging partitions."""
@@ -150,14 +185,33 @@ class StagedRecords(Records):
             raise InvalidFeed("some rows have no run_date")
         return sorted(self._drop_dates[feeds])
 
+    def fingerprints(self, first: date = date.min, last: date = date.max) -> Fingerprints:
+        """What tells the drops from ``first`` to ``last`` from others that were sent for the same dates."""
+        span = next((span for span in self._fingerprints if span[0] <= first and last <= span[1]), (first, last))
+        if span not in self._fingerprints:
+            self._fingerprints[span] = self._find_fingerprints(first, last)
+        return {day: feeds for day, feeds in sorted(self._fingerprints[span].items()) if first <= day <= last}
+
+    def _take_fingerprints(self, first: date, last: date) -> Fingerprints:
+        is_wanted = f"run_date IS NULL OR run_date BETWEEN DATE '{first}' AND DATE '{last}'"
+        digests = stack(
+            aggregate(self._read(feed).where(is_wanted), ["run_date"], feed=f"'{feed}'", digest=fingerprint(feed))
+            for feed in FEEDS
+        )
+        found: Fingerprints = {}
+        for day, feed, digest in digests.collect():
+            found.setdefault(day, {})[feed] = digest
+        if None in found:
+            raise InvalidFeed("some rows have no run_date")
+        return found
+
 
 class LoadedRecords(Records):
     """Records as one version of the warehouse holds them, with their surrogate ids."""
 
     def __init__(self, tables: Tables) -> None:
-        super().__init__(tables.spark)
-        self._tables = tables.snapshot()
-        self._read = cache(self._tables.read)
+        super().__init__(tables.spark, stored_calendar(tables))
+        self._read = cache(tables.snapshot().read)
 
     def versions(self, feed: Feed) -> DataFrame:
         fact = FACT_OF[feed]
@@ -176,9 +230,11 @@ class LoadedRecords(Records):
         return versions
 
     def _scan(self, feed: Feed) -> DataFrame:
-        return self._tables.scan(FACT_OF[feed])
+        return self._read(FACT_OF[feed])
 
 
-def staged(spark: SparkSession, input_dir: str, file_format: str = "parquet") -> StagedRecords:
-    """The records in a folder of feed and dimension files."""
-    return StagedRecords(spark, FeedFolder(spark, input_dir, file_format).read)
+def staged(
+    spark: SparkSession, input_dir: str, file_format: str = "parquet", calendar: Calendar = DEFAULT_CALENDAR
+) -> StagedRecords:
+    """The records in a folder of feed and dimension files. Reports on them cover the ``calendar``."""
+    return StagedRecords(spark, FeedFolder(spark, input_dir, file_format).read, calendar)

@@ -6,9 +6,9 @@ goes to a new folder, and a small JSON commit says which folders make up each ta
     <root>/<table>/write_id=<n>/<partition>=<value>/part-*.parquet
     <root>/_commits/<version>.json
 
-An upsert writes only the rows that changed; a reader takes each key's row from the latest write. A
-job that fails leaves no trace in the tables. A store takes one writing job at a time. Committed data
-is never deleted here: :meth:`Store.unused_folders` lists what a retention policy may remove.
+A read is a plain scan of those folders. An upsert writes the partitions that it touches anew, and all
+others keep their files. A job that fails leaves no trace in the tables. A store takes one writing job at
+a time. Committed data is never deleted here: :meth:`Store.unused_folders` lists what may be removed.
 """
 
 from __future__ import annotations
@@ -16,22 +16,27 @@ from __future__ import annotations
 import dataclasses
 import json
 import time
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewise.operators.frames import among, conform, empty_frame, latest_per_key
+from lanewise.operators.frames import conform, empty_frame
 from lanewise.schema import Table
-from lanewise.sources.folders import Folder, new_work_folder
+from lanewise.sources.folders import Folder, Keep, new_work_folder, scratch_tables
 
-# A table that declares no partition column has this one, with a single value.
-WHOLE_COLUMN, WHOLE_VALUE = "part", 0
+# A range of ids spans two to the power of this setting, as it stands when a table is first written.
+ID_RANGE_SETTING = "spark.lanewise.idRangeBits"
+ID_RANGE_BITS = 20
 
-# Spark's name for the partition of nulls. The rows that a write sets aside go there.
-SET_ASIDE = "__HIVE_DEFAULT_PARTITION__"
+# After this many ranges their numbers start over, so even random ids make no more folders.
+MAX_ID_RANGES = 4096
+
+# Spark's increasing ids count a task's rows in this many low bits, below the task's number.
+ROW_BITS = 33
 
 
 class CommitConflict(RuntimeError):
@@ -40,30 +45,24 @@ class CommitConflict(RuntimeError):
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """What a commit records about one table. ``has_versions``: a key may occur in several folders."""
+    """What a commit records about one table. ``partition_value`` is SQL for the partition of a row."""
 
     schema: dict
     key: list[str]
     surrogate: str | None
-    partition: str
+    partition: str | None
+    partition_value: str | None
     folders: list[str] = dataclasses.field(default_factory=list)
-    has_versions: bool = False
     last_write_id: int = 0
     last_surrogate: int = 0
 
+    @property
+    def row_type(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
 
-@dataclasses.dataclass(frozen=True)
-class Write:
-    """One write to a table, which gave it ``row_count`` rows."""
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    row_count: int
-
-    def read(self) -> DataFrame:
-        """The rows as they were written."""
-        return self.spark.read.schema(self.schema).parquet(self.path).drop(WHOLE_COLUMN)
+    def folders_of(self, partitions: Iterable[object]) -> list[str]:
+        wanted = {f"{self.partition}={value}" for value in partitions}
+        return [folder for folder in self.folders if folder.partition("/")[2] in wanted]
 
 
 class Tables:
@@ -94,122 +93,148 @@ class Tables:
         """The table's Parquet folders. Those of a published report can go straight to a BI tool."""
         return [f"{self.root}/{table}/{folder}" for folder in self._stored(table).folders]
 
-    def scan(self, table: Table | str) -> DataFrame:
-        """All rows in the table's folders, replaced versions included. This needs no shuffle."""
-        schema = self._schema(table).add("write_id", T.LongType())
-        if self.is_blank(table):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*self.paths(table))
+    def read(self, table: Table | str, partitions: Collection[object] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. A declared table that was never written is empty."""
+        stored = self._stored(table)
+        return self._scan(table, stored.folders if partitions is None else stored.folders_of(partitions))
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list:
+        """The partitions of a table that these rows would lie in."""
+        values = rows.selectExpr(self._stored(table).partition_value).distinct().dropna()
+        return sorted(value for (value,) in values.collect())
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The table's current rows. A declared table that was never written is empty."""
-        stored, rows = self._stored(table), self.scan(table)
-        if stored.has_versions:
-            rows = latest_per_key(rows, stored.key, "write_id")
-        return rows.selectExpr(*self._schema(table).names)
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions that can hold the keys of these rows. No file of any other is listed or opened."""
+        return self.read(table, self.partitions_of(table, rows) if len(self.paths(table)) > 1 else None)
 
     def added_since(self, earlier: Tables, table: Table) -> DataFrame:
         """The rows that were appended to a table after an ``earlier`` snapshot. Older folders are not read."""
-        stored, known = self._stored(table), set(earlier._stored(table).folders)
-        added = dataclasses.replace(stored, folders=[folder for folder in stored.folders if folder not in known])
-        return Tables(self.spark, self.root, {table.name: added}, {}).read(table)
+        known = set(earlier._stored(table).folders)
+        return self._scan(table, [folder for folder in self._stored(table).folders if folder not in known])
+
+    def _scan(self, table: Table | str, folders: list[str]) -> DataFrame:
+        schema = self._stored(table).row_type
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def _stored(self, table: Table | str) -> StoredTable:
         if isinstance(table, Table) and not self.has(table):
-            return _declared(table)
+            return self._declared(table)
         return self.tables[str(table)]
 
-    def _schema(self, table: Table | str) -> T.StructType:
-        return T.StructType.fromJson(self._stored(table).schema)
+    def _declared(self, table: Table) -> StoredTable:
+        partition, value = table.partition, table.partition_value or table.partition
+        if table.id_range:
+            bits = int(self.spark.conf.get(ID_RANGE_SETTING, str(ID_RANGE_BITS)))
+            partition, value = "id_range", f"pmod(shiftright({table.id_range}, {bits}), {MAX_ID_RANGES})"
+        return StoredTable(table.schema.jsonValue(), table.key, table.surrogate, partition, value)
 
 
 class Transaction(Tables):
     """Changes that only this object sees until they are committed.
 
     Threads may write different tables at once. Rows are fitted to the declared columns, and a row
-    without a surrogate id is given an unused one.
-
-    A write with a condition ``where`` gives the table only the rows that meet it. The others are set
-    aside in the same pass, and :meth:`Write.read` returns both kinds, with all their columns, until
-    the transaction ends. A load can so account for every row without computing it twice.
+    without a surrogate id is given an unused one. ``keep`` makes tables that end with the transaction.
     """
 
-    def __init__(self, base: Tables, cleanup: ExitStack) -> None:
+    def __init__(self, base: Tables, keep: Keep) -> None:
         super().__init__(base.spark, base.root, base.tables, base.notes)
-        self._cleanup = cleanup
+        self.keep = keep
 
     def create(self, *tables: Table) -> None:
         """Declare the tables that are missing."""
         self.tables.update({table.name: self._stored(table) for table in tables})
 
-    def forget_all_but(self, tables: Iterable[Table]) -> None:
-        """Take every other table, and all notes, out of the store. Their files stay where they are."""
+    def forget_all_but(self, tables: Iterable[Table], notes: Iterable[str] = ()) -> None:
+        """Take every other table and note out of the store. The files stay where they are."""
         self.tables = {table.name: self._stored(table) for table in tables}
-        self.notes = {}
+        self.notes = {name: self.notes[name] for name in notes if name in self.notes}
 
-    def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. A bare name takes their schema."""
-        self.tables[str(table)] = _declared(Table(table, rows.schema) if isinstance(table, str) else table)
-        self.append(table, rows)
-        return self.read(table)
+    def prepare(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        """Compute rows once, and give those that lack a surrogate id the next unused ones.
 
-    def append(self, table: Table | str, rows: DataFrame, where: str | None = None) -> Write:
-        """Add rows whose keys the table does not hold yet."""
+        Each task numbers its own rows. Once they are written down, each task's ids can follow on from
+        those of the tasks before it. That needs no sort, and a task that is run again repeats no id.
+        """
+        stored = self._stored(table)
+        if not stored.surrogate:
+            return self.keep(rows)
+        rows = conform(rows, stored.row_type, keep_others=True)
+        kept = self.keep(rows.withColumn("serial", F.monotonically_increasing_id()))
+        task = f"int(shiftright(serial, {ROW_BITS}))"
+        counts = dict(kept.groupBy(F.expr(task)).count().collect())
+        earlier = (counts.get(number, 0) for number in range(max(counts, default=0)))
+        firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=stored.last_surrogate + 1))
+        unused = f"array({firsts})[{task}] + serial % {2**ROW_BITS}"
+        return kept.withColumn(stored.surrogate, F.expr(f"coalesce({stored.surrogate}, {unused})")).drop("serial")
+
+    def append(self, table: Table | str, rows: DataFrame, is_prepared: bool = False) -> DataFrame:
+        """Add rows as they lie, without a shuffle, and return them as stored.
+
+        Rows that are ``is_prepared`` have their ids already, as those from :meth:`prepare` do.
+        """
         stored = self._stored(table)
-        write_id = max(time.time_ns(), stored.last_write_id + 1)
-        target = Folder(self.spark, f"{self.root}/{table}/write_id={write_id}")
-        rows = conform(rows, self._schema(table), keep_others=where is not None)
-        if where is not None:
-            self._cleanup.enter_context(target.temporary_child(f"{stored.partition}={SET_ASIDE}"))
-        row_count, last_surrogate = _write_files(rows, stored, target.path, where)
-        if row_count:
-            partitions = [name for name in target.names() if "=" in name and SET_ASIDE not in name]
-            folders = [f"write_id={write_id}/{name}" for name in partitions]
-            stored = dataclasses.replace(
-                stored, folders=stored.folders + folders, last_write_id=write_id, last_surrogate=last_surrogate
-            )
-        self.tables[str(table)] = stored
-        return Write(self.spark, target.path, rows.schema, row_count)
-
-    def upsert(self, table: Table, rows: DataFrame, where: str | None = None) -> Write:
-        """Add rows, one per key, that take the place of any stored row with the same key."""
-        had_rows = not self.is_blank(table)
-        written = self.append(table, rows, where)
-        if had_rows and written.row_count:
-            self._update(table, has_versions=True)
-        return written
-
-    def clear_partitions(self, table: Table, values: Iterable[object]) -> None:
-        """Take the partitions with these values out of the table."""
-        cleared = {f"{table.partition}={value}" for value in values}
-        folders = self._stored(table).folders
-        self._update(table, folders=[folder for folder in folders if folder.split("/")[-1] not in cleared])
-
-    def compact(self, table: Table | str) -> None:
-        """Rewrite the partitions, or the unpartitioned table, that lie in several writes. No row changes.
-
-        The rows are put in key order, so that a later look-up of recent ids skips most files.
+        rows = conform(rows if is_prepared or not stored.surrogate else self.prepare(table, rows), stored.row_type)
+        if stored.partition:
+            rows = rows.withColumn(stored.partition, F.expr(stored.partition_value))
+        write_id, written = max(time.time_ns(), stored.last_write_id + 1), Observation()
+        folder, path = f"write_id={write_id}", f"{self.root}/{table}/write_id={write_id}"
+        last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
+        writer = rows.observe(written, F.expr("count(*) AS rows"), last_id).write
+        writer.parquet(path, partitionBy=stored.partition)
+
+        added = [folder] if written.get["rows"] else []
+        if stored.partition:
+            added = [f"{folder}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
+        changed = {"last_write_id": write_id, "last_surrogate": written.get["last_id"]} if added else {}
+        self._update(table, folders=stored.folders + added, **changed)
+        return self._scan(table, added)
+
+    def replace(self, table: Table | str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
+
+        A table that is given by a bare name takes their schema, and the ``partition`` column if there is one.
         """
+        if isinstance(table, str):
+            self.tables[table] = self._declared(Table(table, rows.schema, partition=partition))
+        return self.overwrite(table, None, rows, is_prepared=False)
+
+    def overwrite(
+        self, table: Table | str, partitions: Collection[object] | None, rows: DataFrame, is_prepared: bool = True
+    ) -> DataFrame:
+        """Put rows in place of some partitions, or of all. They are gathered into few files of even size."""
+        self.clear(table, partitions)
+        if value := self._stored(table).partition_value:
+            rows = rows.withColumn("destination", F.expr(value)).hint("rebalance", "destination")
+        return self.append(table, rows, is_prepared)
+
+    def upsert(self, table: Table, rows: DataFrame, is_prepared: bool = False) -> DataFrame:
+        """Store rows, one per key, in place of any with the same key. They are returned, until the transaction ends."""
         stored = self._stored(table)
-        by_partition: dict[str, list[str]] = {}
-        for folder in stored.folders:
-            by_partition.setdefault(folder.split("/")[-1], []).append(folder)
-        scattered = [folder for folders in by_partition.values() if len(folders) > 1 for folder in folders]
-        if scattered:
-            self._update(table, folders=scattered)
-            rows = self.read(table)
-            if stored.key:
-                rows = rows.orderBy(*among(rows, [stored.partition, *stored.key]))
-            whole = [folders[0] for folders in by_partition.values() if len(folders) == 1]
-            self._update(table, folders=whole, has_versions=False)
-            self.append(table, rows)
+        if not is_prepared and (stored.folders or stored.surrogate):
+            rows = self.prepare(table, rows)
+        if not stored.folders:
+            return self.overwrite(table, None, rows)
+        touched = self.partitions_of(table, rows) if stored.partition else None
+        if touched or not (stored.partition or rows.isEmpty()):
+            others = self.read(table, touched).join(rows.select(*stored.key), stored.key, "left_anti")
+            self.overwrite(table, touched, others.unionByName(conform(rows, stored.row_type)).hint("rebalance"))
+        return rows
+
+    def clear(self, table: Table | str, partitions: Collection[object] | None = None) -> None:
+        """Take some partitions, or all rows, out of the table."""
+        stored = self._stored(table)
+        cleared = set(stored.folders if partitions is None else stored.folders_of(partitions))
+        self._update(table, folders=[folder for folder in stored.folders if folder not in cleared])
 
     def _update(self, table: Table | str, **changes: object) -> None:
         self.tables[str(table)] = dataclasses.replace(self._stored(table), **changes)
 
 
 class Store(Tables):
-    """The tables under ``root`` as last committed. Without a root, a new store in the shared folder."""
+    """The tables under ``root`` as last committed. Without a root, a new store that ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, (root or new_work_folder(spark)).rstrip("/"), {}, {})
@@ -235,8 +260,8 @@ class Store(Tables):
         """Commit everything written in the block at once, or nothing if the block raises."""
         self.refresh()
         base, version = self.snapshot(), self.version + 1
-        with ExitStack() as cleanup:
-            changes = Transaction(base, cleanup)
+        with scratch_tables(self.spark) as keep:
+            changes = Transaction(base, keep)
             yield changes
         if (changes.tables, changes.notes) == (base.tables, base.notes):
             return
@@ -246,48 +271,23 @@ class Store(Tables):
             raise CommitConflict(f"another job committed version {version} of {self.root}")
         self.tables, self.notes, self.version = changes.tables, changes.notes, version
 
-    def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Replace one table in a commit of its own, and return its rows as stored."""
+    def publish(self, table: Table | str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """:meth:`Transaction.replace` in a commit of its own."""
         with self.transaction() as changes:
-            return changes.replace(table, rows)
+            return changes.replace(table, rows, partition)
 
     def unused_folders(self) -> list[str]:
-        """Writes that no table uses. They can go once no running job reads or writes them."""
+        """The writes and partitions that no table uses. They can go once no running job reads or writes them."""
         unused = []
-        used = {f"{name}/{folder.split('/')[0]}" for name, stored in self.tables.items() for folder in stored.folders}
         for name in Folder(self.spark, self.root).names():
-            writes = [f"{name}/{write}" for write in Folder(self.spark, f"{self.root}/{name}").names()]
-            unused += [f"{self.root}/{write}" for write in writes if "/write_id=" in write and write not in used]
+            used = set(self.paths(name)) if self.has(name) else set()
+            for write in self._children(f"{self.root}/{name}", "write_id="):
+                unused += [path for path in self._children(write, "=") or [write] if path not in used]
         return unused
 
-
-def _declared(table: Table) -> StoredTable:
-    return StoredTable(table.schema.jsonValue(), table.key, table.surrogate, table.partition or WHOLE_COLUMN)
+    def _children(self, path: str, mark: str) -> list[str]:
+        return [f"{path}/{name}" for name in Folder(self.spark, path).names() if mark in name]
 
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
-
-
-def _write_files(rows: DataFrame, stored: StoredTable, path: str, where: str | None) -> tuple[int, int]:
-    """Write the rows as they lie, without a shuffle. Returns the number kept and the highest id in use.
-
-    Ids are drawn in the very stage that writes the files, from a range of each task's own. So they
-    need no global sort, and a task that is run again cannot repeat another's id.
-    """
-    is_whole, filled = stored.partition == WHOLE_COLUMN, {}
-    if is_whole and where is None:
-        # Naming the one partition in the path spares the sort that partitionBy asks for.
-        path, partitions = f"{path}/{WHOLE_COLUMN}={WHOLE_VALUE}", []
-    else:
-        partitions = [stored.partition]
-        value = WHOLE_VALUE if is_whole else f"coalesce({stored.partition}, raise_error('null {stored.partition}'))"
-        filled[stored.partition] = F.expr(f"if({where or 'true'}, {value}, NULL)")
-    if stored.surrogate:
-        unused = f"{stored.last_surrogate + 1}L + monotonically_increasing_id()"
-        filled[stored.surrogate] = F.expr(f"coalesce({stored.surrogate}, {unused})")
-    written = Observation()
-    row_count = F.expr(f"count({stored.partition if where else '*'}) AS rows")
-    last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
-    rows.withColumns(filled).observe(written, row_count, last_id).write.parquet(path, partitionBy=partitions)
-    return written.get["rows"], written.get["last_id"]

@@ -1,8 +1,8 @@
 """Keep first delivery times, and the OTIF figures that rest on them, current as events stream in.
 
 No delivery event is too late, so no watermark could ever release the state of a streaming aggregate.
-The state is kept in tables instead, and a batch looks up only its own keys in them. Times only ever
-move earlier, so a batch that is applied twice changes nothing.
+The state is kept in tables instead, partitioned by ranges of ids. A batch reads and rewrites only the
+ranges that its own shipments and lines lie in, however long the history is.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lanewise.functions.dates import in_calendar
 from lanewise.functions.measures import rate
 from lanewise.functions.otif import IN_FULL, IS_DELIVERY, ON_TIME
 from lanewise.operators import status
@@ -19,11 +18,14 @@ from lanewise.operators.sizes import near
 from lanewise.operators.skew import Salt
 from lanewise.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LINE_KEY, SHIPMENT_LINES, TIME, Table, columns
 from lanewise.sources.records import Records
-from lanewise.sources.store import Store, Tables, Transaction
-from lanewise.streaming.jobs import for_each_batch
+from lanewise.sources.store import Store, Transaction
+from lanewise.streaming.jobs import in_transactions
 
 FIRST_DELIVERIES = Table(
-    "first_deliveries", columns(shipment_id=BIGINT, delivered_at=TIME, first_reported_at=TIME), key=["shipment_id"]
+    "first_deliveries",
+    columns(shipment_id=BIGINT, delivered_at=TIME, first_reported_at=TIME),
+    key=["shipment_id"],
+    id_range="shipment_id",
 )
 LIVE_OTIF = Table(
     "otif_daily_live",
@@ -37,6 +39,7 @@ LIVE_OTIF = Table(
 PROMISED_LEGS = Table(
     "otif_live_legs",
     columns(shipment_id=BIGINT, order_id=BIGINT, line_number=INT, promised_delivery_date=DATE, in_full=BOOLEAN),
+    id_range="shipment_id",
 )
 LINE_DELIVERIES = Table(
     "otif_live_lines",
@@ -50,27 +53,27 @@ LINE_DELIVERIES = Table(
         otif_lines=INT,
     ),
     key=LINE_KEY,
+    id_range="order_id",
 )
 
 
 def track_first_deliveries(events: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``FIRST_DELIVERIES``: per shipment, its earliest delivery and the earliest report of any."""
 
-    def merge(batch: DataFrame) -> None:
+    def merge(changes: Transaction, batch: DataFrame) -> None:
         times = {"delivered_at": "min(delivered_at)", "first_reported_at": "min(first_reported_at)"}
-        with store.transaction() as changes:
-            stored = near(changes.read(FIRST_DELIVERIES), batch, "shipment_id")
-            known = stored.selectExpr("shipment_id", f"struct({', '.join(times)}) AS known")
-            earlier = " OR ".join(f"{name} < known.{name}" for name in times)
-            improved = (
-                aggregate(batch, ["shipment_id"], **times)
-                .join(known, "shipment_id", "left")
-                .where(f"known IS NULL OR {earlier}")
-                .selectExpr("shipment_id", *(f"least({name}, known.{name}) AS {name}" for name in times))
-            )
-            changes.upsert(FIRST_DELIVERIES, improved)
+        stored = near(changes.read_around(FIRST_DELIVERIES, batch), batch, "shipment_id")
+        known = stored.selectExpr("shipment_id", f"struct({', '.join(times)}) AS known")
+        earlier = " OR ".join(f"{name} < known.{name}" for name in times)
+        improved = (
+            aggregate(batch, ["shipment_id"], **times)
+            .join(known, "shipment_id", "left")
+            .where(f"known IS NULL OR {earlier}")
+            .selectExpr("shipment_id", *(f"least({name}, known.{name}) AS {name}" for name in times))
+        )
+        changes.upsert(FIRST_DELIVERIES, improved)
 
-    return for_each_batch(_deliveries(events), store, FIRST_DELIVERIES.name, merge)
+    return in_transactions(_deliveries(events), store, FIRST_DELIVERIES.name, merge)
 
 
 def refresh_live_otif(events: DataFrame, store: Store, orders: Records) -> DataStreamWriter:
@@ -79,16 +82,14 @@ def refresh_live_otif(events: DataFrame, store: Store, orders: Records) -> DataS
     A batch moves the figures by what it changes for its own lines; they are never added up anew.
     """
 
-    def merge(batch: DataFrame) -> None:
-        with store.transaction() as changes:
-            written = changes.upsert(LINE_DELIVERIES, _lines_delivered_earlier(batch, changes))
-            if written.row_count:
-                _add_to_figures(changes, written.read())
+    def merge(changes: Transaction, batch: DataFrame) -> None:
+        _add_to_figures(changes, changes.upsert(LINE_DELIVERIES, _lines_delivered_earlier(batch, changes, salt)))
 
     with store.transaction() as changes:
         if not changes.has(PROMISED_LEGS):
             _start_figures(changes, orders)
-    return for_each_batch(_deliveries(events).drop("first_reported_at"), store, LIVE_OTIF.name, merge)
+    salt = Salt.measure(store.read(PROMISED_LEGS), ["shipment_id"], SHIPMENT_LINES.key)
+    return in_transactions(_deliveries(events).drop("first_reported_at"), store, LIVE_OTIF.name, merge)
 
 
 def _deliveries(events: DataFrame) -> DataFrame:
@@ -100,21 +101,20 @@ def _deliveries(events: DataFrame) -> DataFrame:
 def _start_figures(changes: Transaction, orders: Records) -> None:
     """Work out once all that does not depend on events, and start every promised day at no deliveries."""
     salt = orders.salt(LINE_KEY, SHIPMENT_LINES)
-    lines = status.promised_lines(orders).where(in_calendar("promised_delivery_date")).drop("run_date")
+    lines = status.promised_lines(orders).where(orders.calendar.holds("promised_delivery_date")).drop("run_date")
     legs = orders.joined(SHIPMENT_LINES, LINE_KEY, lines, how="inner")
     legs = salt.with_totals(legs, total_shipped_qty="sum(shipped_qty)")
     changes.replace(PROMISED_LEGS, legs.selectExpr("*", f"{IN_FULL} AS in_full"))
     _add_to_figures(changes, lines.selectExpr("promised_delivery_date", "1 AS order_lines"))
 
 
-def _lines_delivered_earlier(deliveries: DataFrame, tables: Tables) -> DataFrame:
+def _lines_delivered_earlier(deliveries: DataFrame, changes: Transaction, salt: Salt) -> DataFrame:
     """The lines that these deliveries reach first, or earlier than known, and what that adds to the figures."""
-    legs = tables.read(PROMISED_LEGS)
-    arrivals = aggregate(deliveries, ["shipment_id"], delivered_at="min(delivered_at)")
-    salt = Salt.measure(legs, ["shipment_id"], SHIPMENT_LINES.key)
-    arrived = salt.join(near(legs, deliveries, "shipment_id"), arrivals)
-    lines = aggregate(arrived, [*LINE_KEY, "promised_delivery_date", "in_full"], actual_delivery_at="min(delivered_at)")
-    stored = near(tables.read(LINE_DELIVERIES), arrived, "order_id")
+    legs = near(changes.read_around(PROMISED_LEGS, deliveries), deliveries, "shipment_id")
+    arrived = salt.join(legs, aggregate(deliveries, ["shipment_id"], delivered_at="min(delivered_at)"))
+    promised = [*LINE_KEY, "promised_delivery_date", "in_full"]
+    lines = changes.keep(aggregate(arrived, promised, actual_delivery_at="min(delivered_at)"))
+    stored = near(changes.read_around(LINE_DELIVERIES, lines), lines, "order_id")
     known = stored.selectExpr(*LINE_KEY, "struct(actual_delivery_at, is_otif) AS known")
     return (
         lines.join(known, LINE_KEY, "left")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +9,7 @@ from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, in_event_window
 from lanewise.operators.frames import aggregate
 from lanewise.schema import BIGINT, DATE, EVENTS, TEXT, Table, columns
 from lanewise.sources.store import Store
-from lanewise.streaming.jobs import for_each_batch, into_event_log
+from lanewise.streaming.jobs import in_transactions, into_event_log
 
 RAW_EVENTS = "stg_tracking_events_streamed"
 UNIQUE_EVENTS = "tracking_events_unique"
@@ -22,6 +19,9 @@ EVENT_COUNTS = Table(
 
 SECONDS_PER_DAY = 86_400
 
+# A watermark starts at 1970, and drops whatever is not after that. So days are counted from before year 1.
+DAYS_BEFORE_1970 = 720_000
+
 
 def ingest_events(events: DataFrame, store: Store) -> DataStreamWriter:
     """Append every row, unchanged, to the event log ``RAW_EVENTS``, which is partitioned by run date."""
@@ -35,14 +35,10 @@ def deduplicate_events(events: DataFrame, store: Store, window_days: int = DEFAU
 
 def count_events(events: DataFrame, store: Store, window_days: int = DEFAULT_WINDOW_DAYS) -> DataStreamWriter:
     """Keep ``EVENT_COUNTS``, the number of :func:`unique_events` per day and type, current after each batch."""
-
-    def merge(changed: DataFrame) -> None:
-        with store.transaction() as changes:
-            changes.upsert(EVENT_COUNTS, changed)
-
     unique = unique_events(events.select(*EVENTS.key, "run_date"), window_days)
     counts = aggregate(unique, ["event_day", "event_type"], event_date="min(date(event_time))", event_count="count(*)")
-    return for_each_batch(counts, store, EVENT_COUNTS.name, merge).outputMode("update")
+    writer = in_transactions(counts, store, EVENT_COUNTS.name, lambda changes, rows: changes.upsert(EVENT_COUNTS, rows))
+    return writer.outputMode("update")
 
 
 def unique_events(events: DataFrame, window_days: int) -> DataFrame:
@@ -50,21 +46,10 @@ def unique_events(events: DataFrame, window_days: int) -> DataFrame:
 
     The window is applied ahead of the watermark, so a wrong clock cannot push that into the future.
     The watermark then trails the latest day by a whole window: it never drops a row that counts, and
-    an event is forgotten as soon as no later drop can bring it again.
+    an event is forgotten as soon as no later drop can bring it again. ``jobs.catch_up`` puts a backlog
+    in order, and ``jobs.run`` fails if a drop comes out of turn.
     """
-    event_day = f"timestamp_seconds({SECONDS_PER_DAY}L * unix_date(date(event_time))) AS event_day"
-    timely = _thinned(events.where(in_event_window(window_days))).selectExpr("*", event_day)
+    day_number = f"unix_date(date(event_time)) + {DAYS_BEFORE_1970}"
+    event_day = f"timestamp_seconds({SECONDS_PER_DAY}L * ({day_number})) AS event_day"
+    timely = events.where(in_event_window(window_days)).selectExpr("*", event_day)
     return timely.withWatermark("event_day", f"{window_days} days").dropDuplicates([*EVENTS.key, "event_day"])
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, ahead of the shuffle.
-
-    A stream's ``dropDuplicates`` combines nothing there, and would send a flood of copies to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -11,21 +11,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lanewise.schema import EVENTS
-from lanewise.sources.store import Store
-from lanewise.warehouse.setup import compact
+from lanewise.schema import EVENTS, Feed
+from lanewise.sources.feeds import FeedFolder
+from lanewise.sources.store import Store, Transaction
 
-# Every batch adds a folder to the tables that it changes. This many are a day of five-minute batches.
-BATCHES_PER_COMPACTION = 288
+# A running job's progress is checked this often.
+WATCH_SECONDS = 5
+
+
+class DropOutOfOrder(RuntimeError):
+    """Rows came for days that a job had closed already. They are not in its result, so that needs rebuilding."""
 
 
 def for_each_batch(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that calls ``apply`` with each batch. After a crash it may get the same batch twice."""
+    return _named(stream, store, name).foreachBatch(lambda batch, _: apply(batch))
+
+
+def in_transactions(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[Transaction, DataFrame], object]
+) -> DataStreamWriter:
+    """A writer that calls ``apply`` with a transaction and each batch, and commits every batch exactly once."""
+    note = f"last_batch_of_{name}"
 
     def process(batch: DataFrame, number: int) -> None:
-        apply(batch)
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(store)
+        with store.transaction() as changes:
+            if changes.notes.get(note) != number:
+                apply(changes, batch)
+                changes.notes[note] = number
 
     return _named(stream, store, name).foreachBatch(process)
 
@@ -41,9 +54,24 @@ def read_event_log(store: Store, name: str) -> DataFrame:
 
 
 def run(writer: DataStreamWriter, every: str | None = None) -> None:
-    """Process what has arrived and stop, or keep running with a batch ``every`` interval, such as ``"5 minutes"``."""
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    timed.start().awaitTermination()
+    """Process what has arrived and stop, or keep running with a batch ``every`` interval, such as ``"5 minutes"``.
+
+    Spark drops the rows behind a watermark without a word. Here the run fails with :class:`DropOutOfOrder`.
+    """
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(WATCH_SECONDS)
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        if lost := sum(state.numRowsDroppedByWatermark for state in states):
+            query.stop()
+            raise DropOutOfOrder(f"{lost} rows came after later drops had moved the watermark past them")
+
+
+def catch_up(job: Callable[[DataFrame, Store], DataStreamWriter], files: FeedFolder, feed: Feed, store: Store) -> None:
+    """Run a new job that needs its drops in order over a backlog whose rows lie in any order."""
+    for stream in files.backlog(feed):
+        run(job(stream, store))
 
 
 def _named(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:

@@ -15,6 +15,7 @@ from lanewise.schema import (
     FACT_EVENTS,
     FACT_ORDERS,
     LOAD_QUARANTINE,
+    RECOVERED_ROWS,
     TEXT,
     TIME,
     Fact,
@@ -33,6 +34,7 @@ REPEATED_EVENTS = Table(
     "etl_repeated_events",
     columns(shipment_id=BIGINT, event_type=TEXT, event_time=TIME, run_date=DATE),
     key=[*EVENTS.key, "run_date"],
+    partition="run_date",
 )
 
 
@@ -64,7 +66,9 @@ def event_load_counts(tables: Tables) -> DataFrame:
     They are counted from the tables that hold them. The audit counts per batch, and would count a
     row twice if its copy came with a later one.
     """
+    superseded = tables.read(RECOVERED_ROWS).where(f"table_name = '{EVENTS}' AND outcome = 'superseded'")
     rows = [
+        superseded.selectExpr("run_date", "1 AS repeated"),
         tables.read(FACT_EVENTS).selectExpr("first_run_date AS run_date", "1 AS appended"),
         tables.read(REPEATED_EVENTS).selectExpr("run_date", "1 AS repeated"),
         tables.read(LOAD_QUARANTINE).where(f"table_name = '{EVENTS}'").selectExpr("run_date", "1 AS rejected"),
@@ -83,6 +87,7 @@ def _load(rows: DataFrame, store: Store, fact: Fact, options: LoadOptions, **loa
 
     def load_batch(batch: DataFrame) -> None:
         drops = StagedRecords(store.spark, {fact.feed: batch}.__getitem__)
-        load_drops(store, drops, drops.drop_dates([fact.feed]), options, facts=[fact], job=job, **load_arguments)
+        days = drops.drop_dates([fact.feed])
+        load_drops(store, drops, days, options, facts=[fact], job=job, are_whole=False, **load_arguments)
 
     return for_each_batch(rows, store, job, load_batch)

@@ -1,12 +1,14 @@
 """Alerts for shipments under way that have gone silent.
 
 The events themselves are not kept. A silence of over two days cannot lie within one day, so each
-shipment's first and last event per day tell all. Even the catch-all shipment is then one row a day.
+shipment's first and last event per day tell all. Days that no later drop can add to are *settled*, and
+only a shipment's last one stays. Both tables are partitioned by ranges of shipments. A batch works on
+its own ranges, and on those with recent events when the clock moves; the rest of the history is not read.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,88 +16,79 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.functions.dates import DEFAULT_WINDOW_DAYS, in_event_window
 from lanewise.functions.otif import IS_DELIVERY
-from lanewise.operators.frames import aggregate, over, stack
-from lanewise.operators.sizes import matching
-from lanewise.schema import BIGINT, DATE, EVENTS, TIME, Table, columns
-from lanewise.sources.store import Store
-from lanewise.streaming.jobs import for_each_batch
+from lanewise.operators.frames import aggregate, over, stack, with_columns
+from lanewise.schema import BIGINT, BOOLEAN, DATE, EVENTS, TIME, Table, columns
+from lanewise.session import concurrently
+from lanewise.sources.store import Store, Transaction
+from lanewise.streaming.jobs import DropOutOfOrder, in_transactions
 
 SILENCE_HOURS = 48
 
-_SILENCE = columns(shipment_id=BIGINT, silent_since=TIME, resumed_at=TIME, optional=["resumed_at"])
-STALLED_SHIPMENTS = Table("stalled_shipments", _SILENCE)
-
-# The state behind the alerts. Silences that are still running wait here until they are long enough.
-SILENCES = Table("stalled_shipments_silences", _SILENCE)
+STALLED_SHIPMENTS = Table(
+    "stalled_shipments",
+    columns(shipment_id=BIGINT, silent_since=TIME, resumed_at=TIME, optional=["resumed_at"]),
+    id_range="shipment_id",
+)
 ACTIVITY = Table(
     "stalled_shipments_activity",
-    columns(shipment_id=BIGINT, day=DATE, first_at=TIME, last_at=TIME, delivered_at=TIME, optional=["delivered_at"]),
+    columns(shipment_id=BIGINT, day=DATE, first_at=TIME, last_at=TIME, is_delivered=BOOLEAN),
+    id_range="shipment_id",
 )
 
+# The notes that hold the latest drop's date, and the ranges with a running silence that is not long yet.
+CLOCK = "stalled_shipments_clock"
+WATCHED_RANGES = "stalled_shipments_watched_ranges"
+
 
 def watch_for_stalls(events: DataFrame, store: Store, window_days: int = DEFAULT_WINDOW_DAYS) -> DataStreamWriter:
     """Keep ``STALLED_SHIPMENTS``: one row per silence of over ``SILENCE_HOURS`` before a shipment's delivery.
 
     A silence that has not ended has no ``resumed_at``, and is measured up to the end of the latest
-    drop's day. An event that arrives late and falls into a silence splits or removes it.
+    drop's day. An event that arrives late and falls into a silence splits or removes it. Drops must come
+    in order: a batch with an event for a settled day fails.
     """
-    return for_each_batch(
+    return in_transactions(
         events.select(*EVENTS.key, "run_date"),
         store,
         STALLED_SHIPMENTS.name,
-        lambda batch: _update_alerts(store, batch, window_days),
+        lambda changes, batch: _update_alerts(changes, batch, window_days),
     )
 
 
-def _update_alerts(store: Store, batch: DataFrame, window_days: int) -> None:
-    latest_drop = batch.selectExpr("max(run_date)").first()[0]
+def _update_alerts(changes: Transaction, batch: DataFrame, window_days: int) -> None:
+    counted_day = F.when(in_event_window(window_days), F.expr("date(event_time)"))
+    latest_drop, earliest_day = batch.agg(F.max("run_date"), F.min(counted_day)).first()
     if latest_drop is None:
         return
-    with store.transaction() as changes:
-        earlier = changes.snapshot()
-        activity = changes.append(ACTIVITY, _daily_activity(batch.where(in_event_window(window_days)))).read()
-        touched = activity.select("shipment_id").distinct()
-        renewed = _silences(stack([activity, matching(earlier.read(ACTIVITY), touched)]))
-        untouched = earlier.read(SILENCES).join(touched, "shipment_id", "left_anti")
-        silences = changes.replace(SILENCES, stack([renewed, untouched]))
-
-        today = max(latest_drop, date.fromisoformat(changes.notes.get(STALLED_SHIPMENTS.name, str(latest_drop))))
-        midnight = f"TIMESTAMP_NTZ '{today}' + INTERVAL '1' DAY"
-        changes.replace(STALLED_SHIPMENTS, silences.where(_is_long(f"coalesce(resumed_at, {midnight})")))
-        changes.notes[STALLED_SHIPMENTS.name] = str(today)
-
-
-def _daily_activity(events: DataFrame) -> DataFrame:
-    return aggregate(
-        events,
-        ["shipment_id", F.expr("date(event_time) AS day")],
-        first_at="min(event_time)",
-        last_at="max(event_time)",
-        delivered_at=f"min(if({IS_DELIVERY}, event_time, NULL))",
-    )
-
-
-def _silences(activity: DataFrame) -> DataFrame:
-    """The long gaps before each shipment's delivery, and the running one if it is undelivered.
-
-    A day has a row from each batch that brought events for it. Those are combined first.
-    """
-    days = aggregate(
-        activity.repartition("shipment_id"),
-        ["shipment_id", "day"],
-        first_at="min(first_at)",
-        last_at="max(last_at)",
-        delivered_at="min(delivered_at)",
-    )
-    in_order = over(["shipment_id"], "day")
-    gaps = days.selectExpr(
-        "shipment_id",
-        "last_at AS silent_since",
-        f"lead(first_at) {in_order} AS resumed_at",
-        f"count(delivered_at) {in_order} = 0 AS is_under_way",
-    )
-    return gaps.where(f"is_under_way AND (resumed_at IS NULL OR {_is_long('resumed_at')})").drop("is_under_way")
-
-
-def _is_long(until: str) -> str:
-    return f"{until} - silent_since > INTERVAL '{SILENCE_HOURS}' HOUR"
+    changes.create(ACTIVITY, STALLED_SHIPMENTS)
+    reach = timedelta(window_days - 1)
+    before = date.fromisoformat(changes.notes[CLOCK]) if CLOCK in changes.notes else date.min + reach
+    if earliest_day and earliest_day < before - reach:
+        raise DropOutOfOrder(f"events of {earliest_day} came after the drop of {before}")
+    today, watched = max(before, latest_drop), set(changes.notes.get(WATCHED_RANGES, []))
+
+    timely = batch.where(in_event_window(window_days))
+    ranges = set(changes.partitions_of(ACTIVITY, timely)) | (watched if today > before else set())
+    days = changes.keep(_days_in_order(stack([changes.read(ACTIVITY, ranges), _as_activity(timely)])))
+    midnight = f"TIMESTAMP_NTZ '{today}' + INTERVAL '1' DAY"
+    is_long = f"coalesce(resumed_at, {midnight}) - silent_since > INTERVAL '{SILENCE_HOURS}' HOUR"
+    silences = days.where("NOT is_delivered").selectExpr("shipment_id", "last_at AS silent_since", "resumed_at")
+    closed = changes.read(STALLED_SHIPMENTS, ranges).where(f"date(resumed_at) < DATE '{before - reach}'")
+    still_needed = days.where(f"resumed_at IS NULL OR date(resumed_at) >= DATE '{today - reach}'")
+    with concurrently(changes.spark) as start:
+        start(changes.overwrite, STALLED_SHIPMENTS, ranges, closed.union(silences.where(is_long)).distinct())
+        start(changes.overwrite, ACTIVITY, ranges, still_needed)
+        waiting = changes.partitions_of(ACTIVITY, silences.where(f"resumed_at IS NULL AND NOT {is_long}"))
+    changes.notes |= {CLOCK: str(today), WATCHED_RANGES: sorted(watched - ranges | set(waiting))}
+
+
+def _as_activity(events: DataFrame) -> DataFrame:
+    times = ["date(event_time) AS day", "event_time AS first_at", "event_time AS last_at"]
+    return events.selectExpr("shipment_id", *times, f"{IS_DELIVERY} AS is_delivered")
+
+
+def _days_in_order(activity: DataFrame) -> DataFrame:
+    """One row per shipment and day, with whether it had been delivered by then and when its next day began."""
+    totals = {"first_at": "min(first_at)", "last_at": "max(last_at)", "is_delivered": "max(is_delivered)"}
+    days, in_order = aggregate(activity, ["shipment_id", "day"], **totals), over(["shipment_id"], "day")
+    return with_columns(days, is_delivered=f"max(is_delivered) {in_order}", resumed_at=f"lead(first_at) {in_order}")

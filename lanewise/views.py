@@ -19,10 +19,14 @@ def _over_mart(report: Callable[[DataFrame, Records], DataFrame], records: Recor
     return report(marts.mart_rows(records), records)
 
 
+def _daily_trend(records: Records) -> DataFrame:
+    return dashboards.daily_trend(marts.mart_rows(records, shipments=False), records.calendar)
+
+
 # Reports that are worked out from the facts whenever they are queried.
 REPORT_VIEWS: dict[str, Callable[[Records], DataFrame]] = {
     "vw_line_status": kpis.line_status_report,
-    "vw_otif_daily": lambda records: kpis.daily_otif(line_status(records)),
+    "vw_otif_daily": lambda records: kpis.daily_otif(line_status(records), records.calendar),
     "vw_carrier_performance": lambda records: kpis.carrier_performance(shipped_leg_status(records, DIM_CARRIER)),
     "vw_warehouse_performance": lambda records: kpis.warehouse_performance(shipped_leg_status(records, DIM_WAREHOUSE)),
     "vw_lane_performance": lambda records: kpis.lane_performance(shipped_leg_status(records)),
@@ -33,7 +37,7 @@ REPORT_VIEWS: dict[str, Callable[[Records], DataFrame]] = {
     "vw_tracking_events": marts.tracking_events,
     "vw_data_quality": rules.issue_counts,
     "vw_executive_cards": lambda records: dashboards.executive_cards(marts.mart_rows(records)),
-    "vw_daily_trend": lambda records: dashboards.daily_trend(marts.mart_rows(records, shipments=False)),
+    "vw_daily_trend": _daily_trend,
     "vw_carrier_ranking": partial(_over_mart, dashboards.carrier_ranking),
     "vw_bottom_lanes": lambda records: dashboards.bottom_lanes(marts.mart_rows(records)),
     "vw_customer_geography": partial(_over_mart, dashboards.customer_geography),

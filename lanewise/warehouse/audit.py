@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import date_literals
 from lanewise.functions.measures import each_of
-from lanewise.operators.frames import aggregate, labelled, one_row, stack
+from lanewise.operators.frames import aggregate, conform, labelled, one_row, stack
 from lanewise.schema import RUN_AUDIT, TABLE_AUDIT, Fact
-from lanewise.sources.store import Store, Tables, Transaction
+from lanewise.sources.store import Store, Transaction
 from lanewise.warehouse.verdicts import OUTCOMES
 
 OUTCOME_COLUMNS = [f"{outcome}_rows" for outcome in OUTCOMES]
@@ -31,6 +31,10 @@ class Runs:
     first_id: int
     started_at: str
 
+    @property
+    def last_id(self) -> int:
+        return self.first_id + len(self.days) - 1
+
     def record_status(self, changes: Transaction, status: str, error: str | None = None) -> None:
         """Write the runs' rows in the run audit."""
         values = {
@@ -42,7 +46,8 @@ class Runs:
             "error_message": error,
         }
         rows = self._numbered(changes.spark).withColumns({name: F.lit(value) for name, value in values.items()})
-        changes.upsert(RUN_AUDIT, rows)
+        others = changes.read(RUN_AUDIT).where(~F.col("run_id").between(self.first_id, self.last_id))
+        changes.replace(RUN_AUDIT, others.union(conform(rows, RUN_AUDIT.schema)).coalesce(1))
 
     def record_counts(self, changes: Transaction, verdicts: Mapping[Fact, DataFrame]) -> None:
         """Write one row per run and fact in the table audit, with zeros where the feed sent nothing.
@@ -61,7 +66,8 @@ class Runs:
             **{f"{outcome}_rows": f"sum(if(outcome = '{outcome}', rows, 0))" for outcome in OUTCOMES},
         )
         extras = ["inserted_rows + 2 * updated_rows AS affected_rows", f"'{_now()}' AS created_at"]
-        changes.append(TABLE_AUDIT, counts.selectExpr("*", *extras))
+        notes = [F.when(F.col("table_name") == fact.name, _load_note(fact, self.window_days)) for fact in verdicts]
+        changes.append(TABLE_AUDIT, counts.selectExpr("*", *extras).withColumn("notes", F.coalesce(*notes)))
 
     def _numbered(self, spark: SparkSession) -> DataFrame:
         days = one_row(spark).selectExpr(f"posexplode(array({date_literals(self.days)})) AS (position, run_date)")
@@ -77,7 +83,7 @@ def audited(store: Store, job: str, days: Sequence[date], window_days: int) -> I
     """
     with store.transaction() as changes:
         runs = Runs(job, days, window_days, first_id=changes.notes.get(LAST_RUN_ID, 0) + 1, started_at=_now())
-        changes.notes[LAST_RUN_ID] = runs.first_id + len(days) - 1
+        changes.notes[LAST_RUN_ID] = runs.last_id
         runs.record_status(changes, "STARTED")
     try:
         with store.transaction() as changes:
@@ -89,12 +95,11 @@ def audited(store: Store, job: str, days: Sequence[date], window_days: int) -> I
         raise
 
 
-def finished_days(tables: Tables, job: str) -> set[date]:
-    """The drop dates for which the job has had a successful run."""
-    if tables.is_blank(RUN_AUDIT):
-        return set()
-    runs = tables.read(RUN_AUDIT).where((F.col("job") == job) & (F.col("status") == "SUCCESS"))
-    return {row.run_date for row in runs.select("run_date").distinct().collect()}
+def _load_note(fact: Fact, window_days: int) -> str:
+    key = ", ".join(fact.key)
+    if fact.feed.immutable:
+        return f"appended where ({key}) was unseen, within a window of {window_days} days"
+    return f"upserted by ({key}), where the latest drop stands"
 
 
 def _now() -> str:

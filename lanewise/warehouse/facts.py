@@ -7,7 +7,7 @@ because a parent remembers the drop that first brought it: a row can tell whethe
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from lanewise.functions.dates import date_id, month_id
 from lanewise.operators.frames import stack
 from lanewise.operators.sizes import matching, near
 from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_OF, ORDERS, Dimension, Fact, Feed
-from lanewise.sources.records import Records
+from lanewise.sources.records import Records, stored_calendar
 from lanewise.sources.store import Tables, Transaction
 from lanewise.warehouse.options import LoadOptions
 from lanewise.warehouse.verdicts import judge
@@ -28,13 +28,15 @@ class Batch:
     """The ``drops`` of some ``days``, in order, to be loaded together.
 
     ``outside_parents`` stands in for parent facts that the store does not keep. Each has the parent's
-    key and ``first_run_date``, like ``screening.first_accepted`` or a fact of another store.
+    key and ``first_run_date``, like ``screening.first_accepted`` or a fact of another store. A batch
+    that ``is_retry`` holds rows that were loaded before, and so changes no stored member of a dimension.
     """
 
     drops: Records
     days: Sequence[date]
     options: LoadOptions
-    outside_parents: Mapping[Feed, DataFrame]
+    outside_parents: Mapping[Feed, DataFrame] = field(default_factory=dict)
+    is_retry: bool = False
 
 
 def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
@@ -56,14 +58,15 @@ def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
         record = salt.keys + feed.key
     if feed is ORDERS:
         rows = _with_member_id(rows, changes, DIM_SERVICE_LEVEL, drops, feed)
-    rows = with_calendar_ids(judge(rows, fact, record, batch.options), fact)
+    rows = with_calendar_ids(judge(rows, fact, record, batch.options, stored_calendar(changes)), fact)
 
     for dimension in fact.dimensions:
         if dimension is not DIM_SERVICE_LEVEL:
             rows = _with_member_id(rows, changes, dimension, drops, feed)
     rows = rows.selectExpr(*dict.fromkeys(fact.columns + feed.columns), "outcome", "reason", "is_written")
-    write = changes.append if feed.immutable else changes.upsert
-    return write(fact, rows, where="is_written").read().where("outcome IS NOT NULL")
+    judged, write = changes.prepare(fact, rows), changes.append if feed.immutable else changes.upsert
+    write(fact, judged.where("is_written"), is_prepared=True)
+    return judged.where("outcome IS NOT NULL")
 
 
 def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
@@ -76,11 +79,12 @@ def with_calendar_ids(rows: DataFrame, fact: Fact) -> DataFrame:
 
 def _stored_rows(tables: Tables, fact: Fact, batch: Batch) -> DataFrame:
     """The stored rows of the records that the drops send again. Of events, only the window's are read."""
-    rows = tables.read(fact)
     if fact.feed is EVENTS:
         first, last = f"DATE '{batch.days[0]}' - {batch.options.window_days - 1}", f"DATE '{batch.days[-1]}'"
-        rows = rows.where(F.col("event_month_id").between(month_id(first), month_id(last)))
+        rows = tables.read(fact).where(F.col("event_month_id").between(month_id(first), month_id(last)))
         rows = rows.where(F.col("event_date_id").between(date_id(first), date_id(last)))
+    else:
+        rows = tables.read_around(fact, batch.drops.versions(fact.feed))
     if not tables.is_blank(fact):
         rows = matching(rows, batch.drops.keys(fact.feed))
     kept = [*fact.key, *fact.id_columns, "first_run_date", "last_run_date"]
@@ -91,10 +95,11 @@ def _stored_rows(tables: Tables, fact: Fact, batch: Batch) -> DataFrame:
 
 def _known_parents(tables: Tables, fact: Fact, parent: Feed, batch: Batch) -> DataFrame:
     """The parent's records, each with its id and the drop that first brought it."""
-    rows = batch.outside_parents[parent] if parent in batch.outside_parents else tables.read(FACT_OF[parent])
+    sent, outside = batch.drops.versions(fact.feed), batch.outside_parents
+    rows = outside[parent] if parent in outside else tables.read_around(FACT_OF[parent], sent)
     # A fact's first load needs nearly all parents, and every later one only a few.
     if not tables.is_blank(fact):
-        rows = near(rows, batch.drops.versions(fact.feed), parent.key[0])
+        rows = near(rows, sent, parent.key[0])
     return rows.selectExpr(*parent.key, *FACT_OF[parent].id_columns, f"first_run_date AS {parent}_since")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
-from datetime import date
+from contextlib import AbstractContextManager
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.functions.dates import on_days
 from lanewise.schema import (
@@ -17,6 +19,7 @@ from lanewise.schema import (
     FACT_ORDERS,
     FACTS,
     LOAD_QUARANTINE,
+    RECOVERED_ROWS,
     Dimension,
     Fact,
     Feed,
@@ -24,11 +27,11 @@ from lanewise.schema import (
 from lanewise.session import concurrently
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Transaction
-from lanewise.warehouse.audit import audited, finished_days
+from lanewise.warehouse import quarantine
+from lanewise.warehouse.audit import Runs, audited
 from lanewise.warehouse.dimensions import FED_BY, upsert_members
 from lanewise.warehouse.facts import Batch, merge_fact
 from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
-from lanewise.warehouse.quarantine import quarantine, refuse_broken_rows, rejected_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +43,10 @@ DROPS_PER_COMMIT = 92
 # The note that holds the latest drop from which lanes took their regions and distance.
 LANES_AS_OF = "lanes_as_of"
 
+# The notes that hold the fingerprints of each loaded drop, and the earliest drop that was loaded out of turn.
+LOADED_DROPS = "loaded_drops"
+RETRY_AFTER = "retry_after"
+
 AfterMerge = Callable[[Transaction, Fact, DataFrame], None]
 
 
@@ -66,12 +73,26 @@ def replay(
     options: LoadOptions = DEFAULT_OPTIONS,
     drops_per_commit: int = DROPS_PER_COMMIT,
 ) -> None:
-    """Load, in date order, the drops from ``first`` to ``last`` that have had no successful run yet."""
+    """Load the drops from ``first`` to ``last`` that are new, or whose rows have changed since they were loaded.
+
+    Late and corrected rows are merged in, and later versions still win. A record that a correction no
+    longer mentions stays. A drop that comes out of turn may bring the parents of rows that later drops
+    left in quarantine, so those are tried again before any further drop is loaded.
+    """
+
+    def load_all(days: list[date]) -> None:
+        for offset in range(0, len(days), drops_per_commit):
+            load_drops(store, drops, days[offset : offset + drops_per_commit], options)
+
     store.refresh()
-    finished = finished_days(store, DAILY_LOAD)
-    pending = [day for day in drops.drop_dates() if first <= day <= last and day not in finished]
-    for offset in range(0, len(pending), drops_per_commit):
-        load_drops(store, drops, pending[offset : offset + drops_per_commit], options)
+    loaded = store.notes.get(LOADED_DROPS, {})
+    latest = max(loaded, default="")
+    pending = [day for day, sent in drops.fingerprints(first, last).items() if loaded.get(str(day)) != sent]
+    load_all([day for day in pending if str(day) < latest])
+    if RETRY_AFTER in store.notes:
+        with audited_repair(store, "retry_after_reload", options) as (changes, runs):
+            retry_quarantined(changes, runs, options, after=date.fromisoformat(changes.notes.pop(RETRY_AFTER)))
+    load_all([day for day in pending if str(day) >= latest])
 
 
 def load_drops(
@@ -84,12 +105,14 @@ def load_drops(
     job: str = DAILY_LOAD,
     outside_parents: Mapping[Feed, DataFrame] | None = None,
     after_merge: AfterMerge | None = None,
+    are_whole: bool = True,
 ) -> None:
     """Load the drops of ``days`` in one pass and one commit, as if each were loaded on its own in turn.
 
     ``facts`` lists parents before their children, and a load of only some needs a ``job`` name of its
     own. For ``outside_parents``, see :class:`Batch`. ``after_merge(changes, fact, verdicts)`` is called
-    within the transaction for each fact.
+    within the transaction for each fact. Drops that ``are_whole`` take the place of those loaded for the
+    same days; a stream's batches are only parts of theirs.
     """
     days = sorted(set(days))
     if not days:
@@ -102,11 +125,56 @@ def load_drops(
         batch = Batch(drops.where(on_days(days)), days, options, outside_parents or {})
         verdicts = _merge_all(changes, batch, facts, after_merge)
         with concurrently(store.spark) as start:
-            start(quarantine, changes, LOAD_QUARANTINE, {fact.feed: rows for fact, rows in verdicts.items()}, days)
             start(runs.record_counts, changes, verdicts)
+            judged = {fact.feed: rows for fact, rows in verdicts.items()}
+            if are_whole:
+                quarantine.replace_quarantined(changes, LOAD_QUARANTINE, judged, dict.fromkeys(judged, days))
+            else:
+                quarantine.add_quarantined(changes, judged, days)
+        if job == DAILY_LOAD:
+            _note_loaded(changes, drops, days)
     log.info("%s: committed version %d of %s", job, store.version, store.root)
 
 
+def audited_repair(store: Store, job: str, options: LoadOptions) -> AbstractContextManager[tuple[Transaction, Runs]]:
+    """An audited transaction for a job that belongs to no single drop. It is one run, dated today."""
+    return audited(store, job, [datetime.now(timezone.utc).date()], options.window_days)
+
+
+def retry_quarantined(
+    changes: Transaction,
+    run: Runs,
+    options: LoadOptions,
+    facts: Sequence[Fact] = FACTS,
+    after: date = date.min,
+    outside_parents: Mapping[Feed, DataFrame] | None = None,
+) -> None:
+    """Load the quarantined rows of the drops ``after`` a day again, as the one ``run`` of :func:`audited_repair`.
+
+    The quarantine holds every row that the loads left out, so this equals loading their drops again, at
+    a fraction of the cost. Rows that are accepted now move from there to ``RECOVERED_ROWS``.
+    """
+    rejected = quarantine.quarantined(changes).where(f"run_date > DATE '{after}'")
+    days = rejected.drop_dates(fact.feed for fact in facts)
+    batch = Batch(rejected, days or run.days, options, outside_parents or {}, is_retry=True)
+    verdicts = _merge_all(changes, batch, facts, None)
+    judged = {fact.feed: rows for fact, rows in verdicts.items()}
+    recovered = quarantine.feed_rows(judged, "reason", "if(is_written, 'inserted', 'superseded') AS outcome")
+    of_run = {fact: rows.withColumn("run_date", F.lit(run.days[0])) for fact, rows in verdicts.items()}
+    with concurrently(changes.spark) as start:
+        start(run.record_counts, changes, of_run)
+        quarantine.replace_quarantined(changes, LOAD_QUARANTINE, judged, dict.fromkeys(judged, days))
+        changes.append(RECOVERED_ROWS, recovered.where("reason IS NULL").hint("rebalance"))
+
+
+def _note_loaded(changes: Transaction, drops: StagedRecords, days: Sequence[date]) -> None:
+    loaded, sent = changes.notes.get(LOADED_DROPS, {}), drops.fingerprints(days[0], days[-1])
+    changed = {str(day): sent[day] for day in days if day in sent and loaded.get(str(day)) != sent[day]}
+    if changed and min(changed) < max(loaded, default=""):
+        changes.notes[RETRY_AFTER] = min(*changed, changes.notes.get(RETRY_AFTER, str(date.max)))
+    changes.notes[LOADED_DROPS] = loaded | changed
+
+
 def _merge_all(
     changes: Transaction, batch: Batch, facts: Sequence[Fact], after_merge: AfterMerge | None
 ) -> dict[Fact, DataFrame]:
@@ -115,7 +183,7 @@ def _merge_all(
     def merge(fact: Fact) -> DataFrame:
         verdicts = merge_fact(changes, fact, batch)
         if batch.options.strict:
-            refuse_broken_rows(rejected_rows({fact.feed: verdicts}))
+            quarantine.refuse_broken_rows(quarantine.rejected_rows({fact.feed: verdicts}))
         if after_merge:
             after_merge(changes, fact, verdicts)
         return verdicts
@@ -131,8 +199,8 @@ def _merge_all(
 
 def _merge_dimension(changes: Transaction, dimension: Dimension, batch: Batch) -> None:
     """Merge the batch's members. Lanes that a later drop has described are not set back by an earlier one."""
-    only_new = batch.options.keep_names
-    if dimension is DIM_LANE:
+    only_new = batch.options.keep_names or batch.is_retry
+    if dimension is DIM_LANE and not batch.is_retry:
         latest, as_of = str(batch.days[-1]), changes.notes.get(LANES_AS_OF, "")
         only_new, changes.notes[LANES_AS_OF] = latest < as_of, max(latest, as_of)
     upsert_members(changes, dimension, batch.drops, only_new)

@@ -6,18 +6,21 @@ several tables share is computed once and read back from where it was written.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from lanewise.functions.measures import any_of
 from lanewise.operators import kpis, marts, rollups, rules, status
-from lanewise.operators.frames import aggregate, row_counts, stack
+from lanewise.operators.frames import aggregate, one_row, row_counts, stack
 from lanewise.schema import EVENTS, FACT_OF, FEEDS, LINE_KEY, SHIPMENT_LINES
 from lanewise.session import concurrently
-from lanewise.sources.folders import scratch_tables
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store, Transaction
 
+REPORT_KINDS = ("kpis", "quality", "marts")
+RULE_SUMMARY = "dq_rule_summary"
 KPI_TABLES = ("line_status", "otif_daily", "carrier_performance", "warehouse_performance", "lane_performance")
 MART_TABLES = ("order_delivery", *rollups.ROLLUPS, "tracking_events", "data_quality")
 
@@ -27,58 +30,40 @@ SAMPLE_DAYS = 10
 
 def publish_kpis(store: Store, records: Records) -> None:
     """Store the ``KPI_TABLES``."""
-    with store.transaction() as changes, scratch_tables(store.spark) as keep:
-        with concurrently(store.spark) as start:
-            lines = start(changes.replace, "line_status", kpis.line_status_report(records))
-            legs = start(keep, _named_legs(records))
-        legs = _with_verdict(legs.result(), lines.result(), records)
-        tables = {
-            "otif_daily": kpis.daily_otif(lines.result()),
-            "carrier_performance": kpis.carrier_performance(legs),
-            "warehouse_performance": kpis.warehouse_performance(legs),
-            "lane_performance": kpis.lane_performance(legs),
-        }
-        _replace_all(changes, tables)
+    publish_reports(store, records, ["kpis"])
 
 
 def publish_quality(store: Store, records: Records) -> DataFrame:
     """Store each rule's violations and the KPI risk summary. Returns the stored summary of the rules."""
+    publish_reports(store, records, ["quality"])
+    return store.read(RULE_SUMMARY)
 
-    def check(rule: rules.Rule) -> DataFrame:
-        checked = Observation()
-        violations = changes.replace(rule.name, rule.violations(records, checked))
-        return violations.selectExpr(
-            f"'{rule.rule_id}' AS rule_id", f"{checked.get['rows']}L AS checked_rows", "count(*) AS violations"
-        )
 
-    with store.transaction() as changes:
-        with concurrently(store.spark) as start:
-            summaries = [start(check, rule) for rule in rules.RULES]
-            start(changes.replace, "dq_kpi_risk_summary", rules.risk_summary(status.line_status(records)))
-        return changes.replace("dq_rule_summary", stack(summary.result() for summary in summaries).repartition(1))
+def publish_marts(store: Store, records: Records) -> None:
+    """Store the ``MART_TABLES``. The two of single rows are partitioned by day, so a date filter opens few files."""
+    publish_reports(store, records, ["marts"])
 
 
-def publish_marts(store: Store, records: Records) -> None:
-    """Store the ``MART_TABLES``. The roll-ups are taken from the stored wide mart."""
+def publish_reports(store: Store, records: Records, kinds: Iterable[str] = REPORT_KINDS) -> None:
+    """Store several kinds of reports on the same records, side by side and in one commit."""
+    writers = {"kpis": _write_kpis, "quality": _write_quality, "marts": _write_marts}
     with store.transaction() as changes, concurrently(store.spark) as start:
-        start(lambda: changes.replace("tracking_events", marts.tracking_events(records)))
-        start(lambda: changes.replace("data_quality", rules.issue_counts(records)))
-        rows = changes.replace("order_delivery", marts.wide_mart(records).sortWithinPartitions(rollups.PROMISED))
-        for name, roll_up in rollups.ROLLUPS.items():
-            start(changes.replace, name, roll_up(rows, records))
+        for kind in set(kinds):
+            start(writers[kind], changes, records)
 
 
 def publish_load_report(store: Store) -> DataFrame:
     """Store the figures to look at after a load. Returns its row counts per fact table and event type."""
-    with store.transaction() as changes, scratch_tables(store.spark) as keep:
-        records = LoadedRecords(changes)
+    with store.transaction() as changes:
+        records, keep = LoadedRecords(changes), changes.keep
         with concurrently(store.spark) as start:
             counts = start(lambda: changes.replace("report_row_counts", _stored_counts(records)))
             legs = start(lambda: keep(_named_legs(records)))
             lines = keep(status.line_status(records).select(*kpis.LINE_STATUS_COLUMNS, "promised_ship_date"))
         legs = _with_verdict(legs.result(), lines, records)
+        days = kpis.daily_otif(lines, records.calendar)
         tables = {
-            "report_first_days": kpis.daily_otif(lines).orderBy("promised_delivery_date").limit(SAMPLE_DAYS),
+            "report_first_days": days.orderBy("promised_delivery_date").limit(SAMPLE_DAYS),
             "report_carriers": kpis.carrier_performance(legs).orderBy("otif_rate", ascending=False),
             "report_warehouses": kpis.warehouse_performance(legs).orderBy("otif_rate", ascending=False),
             "report_kpi_risks": rules.risk_summary(lines),
@@ -87,6 +72,55 @@ def publish_load_report(store: Store) -> DataFrame:
     return counts.result()
 
 
+def _write_kpis(changes: Transaction, records: Records) -> None:
+    with concurrently(changes.spark) as start:
+        lines = start(changes.replace, "line_status", kpis.line_status_report(records))
+        legs = start(changes.keep, _named_legs(records))
+    legs = _with_verdict(legs.result(), lines.result(), records)
+    tables = {
+        "otif_daily": kpis.daily_otif(lines.result(), records.calendar),
+        "carrier_performance": kpis.carrier_performance(legs),
+        "warehouse_performance": kpis.warehouse_performance(legs),
+        "lane_performance": kpis.lane_performance(legs),
+    }
+    _replace_all(changes, tables)
+
+
+def _write_quality(changes: Transaction, records: Records) -> None:
+    """Two passes, over lines and over events, count what each rule examines and keep the rows that any flags."""
+    flagged, counts = {}, {}
+    is_broken = {rule.name: f"{rule.applies_to} AND ({rule.broken_when})" for rule in rules.RULES}
+
+    def screen(shared: Callable[[Records], DataFrame], *at_risk: str) -> None:
+        own, observed = [rule for rule in rules.RULES if rule.shared is shared], Observation()
+        tallies = {rule.name: f"array(count_if({rule.applies_to}), count_if({is_broken[rule.name]}))" for rule in own}
+        rows = shared(records).observe(observed, *(F.expr(tally).alias(name) for name, tally in tallies.items()))
+        flagged[shared] = changes.keep(rows.where(any_of([*(is_broken[rule.name] for rule in own), *at_risk])))
+        counts.update(observed.get)
+
+    with concurrently(changes.spark) as start:
+        start(screen, rules.lines_and_legs, *(f"{rules.IS_LINE} AND ({test})" for *_, test in rules.LINE_DEFECTS))
+        start(screen, rules.counted_events)
+    found = ", ".join("('{}', {}L, {}L)".format(rule.rule_id, *counts[rule.name]) for rule in rules.RULES)
+    summary = one_row(changes.spark).selectExpr(f"inline(array({found})) AS (rule_id, checked_rows, violations)")
+    tables = {
+        **{rule.name: rule.reported(flagged[rule.shared].where(is_broken[rule.name])) for rule in rules.RULES},
+        "dq_kpi_risk_summary": rules.risk_summary(flagged[rules.lines_and_legs].where(rules.IS_LINE)),
+        RULE_SUMMARY: summary,
+    }
+    _replace_all(changes, tables)
+
+
+def _write_marts(changes: Transaction, records: Records) -> None:
+    """The roll-ups are taken from the stored wide mart."""
+    with concurrently(changes.spark) as start:
+        start(lambda: changes.replace("tracking_events", marts.tracking_events(records), partition="event_date"))
+        start(lambda: changes.replace("data_quality", rules.issue_counts(records)))
+        rows = changes.replace("order_delivery", marts.wide_mart(records), partition=rollups.PROMISED)
+        for name, roll_up in rollups.ROLLUPS.items():
+            start(changes.replace, name, roll_up(rows, records))
+
+
 def _stored_counts(records: Records) -> DataFrame:
     tables = row_counts({FACT_OF[feed].name: records.current(feed) for feed in FEEDS}, label="name")
     types = aggregate(records.current(EVENTS).selectExpr("event_type AS name"), ["name"], row_count="count(*)")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.functions.dates import on_days
+from lanewise.functions.measures import any_of
 from lanewise.operators.frames import conform, labelled, stack
-from lanewise.schema import LOAD_QUARANTINE, REJECTED_ROW, Feed, Table
+from lanewise.schema import FEED_COLUMN_TYPES, LOAD_QUARANTINE, RECOVERED_ROWS, REJECTED_ROW, Feed, Table
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Tables, Transaction
 
@@ -18,21 +20,33 @@ class BrokenReference(ValueError):
     """A strict job met a row that refers to something unknown, or lacks a required value."""
 
 
+def feed_rows(judged: Mapping[Feed, DataFrame], *verdict: str) -> DataFrame:
+    """The rows of several feeds together, under their ``table_name``, with these expressions of their verdicts."""
+    return stack(labelled(rows.selectExpr(*verdict, *feed.columns), table_name=feed) for feed, rows in judged.items())
+
+
 def rejected_rows(judged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Those of each feed's rows that have a ``reason``, together, in the columns of a quarantine table."""
-    feeds = (labelled(rows.select("reason", *feed.columns), table_name=feed) for feed, rows in judged.items())
-    return conform(stack(feeds).where("reason IS NOT NULL"), REJECTED_ROW)
+    return conform(feed_rows(judged, "reason").where("reason IS NOT NULL"), REJECTED_ROW)
+
+
+def replace_quarantined(
+    changes: Transaction, table: Table, judged: Mapping[Feed, DataFrame], days: Mapping[Feed, Sequence[date]]
+) -> None:
+    """Make the :func:`rejected_rows` all that is in quarantine for each feed's ``days``.
+
+    So a row leaves when it is accepted after all, or when its drop is sent again without it.
+    """
+    months = _months(day for own in days.values() for day in own)
+    is_replaced = any_of((F.col("table_name") == feed.name) & on_days(own) for feed, own in days.items() if own)
+    rejected = _without(rejected_rows(judged), changes.read(RECOVERED_ROWS, months))
+    changes.overwrite(table, months, stack([changes.read(table, months).where(~is_replaced), rejected]))
 
 
-def quarantine(changes: Transaction, table: Table, judged: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:
-    """Add the :func:`rejected_rows` of these ``days``. A row that is already there is not added again."""
-    rows = rejected_rows(judged)
-    if not changes.is_blank(table):
-        # Compared as one struct, the nulls in the columns of other feeds are equal to each other.
-        content = f"struct({', '.join(name for name in table.columns if name != 'reason')}) AS content"
-        stored = changes.read(table).where(on_days(days)).selectExpr(content)
-        rows = rows.selectExpr("*", content).join(stored, "content", "left_anti")
-    changes.append(table, rows.hint("rebalance"))
+def add_quarantined(changes: Transaction, judged: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:
+    """Add the :func:`rejected_rows` of a part of some drops. A row that was there before is not added again."""
+    known = stack(changes.read(table, _months(days)) for table in (LOAD_QUARANTINE, RECOVERED_ROWS))
+    changes.append(LOAD_QUARANTINE, _without(rejected_rows(judged), known.where(on_days(days))).hint("rebalance"))
 
 
 def quarantined(tables: Tables) -> StagedRecords:
@@ -46,3 +60,13 @@ def refuse_broken_rows(rejected: DataFrame) -> None:
     broken = rejected.where("reason != 'outside_window'").first()
     if broken:
         raise BrokenReference({name: str(value) for name, value in broken.asDict().items() if value is not None})
+
+
+def _months(days: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Compared as one struct, the nulls in the columns of other feeds are equal to each other."""
+    content = f"struct(table_name, {', '.join(FEED_COLUMN_TYPES)}) AS content"
+    return rows.selectExpr("*", content).join(others.selectExpr(content), "content", "left_anti").drop("content")

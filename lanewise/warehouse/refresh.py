@@ -34,7 +34,7 @@ from lanewise.schema import (
     Table,
     columns,
 )
-from lanewise.sources.folders import Keep, scratch_tables
+from lanewise.sources.folders import Keep
 from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store, Tables
 
@@ -67,6 +67,7 @@ PROMISE_HISTORY = Table(
         optional=["valid_to"],
     ),
     key=[*LINE_KEY, "version"],
+    id_range="order_id",
 )
 
 
@@ -75,15 +76,15 @@ def refresh_daily_otif(store: Store, drops: StagedRecords, through: date) -> Dat
 
     The first call builds the table. Later ones work out only the lines that the new drops touch.
     """
-    with store.transaction() as changes, scratch_tables(store.spark) as keep:
+    with store.transaction() as changes:
         since = _reflected_through(changes, RUNNING_OTIF)
         if since and through <= since:
             return empty_frame(store.spark, OTIF_CHANGES.schema)
         known = drops.where(f"run_date <= DATE '{through}'")
         if since:
-            added = otif_changes_since(_history_of_touched_lines(known, since, keep), since)
+            added = otif_changes_since(_history_of_touched_lines(known, since, changes.keep), since)
         else:
-            added = daily_otif(line_status(known))
+            added = daily_otif(line_status(known), known.calendar)
         stored = changes.read(RUNNING_OTIF)
         changed = changes.replace(OTIF_CHANGES, _changed_days(stored, added))
         refreshed = changed.where("new_order_lines > 0").select(
@@ -106,7 +107,7 @@ def refresh_promise_history(store: Store, drops: StagedRecords, through: date) -
         new, stored = drops.where(f"run_date <= DATE '{through}'"), changes.read(PROMISE_HISTORY)
         if since:
             new = new.where(f"run_date > DATE '{since}'")
-            stored = matching(stored, new.keys(PROMISES))
+            stored = matching(changes.read_around(PROMISE_HISTORY, new.versions(PROMISES)), new.keys(PROMISES))
         changes.upsert(PROMISE_HISTORY, promise_periods(new, stored.where("is_current")))
         changes.notes[PROMISE_HISTORY.name] = str(through)
 
@@ -131,7 +132,7 @@ def _history_of_touched_lines(drops: StagedRecords, since: date, keep: Keep) ->
     history = {feed: rows_about(feed, lines) for feed in (ORDER_LINES, PROMISES)}
     history[SHIPMENT_LINES] = keep(rows_about(SHIPMENT_LINES, lines))
     history[EVENTS] = near(drops.versions(EVENTS), history[SHIPMENT_LINES], "shipment_id")
-    return StagedRecords(drops.spark, history.__getitem__)
+    return StagedRecords(drops.spark, history.__getitem__, drops.calendar)
 
 
 def _changed_days(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,21 +1,33 @@
-"""Fill the holes in the event fact: events that came too late, and milestones that never came."""
+"""Fill the holes that loads leave: rows that came too late or too early, and milestones that never came."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lanewise.functions.dates import Calendar
 from lanewise.operators.frames import stack
 from lanewise.operators.journeys import missing_milestones
 from lanewise.operators.status import shipment_headers
-from lanewise.schema import EVENTS, FACT_EVENTS, Feed
-from lanewise.sources.records import LoadedRecords, Records
+from lanewise.schema import (
+    EVENTS,
+    FACT_EVENTS,
+    FACT_ORDER_LINES,
+    FACT_PROMISES,
+    FACT_SHIPMENT_LINES,
+    LOAD_QUARANTINE,
+    RECOVERED_ROWS,
+    Feed,
+)
+from lanewise.sources.records import LoadedRecords, Records, stored_calendar
 from lanewise.sources.store import Store
 from lanewise.warehouse.facts import with_calendar_ids
-from lanewise.warehouse.load import load_drops
-from lanewise.warehouse.options import LoadOptions
-from lanewise.warehouse.quarantine import quarantined
+from lanewise.warehouse.load import audited_repair, retry_quarantined
+from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
+from lanewise.warehouse.setup import fill_calendar
 
 RECOVERY_WINDOW_DAYS = 14
 
@@ -25,31 +37,57 @@ def recover_late_events(
 ) -> DataFrame:
     """Load the events that a wider window, or a shipment that has arrived since, now lets in.
 
-    Every row that the loads left out is in the quarantine, so only that is reprocessed and not the
-    drops themselves. Returns the events that were added to the fact.
+    Returns the events that were added to the fact. The run is audited even if it finds none.
     """
-    store.refresh()
-    before, rejected = store.snapshot(), quarantined(store)
-    load_drops(
-        store,
-        rejected,
-        rejected.drop_dates([EVENTS]),
-        LoadOptions(window_days=window_days, accept_late_parents=True),
-        facts=[FACT_EVENTS],
-        job="late_event_recovery",
-        outside_parents=outside_parents,
-    )
+    options = LoadOptions(window_days=window_days, accept_late_parents=True)
+    with audited_repair(store, "late_event_recovery", options) as (changes, run):
+        before = changes.snapshot()
+        retry_quarantined(changes, run, options, [FACT_EVENTS], outside_parents=outside_parents)
     return store.added_since(before, FACT_EVENTS)
 
 
-def backfill_milestones(store: Store, staged: Records | None = None) -> DataFrame:
+def recover_orphans(store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Load the order lines, promises and legs that came before their order, line or shipment did.
+
+    Returns each row that was tried, with its ``outcome``: 'inserted', 'superseded' by a later version, or
+    'waiting' for a parent that is still missing. Only those that wait stay in quarantine.
+    """
+    facts, options = [FACT_ORDER_LINES, FACT_PROMISES, FACT_SHIPMENT_LINES], replace(options, accept_late_parents=True)
+    with audited_repair(store, "late_parent_recovery", options) as (changes, run):
+        before = changes.snapshot()
+        retry_quarantined(changes, run, options, facts)
+    left = store.read(LOAD_QUARANTINE).where(F.col("table_name").isin([fact.feed.name for fact in facts]))
+    waiting = left.where("reason = 'missing_parent'").withColumn("outcome", F.lit("waiting")).drop("reason")
+    return stack([store.added_since(before, RECOVERED_ROWS), waiting])
+
+
+def extend_calendar(store: Store, calendar: Calendar, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+    """Add days to the warehouse's calendar, and load the rows that were rejected for the lack of them.
+
+    The facts end as if the calendar had always been that long. If it is so already, nothing happens.
+    """
+    store.refresh()
+    if stored_calendar(store).including(calendar) != stored_calendar(store):
+        with audited_repair(store, "calendar_extension", options) as (changes, run):
+            fill_calendar(changes, calendar)
+            retry_quarantined(changes, run, options)
+
+
+def import_events(store: Store, records: Records) -> None:
+    """Make the event fact hold each of these events once, as it first came, without the rules of the load."""
+    events = records.current(EVENTS).selectExpr("*", "run_date AS first_run_date", "run_date AS last_run_date")
+    with store.transaction() as changes:
+        changes.clear(FACT_EVENTS)
+        changes.append(FACT_EVENTS, with_calendar_ids(events, FACT_EVENTS))
+
+
+def backfill_milestones(store: Store, shipments: Records | None = None) -> DataFrame:
     """Append an estimated event for each standard milestone that a departed shipment lacks, and return those.
 
-    The shipments are the loaded ones, or else those that are ``staged``. A staged event then also
-    counts as reported, whether it was loaded or not. Estimated events are the ones without run dates.
+    The shipments are the loaded ones, unless other records are given. Estimated events are the ones
+    without run dates, and stored events stay as they are.
     """
     with store.transaction() as changes:
         loaded = LoadedRecords(changes)
-        reported = [records.versions(EVENTS).select(*EVENTS.key) for records in (loaded, staged) if records]
-        missing = missing_milestones(shipment_headers(staged or loaded), stack(reported))
-        return changes.append(FACT_EVENTS, with_calendar_ids(missing, FACT_EVENTS)).read()
+        missing = missing_milestones(shipment_headers(shipments or loaded), loaded.versions(EVENTS))
+        return changes.append(FACT_EVENTS, with_calendar_ids(missing, FACT_EVENTS))

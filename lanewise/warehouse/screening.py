@@ -42,4 +42,4 @@ def _with_reason(drops: Records, feed: Feed, options: LoadOptions) -> DataFrame:
     for parent in feed.parents:
         known = first_accepted(drops, parent, options).withColumnRenamed("first_run_date", f"{parent}_since")
         rows = drops.salt(parent.key, feed).join(rows, known, "left")
-    return rows.select(*feed.columns, rejection_reason(FACT_OF[feed], options).alias("reason"))
+    return rows.select(*feed.columns, rejection_reason(FACT_OF[feed], options, drops.calendar).alias("reason"))

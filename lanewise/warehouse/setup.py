@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanewise.operators.calendar import calendar
+from lanewise.functions.dates import Calendar
+from lanewise.operators.calendar import calendar_days
 from lanewise.schema import (
     DIM_DATE,
     DIMENSIONS,
@@ -20,31 +23,45 @@ from lanewise.schema import (
     Dimension,
 )
 from lanewise.session import concurrently
-from lanewise.sources.records import Records
+from lanewise.sources.records import CALENDAR, Records, stored_calendar
 from lanewise.sources.store import Store, Transaction
+from lanewise.warehouse.staging import LANDED_DROPS
 
 WAREHOUSE_TABLES = (DIM_DATE, *DIMENSIONS, *FACTS, RUN_AUDIT, TABLE_AUDIT)
 STAGING_TABLES = (*FEEDS, STAGING_QUARANTINE, LANDING_AUDIT)
 
 
-def bootstrap(store: Store, seeds: Records, dimensions: Iterable[Dimension] = DIMENSIONS, reset: bool = False) -> None:
+def bootstrap(
+    store: Store,
+    seeds: Records,
+    dimensions: Iterable[Dimension] = DIMENSIONS,
+    reset: bool = False,
+    calendar: Calendar | None = None,
+) -> None:
     """Create the tables that are missing, fill the calendar and merge the ``seeds`` into the dimensions.
 
     Doing so again changes nothing. ``reset`` starts the warehouse afresh, with its audit and all that
     was derived from it. Staging stays, so that its drops can be replayed, and streams do not rewind.
+    Without a ``calendar``, the warehouse keeps its own, and a new one takes that of the seeds.
     """
     with store.transaction() as changes, concurrently(store.spark) as start:
+        calendar = calendar or (stored_calendar(changes) if CALENDAR in changes.notes else seeds.calendar)
         if reset:
-            changes.forget_all_but(STAGING_TABLES)
+            changes.forget_all_but(STAGING_TABLES, [LANDED_DROPS])
         changes.create(*WAREHOUSE_TABLES, LOAD_QUARANTINE, *STAGING_TABLES)
-        start(fill_calendar, changes)
+        start(fill_calendar, changes, calendar)
         for dimension in dimensions:
             start(seed_dimension, changes, dimension, seeds.members(dimension))
 
 
-def fill_calendar(changes: Transaction) -> None:
-    """Add the days that the calendar dimension lacks."""
-    changes.append(DIM_DATE, calendar(changes.spark).join(changes.read(DIM_DATE), DIM_DATE.key, "left_anti"))
+def fill_calendar(changes: Transaction, calendar: Calendar) -> None:
+    """Add these days to the calendar dimension, and any between them and those that it has."""
+    known = stored_calendar(changes) if CALENDAR in changes.notes else None
+    calendar = calendar.including(known or calendar)
+    if calendar != known:
+        days = calendar_days(changes.spark, calendar)
+        changes.append(DIM_DATE, days.where(~known.holds("calendar_date")) if known else days)
+        changes.notes[CALENDAR] = [str(calendar.first), str(calendar.last)]
 
 
 def seed_dimension(changes: Transaction, dimension: Dimension, members: DataFrame) -> None:
@@ -54,7 +71,8 @@ def seed_dimension(changes: Transaction, dimension: Dimension, members: DataFram
     with, unless a load has meanwhile given that id to another member.
     """
     if changes.is_blank(dimension):
-        changes.append(dimension, members)
+        required = F.coalesce(dimension.surrogate, F.raise_error(f"a first member of {dimension} has no id"))
+        changes.overwrite(dimension, None, members.withColumn(dimension.surrogate, required))
         return
     stored, member_id = changes.read(dimension), dimension.surrogate
     content = f"struct({', '.join(name for name in dimension.columns if name != member_id)})"
@@ -72,7 +90,10 @@ def seed_dimension(changes: Transaction, dimension: Dimension, members: DataFram
 
 
 def compact(store: Store) -> None:
-    """Rewrite whatever many loads have fragmented, so that reports read it without resolving versions."""
+    """Gather the small files that many appends leave, as in the events and the audit. No row changes."""
     with store.transaction() as changes, concurrently(store.spark) as start:
-        for name in list(changes.tables):
-            start(changes.compact, name)
+        for name, stored in list(changes.tables.items()):
+            writes = Counter(folder.partition("/")[2].partition("=")[2] for folder in stored.folders)
+            if scattered := [partition for partition, count in writes.items() if count > 1]:
+                partitions = scattered if stored.partition else None
+                start(changes.overwrite, name, partitions, changes.read(name, partitions).hint("rebalance"))

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import on_days
 from lanewise.functions.measures import first_that_holds
-from lanewise.operators.frames import aggregate, labelled, stack
+from lanewise.operators.frames import aggregate, labelled, one_row, stack
 from lanewise.schema import FEEDS, LANDING_AUDIT, STAGING_QUARANTINE, TEXT_WIDTHS, Feed
 from lanewise.session import concurrently
 from lanewise.sources.feeds import FeedFolder, InvalidFeed
-from lanewise.sources.records import StagedRecords
+from lanewise.sources.records import StagedRecords, fingerprint, stored_calendar
 from lanewise.sources.store import Store, Tables, Transaction
-from lanewise.warehouse.quarantine import quarantine
+from lanewise.warehouse.quarantine import replace_quarantined
+
+# The note that holds the fingerprints of the drops in staging.
+LANDED_DROPS = "landed_drops"
 
 
 def land_drops(store: Store, folder: FeedFolder, days: Sequence[date] | None = None) -> None:
@@ -29,44 +32,52 @@ def land_drops(store: Store, folder: FeedFolder, days: Sequence[date] | None = N
     files = StagedRecords(store.spark, folder.read)
     drops = files if days is None else files.where(on_days(days))
     with concurrently(store.spark) as start:
-        checks = {feed: start(_checked_days, folder, feed, drops.versions(feed)) for feed in FEEDS}
-    found_days = {feed: check.result() for feed, check in checks.items()}
+        checks = {feed: start(_inspected, folder, feed, drops.versions(feed)) for feed in FEEDS}
+    found = {feed: check.result() for feed, check in checks.items() if check.result()}
+    if not found:
+        return
 
     with store.transaction() as changes:
         with concurrently(store.spark) as start:
-            writes = {feed: start(_stage, changes, feed, drops, found_days[feed]) for feed in FEEDS}
-        landed = {feed: write.result() for feed, write in writes.items()}
+            writes = {feed: start(_stage, changes, feed, drops, found[feed]) for feed in found}
+        refused = {feed: write.result() for feed, write in writes.items()}
+        landed = {feed: [drop.day for drop in own] for feed, own in found.items()}
+        counts = stack(_landing_counts(changes, feed, found[feed], refused[feed]) for feed in found)
         with concurrently(store.spark) as start:
-            start(quarantine, changes, STAGING_QUARANTINE, landed, sorted(set().union(*found_days.values())))
-            start(changes.upsert, LANDING_AUDIT, _landing_counts(landed))
+            start(replace_quarantined, changes, STAGING_QUARANTINE, refused, landed)
+            start(changes.upsert, LANDING_AUDIT, counts)
+        digests = dict(changes.notes.get(LANDED_DROPS, {}))
+        for feed, own in found.items():
+            digests |= {str(drop.day): digests.get(str(drop.day), {}) | {feed.name: drop.digest} for drop in own}
+        changes.notes[LANDED_DROPS] = digests
 
 
 def landed_drops(tables: Tables) -> StagedRecords:
-    """The drops in staging, with the warehouse's own dimensions."""
-    return StagedRecords(tables.spark, tables.snapshot().read)
-
-
-def _stage(changes: Transaction, feed: Feed, drops: StagedRecords, days: Sequence[date]) -> DataFrame:
-    """Stage one feed. Returns its distinct rows, with their ``copies`` and any ``reason`` to reject them."""
-    # One shuffle, by run date, both finds the copies and keeps each date in few files.
-    salt = drops.salt(["run_date"], feed)
-    by_date = salt.deal(salt.fold_hot_copies(drops.versions(feed))).repartition(*salt.keys)
-    distinct = aggregate(by_date, by_date.drop("copies").columns, copies="sum(copies)").drop("salt")
-    # Rows that are set aside lose their partition, so they carry its date in a second column.
-    screened = distinct.withColumns({"reason": _too_long(feed), "drop_date": F.expr("run_date")})
-    changes.clear_partitions(feed, days)
-    return changes.append(feed, screened, where="reason IS NULL").read().withColumn("run_date", F.expr("drop_date"))
+    """The drops in staging, with the warehouse's own dimensions. A replay reads only those that it loads."""
+    digests = {date.fromisoformat(day): feeds for day, feeds in tables.notes.get(LANDED_DROPS, {}).items()}
+    return StagedRecords(tables.spark, tables.snapshot().read, stored_calendar(tables), lambda *_: digests)
 
 
-def _checked_days(folder: FeedFolder, feed: Feed, rows: DataFrame) -> list[date]:
-    """The run dates among the rows, after making sure that no column is missing and no required one null."""
+def _inspected(folder: FeedFolder, feed: Feed, rows: DataFrame) -> list[Row]:
+    """A summary of each drop among the rows, after making sure that no column is missing and no required one null."""
     folder.check_columns(feed)
+    summary = {"received": "count(*)", "too_long": F.count(_too_long(feed)), "digest": fingerprint(feed)}
     nulls = {name: f"count_if({name} IS NULL)" for name in feed.required}
-    found = aggregate(rows, [F.expr("run_date AS day")], **nulls).collect()
-    broken = [name for name in feed.required if any(row[name] for row in found)]
+    found = aggregate(rows, [F.expr("run_date AS day")], **summary, **nulls).collect()
+    broken = [name for name in feed.required if any(drop[name] for drop in found)]
     if broken:
         raise InvalidFeed(f"{feed} has nulls in {', '.join(broken)}")
-    return [row.day for row in found]
+    return found
+
+
+def _stage(changes: Transaction, feed: Feed, drops: StagedRecords, found: Sequence[Row]) -> DataFrame:
+    """Stage one feed. Returns the distinct rows that were refused, with the ``reason``."""
+    rows = drops.versions(feed).withColumn("reason", _too_long(feed))
+    changes.clear(feed, [drop.day for drop in found])
+    # One shuffle, by run date, both finds the copies and keeps each date in few files.
+    changes.append(feed, drops.salt(["run_date"], feed).gather(rows.where("reason IS NULL")).distinct())
+    flawed = rows.where(on_days([drop.day for drop in found if drop.too_long]))
+    return changes.keep(flawed.where("reason IS NOT NULL").distinct())
 
 
 def _too_long(feed: Feed) -> Column:
@@ -76,12 +87,19 @@ def _too_long(feed: Feed) -> Column:
     return first_that_holds(reasons).cast("string")
 
 
-def _landing_counts(landed: dict[Feed, DataFrame]) -> DataFrame:
-    return aggregate(
-        stack(labelled(rows.select("run_date", "copies", "reason"), table_name=feed) for feed, rows in landed.items()),
-        LANDING_AUDIT.key,
-        received_rows="sum(copies)",
-        copy_rows="sum(copies - 1)",
+def _landing_counts(tables: Tables, feed: Feed, found: Sequence[Row], refused: DataFrame) -> DataFrame:
+    received = ", ".join(f"(DATE '{drop.day}', {drop.received}L)" for drop in found)
+    rows = [
+        one_row(tables.spark).selectExpr(f"inline(array({received})) AS (run_date, received)"),
+        tables.read(feed, [drop.day for drop in found]).selectExpr("run_date", "true AS is_staged"),
+        refused.select("run_date", "reason"),
+    ]
+    counts = aggregate(
+        stack(rows),
+        ["run_date"],
+        received_rows="sum(received)",
+        copy_rows="sum(received) - count(reason) - count(is_staged)",
         rejected_rows="count(reason)",
-        staged_rows="count_if(reason IS NULL)",
+        staged_rows="count(is_staged)",
     )
+    return labelled(counts, table_name=feed)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.dates import in_calendar, in_event_window
+from lanewise.functions.dates import Calendar, in_event_window
 from lanewise.functions.measures import any_of, first_that_holds
 from lanewise.operators.frames import over, with_columns
 from lanewise.schema import DIM_SERVICE_LEVEL, EVENTS, FACT_PROMISES, Fact
@@ -21,7 +21,7 @@ from lanewise.warehouse.options import LoadOptions
 OUTCOMES = ("inserted", "updated", "unchanged", "rejected")
 
 
-def rejection_reason(fact: Fact, options: LoadOptions) -> Column:
+def rejection_reason(fact: Fact, options: LoadOptions, calendar: Calendar) -> Column:
     """The first reason that there is to reject a row; null if it is accepted.
 
     Orders must come with their ``service_level_id``, and other rows with ``<parent>_since``, the
@@ -31,7 +31,7 @@ def rejection_reason(fact: Fact, options: LoadOptions) -> Column:
     reasons = {"missing_value": any_of(f"{name} IS NULL" for name in feed.required)}
     if feed is EVENTS:
         reasons["outside_window"] = ~in_event_window(options.window_days)
-    reasons["outside_calendar"] = any_of(~in_calendar(moment) for moment in feed.dates)
+    reasons["outside_calendar"] = any_of(~calendar.holds(moment) for moment in feed.dates)
     if DIM_SERVICE_LEVEL in fact.dimensions:
         reasons["unknown_service_level"] = F.expr("service_level_id IS NULL")
     unknown = [f"{parent}_since IS NULL" for parent in feed.parents]
@@ -40,13 +40,13 @@ def rejection_reason(fact: Fact, options: LoadOptions) -> Column:
     return first_that_holds(reasons)
 
 
-def judge(rows: DataFrame, fact: Fact, record: Sequence[str], options: LoadOptions) -> DataFrame:
+def judge(rows: DataFrame, fact: Fact, record: Sequence[str], options: LoadOptions, calendar: Calendar) -> DataFrame:
     """The distinct new rows with their ``reason`` and ``outcome``, and ``is_written`` on those to store.
 
     ``record`` are columns that identify a record. A stored row is returned, without an outcome, only
     if it has to be written again.
     """
-    rows = rows.withColumn("reason", F.when(F.expr("NOT is_stored"), rejection_reason(fact, options)))
+    rows = rows.withColumn("reason", F.when(F.expr("NOT is_stored"), rejection_reason(fact, options, calendar)))
     # Rejected rows form partitions of their own, so that they are no version of anything.
     versions = [*record, "reason"]
     if fact.feed.immutable:
@@ -55,6 +55,9 @@ def judge(rows: DataFrame, fact: Fact, record: Sequence[str], options: LoadOptio
     if fact is FACT_PROMISES and options.keep_newest_promise:
         is_stale = f"NOT is_stored AND promise_updated_at < max(promise_updated_at) {over(versions, 'run_date')}"
     rows = _with_history(with_columns(rows, is_stale=is_stale), fact, [*versions, "is_stale"])
+    if options.accept_late_parents:
+        # A row that came before its parent does not make a stored record known any earlier.
+        rows = with_columns(rows, first_run_date="coalesce(stored_first, first_run_date)")
     return _latest_version_stands(rows)
 
 

@@ -128,6 +128,13 @@ def write_folder(folder: Path, rows: Iterable[InputRow]) -> str:
     return str(folder)
 
 
+def spoil(folders: Iterable[str]) -> None:
+    """Deliberately corrupt the files that a test wrote to these folders, so that any job that reads them fails."""
+    for folder in folders:
+        for file in Path(folder).glob("*.parquet"):
+            file.write_bytes(b"spoiled")
+
+
 def values(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples with nulls first."""
     found = (rows.selectExpr(*names) if names else rows).collect()

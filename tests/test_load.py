@@ -2,9 +2,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import duckdb
 import pytest
 
 from lanewise.operators.codes import with_codes_corrected
+from lanewise.plans.catalog import PLANS
+from lanewise.plans.statements import statements
 from lanewise.schema import (
     DIM_CARRIER,
     DIM_CUSTOMER,
@@ -17,12 +20,16 @@ from lanewise.schema import (
     FACT_SHIPMENT_LINES,
     FACT_SHIPMENTS,
     FACTS,
+    FEEDS,
     LOAD_QUARANTINE,
     RUN_AUDIT,
+    SHIPMENTS,
     TABLE_AUDIT,
 )
 from lanewise.sources.records import LoadedRecords, staged
 from lanewise.sources.store import Store
+from lanewise.streaming.loads import event_load_counts
+from lanewise.views import REPORT_VIEWS
 from lanewise.warehouse import repair
 from lanewise.warehouse.integrity import constraint_violations
 from lanewise.warehouse.load import NotSetUp, daily_load, load_drops, replay
@@ -37,6 +44,13 @@ from tests.support import at, bag, day, event, leg, line, order, promise, shipme
 
 MONDAY, TUESDAY, WEDNESDAY = day("2025-01-06"), day("2025-01-07"), day("2025-01-08")
 
+VIEW_STATEMENTS = {
+    view: name
+    for view in REPORT_VIEWS
+    for name in (view.replace("vw_", kind) for kind in ("", "kpi_", "mart_", "dash_"))
+    if name in PLANS
+}
+
 
 def contents(store: Store) -> dict:
     return {table: bag(store.read(table).collect()) for table in (*DIMENSIONS, *FACTS, LOAD_QUARANTINE)}
@@ -59,6 +73,17 @@ def replayed(spark, awkward_dir) -> Store:
     return resumed
 
 
+@pytest.fixture(scope="module")
+def stored_rows(replayed) -> duckdb.DuckDBPyConnection:
+    """The loaded dimensions and facts in DuckDB, under the names of the input tables."""
+    records, tables = LoadedRecords(replayed), duckdb.connect()
+    for table in (*DIMENSIONS, *FEEDS):
+        rows = records.versions(table) if table in FEEDS else records.members(table)
+        rows = rows.join(records.lanes(), DIM_LANE.key) if table is SHIPMENTS else rows
+        tables.register(table.name, rows.toArrow())
+    return tables
+
+
 @pytest.fixture(scope="module")
 def slow() -> SlowWarehouse:
     return SlowWarehouse(awkward_rows())
@@ -86,8 +111,13 @@ def test_screening_foretells_the_quarantine_of_the_load(spark, store, replayed,
         screen_drops(store, records, LoadOptions(strict=True))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_the_loaded_warehouse_keeps_all_constraints(replayed):
-    assert values(constraint_violations(replayed).where("violations > 0")) == []
+    assert values(constraint_violations(replayed), "count(*)", "sum(violations)") == [(58, 0)]
+
+
+def test_the_integrity_plan_makes_the_same_checks_in_fewer_scans(spark, awkward_dir):
+    assert values(PLANS["warehouse_integrity"](spark, awkward_dir), "count(*)", "sum(violations)") == [(58, 0)]
 
 
 @pytest.mark.parametrize("fact", FACTS, ids=str)
@@ -98,6 +128,13 @@ def test_every_id_is_that_of_the_member_or_line_that_the_row_names(replayed, fac
         assert set(values(replayed.read(fact), *link)) <= set(values(replayed.read(target), *link))
 
 
+@pytest.mark.parametrize("view", VIEW_STATEMENTS)
+def test_reports_on_the_star_schema_equal_their_statements_on_its_rows(replayed, stored_rows, view):
+    expected = stored_rows.sql(statements()[VIEW_STATEMENTS[view]])
+    found = REPORT_VIEWS[view](LoadedRecords(replayed)).select(*expected.columns)
+    assert bag(found.collect()) == bag(expected.fetchall())
+
+
 def test_loading_old_drops_again_and_compacting_change_nothing(spark, replayed, awkward_dir):
     before = contents(replayed)
     load_drops(replayed, staged(spark, awkward_dir), DROP_DAYS[1:4])
@@ -105,7 +142,7 @@ def test_loading_old_drops_again_and_compacting_change_nothing(spark, replayed,
     assert contents(replayed) == before
     compact(replayed)
     assert contents(replayed) == before
-    assert len(replayed.paths(FACT_ORDERS)) == 1
+    assert len(replayed.paths(TABLE_AUDIT)) == 1
 
 
 def test_a_replay_with_nothing_left_to_do_commits_nothing(spark, replayed, awkward_dir):
@@ -229,6 +266,16 @@ def test_recovery_takes_late_events_once_and_is_audited(store, drops):
     assert repair.recover_late_events(store).isEmpty()
     assert values(store.read(FACT_EVENTS), "count(DISTINCT event_id)", "count(*)") == [(3, 3)]
     assert values(store.read(RUN_AUDIT).where("job = 'late_event_recovery'"), "reprocess_days") == [(14,), (14,)]
+    load_drops(store, records, [MONDAY], facts=[FACT_EVENTS], job="test")
+    assert values(store.read(LOAD_QUARANTINE), "event_time") == [(at("2024-12-23 11:00"),)]
+    assert values(event_load_counts(store)) == [(MONDAY, 3, 0, 1)]
+
+
+def test_a_recovery_is_audited_even_when_nothing_is_in_quarantine(store, drops):
+    bootstrap(store, drops())
+    assert repair.recover_late_events(store).isEmpty() and repair.recover_orphans(store).isEmpty()
+    runs = values(store.read(RUN_AUDIT), "job", "reprocess_days", "status")
+    assert runs == [("late_event_recovery", 14, "SUCCESS"), ("late_parent_recovery", 3, "SUCCESS")]
 
 
 def test_backfill_adds_missing_milestones_once_and_leaves_real_events(store, drops):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lanewise.operators import dashboards, failures, kpis, marts, timeline
+from lanewise.operators.codes import lane_conflicts
+from lanewise.operators.fulfilment import fill_rates
 from lanewise.operators.status import line_status, shipped_leg_status
 from lanewise.schema import DIM_CARRIER
 from tests.support import at, carrier, day, event, leg, line, order, promise, shipment, values
@@ -97,3 +99,19 @@ def test_a_delivery_that_is_reported_late_restates_its_day(drops):
     reported_late = event(1, "DELIVERED", "2025-01-08 09:00", run_date="2025-01-10")
     restated = timeline.otif_restatement(drops(line(1), promise(1), leg(1, 1), reported_late))
     assert values(restated) == [(day("2025-01-08"), 1, 0, 1, 1)]
+
+
+def test_a_product_that_never_shipped_has_a_fill_rate_of_zero(drops):
+    not_due = promise(4, promised_ship_date="2025-01-07")
+    records = drops(line(1), leg(1, 1), line(2), promise(2), line(3, sku="P2"), promise(3), line(4), not_due)
+    assert values(fill_rates(records).drop("product_category")) == [
+        ("P1", 2, 1, 1, 1, 20, 10, 0.5, 0.5),
+        ("P2", 1, 0, 1, 0, 10, 0, 0.0, 0.0),
+    ]
+
+
+def test_lane_conflicts_show_slight_differences_and_a_distance_that_null_overwrote(drops):
+    sent = {"Erased": ["100.00", None], "Slight": ["100.00", "101.00"], "Agreed": ["5.00", "5.00"]}
+    rows = [shipment(n, dest_city=city, distance_km=km) for city, own in sent.items() for n, km in enumerate(own)]
+    found = values(lane_conflicts(drops(*rows)), "dest_city", "distances", "int(kept_distance_km)", "is_erased")
+    assert found == [("Erased", 2, None, True), ("Slight", 2, 101, False)]

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import sizes
 from lanewise.operators.consolidation import connected_components
+from lanewise.operators.dashboards import drill_down
+from lanewise.operators.rules import RULES
 from lanewise.operators.skew import Salt
 from lanewise.plans.catalog import PLANS
-from lanewise.schema import BIGINT, Table, columns
+from lanewise.schema import BIGINT, FEEDS, Table, columns
 from lanewise.sources.folders import scratch_tables
-from tests.support import bag, values
+from lanewise.sources.records import staged
+from tests.support import bag, day, settings, values
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -85,7 +88,7 @@ def test_salted_totals_and_running_sums_equal_the_plain_ones(skewed):
     assert summed(Salt.measure(skewed, ["key"], ["record"])) == summed(Salt(["key"], ["record"]))
 
 
-def test_history_is_screened_before_its_versions_are_shuffled(spark, store, explain):
+def test_history_is_screened_by_separate_ranges_without_a_shuffle(spark, store, explain):
     table = Table("history", columns(id=BIGINT, value=BIGINT), key=["id"])
     with store.transaction() as changes:
         for value in (1, 2):
@@ -93,11 +96,23 @@ def test_history_is_screened_before_its_versions_are_shuffled(spark, store, expl
     wanted = spark.createDataFrame([(-90_000,), (5,), (6,)], "id long")
     screened = sizes.near(store.read(table), wanted, "id")
     assert screened.count() == 2 * 2**sizes.ID_BLOCK_BITS
-    assert re.search(r"Exchange.*BroadcastHashJoin LeftSemi", explain(screened).split("\n\n")[0], re.DOTALL)
-    assert "GreaterThanOrEqual(id," in explain(screened)
+    assert "BroadcastHashJoin LeftSemi" in explain(screened)
+    assert "Or(And(GreaterThanOrEqual(id," in explain(screened)
     assert values(sizes.matching(store.read(table), wanted)) == [(-90_000, 2), (5, 2), (6, 2)]
 
 
+def test_a_date_drill_down_on_the_stored_extract_opens_only_its_days(spark, awkward_dir, explain):
+    extract = PLANS["mart_order_delivery"](spark, awkward_dir)
+    week = drill_down(extract, between={"promised_date": (day("2025-01-06"), day("2025-01-12"))})
+    assert re.search(r"PartitionFilters: \[[^\]]*promised_date", explain(week))
+
+
+def test_all_rules_together_read_no_feed_more_than_twice(spark, awkward_dir, explain):
+    with settings(spark, {sizes.SMALL_TABLE_SETTING: str(sizes.SMALL_TABLE_BYTES)}):
+        plans = "".join(explain(shared(staged(spark, awkward_dir))) for shared in {rule.shared for rule in RULES})
+    assert len(re.findall(r"\(\d+\) Scan parquet", plans)) == len(FEEDS) + 2
+
+
 def test_too_many_id_blocks_are_not_broadcast(spark, explain, monkeypatch):
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BLOCKS", 3)
     found = sizes.matching(spark.range(100_000), spark.range(0, 200_000, 10_000))

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from lanewise.schema import BIGINT, INT, TEXT, Table, columns
 from lanewise.sources.folders import Folder, scratch_tables, shared_folder
 from lanewise.sources.store import CommitConflict, Store
+from lanewise.warehouse.setup import compact
 from tests.support import values
 
 THINGS = Table("things", columns(thing_id=BIGINT, code=TEXT, size=INT), key=["code"], surrogate="thing_id")
@@ -51,7 +52,7 @@ def test_a_task_that_dies_while_writing_repeats_no_row_and_no_id(spark, store):
         written = changes.append(THINGS, things.mapInArrow(die_at_the_end_of_the_first_attempt, things.schema))
     counts = values(store.read(THINGS), "count(*)", "count(DISTINCT code)", "count(DISTINCT thing_id)")
     assert counts == [(60_000, 60_000, 60_000)]
-    assert written.row_count == 60_000
+    assert values(written, "min(thing_id)", "max(thing_id)") == [(1, 60_000)]
 
 
 def test_a_reader_keeps_its_version_when_the_table_is_replaced(store, rows):
@@ -75,21 +76,21 @@ def test_reopening_finds_the_latest_of_many_commits(spark, store):
         assert Store(spark, store.root).notes == {"number": number}
 
 
-@pytest.mark.parametrize("table", [THINGS, READINGS], ids=str)
-def test_rows_that_are_set_aside_last_only_for_the_transaction(spark, store, rows, table):
-    with store.transaction() as changes:
-        written = changes.append(table, rows(("a", 1), ("b", 2), ("c", None)), where="size = 1")
-        assert (written.row_count, values(written.read(), "code")) == (1, [("a",), ("b",), ("c",)])
-    assert values(store.read(table), "code", "size") == [("a", 1)]
-    assert values(spark.read.parquet(written.path), "code") == [("a",)]
+def test_ids_follow_on_without_gaps_whatever_the_tasks_hold(spark, store):
+    for first in (0, 1000):
+        uneven = spark.range(first, first + 1000, numPartitions=10).where("id % 1000 NOT BETWEEN 50 AND 749")
+        with store.transaction() as changes:
+            changes.upsert(THINGS, uneven.selectExpr("string(id) AS code"))
+    assert values(store.read(THINGS), "thing_id") == [(number,) for number in range(1, 601)]
 
 
 def test_compaction_rewrites_only_scattered_partitions(store, rows):
     with store.transaction() as changes:
         changes.append(READINGS, rows(("a", 1), ("b", 2)))
         changes.append(READINGS, rows(("c", 2)))
-        untouched = changes.paths(READINGS)[0]
-        changes.compact(READINGS)
+    untouched = store.paths(READINGS)[0]
+    compact(store)
+    assert len(store.unused_folders()) == 2
     assert len(store.paths(READINGS)) == 2
     assert untouched in store.paths(READINGS)
     assert values(store.read(READINGS)) == [("a", 1), ("b", 2), ("c", 2)]

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from lanewise.plans.catalog import PLANS
 from lanewise.plans.statements import statements
 from lanewise.schema import EVENTS, FACT_ORDERS, FACT_SHIPMENTS, ORDERS, Feed
+from lanewise.sources import feeds
 from lanewise.sources.feeds import FeedFolder
 from lanewise.sources.records import staged
-from lanewise.sources.store import Store
-from lanewise.streaming import deliveries, events, loads, stalls
-from lanewise.streaming.jobs import read_event_log, run
+from lanewise.sources.store import ID_RANGE_SETTING, Store
+from lanewise.streaming import deliveries, events, jobs, loads, stalls
+from lanewise.streaming.jobs import DropOutOfOrder, read_event_log, run
 from lanewise.warehouse.load import load_drops
 from lanewise.warehouse.setup import bootstrap
 from tests.awkward import awkward_rows
-from tests.support import at, bag, database, event, values, write_file
+from tests.support import at, bag, database, event, leg, line, promise, settings, spoil, values, write_file
 
 
 class Inbox:
@@ -89,8 +93,7 @@ def test_deduplication_passes_each_event_once_and_forgets_old_ones(spark, store,
     ],
     ids=["counts", "first_deliveries", "stalls"],
 )
-def test_a_table_that_follows_the_stream(store, expected, monkeypatch, job, table, statement, in_order):
-    monkeypatch.setattr("lanewise.streaming.jobs.BATCHES_PER_COMPACTION", 2)
+def test_a_table_that_follows_the_stream(store, expected, job, table, statement, in_order):
     Inbox(store, EVENTS, job).deliver_in_thirds(in_order)
     assert bag(store.read(table).collect()) == expected(statement)
 
@@ -126,3 +129,48 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_event(store):
     assert values(store.read(stalls.STALLED_SHIPMENTS)) == [(1, at("2025-01-06 00:00"), None)]
     inbox.deliver(event(1, "AT_HUB", "2025-01-08 00:00", run_date="2025-01-09"))
     assert values(store.read(stalls.STALLED_SHIPMENTS)) == []
+
+
+@pytest.mark.parametrize("name", ["stream_event_dedup", "stream_event_counts", "stream_stalled_shipments"])
+def test_a_shuffled_backlog_of_many_batches_loses_nothing(spark, folder, tmp_path, monkeypatch, name):
+    rows = [row for row in awkward_rows() if row[0] is EVENTS] + [event(1, "AT_HUB", "1970-01-01 00:00")]
+    files = tmp_path / f"{EVENTS}.parquet"
+    files.mkdir()
+    for number in range(5):
+        write_file(files / f"{number}.parquet", EVENTS, rows[number::5])
+    runs = []
+    monkeypatch.setattr(feeds, "MAX_BYTES_PER_BATCH", 9000)
+    monkeypatch.setattr(jobs, "run", lambda writer: runs.append(run(writer)))
+    tables = database(folder(*rows))
+    exact = tables.sql(statements()[name])
+    assert bag(PLANS[name](spark, str(tmp_path)).select(*exact.columns).collect()) == bag(exact.fetchall())
+    assert len(runs) >= 4
+
+
+@pytest.mark.parametrize("job", [events.deduplicate_events, stalls.watch_for_stalls])
+def test_a_drop_that_comes_out_of_turn_fails_the_run(store, job):
+    inbox = Inbox(store, EVENTS, job)
+    inbox.deliver(event(1, "AT_HUB", "2025-01-20 00:00"))
+    inbox.deliver(event(1, "AT_HUB", "2025-01-21 00:00"))
+    with pytest.raises((DropOutOfOrder, StreamingQueryException), match="came after"):
+        inbox.deliver(event(1, "AT_HUB", "2025-01-06 00:00"))
+
+
+@pytest.mark.parametrize("name", ["first_deliveries", "live_otif", "stalls"])
+def test_a_batch_of_one_shipment_neither_reads_nor_rewrites_the_history(spark, store, drops, name):
+    orders = drops(*(row for n in range(64) for row in (line(n), promise(n), leg(n, n))))
+    choices = {
+        "first_deliveries": deliveries.track_first_deliveries,
+        "live_otif": lambda rows, reopened: deliveries.refresh_live_otif(rows, reopened, orders),
+        "stalls": stalls.watch_for_stalls,
+    }
+    inbox = Inbox(store, EVENTS, choices[name])
+    history = [event(n, ["DELIVERED", "AT_HUB"][n % 2], "2025-01-06 09:00") for n in range(60)]
+    with settings(spark, {ID_RANGE_SETTING: "4"}):
+        inbox.deliver(*history, event(62, "AT_HUB", "2025-01-20 09:00"))
+    old = {path for table in store.tables for path in store.paths(table) if re.search("id_range=[012]$", path)}
+    spoil(old)
+    version = store.version
+    inbox.deliver(event(63, "DELIVERED", "2025-01-21 09:00"))
+    assert store.version > version
+    assert old and old < {path for table in store.tables for path in store.paths(table)}
