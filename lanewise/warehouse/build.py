@@ -6,19 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lanewise.operators.kpis import daily_otif
-from lanewise.operators.status import line_status
-from lanewise.schema import DIMENSIONS, FACT_OF
+from lanewise.schema import DIMENSIONS
 from lanewise.session import concurrently
-from lanewise.sources.records import CALENDAR, LoadedRecords, StagedRecords
+from lanewise.sources.records import StagedRecords
 from lanewise.sources.store import Store
+from lanewise.warehouse.headline import advance_otif, current_otif
 from lanewise.warehouse.load import replay
 from lanewise.warehouse.options import DEFAULT_OPTIONS, LoadOptions
-from lanewise.warehouse.refresh import OTIF_FEEDS
 from lanewise.warehouse.setup import bootstrap
 
-DAILY_OTIF = "otif_daily"
-
 
 def build_warehouse(
     store: Store, drops: StagedRecords, options: LoadOptions = DEFAULT_OPTIONS, since: date = date.min
@@ -32,25 +28,21 @@ def build_warehouse(
     with concurrently(store.spark) as start:
         start(drops.fingerprints, since)
         bootstrap(store, drops, [dimension for dimension in DIMENSIONS if store.is_blank(dimension)])
-    replay(store, drops, since, options=options)
-    return _current_otif(store)
+    return _load_and_report(store, drops, options, since)
 
 
-def take_corrections(store: Store, drops: StagedRecords, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def take_corrections(
+    store: Store, drops: StagedRecords, options: LoadOptions = DEFAULT_OPTIONS, since: date = date.min
+) -> DataFrame:
     """Load the drops that have changed, and show each promised day's OTIF lines before and after."""
-    before = _current_otif(store).selectExpr("promised_delivery_date", "otif_lines AS otif_lines_before")
-    replay(store, drops, options=options)
-    after = _current_otif(store).withColumnRenamed("otif_lines", "otif_lines_after")
+    before = current_otif(store).selectExpr("promised_delivery_date", "otif_lines AS otif_lines_before")
+    after = _load_and_report(store, drops, options, since).withColumnRenamed("otif_lines", "otif_lines_after")
     days = after.join(before, "promised_delivery_date", "full").fillna(0)
     return days.select("promised_delivery_date", "order_lines", "otif_lines_before", "otif_lines_after")
 
 
-def _current_otif(store: Store) -> DataFrame:
-    """The stored daily OTIF, worked out anew only if a fact that it rests on has been written since."""
-    with store.transaction() as changes:
-        inputs = [changes.notes[CALENDAR], *(changes.tables[FACT_OF[feed].name].last_write_id for feed in OTIF_FEEDS)]
-        if changes.notes.get(DAILY_OTIF) != [inputs, changes.has(DAILY_OTIF) and changes.paths(DAILY_OTIF)]:
-            records = LoadedRecords(changes)
-            changes.replace(DAILY_OTIF, daily_otif(line_status(records), records.calendar))
-            changes.notes[DAILY_OTIF] = [inputs, changes.paths(DAILY_OTIF)]
-    return store.read(DAILY_OTIF)
+def _load_and_report(store: Store, drops: StagedRecords, options: LoadOptions, since: date) -> DataFrame:
+    before = store.snapshot()
+    if earliest := replay(store, drops, since, options=options):
+        advance_otif(store, before, earliest)
+    return current_otif(store)

@@ -72,12 +72,13 @@ def replay(
     last: date = date.max,
     options: LoadOptions = DEFAULT_OPTIONS,
     drops_per_commit: int = DROPS_PER_COMMIT,
-) -> None:
+) -> date | None:
     """Load the drops from ``first`` to ``last`` that are new, or whose rows have changed since they were loaded.
 
     Late and corrected rows are merged in, and later versions still win. A record that a correction no
     longer mentions stays. A drop that comes out of turn may bring the parents of rows that later drops
-    left in quarantine, so those are tried again before any further drop is loaded.
+    left in quarantine, so those are tried again before any further drop is loaded. Returns the earliest
+    date from which on the facts may have taken rows, or None if there was nothing to do.
     """
 
     def load_all(days: list[date]) -> None:
@@ -89,10 +90,13 @@ def replay(
     latest = max(loaded, default="")
     pending = [day for day, sent in drops.fingerprints(first, last).items() if loaded.get(str(day)) != sent]
     load_all([day for day in pending if str(day) < latest])
-    if RETRY_AFTER in store.notes:
-        with audited_repair(store, "retry_after_reload", options) as (changes, runs):
-            retry_quarantined(changes, runs, options, after=date.fromisoformat(changes.notes.pop(RETRY_AFTER)))
+    retried = [date.fromisoformat(store.notes[RETRY_AFTER])] if RETRY_AFTER in store.notes else []
+    for day in retried:
+        with audited_repair(store, "retry_after_reload", options) as (changes, run):
+            retry_quarantined(changes, run, options, after=day)
+            del changes.notes[RETRY_AFTER]
     load_all([day for day in pending if str(day) >= latest])
+    return min(pending + retried, default=None)
 
 
 def load_drops(

@@ -5,16 +5,17 @@ from decimal import Decimal
 
 import pytest
 
+from lanewise.plans.statements import statements
 from lanewise.schema import DIM_CARRIER, DIM_DATE, DIM_LANE, FACT_SHIPMENTS, LANE_KEY, RUN_AUDIT, SHIPMENTS
 from lanewise.sources.feeds import FeedFolder
 from lanewise.sources.records import staged
-from lanewise.warehouse import dimensions
+from lanewise.warehouse import dimensions, headline
 from lanewise.warehouse.build import build_warehouse
 from lanewise.warehouse.load import replay
 from lanewise.warehouse.setup import bootstrap
 from lanewise.warehouse.staging import land_drops, landed_drops
 from tests.awkward import awkward_rows
-from tests.support import carrier, day, event, leg, line, order, promise, shipment, values
+from tests.support import carrier, database, day, event, leg, line, order, promise, shipment, values
 
 
 def test_seeding_again_commits_nothing(store, drops):
@@ -54,6 +55,15 @@ def test_building_again_loads_only_the_new_drop(store, drops):
     assert values(store.read(RUN_AUDIT), "day(run_date)", "status") == [(6, "SUCCESS"), (7, "SUCCESS")]
 
 
+def test_figures_that_move_with_each_load_equal_those_of_one_build(spark, store, awkward_dir, monkeypatch):
+    records = staged(spark, awkward_dir)
+    build_warehouse(store, records.where("run_date < '2025-01-06' AND run_date != '2025-01-03'"))
+    monkeypatch.delattr(headline, "LoadedRecords")
+    build_warehouse(store, records.where("run_date != '2025-01-03'"))
+    expected = database(awkward_dir).execute(statements()["warehouse_end_to_end"]).fetchall()
+    assert values(build_warehouse(store, records)) == sorted(expected)
+
+
 @pytest.mark.parametrize("origins_per_block", [1, 1000])
 def test_the_lane_network_links_every_warehouse_city_to_every_destination(
     spark, store, awkward_dir, monkeypatch, origins_per_block
