@@ -45,33 +45,33 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     and the size of the largest. Rows without an id and other columns are ignored. An empty table gives
     an empty one.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle has a word at least, and the threshold is above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    least = _checked(width, threshold)
     with scratch_tables(docs.sparkSession) as keep:
-        cleared = keep(unmatchable(texts, width, least))
-        ids = texts.groupBy("doc_id").count().join(cleared, "doc_id", "left")
-        suspects = keep(ids.where("size IS NULL OR count > 1").select("doc_id"))
-        sets = texts.join(beside_texts(suspects), "doc_id", "left_semi")
-        sets = sets.select("doc_id", shingle_set(F.col("text"), width).alias("shingles"))
-        fingerprint = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
-        sets = keep(sets.withColumns({"size": F.size("shingles"), "fingerprint": fingerprint}))
-
-        # Equal sets take part once, so a flood of copies costs no more than one of them.
-        by_set = sets.where("size > 0").groupBy("fingerprint")
-        distinct = keep(by_set.agg(F.min("doc_id").alias("id"), F.any_value("shingles").alias("shingles")))
-        copies = lookup(sets.drop("shingles"), distinct, "fingerprint").select("doc_id", "id").where("doc_id != id")
-        distinct = distinct.select("id", "shingles")
-        roots = _link(keep(_index(distinct, least, keep)), distinct, copies, least, keep)
-
-        sizes = cleared.union(sets.select("doc_id", "size")).groupBy("doc_id").agg(F.max("size").alias("size"))
+        members, sets = _distinct_sets(docs, width, least, keep)
+        copies = members.where("doc_id != id").select("doc_id", "id")
+        roots = _link(keep(_index(sets, least, keep)), sets, copies, least, keep)
+        sizes = members.groupBy("doc_id").agg(F.max("size").alias("size"))
         labelled = sizes.join(roots, F.col("doc_id") == F.col("node"), "left")
         return write_down(
             labelled.selectExpr("doc_id", "bigint(size) AS n_shingles", "coalesce(root, doc_id) AS component_id")
         )
 
 
+def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`jaccard_components`, for those who need more than the groups.
+
+    Returns each ``doc_id`` with the ``id`` of the first document that has the same shingles, and all links
+    between those as ``id`` and the smaller ``other``. Their number grows with the square of a group's size.
+    """
+    least = _checked(width, threshold)
+    with scratch_tables(docs.sparkSession) as keep:
+        members, sets = _distinct_sets(docs, width, least, keep)
+        index = keep(_index(sets, least, keep))
+        met = lookup(index, index.selectExpr("signature", "(id, size, lacking) AS probe"), "signature")
+        links = _verified(met.where("id > probe.id").where(_may_link(least)), sets, least, keep)
+        return write_down(members.select("doc_id", "id").distinct()), write_down(links)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each of the :func:`jaccard_components`: that with the smallest id, unchanged.
 
@@ -125,6 +125,33 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, t
     return found
 
 
+def _checked(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle has a word at least, and the threshold is above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _distinct_sets(docs: DataFrame, width: int, threshold: Fraction, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with its set's ``size`` and ``id``, and the ``shingles`` of the sets that may link.
+
+    Equal sets take part once, under their smallest id, so a flood of copies costs no more than one of them.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    cleared = keep(unmatchable(texts, width, threshold))
+    ids = texts.groupBy("doc_id").count().join(cleared, "doc_id", "left")
+    suspects = keep(ids.where("size IS NULL OR count > 1").select("doc_id"))
+    sets = texts.join(beside_texts(suspects), "doc_id", "left_semi")
+    sets = sets.select("doc_id", shingle_set(F.col("text"), width).alias("shingles"))
+    fingerprint = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
+    sets = keep(sets.withColumns({"size": F.size("shingles"), "fingerprint": fingerprint}))
+
+    by_set = sets.where("size > 0").groupBy("fingerprint")
+    distinct = keep(by_set.agg(F.min("doc_id").alias("id"), F.any_value("shingles").alias("shingles")))
+    named = lookup(sets.drop("shingles"), distinct, "fingerprint", "left")
+    members = named.selectExpr("doc_id", "size", "coalesce(id, doc_id) AS id").union(cleared.select("*", "doc_id"))
+    return keep(members), distinct.select("id", "shingles")
+
+
 def _index(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     """A row for each set and signature. ``rare`` counts the set's rare shingles."""
     postings = sets.select("id", F.explode("shingles").alias("shingle"))
@@ -173,8 +200,9 @@ def _link(index: DataFrame, sets: DataFrame, copies: DataFrame, threshold: Fract
         members = keep(lookup(labelled, divided, "signature").withColumn("is_probe", is_probe))
         probing = members.where("is_probe").selectExpr("signature", "(id, size, lacking, root) AS probe")
         apart = lookup(members, probing, "signature").where("root != probe.root AND (NOT is_probe OR id > probe.id)")
-        links = _verified(apart.where(_may_link(threshold)), sets, threshold, keep)
-        roots = connected_components(roots.union(links), keep)
+        links = keep(_verified(apart.where(_may_link(threshold)), sets, threshold, keep))
+        if not links.isEmpty():
+            roots = connected_components(roots.union(links), keep)
         if most_outside <= probes:
             return roots
         pending, probes = members.where("NOT is_probe"), probes * PROBE_GROWTH

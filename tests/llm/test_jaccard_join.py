@@ -8,7 +8,7 @@ import pytest
 
 from lanewise.llm import jaccard_join
 from lanewise.llm.components import connected_components
-from lanewise.llm.jaccard_join import drop_near_duplicates, jaccard_components, signatures
+from lanewise.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links, signatures
 from lanewise.sources.folders import scratch_tables
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -22,12 +22,14 @@ from tests.llm.corpora import (
 )
 
 
-def brute_force(texts, width, threshold):
+def shingle_sets(texts, width):
     split = [words_of(ascii_lower(text or "")) for text in texts]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, min(len(w), 1)))} for w in split]
+    return [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, min(len(w), 1)))} for w in split]
+
+
+def all_links(sets, threshold):
     pairs = combinations([(number, own) for number, own in enumerate(sets) if own], 2)
-    links = [(a, b) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)]
-    return {(number, len(sets[number]), root) for number, root in smallest_reachable(range(len(sets)), links).items()}
+    return {(b, a) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)}
 
 
 def edited(rng, words, edits, choices):
@@ -38,7 +40,7 @@ def edited(rng, words, edits, choices):
     return words
 
 
-def test_components_equal_those_of_all_pairs(spark, rng, monkeypatch):
+def test_components_and_links_equal_those_of_all_pairs(spark, rng, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FIRST_PROBES", 16)
     few, texts = made_up_words(rng, 4), [*ODD_TEXTS, *ODD_TEXTS]
     for length in [4, 12, 31, 66, 130]:
@@ -50,7 +52,16 @@ def test_components_equal_those_of_all_pairs(spark, rng, monkeypatch):
     very_long = made_up_words(rng, 20_000)
     texts += [" ".join(very_long), "\n".join(very_long[:-1900]).upper(), " ".join(very_long[2100:])]
     rng.shuffle(texts)
-    assert set(jaccard_components(corpus(spark, texts), 3, 0.9).collect()) == brute_force(texts, 3, Fraction(9, 10))
+    sets = shingle_sets(texts, 3)
+    expected = all_links(sets, Fraction(9, 10))
+    roots = smallest_reachable(range(len(sets)), expected)
+    grouped = jaccard_components(corpus(spark, texts), 3, 0.9)
+    assert set(grouped.collect()) == {(number, len(sets[number]), root) for number, root in roots.items()}
+
+    members, links = jaccard_links(corpus(spark, texts), 3, 0.9)
+    firsts = dict(members.collect())
+    assert firsts == {number: sets.index(own) if own else number for number, own in enumerate(sets)}
+    assert set(links.collect()) == {link for link in expected if all(firsts[number] == number for number in link)}
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
