@@ -88,7 +88,7 @@ def rule_votes(counts: Column) -> dict[str, Column]:
         "symbols": vote(no=share(counts.n_symbols, words) > 0.1),
         "capitals": vote(no=share(counts.n_capitals, characters) > 0.3),
         "word_length": vote(no=~word_length.between(3, 10)),
-        "repeated_phrases": vote(yes=repeated <= 0.15, no=repeated > 0.3),
+        "repeated_phrases": vote(no=repeated > 0.3),
         "repeated_lines": vote(no=share(counts.n_dup_lines, lines) > 0.3),
         "vocabulary": vote(no=variety < 3),
         "sentences": vote(no=share(counts.n_sentence_lines, lines) < 0.2),
