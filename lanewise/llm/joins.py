@@ -15,7 +15,7 @@ ROW_KEY = ["doc_id", "checksum"]
 
 
 def row_key() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("checksum")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("checksum")]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
