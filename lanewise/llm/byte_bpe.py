@@ -10,33 +10,28 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.joins import with_fields
 from lanewise.llm.texts import as_lists, chunks, cut_up, laid_out, offsets_of, partitionwise
-
-# The words that are merged apart from each other: contractions, letters, numbers, other signs, and spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The bytes with which a white-space character can begin in UTF-8.
-SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+from lanewise.llm.word_split import character_kinds, word_offsets
 
 # A vocabulary is broadcast, so its file may be no larger than this.
 MAX_VOCABULARY_BYTES = 32 * 2**20
 
 # What a task works on at once, and how many encoded words it remembers.
-BYTES_PER_MERGE = 2**17
+BYTES_PER_MERGE = 2**18
 TOKENS_PER_DECODE = 2**18
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 # The query takes a step for each merge of its longest word. Longer words than this are merged with a heap.
 LONGEST_QUERIED_WORD = 256
@@ -113,25 +108,17 @@ class Codec:
         self._vocabulary, self._database = vocabulary, database
         database.from_arrow(vocabulary.merges).create("merges")
         database.from_arrow(vocabulary.spellings).create("spellings")
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._kinds = character_kinds()
         self._known: dict[bytes, bytes] = {}
         self._pair_ranks: dict[tuple[int, int], int] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets.
-
-        The pattern always splits before a space that something other than white space follows. Texts are
-        cut there by array operations, so that the pattern itself runs only over pieces not seen before.
-        """
+        """The ids of all texts end to end, and their offsets."""
         data, offsets = laid_out(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        begins[spaces[~np.isin(data[spaces + 1], list(SPACE_LEADS))]] = True
-        begins[offsets] = True
-        cuts = np.flatnonzero(begins)
-        pieces = cut_up(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_pylist()), pa.large_binary())
-        packed, ends = laid_out(encoded.take(pieces.indices))
+        cuts = word_offsets(data, offsets, self._kinds)
+        words = cut_up(data, cuts).dictionary_encode()
+        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        packed, ends = laid_out(encoded.take(words.indices))
         return packed.view(ID), ends[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -147,21 +134,20 @@ class Codec:
                 parts[text].append(spelling.encode("latin-1") if is_known else None)
         return pa.array([None if None in own else b"".join(own) for own in parts], pa.binary())
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        if len(self._known) > REMEMBERED_WORDS:
+            # Common words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        unknown = (piece for piece in pieces if piece not in known)
-        split = {piece: [word.encode() for word in self._split(piece.decode())] for piece in unknown}
-        new = {word for words in split.values() for word in words if word not in known}
-        short = pa.array([word for word in new if len(word) <= LONGEST_QUERIED_WORD], pa.large_binary())
-        for chunk in chunks(short, BYTES_PER_MERGE):
-            known.update(zip(short[chunk].to_pylist(), self._merge(short[chunk]), strict=True))
+        new = [word for word in words if word not in known]
+        short = [word for word in new if len(word) <= LONGEST_QUERIED_WORD]
+        queried = pa.array(short, pa.large_binary())
+        for chunk in chunks(queried, BYTES_PER_MERGE):
+            known.update(zip(short[chunk], self._merge(queried[chunk]), strict=True))
         known.update({word: self._merge_long(word) for word in new if len(word) > LONGEST_QUERIED_WORD})
-        known.update({piece: b"".join(map(known.get, words)) for piece, words in split.items()})
-        return [known[piece] for piece in pieces]
+        return list(map(known.get, words))
 
-    def _merge(self, words: pa.Array) -> list[bytes]:
+    def _merge(self, words: pa.Array) -> Sequence[bytes]:
         data, offsets = laid_out(words)
         owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
         ids = self._vocabulary.byte_ids[data]
@@ -171,7 +157,7 @@ class Codec:
         self._database.register("letters", pa.table({"word": owners, "start": starts, "id": ids, "next_id": following}))
         merged = self._database.execute(MERGE_WORDS_SQL).fetchnumpy()
         ends = offsets_of(np.bincount(merged["word"])) * ID.itemsize
-        return cut_up(merged["id"].astype(ID).view(np.uint8), ends).to_pylist()
+        return cut_up(merged["id"].astype(ID).view(np.uint8), ends).to_numpy(zero_copy_only=False)
 
     def _merge_long(self, word: bytes) -> bytes:
         """The same contractions in the same order as the query makes, in n log n steps instead of n squared."""

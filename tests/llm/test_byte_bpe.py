@@ -9,9 +9,10 @@ import pytest
 import tiktoken
 
 from lanewise.llm import byte_bpe
-from lanewise.llm.byte_bpe import SPLIT_PATTERN, Codec, Vocabulary, decode_tokens, encode_and_decode, encode_texts
+from lanewise.llm.byte_bpe import Codec, Vocabulary, decode_tokens, encode_and_decode, encode_texts
 from lanewise.llm.texts import as_lists
-from tests.llm.corpora import ODD_TEXTS, corpus, documents, prose, with_clashing_columns
+from lanewise.llm.word_split import SPLIT_PATTERN
+from tests.llm.corpora import ODD_TEXTS, corpus, documents, made_up_words, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +33,14 @@ def test_ids_equal_the_library_s_on_awkward_texts(rng, vocabulary, library_ids,
     monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 100)
     monkeypatch.setattr(byte_bpe, "TOKENS_PER_DECODE", 10_000)
     parts = [*"  \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u200b\x00'.-1²é中🙂\u0301"]
-    parts += ["'s", "'ll", "the", "<|endoftext|>"]
+    parts += ["'s", "'ll", "'r", "e", "l", "the", "<|endoftext|>"]
     mixed = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
     runs = [piece * count for piece in ["a", "ab", "=", " ", "\n", "0", "中"] for count in [85, 255, 256, 257, 3001]]
+    runs.append("".join(made_up_words(rng, 3000)))
     any_characters = ["".join(chr(rng.randrange(0xD800)) for _ in range(8)) for _ in range(2000)]
     with duckdb.connect() as database:
         codec = Codec(vocabulary, database)
-        for texts in [ODD_TEXTS, mixed, runs, any_characters, [None], [prose(rng, 3000).replace(" ", "")]]:
+        for texts in [ODD_TEXTS, mixed, runs, any_characters, [None], ["'", "s", " ", "l"]]:
             ids, offsets = codec.encode(pa.array(texts, pa.string()))
             assert as_lists(ids, offsets).to_pylist() == list(map(library_ids, texts))
             assert codec.decode(ids, offsets).to_pylist() == [(text or "").encode() for text in texts]
