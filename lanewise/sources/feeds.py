@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.schema import Table
-from lanewise.sources.folders import Folder, scratch_folder
+from lanewise.sources.folders import Folder
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -63,28 +63,10 @@ class FeedFolder:
             name = f"{{{name}}}"
         return reader.load(f"{self.path}/{name}")
 
-    def backlog(self, feed: Table) -> Iterator[DataFrame]:
-        """The same stream of a feed again and again, each time with more of its drops, in run-date order.
-
-        A file stream goes by the age of the files, and in a backlog that says nothing about their drops.
-        So the rows are sorted into a folder per date first, which also folds exact copies. The stream is
-        then shown as many whole dates as make one batch, or a single date that makes several. Let a job
-        catch up before asking for the next stream.
-        """
-        with scratch_folder(self.spark) as path:
-            rows = self.read(feed).distinct().hint("rebalance", "run_date")
-            rows.write.parquet(f"{path}/sorted", partitionBy="run_date")
-            work, arrived = Folder(self.spark, path), FeedFolder(self.spark, path)
-            dates = [name for name in Folder(self.spark, f"{path}/sorted").names() if name.startswith("run_date=")]
-            shown = 0
-            for name in dates:
-                size = work.size(f"sorted/{name}")
-                if shown and shown + size > MAX_BYTES_PER_BATCH:
-                    yield arrived.stream(feed)
-                    shown = 0
-                work.move(f"sorted/{name}", f"{arrived._file_name(feed)}/{name}")
-                shown += size
-            yield arrived.stream(feed) if dates else self.stream(feed)
+    def sort_by_drop(self, feed: Table, path: str) -> None:
+        """Copy a feed to a new folder for :func:`arrivals`, with a sub-folder per run date and without exact copies."""
+        rows = self.read(feed).distinct().hint("rebalance", "run_date")
+        rows.write.parquet(f"{path}/waiting", partitionBy="run_date")
 
     def check_columns(self, table: Table) -> None:
         """Raise if the files lack a declared column, which :meth:`read` would fill with nulls.
@@ -96,3 +78,21 @@ class FeedFolder:
         missing = [name for name in expected if name not in found]
         if missing:
             raise InvalidFeed(f"{table} lacks the columns {', '.join(missing)}")
+
+
+def arrivals(spark: SparkSession, path: str, feed: Table) -> Iterator[DataFrame]:
+    """The same stream again and again, each time with more drops of :meth:`FeedFolder.sort_by_drop`, in order.
+
+    The stream is shown as many whole dates as make one batch, or a single date that makes several. Let a
+    job catch up before asking for the next stream. After a stop, this begins with the dates shown so far.
+    """
+    work, name = Folder(spark, path), f"{feed}.parquet"
+    inbox, shown = FeedFolder(spark, path), MAX_BYTES_PER_BATCH if work.has(name) else 0
+    for day in (child for child in Folder(spark, f"{path}/waiting").names() if child.startswith("run_date=")):
+        size = work.size(f"waiting/{day}")
+        if shown and shown + size > MAX_BYTES_PER_BATCH:
+            yield inbox.stream(feed)
+            shown = 0
+        work.move(f"waiting/{day}", f"{name}/{day}")
+        shown += size
+    yield inbox.stream(feed)

@@ -199,16 +199,15 @@ class Transaction(Tables):
         """
         if isinstance(table, str):
             self.tables[table] = self._declared(Table(table, rows.schema, partition=partition))
-        return self.overwrite(table, None, rows, is_prepared=False)
+        self.clear(table)
+        return self.append(table, self._by_partition(table, rows))
 
-    def overwrite(
-        self, table: Table | str, partitions: Collection[object] | None, rows: DataFrame, is_prepared: bool = True
-    ) -> DataFrame:
-        """Put rows in place of some partitions, or of all. They are gathered into few files of even size."""
+    def overwrite(self, table: Table | str, partitions: Collection[object] | None, rows: DataFrame) -> DataFrame:
+        """Put rows that have their ids in place of some partitions, or of all, in few files of even size."""
+        if not self._stored(table).partition and not self.is_blank(table):
+            rows = rows.hint("rebalance")
         self.clear(table, partitions)
-        if value := self._stored(table).partition_value:
-            rows = rows.withColumn("destination", F.expr(value)).hint("rebalance", "destination")
-        return self.append(table, rows, is_prepared)
+        return self.append(table, self._by_partition(table, rows), is_prepared=True)
 
     def upsert(self, table: Table, rows: DataFrame, is_prepared: bool = False) -> DataFrame:
         """Store rows, one per key, in place of any with the same key. They are returned, until the transaction ends."""
@@ -220,7 +219,7 @@ class Transaction(Tables):
         touched = self.partitions_of(table, rows) if stored.partition else None
         if touched or not (stored.partition or rows.isEmpty()):
             others = self.read(table, touched).join(rows.select(*stored.key), stored.key, "left_anti")
-            self.overwrite(table, touched, others.unionByName(conform(rows, stored.row_type)).hint("rebalance"))
+            self.overwrite(table, touched, others.unionByName(conform(rows, stored.row_type)))
         return rows
 
     def clear(self, table: Table | str, partitions: Collection[object] | None = None) -> None:
@@ -229,6 +228,11 @@ class Transaction(Tables):
         cleared = set(stored.folders if partitions is None else stored.folders_of(partitions))
         self._update(table, folders=[folder for folder in stored.folders if folder not in cleared])
 
+    def _by_partition(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, so that not every task writes a file for it. A large one is split evenly."""
+        value = self._stored(table).partition_value
+        return rows.withColumn("destination", F.expr(value)).hint("rebalance", "destination") if value else rows
+
     def _update(self, table: Table | str, **changes: object) -> None:
         self.tables[str(table)] = dataclasses.replace(self._stored(table), **changes)
 

@@ -6,13 +6,14 @@ to start. Its checkpoint lies in the store, so starting it again resumes where i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.schema import EVENTS, Feed
-from lanewise.sources.feeds import FeedFolder
+from lanewise.sources.feeds import FeedFolder, arrivals
 from lanewise.sources.store import Store, Transaction
 
 # A running job's progress is checked this often.
@@ -69,8 +70,17 @@ def run(writer: DataStreamWriter, every: str | None = None) -> None:
 
 
 def catch_up(job: Callable[[DataFrame, Store], DataStreamWriter], files: FeedFolder, feed: Feed, store: Store) -> None:
-    """Run a new job that needs its drops in order over a backlog whose rows lie in any order."""
-    for stream in files.backlog(feed):
+    """Run, or resume, a job that needs its drops in order over a backlog whose rows lie in any order.
+
+    A file stream goes by the age of the files, and in a backlog that says nothing about their drops. So
+    the backlog is first landed in the store by run date, as it stands at the first call.
+    """
+    note = f"backlog_of_{job.__name__}"
+    with store.transaction() as changes:
+        if note not in changes.notes:
+            changes.notes[note] = f"_backlogs/{uuid.uuid4().hex}"
+            files.sort_by_drop(feed, f"{store.root}/{changes.notes[note]}")
+    for stream in arrivals(store.spark, f"{store.root}/{store.notes[note]}", feed):
         run(job(stream, store))
 
 

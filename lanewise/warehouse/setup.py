@@ -96,4 +96,4 @@ def compact(store: Store) -> None:
             writes = Counter(folder.partition("/")[2].partition("=")[2] for folder in stored.folders)
             if scattered := [partition for partition, count in writes.items() if count > 1]:
                 partitions = scattered if stored.partition else None
-                start(changes.overwrite, name, partitions, changes.read(name, partitions).hint("rebalance"))
+                start(changes.overwrite, name, partitions, changes.read(name, partitions))
