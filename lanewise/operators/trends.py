@@ -56,7 +56,8 @@ def open_backlog(records: Records) -> DataFrame:
             closed_on, -1, -units, if(due_on < closed_on, -1, 0)
         ) AS (day, lines, units, overdue)"""
     ).where(f"day <= DATE '{records.calendar.last}'")
-    reported = days_spanned(records.versions(ORDER_LINES), "day").selectExpr("day", "true AS is_reported")
+    spanned = days_spanned(records.versions(ORDER_LINES), "day", records.calendar)
+    reported = spanned.selectExpr("day", "true AS is_reported")
     per_day = aggregate(
         stack([movements, reported]),
         [F.expr(f"greatest(day, DATE '{records.calendar.first}') AS calendar_date")],
