@@ -2,9 +2,9 @@
 
 NN-descent (Dong, Charikar and Li 2011) keeps a list of the nearest vectors found so far for each one. A
 neighbour's neighbour is likely a neighbour, so each sweep compares the vectors that share a neighbour,
-and improves the lists. A list that is full of links may hide more, and is doubled. The search is
-approximate, so its recall is then measured against brute force, and it goes on until that is high enough.
-Every link that is reported has been computed.
+and improves the lists. A list that is full of links may hide more, and is doubled. Where even the longest
+is full, :mod:`lanewise.llm.dense_regions` counts the links instead. The search is approximate, so its recall
+is then measured against brute force, and it goes on until that is high enough. No link is ever wrong.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
+from lanewise.llm.dense_regions import TILE, links_within, tiles
 from lanewise.llm.joins import lookup
 from lanewise.llm.texts import runs, whole_groups
-from lanewise.llm.vectors import EDGES, Edges, Vectors, edge_batches
+from lanewise.llm.vectors import EDGES, Edges, Vectors, cell_sides, edge_batches
+from lanewise.operators.frames import stack
 from lanewise.sources.folders import Keep, scratch_tables, write_down
 
 # Lists are seeded from several orders of the vectors by their sides of random hyperplanes. Each vector
@@ -30,9 +32,6 @@ SEED_REACH = 256
 SEED_MISS_RATE = 0.01
 HYPERPLANES = 62
 
-# An enlarged neighbourhood is compared in tiles of about this many vectors a side.
-TILE = 512
-
 # The audit's vectors are broadcast, so they may hold no more numbers than this.
 MAX_AUDIT_NUMBERS = 2**22
 MAX_ATTEMPTS = 8
@@ -44,15 +43,20 @@ class LowRecall(RuntimeError):
 
 @dataclass(frozen=True)
 class Descent:
-    """The settings of a search. ``audited`` vectors, chosen by a hash, are compared with all to measure recall."""
+    """The settings of a search.
+
+    A list holds ``neighbours`` at first and up to ``max_neighbours`` when enlarged. To measure recall,
+    ``audited`` vectors are chosen by a hash and compared with all.
+    """
 
     threshold: float = 0.95
     neighbours: int = 8
+    max_neighbours: int = 64
     min_recall: float = 0.97
     audited: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.neighbours < 2:
+        if not 0 < self.threshold <= 1 or not 2 <= self.neighbours <= self.max_neighbours:
             raise ValueError("the threshold is above 0 and at most 1, and a list holds two neighbours at least")
 
 
@@ -60,8 +64,7 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
     """Each ``vec_id`` with its ``n_links``, ``component_id`` and ``kept``, and the audited recall.
 
     Two vectors link if the cosine of their ``embedding`` reaches the threshold. A component goes by its
-    smallest id, and that vector is kept. Equal vectors are searched once, however many there are; links
-    between different ones are held one by one.
+    smallest id, and that vector is kept. Equal vectors are searched once, however many there are.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and vectors of
     different dimensions do not link. Rows that share an id count as the least of their usable vectors.
@@ -75,47 +78,45 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
         rows = keep(by_id.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("key", fingerprint))
         totals = F.min("vec_id").alias("id"), F.any_value("embedding").alias("embedding"), F.count("*").alias("copies")
         points = keep(rows.dropna().groupBy("key").agg(*totals))
-        links, recall = find_links(points.select("id", "embedding"), descent, keep)
-        roots = connected_components(links.where("id > neighbour").select("id", "neighbour"), keep)
-
-        copied = keep(points.where("copies > 1").selectExpr("id AS neighbour", "copies"))
-        weighed = lookup(links, copied, "neighbour", "left")
-        degrees = weighed.groupBy("id").agg(F.expr("sum(coalesce(copies, 1)) AS others"))
+        links, degrees, recall = find_links(points.drop("key"), descent, keep)
+        roots = connected_components(links.select("id", "neighbour"), keep)
         known = points.join(degrees, "id", "left").join(roots.toDF("id", "root"), "id", "left")
-        known = keep(known.selectExpr("key", "copies - 1 + coalesce(others, 0) AS n", "coalesce(root, id) AS root"))
+        known = keep(known.selectExpr("key", "copies - 1 + coalesce(links, 0) AS n", "coalesce(root, id) AS root"))
         linked = lookup(rows, known, "key").select("vec_id", "n", "root")
         result = linked.union(rows.where("key IS NULL").selectExpr("vec_id", "0L", "vec_id"))
         result = result.toDF("vec_id", "n_links", "component_id").selectExpr("*", "vec_id = component_id AS kept")
         return write_down(result), recall
 
 
-def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, float]:
-    """The links among a written table of usable vectors, as ``id``, ``neighbour`` and ``cosine`` both ways.
+def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, DataFrame, float]:
+    """Search a written table of usable vectors. Returns the listed links, each id's number of all, and the recall.
 
     The short lists are swept until that gives next to no further vector its first link. The enlarged
     ones are swept until no link is new.
     """
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    graph = points.sparkSession.createDataFrame([], EDGES)
+    graph = points.selectExpr("id", "id AS neighbour", "1D AS cosine").limit(0)
     if not count:
-        return graph, 1.0
+        return graph, graph.selectExpr("id", "0L AS links"), 1.0
     is_link = F.col("cosine") >= descent.threshold
+    progress = ["count_if(rank = 1)", "count_if(is_new)", "count_if(is_full)"]
     for attempt in range(MAX_ATTEMPTS):
         found, linked_before = _seeds(points, count, descent, attempt), -1
         while True:
             graph = keep(_merged(graph, found, descent))
-            linked, new = graph.where(is_link).agg(F.count_if(F.col("rank") == 1), F.count_if("is_new")).first()
+            links = graph.where(is_link)
+            linked, new, full = links.selectExpr(*progress).first()
             is_spreading, linked_before = linked > 1.001 * linked_before, linked
             if not (new or is_spreading):
                 break
-            near = _near_neighbourhoods(graph if is_spreading else graph.where(is_link), descent)
-            found = _compare(near.union(_wide_neighbourhoods(graph.where(is_link), keep)), points, descent)
-        links = graph.where(is_link).select("id", "neighbour", "cosine")
+            near = _near_neighbourhoods(graph if is_spreading else links, descent)
+            found = _compare(near.union(_wide_neighbourhoods(links, keep)), points, descent)
+        degrees = keep(_degrees(links, points, descent.threshold, full > 0, keep))
         shuffled = points.orderBy(F.xxhash64("id", F.lit(attempt)))
         audited = shuffled.limit(max(min(descent.audited, MAX_AUDIT_NUMBERS // dimension), 1))
-        recall = _recall(links, points, audited, descent.threshold)
+        recall = _recall(degrees, points, audited, descent.threshold)
         if recall >= descent.min_recall:
-            return links, recall
+            return links, degrees, recall
     raise LowRecall(f"the recall is {recall:.3f} after {MAX_ATTEMPTS} attempts")
 
 
@@ -141,9 +142,10 @@ def _seeds(points: DataFrame, count: int, descent: Descent, attempt: int) -> Dat
                 for start in range(run.start, run.stop, SEED_REACH):
                     own = slice(start, min(start + SEED_REACH, run.stop))
                     nearby = slice(max(start - SEED_REACH, run.start), min(own.stop + SEED_REACH, run.stop))
-                    yield vectors.block(own).nearest(vectors.block(nearby), wanted)
+                    yield vectors.block(own).nearest(vectors.block(nearby), threshold, wanted, wanted)
 
-    placed = points.mapInArrow(place, f"id long, embedding {dict(points.dtypes)['embedding']}, order long, sides long")
+    schema = f"id long, embedding {dict(points.dtypes)['embedding']}, order long, sides long"
+    placed = points.select("id", "embedding").mapInArrow(place, schema)
     ordered = placed.orderBy("order", F.size("embedding"), "sides", F.xxhash64("id", "order"))
     return ordered.mapInArrow(lambda batches: edge_batches(meet(batches), threshold), EDGES)
 
@@ -151,21 +153,25 @@ def _seeds(points: DataFrame, count: int, descent: Descent, attempt: int) -> Dat
 def _merged(graph: DataFrame, found: DataFrame, descent: Descent) -> DataFrame:
     """Each vector's list with the edges found, as rows. Its length is doubled until links no longer fill it.
 
-    An enlarged list gets a ``hub``: the smallest id among the vector and those that it links with.
+    An enlarged list gets a ``hub``: the smallest id among the vector and those that it links with. One that
+    ``is_full`` at the greatest length keeps a random choice of links, and nothing in it counts as new.
     """
     edges = graph.selectExpr("id", "neighbour", "cosine", "false AS is_new").union(found.selectExpr("*", "true"))
     edges = edges.repartition("id").groupBy("id", "neighbour")
     edges = edges.agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
-    own = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
-    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     partner = F.when(F.col("cosine") >= descent.threshold, F.col("neighbour"))
-    ranked = edges.withColumns(
+    nearness = F.least("cosine", F.lit(descent.threshold))
+    own = Window.partitionBy("id").orderBy(F.desc("nearness"), "lot")
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = edges.withColumns({"nearness": nearness, "lot": F.xxhash64("id", "neighbour")}).withColumns(
         {"rank": F.row_number().over(own), "links": F.count(partner).over(whole), "hub": F.min(partner).over(whole)}
     )
-    is_saturated = F.col("links") >= descent.neighbours
+    is_saturated, is_full = F.col("links") >= descent.neighbours, F.col("links") >= descent.max_neighbours
     doublings = F.when(is_saturated, F.floor(F.log2(F.col("links") / descent.neighbours)) + 1).otherwise(0)
-    listed = ranked.where(F.col("rank") <= descent.neighbours * F.pow(2, doublings))
-    return listed.withColumn("hub", F.when(is_saturated, F.least("id", "hub"))).drop("links")
+    length = F.least(descent.neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours))
+    hub = F.when(is_saturated & ~is_full, F.least("id", "hub"))
+    listed = ranked.where(F.col("rank") <= length).drop("nearness", "lot")
+    return listed.withColumns({"hub": hub, "is_new": F.col("is_new") & ~is_full, "is_full": is_full}).drop("links")
 
 
 def _near_neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -178,42 +184,47 @@ def _near_neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _wide_neighbourhoods(links: DataFrame, keep: Keep) -> DataFrame:
-    """Cells for the enlarged lists. Those of one hub overlap heavily, so they are joined and compared once.
-
-    The joint list is dealt into blocks. A cell is one block with itself (``side`` 0) or two (sides 1 and 2).
-    """
-    listed = links.dropna(subset="hub").groupBy("hub", F.col("neighbour").alias("member"))
-    members = keep(listed.agg(F.max("is_new").alias("is_new")))
-    hubs = members.groupBy("hub").agg(F.ceil(F.count("*") / TILE).alias("blocks"), F.max("is_new").alias("is_active"))
-    dealt = lookup(members, keep(hubs.where("is_active")), "hub").selectExpr(
-        "hub", "member", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    side = "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END"
-    return dealt.selectExpr("xxhash64(hub, least(own, other), greatest(own, other))", "member", "true", side)
+    """Cells for the enlarged lists. Those of one hub overlap heavily, so they are joined and compared once."""
+    listed = links.dropna(subset="hub").groupBy(F.col("hub").alias("group"), F.col("neighbour").alias("id"))
+    return tiles(keep(listed.agg(F.max("is_new").alias("asks"))), keep).select("cell", "id", "asks", "side")
 
 
 def _compare(cells: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """The join of neighbours' neighbours: in each cell with a new member, all links and each one's best edge."""
+    """The join of neighbours' neighbours: in each cell with a new member, each one's links or best edge."""
     threshold = descent.threshold
 
     def in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Edges]:
         for batch, groups in whole_groups(batches, "cell"):
-            vectors, sides = Vectors(batch), batch["side"].to_numpy()
-            is_new = batch["is_new"].to_numpy(zero_copy_only=False)
-            for cell in (cell for cell in groups if is_new[cell].any()):
-                second = cell.start + np.searchsorted(sides[cell], 2)
-                if sides[cell.start] == 0:
-                    members = vectors.block(cell)
-                    yield members.nearest(members, 1, threshold)
-                elif cell.start < second < cell.stop:
-                    one, other = vectors.block(slice(cell.start, second)), vectors.block(slice(second, cell.stop))
-                    yield one.nearest(other, 1, threshold)
+            vectors, is_new = Vectors(batch), batch["is_new"].to_numpy(zero_copy_only=False)
+            for asking, asked in cell_sides(batch["side"].to_numpy(), (cell for cell in groups if is_new[cell].any())):
+                one = vectors.block(asking)
+                other = one if asked == asking else vectors.block(asked)
+                yield one.nearest(other, threshold, 1, descent.max_neighbours)
 
     gathered = lookup(cells, points, "id").repartition("cell").sortWithinPartitions("cell", "side", "id")
     return gathered.mapInArrow(lambda batches: edge_batches(in_cells(batches), threshold), EDGES)
 
 
-def _recall(links: DataFrame, points: DataFrame, audited: DataFrame, threshold: float) -> float:
+def _degrees(links: DataFrame, points: DataFrame, threshold: float, has_full_lists: bool, keep: Keep) -> DataFrame:
+    """Each id's number of ``links`` to other vectors and their copies.
+
+    Vectors with full lists, and those that link with them, form regions. Links within one are counted
+    there, and all others are in the lists.
+    """
+    parts = []
+    if has_full_lists:
+        full = keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
+        crowded = links.where("is_full").unionByName(lookup(links.where("NOT is_full"), full, "neighbour"))
+        stars = connected_components(crowded.select("id", "neighbour"), keep)
+        regions = keep(stars.union(stars.select("root", "root").distinct()).toDF("id", "group"))
+        ends = lookup(lookup(links, regions, "id", "left"), regions.toDF("neighbour", "other"), "neighbour", "left")
+        links = ends.where("(group = other) IS NOT TRUE")
+        parts.append(links_within(regions, points, threshold, keep))
+    parts.append(lookup(links, points.selectExpr("id AS neighbour", "copies AS links"), "neighbour"))
+    return stack(part.select("id", "links") for part in parts).groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def _recall(degrees: DataFrame, points: DataFrame, audited: DataFrame, threshold: float) -> float:
     """The share of its true links that was found, averaged over the audited vectors that have any.
 
     Each vector counts alike, so the many links of a large group cannot hide that lone pairs were missed.
@@ -223,12 +234,12 @@ def _recall(links: DataFrame, points: DataFrame, audited: DataFrame, threshold:
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = list(Vectors(shared.value).blocks(TILE))
         counts = np.zeros(len(shared.value), np.int64)
-        for _, block in (block for batch in batches for block in Vectors(batch).blocks(TILE)):
-            for rows, asked in questions:
-                if asked.units.shape[1] == block.units.shape[1]:
-                    counts[rows] += (asked.cosines(block) >= threshold).sum(axis=1)
+        for batch in batches:
+            for own, block in Vectors(batch).blocks(TILE):
+                for rows, asked in questions:
+                    if asked.units.shape[1] == block.units.shape[1]:
+                        counts[rows] += (asked.cosines(block) >= threshold) @ batch["copies"].to_numpy()[own]
         yield pa.record_batch({"id": shared.value["id"], "exact": counts}).filter(counts > 0)
 
     exact = points.mapInArrow(count_links, "id long, exact long").groupBy("id").agg(F.sum("exact").alias("exact"))
-    compared = exact.join(links.groupBy("id").count(), "id", "left")
-    return compared.selectExpr("coalesce(avg(coalesce(count, 0) / exact), 1D)").first()[0]
+    return exact.join(degrees, "id", "left").selectExpr("coalesce(avg(coalesce(links, 0) / exact), 1D)").first()[0]

@@ -28,12 +28,20 @@ class Block:
         """Of each row with each of the other's. That of a vector with itself is put below all."""
         return np.where(self.ids[:, None] == other.ids, -np.inf, self.units @ other.units.T)
 
-    def nearest(self, other: Block, count: int, or_above: float = np.inf) -> Edges:
-        """Edges from each row to its ``count`` nearest of the other's, and to all from the cosine ``or_above`` on."""
+    def nearest(self, other: Block, threshold: float, least: int, most: int) -> Edges:
+        """Edges from each row to up to ``most`` that it links with, filled up to ``least`` with the next nearest.
+
+        Where there are more links, they are drawn at random. The nearest would all lie in the tightest
+        part of a crowd, and never lead to the rest of it.
+        """
         cosines = self.cosines(other)
-        chosen = cosines >= or_above
-        best = np.argpartition(-cosines, min(count, len(other.ids)) - 1, axis=1)[:, :count]
-        chosen[np.arange(len(best))[:, None], best] = True
+        chosen, rows = cosines >= threshold, np.arange(len(self.ids))[:, None]
+        is_crowded = chosen.sum(axis=1, keepdims=True) > most
+        if is_crowded.any():
+            lots = np.where(chosen, np.random.default_rng(0).random(chosen.shape), 1)
+            chosen &= lots < np.partition(lots, most, axis=1)[:, [most]]
+        best = np.argpartition(-cosines, min(least, len(other.ids)) - 1, axis=1)[:, :least]
+        chosen[rows, best] |= ~is_crowded
         rows, columns = np.nonzero(chosen & np.isfinite(cosines))
         return self.ids[rows], other.ids[columns], cosines[rows, columns]
 
@@ -61,6 +69,16 @@ class Vectors:
                 yield alike[start : start + size], self.block(alike[start : start + size])
 
 
+def cell_sides(sides: np.ndarray, cells: Iterable[slice]) -> Iterator[tuple[slice, slice]]:
+    """The rows that each cell compares: all with all on side 0, or else those on side 1 with those on side 2."""
+    for cell in cells:
+        second = cell.start + np.searchsorted(sides[cell], 2)
+        if sides[cell.start] == 0:
+            yield cell, cell
+        elif cell.start < second < cell.stop:
+            yield slice(cell.start, second), slice(second, cell.stop)
+
+
 def edge_batches(found: Iterable[Edges], threshold: float) -> Iterator[pa.RecordBatch]:
     """Edges as batches. Each one from the ``threshold`` on is given once in each direction."""
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lanewise.llm import embedding_dedup
+from lanewise.llm import dense_regions, embedding_dedup
 from lanewise.llm.embedding_dedup import LowRecall, embedding_duplicates
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -12,16 +12,20 @@ def table(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>").coalesce(2)
 
 
-def test_pairs_chains_and_a_large_group_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE", 128)
+def test_pairs_chains_and_crowds_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(dense_regions, "TILE", 128)
     random = np.random.default_rng(3)
     lone = random.normal(size=(1500, 48))
     angles = np.linspace(0, 2.5, 40)[:, None]
+    knots = np.repeat(lone[303] + random.normal(0, 0.15, (3, 48)), [20, 100, 100], axis=0)
     parts = [
         lone,
         lone[:200] + random.normal(0, 0.3, (200, 48)),
         lone[300] + random.normal(0, 0.2, (400, 48)),
         np.cos(angles) * lone[301] + np.sin(angles) * lone[302],
+        lone[0] + random.normal(0, 0.01, (1200, 48)),
+        # Tight knots, in each of which all nearest neighbours are its own, but which link with each other too.
+        knots + random.normal(0, 1e-3, (220, 48)),
         np.repeat(lone[:3], 50, axis=0),
     ]
     vectors = random.permutation(np.vstack(parts))
