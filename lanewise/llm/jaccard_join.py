@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
 from lanewise.llm.joins import beside_texts, lookup, private_name
-from lanewise.llm.shingles import least_overlap, shingle_set, unmatchable
+from lanewise.llm.shingles import SKETCH_WORDS, least_overlap, parity_sketch, shingle_set, unmatchable
 from lanewise.llm.texts import chunks
 from lanewise.sources.folders import Keep, scratch_tables, write_down
 
@@ -180,13 +180,15 @@ def _link(index: DataFrame, sets: DataFrame, copies: DataFrame, threshold: Fract
     First, each signature's members are compared with its most typical one. That joins up nearly every
     group of near copies. After that only pairs from different components can add anything, and each such
     pair has a member outside the signature's largest component. Those are compared with all other
-    members and then leave, a few at first and more in each sweep, until none is left.
+    members and then leave, a few at first and more in each sweep, until none is left. Most of these pairs
+    only just fail to link, which sketches show without fetching their sets.
     """
     typical = index.groupBy("signature").agg(F.expr("min((rare, id, size, lacking)) AS probe"), F.count("*").alias("n"))
     shared = lookup(index, keep(typical.where("n > 1").drop("n")), "signature")
     pending = keep(shared.where("id != probe.id"))
     links = _verified(pending.where(_may_link(threshold)), sets, threshold, keep)
     roots, probes = connected_components(copies.union(links), keep), FIRST_PROBES
+    sketches = keep(sets.select("id", parity_sketch(F.col("shingles")).alias("sketch")))
     while True:
         labelled = lookup(pending.drop("root"), roots.withColumnRenamed("node", "id"), "id", "left")
         labelled = labelled.selectExpr("signature", "id", "size", "lacking", "coalesce(root, id) AS root")
@@ -197,10 +199,10 @@ def _link(index: DataFrame, sets: DataFrame, copies: DataFrame, threshold: Fract
         if not most_outside:
             return roots
         is_probe = F.expr(f"root != largest AND pmod(xxhash64(id), {2**40}) / {2**40} * outside < {probes}")
-        members = keep(lookup(labelled, divided, "signature").withColumn("is_probe", is_probe))
-        probing = members.where("is_probe").selectExpr("signature", "(id, size, lacking, root) AS probe")
+        members = keep(lookup(lookup(labelled, divided, "signature"), sketches, "id").withColumn("is_probe", is_probe))
+        probing = members.where("is_probe").selectExpr("signature", "(id, size, lacking, root, sketch) AS probe")
         apart = lookup(members, probing, "signature").where("root != probe.root AND (NOT is_probe OR id > probe.id)")
-        links = keep(_verified(apart.where(_may_link(threshold)), sets, threshold, keep))
+        links = keep(_verified(apart.where(_may_link(threshold) & _looks_alike(threshold)), sets, threshold, keep))
         if not links.isEmpty():
             roots = connected_components(roots.union(links), keep)
         if most_outside <= probes:
@@ -219,6 +221,13 @@ def _may_link(threshold: Fraction) -> Column:
     return _is_enough(most, F.col("size"), F.col("probe.size"), threshold)
 
 
+def _looks_alike(threshold: Fraction) -> Column:
+    """Whether the sketches of a member and a probe leave room for enough overlap."""
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ probe.sketch[{word}])" for word in range(SKETCH_WORDS))
+    most = F.expr(f"(size + probe.size - ({differing})) DIV 2")
+    return _is_enough(most, F.col("size"), F.col("probe.size"), threshold)
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     pairs = keep(candidates.selectExpr("id", "probe.id AS other").distinct())
     others = lookup(sets.toDF("other", "other_shingles"), pairs.select("other").distinct(), "other", "left_semi")

@@ -32,6 +32,8 @@ PRIVATE_COUNTS = "bucket long, doc_id array<long>, size array<int>, private arra
 # The screen reads this many times the share of shingles that a document may lose and still be linked.
 WITNESS_FACTOR = 2
 
+SKETCH_WORDS = 16
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending, distinct hashes of each text's shingles, end to end, and their offsets.
@@ -63,6 +65,23 @@ def shingle_set(text: Column, width: int) -> Column:
     return chunkwise(lambda texts: as_lists(*shingle_sets(texts, width)), "array<long>", text)
 
 
+def parity_sketch(shingles: Column) -> Column:
+    """:data:`SKETCH_WORDS` numbers in which each shingle of a set has flipped one bit.
+
+    Shared shingles flip the same bits, so two sets differ in at least as many shingles as their sketches
+    do in bits (Sandes, Teodoro and Melo 2017, "Bitmap filter").
+    """
+
+    def of(sets: pa.Array) -> pa.Array:
+        bits = 64 * SKETCH_WORDS
+        owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        flips = np.zeros(len(sets) * bits, np.uint8)
+        np.bitwise_xor.at(flips, owners * bits + sets.flatten().to_numpy() % bits, np.uint8(1))
+        return as_lists(np.packbits(flips).view(np.int64), np.arange(len(sets) + 1) * SKETCH_WORDS)
+
+    return chunkwise(of, "array<long>", shingles)
+
+
 def least_overlap(size, threshold: Fraction):
     """How many of its shingles a set of this size shares with any set that it links with."""
     return -(-size * threshold.numerator // threshold.denominator)
