@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
 
+from lanewise.llm import queries
 from lanewise.llm.personal_data import SpanClassifier
 from tests.llm.corpora import ODD_TEXTS, corpus, documents, plan_of, prose, with_clashing_columns
 
@@ -90,6 +92,18 @@ def test_a_labeler_that_misses_known_spans_is_trusted_less(spark):
     assert accuracies["check"] > 0.95 and accuracies["cue"] < 0.6
 
 
+def test_the_query_lists_and_digests_the_plain_spans(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    for row in queries.personal_data(spark, folder).collect():
+        spans = plain_spans(texts.pop(row.doc_id))
+        listed = [":".join(map(str, span)) for span in spans]
+        assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind, _, _ in PLAIN_FINDERS)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+    assert not texts
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = corpus(spark, [])
     assert SpanClassifier.fit(docs).find(docs).collect() == []
