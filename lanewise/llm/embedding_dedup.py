@@ -9,6 +9,7 @@ is then measured against brute force, and it goes on until that is high enough.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,29 +90,15 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
 
 
 def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, DataFrame, float]:
-    """Search a written table of usable vectors. Returns the listed links, each id's number of all, and the recall.
-
-    The short lists are swept until that gives next to no further vector its first link. The enlarged
-    ones are swept until no link is new.
-    """
+    """Search a written table of usable vectors. Returns the listed links, each id's number of all, and the recall."""
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     graph = points.selectExpr("id", "id AS neighbour", "1D AS cosine").limit(0)
     if not count:
         return graph, graph.selectExpr("id", "0L AS links"), 1.0
-    is_link = F.col("cosine") >= descent.threshold
-    progress = ["count_if(rank = 1)", "count_if(is_new)", "count_if(is_full)"]
     for attempt in range(MAX_ATTEMPTS):
-        found, linked_before = _seeds(points, count, descent, attempt), -1
-        while True:
-            graph = keep(_merged(graph, found, descent))
-            links = graph.where(is_link)
-            linked, new, full = links.selectExpr(*progress).first()
-            is_spreading, linked_before = linked > 1.001 * linked_before, linked
-            if not (new or is_spreading):
-                break
-            near = _near_neighbourhoods(graph if is_spreading else links, descent)
-            found = _compare(near.union(_wide_neighbourhoods(links, keep)), points, descent)
-        degrees = keep(_degrees(links, points, descent.threshold, full > 0, keep))
+        graph = _descend(graph, _seeds(points, count, descent, attempt), points, descent, keep)
+        links = graph.where(F.col("cosine") >= descent.threshold)
+        degrees = keep(_degrees(links, points, descent.threshold, keep))
         shuffled = points.orderBy(F.xxhash64("id", F.lit(attempt)))
         audited = shuffled.limit(max(min(descent.audited, MAX_AUDIT_NUMBERS // dimension), 1))
         recall = _recall(degrees, points, audited, descent.threshold)
@@ -120,6 +107,25 @@ def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFra
     raise LowRecall(f"the recall is {recall:.3f} after {MAX_ATTEMPTS} attempts")
 
 
+def _descend(graph: DataFrame, found: DataFrame, points: DataFrame, descent: Descent, keep: Keep) -> DataFrame:
+    """Sweep until no link is new. Edges below the threshold take part only while more vectors get a first link.
+
+    The enlarged lists wait for the second sweep. By then those of a crowd are full, and need no joining.
+    """
+    linked_before = -1
+    for sweep in itertools.count():
+        graph = keep(_merged(graph, found, descent))
+        links = graph.where(F.col("cosine") >= descent.threshold)
+        if sweep == 1:
+            links = links.withColumn("is_new", F.expr("is_new OR hub IS NOT NULL"))
+        linked, new = links.selectExpr("count_if(rank = 1)", "count_if(is_new)").first()
+        is_spreading, linked_before = linked > 1.001 * linked_before, linked
+        if not (new or is_spreading):
+            return graph
+        cells = _near_neighbourhoods(graph if is_spreading else links.where("NOT is_full"), descent)
+        found = _compare(cells.union(_wide_neighbourhoods(links, keep)) if sweep else cells, points, descent)
+
+
 def _seeds(points: DataFrame, count: int, descent: Descent, attempt: int) -> DataFrame:
     """First edges. The orders are cut into ranges of equal size, so no dense region can crowd a task."""
     threshold, wanted = descent.threshold, descent.neighbours // 2
@@ -205,15 +211,14 @@ def _compare(cells: DataFrame, points: DataFrame, descent: Descent) -> DataFrame
     return gathered.mapInArrow(lambda batches: edge_batches(in_cells(batches), threshold), EDGES)
 
 
-def _degrees(links: DataFrame, points: DataFrame, threshold: float, has_full_lists: bool, keep: Keep) -> DataFrame:
+def _degrees(links: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     """Each id's number of ``links`` to other vectors and their copies.
 
     Vectors with full lists, and those that link with them, form regions. Links within one are counted
     there, and all others are in the lists.
     """
-    parts = []
-    if has_full_lists:
-        full = keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
+    parts, full = [], keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
+    if not full.isEmpty():
         crowded = links.where("is_full").unionByName(lookup(links.where("NOT is_full"), full, "neighbour"))
         stars = connected_components(crowded.select("id", "neighbour"), keep)
         regions = keep(stars.union(stars.select("root", "root").distinct()).toDF("id", "group"))
