@@ -24,7 +24,7 @@ from lanewise.llm.texts import (
 )
 
 # Postings are shuffled as arrays, which costs a fraction of a row each. A task holds about this many.
-POSTINGS_PER_FLUSH = 2**20
+POSTINGS_PER_FLUSH = 2**19
 BUCKETS_PER_PARTITION = 8
 POSTINGS = "bucket long, shingle array<long>, doc_id array<long>, size array<int>"
 PRIVATE_COUNTS = "bucket long, doc_id array<long>, size array<int>, private array<int>"

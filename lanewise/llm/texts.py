@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size. A longer text is a chunk of its own, and stays whole.
 CHUNK_BYTES = 2**20
+ARROW_BATCH_BYTES = 4 * CHUNK_BYTES
 
 # Words are hashed eight bytes at a time up to this length, and one by one beyond it.
 SHORT_WORD_BYTES = 40
@@ -23,6 +24,15 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few chunks at a time.
+
+    By default a batch holds up to 64 MB. Both sides keep several copies of it outside the heap, and keep
+    that memory afterwards. No result depends on the size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     numbers = (numbers ^ (numbers >> 30)) * MIXERS[0]
