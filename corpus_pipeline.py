@@ -18,16 +18,19 @@ from lanewise.llm.packing import pack_batches, word_sequences
 from lanewise.llm.personal_data import SpanClassifier
 from lanewise.llm.quality_classifier import fit_classifier
 from lanewise.llm.queries import read_table, training_labels
+from lanewise.llm.texts import use_small_batches
 from lanewise.sources.folders import scratch_tables, write_down
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the input folder's labels, takes for junk."""
+    use_small_batches(spark)
     return fit_classifier(docs, training_labels(spark, sf_dir)).filter(docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and the documents that consist of nothing else."""
+    use_small_batches(spark)
     own = private_name()
     cleaned = drop_frequent_lines(docs, min_documents=10, prefix=own)
     left = cleaned.where((F.col(f"{own}n_dropped") == 0) | F.col("text").rlike(f"[^{BLANKS}]"))
@@ -36,6 +39,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share four fifths of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -46,6 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into sequences, and give each its place in a batch."""
+    use_small_batches(spark)
     return pack_batches(word_sequences(docs))
 
 
