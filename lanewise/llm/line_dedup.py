@@ -32,11 +32,15 @@ LINES_OF_TEXT = pa.list_(pa.struct([("line", pa.binary()), ("numbers", pa.list_(
 
 @dataclass(frozen=True)
 class IndexState:
-    """The folders that make up an index: the runs of each level, and the repeat counts of each batch."""
+    """The runs of each level of an index, and the names of the batches that went into them."""
 
     buckets: int
     levels: list[list[str]] = field(default_factory=list)
-    repeats: dict[str, str] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
+
+    @property
+    def runs(self) -> list[str]:
+        return [run for runs in self.levels for run in runs]
 
 
 class LineIndex:
@@ -44,7 +48,8 @@ class LineIndex:
 
     Each line's hash is in exactly one run. Runs are Parquet tables that are bucketed and sorted alike, so
     a join to them shuffles only the batch. ``fan_in`` runs of a level are compacted into one of the next,
-    which keeps their number logarithmic. Counts are stored only for sightings after a line's first.
+    which keeps their number logarithmic. Counts are stored only for sightings after a line's first, in a
+    table beside each run that is compacted with it. So a line that every batch has takes one row per run.
 
     A batch takes effect whole or not at all, when its state file appears. Runs that were compacted stay
     in the folder for jobs that still read them.
@@ -61,7 +66,7 @@ class LineIndex:
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Take in the :func:`hashed_lines` of a batch. A batch whose name is known already is skipped."""
-        if batch in self.state.repeats:
+        if batch in self.state.batches:
             return
         counts = lines.groupBy("line").count()
         levels = [list(runs) for runs in self.state.levels] or [[]]
@@ -71,12 +76,12 @@ class LineIndex:
                 return self.spark.table(tables.enter_context(self._table(run))).hint("merge")
 
             unseen = counts.select("line")
-            for run in (run for runs in levels for run in runs):
+            for run in self.state.runs:
                 unseen = unseen.join(read(run), "line", "left_anti")
-            own_run, repeats = self._write_run(unseen), f"repeats-{uuid.uuid4().hex}"
+            own_run = self._write_run(unseen)
             sightings = counts.join(read(own_run).withColumn("first", F.lit(1)), "line", "left")
             later = sightings.selectExpr("line", "count - coalesce(first, 0) AS count").where("count > 0")
-            later.write.parquet(f"{self.folder}/{repeats}")
+            later.write.parquet(self._repeats_path(own_run))
 
             levels[0].append(own_run)
             for level, runs in enumerate(levels):
@@ -84,9 +89,11 @@ class LineIndex:
                     merged = reduce(DataFrame.union, map(read, runs)).repartition(self.state.buckets, "line")
                     if level + 1 == len(levels):
                         levels.append([])
-                    levels[level + 1].append(self._write_run(merged))
+                    compacted = self._write_run(merged)
+                    self._repeats(runs).write.parquet(self._repeats_path(compacted))
+                    levels[level + 1].append(compacted)
                     runs.clear()
-        state = replace(self.state, levels=levels, repeats={**self.state.repeats, batch: repeats})
+        state = replace(self.state, levels=levels, batches=[*self.state.batches, batch])
         if not self._files.publish_text(self._next_state_file, json.dumps(asdict(state))):
             raise RuntimeError(f"another job added a batch to {self.folder} first")
         self.state = state
@@ -95,14 +102,19 @@ class LineIndex:
         """The hash, as ``line``, of each line that is in ``min_documents`` or more of all batches' documents."""
         if min_documents < 2:
             raise ValueError("every line is in one document")
-        paths = [f"{self.folder}/{name}" for name in self.state.repeats.values()]
-        repeats = self.spark.read.schema("line binary, count long").parquet(*paths)
-        documents = repeats.groupBy("line").agg((1 + F.sum("count")).alias("documents"))
-        return documents.where(F.col("documents") >= min_documents).select("line")
+        return self._repeats(self.state.runs).where(1 + F.col("count") >= min_documents).select("line")
+
+    def _repeats(self, runs: list[str]) -> DataFrame:
+        """Each ``line`` with the ``count`` of its sightings after the first, in the batches of these runs."""
+        repeats = self.spark.read.schema("line binary, count long").parquet(*map(self._repeats_path, runs))
+        return repeats.groupBy("line").agg(F.sum("count").alias("count"))
+
+    def _repeats_path(self, run: str) -> str:
+        return f"{self.folder}/{run}-repeats"
 
     @property
     def _next_state_file(self) -> str:
-        return f"state-{len(self.state.repeats) + 1:08d}.json"
+        return f"state-{len(self.state.batches) + 1:08d}.json"
 
     def _write_run(self, hashes: DataFrame) -> str:
         run = f"run-{uuid.uuid4().hex}"
@@ -162,6 +174,8 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int =
     A null or empty text is one empty line, and stays as it is. Texts of any length are handled whole.
     Each row counts as a document, also if it is repeated or has no id. An empty table gives an empty one.
     """
+    if batches < 1 or min_documents < 2:
+        raise ValueError("there must be a batch, and a frequent line is in two documents at least")
     spark = docs.sparkSession
     with scratch_folder(spark) as folder:
         dealt = hashed_lines(docs).withColumn("batch", F.pmod(F.hash(*ROW_KEY), F.lit(batches)))

@@ -36,6 +36,17 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_frequent_lines(corpus(spark, []), batches=1).collect() == []
 
 
+def test_counts_are_compacted_with_their_runs(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path / "index"), fan_in=2)
+    assert index.frequent(2).isEmpty()
+    for batch in "abcd":
+        index.add(batch, hashed_lines(corpus(spark, ["always", f"always\nonly {batch}"])))
+    assert [len(runs) for runs in index.state.levels] == [0, 0, 1]
+    always = xxhash.xxh3_128_digest(b"always")
+    assert index.frequent(8).collect() == [(always,)] and index.frequent(9).isEmpty()
+    assert spark.read.parquet(*index.frequent(8).inputFiles()).collect() == [(always, 7)]
+
+
 def test_the_index_compacts_reopens_and_takes_a_batch_once(spark, tmp_path):
     folder = str(tmp_path / "index")
     for batch in ["a", "b", "b", "c"]:
