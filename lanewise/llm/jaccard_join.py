@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
-from lanewise.llm.joins import beside_texts, lookup, private_name
+from lanewise.llm.joins import beside_texts, hashed_side, lookup, private_name
 from lanewise.llm.shingles import SKETCH_WORDS, least_overlap, parity_sketch, shingle_set, unmatchable
 from lanewise.llm.texts import chunks
 from lanewise.sources.folders import Keep, scratch_tables, write_down
@@ -170,7 +170,7 @@ def _index(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
                 rows.append(np.vstack([list(found), list(found.values()), facts]))
             yield pa.record_batch(list(np.hstack(rows)), ["signature", "lacking", "id", "size", "rare"])
 
-    listed = sets.hint("shuffle_hash").join(own, "id", "left").withColumn("frequent", F.coalesce("frequent", F.array()))
+    listed = hashed_side(sets).join(own, "id", "left").withColumn("frequent", F.coalesce("frequent", F.array()))
     return listed.mapInArrow(sign, "signature long, lacking long, id long, size long, rare long")
 
 

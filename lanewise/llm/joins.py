@@ -1,4 +1,4 @@
-"""Joins of a large frame to a written table, which is broadcast only if its files are small."""
+"""Joins of a large frame to a written table, which is held in memory only as far as its files' size allows."""
 
 from __future__ import annotations
 
@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.sizes import is_small
+from lanewise.operators.sizes import estimated_bytes, is_small, shuffled
 
 # Edits to a text are filed under its id and its checksum. So each row gets its own edits, even if its
 # id is missing or is used for another text too.
 ROW_KEY = ["doc_id", "checksum"]
 
+# A hash join cannot spill, so a task's share of the hashed table may be no more than this of its files.
+HASHED_PARTITION_BYTES = 32 * 2**20
+
+# Spark's estimate of a source whose size it does not know.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("checksum")]
@@ -22,6 +28,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def corpus_bytes(docs: DataFrame) -> int:
+    """The size of the files that documents come from. Where that is unknown, their texts are measured."""
+    estimate = estimated_bytes(docs)
+    return estimate if estimate < UNKNOWN_BYTES else docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def private_name() -> str:
     """A name for a working column, which no column of the caller's can have."""
     return f"work_{uuid.uuid4().hex}"
@@ -43,9 +55,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how:
     return rows.join(F.broadcast(table) if is_small(table) else table, on, how)
 
 
+def hashed_side(table: DataFrame) -> DataFrame:
+    """Mark a written table for a hash join if a task can hold its share, and else for a merge, which spills."""
+    fits = estimated_bytes(table) <= HASHED_PARTITION_BYTES * shuffle_partitions(table)
+    return table.hint("shuffle_hash") if fits else shuffled(table)
+
+
 def beside_texts(table: DataFrame) -> DataFrame:
-    """Mark a written table of a few values per document, so that a join to it never sorts the texts."""
-    return F.broadcast(table) if is_small(table) else table.hint("shuffle_hash")
+    """Mark a written table of a few values per document, so that a join to it sorts the texts only if it must."""
+    return F.broadcast(table) if is_small(table) else hashed_side(table)
 
 
 def with_edits(docs: DataFrame, edits: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from lanewise.llm.joins import shuffle_partitions
+from lanewise.llm.joins import corpus_bytes, shuffle_partitions
 from lanewise.llm.texts import (
     GOLDEN,
     Words,
@@ -29,6 +29,9 @@ BUCKETS_PER_PARTITION = 8
 POSTINGS = "bucket long, shingle array<long>, doc_id array<long>, size array<int>"
 PRIVATE_COUNTS = "bucket long, doc_id array<long>, size array<int>, private array<int>"
 
+# A bucket is counted in memory. However few the partitions, there is one for each part of the corpus of this size.
+CORPUS_BYTES_PER_BUCKET = 16 * 2**20
+
 # The screen reads this many times the share of shingles that a document may lose and still be linked.
 WITNESS_FACTOR = 2
 
@@ -87,6 +90,12 @@ def least_overlap(size, threshold: Fraction):
     return -(-size * threshold.numerator // threshold.denominator)
 
 
+def bucket_counts(docs: DataFrame) -> tuple[int, int]:
+    """Into how many buckets :func:`unmatchable` deals the shingles, and then the documents."""
+    partitions, needed = shuffle_partitions(docs), -(-corpus_bytes(docs) // CORPUS_BYTES_PER_BUCKET)
+    return max(BUCKETS_PER_PARTITION * partitions, needed), max(2 * partitions, needed)
+
+
 def unmatchable(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ``doc_id`` and set ``size`` of documents that are proven to link with none. Ids must be unique.
 
@@ -95,7 +104,7 @@ def unmatchable(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     are usually among the shingles of one range of hashes, so only those are counted, over all documents.
     A document that is not proven unmatchable is just left to the join, so no link is ever lost.
     """
-    partitions = shuffle_partitions(docs)
+    shingle_buckets, document_buckets = bucket_counts(docs)
     highest_witness = int(min(WITNESS_FACTOR * (1 - threshold) + Fraction(1, 50), 1) * (2**64 - 1)) - 2**63
 
     def witnesses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -112,7 +121,7 @@ def unmatchable(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             once, alone = _first_sightings(shingles)
             sizes[once[~alone]] = 0
             once.sort()
-            buckets = shingles[once] % (BUCKETS_PER_PARTITION * partitions)
+            buckets = shingles[once] % shingle_buckets
             yield _dealt(buckets, shingle=shingles[once], doc_id=ids[once], size=sizes[once])
 
     def private_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -126,7 +135,7 @@ def unmatchable(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for gathered in _gathered(private_postings(batches)):
             ids, sizes, counts = _tally(*gathered)
-            buckets = mix(ids.view(np.uint64)).view(np.int64) % (2 * partitions)
+            buckets = mix(ids.view(np.uint64)).view(np.int64) % document_buckets
             yield _dealt(buckets, doc_id=ids, size=sizes, private=counts)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

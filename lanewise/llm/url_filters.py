@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import ascii_lower, or_empty
-from lanewise.llm.joins import private_name
+from lanewise.llm.joins import hashed_side, private_name
 from lanewise.sources.folders import write_down
 
 ALLOW, BLOCK = "allow", "block"
@@ -97,7 +97,7 @@ class UrlList:
         """Add the column ``name``: false if the URL is certainly not listed."""
         block, words = private_name(), private_name()
         blocks = self.blocks.toDF(block, words)
-        blocks = F.broadcast(blocks) if self.block_count <= MAX_BROADCAST_BLOCKS else blocks.hint("shuffle_hash")
+        blocks = F.broadcast(blocks) if self.block_count <= MAX_BROADCAST_BLOCKS else hashed_side(blocks)
         probed = rows.join(blocks, _block(canonical, self.block_count) == F.col(block), "left")
         are_set = [F.col(words)[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(canonical))]
         is_possible = reduce(and_, are_set, canonical.isNotNull() & F.col(words).isNotNull())
@@ -106,7 +106,7 @@ class UrlList:
     def mark(self, rows: DataFrame, canonical: Column, name: str) -> DataFrame:
         """Add the column ``name``: whether the URL is listed. Only possible hits are shuffled."""
         screened, match = self.screen(rows, canonical, name), private_name()
-        exact = self.urls.toDF(match).hint("shuffle_hash")
+        exact = hashed_side(self.urls.toDF(match))
         checked = screened.where(F.col(name)).join(exact, canonical == F.col(match), "left")
         return screened.where(~F.col(name)).union(checked.withColumn(name, F.col(match).isNotNull()).drop(match))
 

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from lanewise.llm import jaccard_join
+from lanewise.llm import jaccard_join, shingles
 from lanewise.llm.components import connected_components
 from lanewise.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links, signatures
 from lanewise.sources.folders import scratch_tables
@@ -92,6 +92,18 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, rng, spread_out):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_the_screen_s_buckets_follow_the_corpus_and_change_no_verdict(spark, rng, monkeypatch):
+    texts = [" ".join(made_up_words(rng, 200)) for _ in range(40)]
+    texts += [texts[0] + " more", texts[1]]
+    docs, size = corpus(spark, texts), sum(map(len, texts))
+    expected = {(number, 196) for number in range(2, 40)}
+    assert shingles.bucket_counts(docs) == (24, 6)
+    assert set(shingles.unmatchable(docs, 5, Fraction(4, 5)).collect()) == expected
+    monkeypatch.setattr(shingles, "CORPUS_BYTES_PER_BUCKET", 1)
+    assert shingles.bucket_counts(docs) == (size, size)
+    assert set(shingles.unmatchable(docs, 5, Fraction(4, 5)).collect()) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_components(corpus(spark, [])).collect() == []
 
