@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given,
 with ``n_chars`` brought up to date where there is one. Null and blank texts, missing and repeated ids, and
 empty tables are treated as each stage's operator states.
+
+As a job that can be stopped and started again: ``spark-submit corpus_pipeline.py --input DIR --output DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,11 @@ from lanewise.llm.personal_data import SpanClassifier
 from lanewise.llm.quality_classifier import fit_classifier
 from lanewise.llm.queries import read_table, training_labels
 from lanewise.llm.texts import use_small_batches
-from lanewise.sources.folders import scratch_tables, write_down
+from lanewise.session import build_session
+from lanewise.sources.folders import Folder, scratch_tables, write_down
+
+# The file in an output folder that names the input which its stages were made from.
+INPUT_NOTE = "input.txt"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +82,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return write_down(last(spark, docs, sf_dir))
 
 
+def run_into(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """:func:`run`, with each stage's result kept under its name in ``output_dir``.
+
+    A stage's folder appears only when it is complete, and a second call goes on after the last of those.
+    So the input must not change in between, and an output folder of another input is refused.
+    """
+    output, docs = Folder(spark, output_dir), read_table(spark, input_dir, "documents")
+    if not output.has(INPUT_NOTE):
+        output.publish_text(INPUT_NOTE, input_dir)
+    if (made_from := output.read_text(INPUT_NOTE)) != input_dir:
+        raise ValueError(f"{output_dir} holds the stages of {made_from}")
+    for name, stage in STAGES:
+        if not output.has(name):
+            with output.temporary_child(draft := private_name()) as path:
+                stage(spark, docs, input_dir).write.parquet(path)
+                output.move(draft, name)
+        docs = spark.read.parquet(f"{output_dir}/{name}")
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus for training.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets a sub-folder for each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run_into(spark, options.input, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{options.output}/{name}').count()} rows")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

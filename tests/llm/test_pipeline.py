@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, with_clashing_columns, words_of
 
@@ -33,6 +35,24 @@ def test_each_stage_s_decisions_take_effect(spark, rng, tmp_path):
     assert packed == [(number, words_of(text)) for number, text in expected.items()]
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(text):
+        return lambda _, docs, __: docs.selectExpr("doc_id", f"{text} AS text")
+
+    write_input(spark, tmp_path, [(1, "one")], [])
+    output, failing = tmp_path / "output", stage("string(raise_error('stopped'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("upper(text)")), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(output))
+    assert [path.name for path in output.iterdir() if path.is_dir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", stage("reverse(text)"))])
+    assert corpus_pipeline.run_into(spark, str(tmp_path), str(output)).collect() == [(1, "ENO")]
+    write_input(spark, tmp_path / "other", [], [])
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "other"), str(output))
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     write_input(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
