@@ -369,6 +369,9 @@ FACT_EVENTS = _fact(EVENTS, "event_id", month_id="event_month_id", event_date_id
 FACTS = (FACT_ORDERS, FACT_ORDER_LINES, FACT_PROMISES, FACT_SHIPMENTS, FACT_SHIPMENT_LINES, FACT_EVENTS)
 FACT_OF = {fact.feed: fact for fact in FACTS}
 
+# The run audit is partitioned by so many runs, so that a change of status does not rewrite all earlier ones.
+RUNS_PER_RANGE = 1024
+
 RUN_AUDIT = Table(
     "etl_run_audit",
     columns(
@@ -383,6 +386,8 @@ RUN_AUDIT = Table(
         optional=["finished_at", "error_message"],
     ),
     key=["run_id"],
+    partition="run_range",
+    partition_value=f"run_id DIV {RUNS_PER_RANGE}",
 )
 TABLE_AUDIT = Table(
     "etl_table_audit",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.dates import date_literals
 from lanewise.functions.measures import each_of
 from lanewise.operators.frames import aggregate, conform, labelled, one_row, stack
-from lanewise.schema import RUN_AUDIT, TABLE_AUDIT, Fact
+from lanewise.schema import RUN_AUDIT, RUNS_PER_RANGE, TABLE_AUDIT, Fact
 from lanewise.sources.store import Store, Transaction
 from lanewise.warehouse.verdicts import OUTCOMES
 
@@ -36,7 +36,7 @@ class Runs:
         return self.first_id + len(self.days) - 1
 
     def record_status(self, changes: Transaction, status: str, error: str | None = None) -> None:
-        """Write the runs' rows in the run audit."""
+        """Write the runs' rows in the run audit. Only the ranges that hold them are read and written again."""
         values = {
             "job": self.job,
             "reprocess_days": self.window_days,
@@ -46,8 +46,10 @@ class Runs:
             "error_message": error,
         }
         rows = self._numbered(changes.spark).withColumns({name: F.lit(value) for name, value in values.items()})
-        others = changes.read(RUN_AUDIT).where(~F.col("run_id").between(self.first_id, self.last_id))
-        changes.replace(RUN_AUDIT, others.union(conform(rows, RUN_AUDIT.schema)).coalesce(1))
+        ranges = range(self.first_id // RUNS_PER_RANGE, self.last_id // RUNS_PER_RANGE + 1)
+        others = changes.read(RUN_AUDIT, ranges).where(~F.col("run_id").between(self.first_id, self.last_id))
+        changes.clear(RUN_AUDIT, ranges)
+        changes.append(RUN_AUDIT, others.union(conform(rows, RUN_AUDIT.schema)).coalesce(1))
 
     def record_counts(self, changes: Transaction, verdicts: Mapping[Fact, DataFrame]) -> None:
         """Write one row per run and fact in the table audit, with zeros where the feed sent nothing.
