@@ -1,15 +1,18 @@
-"""Count the links within crowds of similar vectors exactly, without listing them.
+"""Count the links of crowds of similar vectors exactly, without listing them.
 
 A crowd's links grow with the square of its size. But two vectors that are both within half the threshold's
 angle of one point must link, by the triangle inequality. So the *core* around a crowd's centre needs no
 comparison at all, however large it is. Only the other members are compared, in tiles, and only counts
 leave a tile.
+
+By the same inequality, a vector can link with a member only if its angle to the centre is at most the
+region's radius plus the threshold's angle. Every such vector from outside is compared too, as a *guest*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,66 +22,131 @@ from pyspark.sql import functions as F
 from lanewise.llm.joins import lookup
 from lanewise.llm.texts import as_lists, whole_groups
 from lanewise.llm.vectors import Vectors, cell_sides
+from lanewise.operators.frames import stack
 from lanewise.sources.folders import Keep
 
 # A tile has about this many vectors a side.
 TILE = 512
 
-# A core member clears the bound by this much, which is far more than rounding can take away.
-CORE_MARGIN = 1e-9
+# Bounds on cosines are moved to the safe side by this much, which is far more than rounding can take away.
+MARGIN = 1e-9
+
+# Vectors are broadcast in blocks of about this many numbers.
+BROADCAST_NUMBERS = 2**22
+
+UNITS = "id long, group long, copies long, embedding array<double>"
 
+Batches = Iterator[pa.RecordBatch]
 
-def tiles(members: DataFrame, keep: Keep) -> DataFrame:
+
+def tiles(members: DataFrame, keep: Keep, is_asked: str = "true") -> DataFrame:
     """Deal a written table of ``group``, ``id`` and ``asks`` into bounded cells, with all its columns.
 
     Each member that asks is on ``side`` 1 of a ``cell`` with each member of its group on side 2 exactly once.
+    Only those that meet the condition ``is_asked`` are put on side 2.
     """
-    sizes = [F.ceil(F.count_if("asks") / TILE).alias("rows"), F.ceil(F.count("*") / TILE).alias("columns")]
-    dealt = lookup(members, keep(members.groupBy("group").agg(*sizes).where("rows > 0")), "group")
+    sizes = F.expr(f"ceil(count_if(asks) / {TILE}) AS rows"), F.expr(f"ceil(count_if({is_asked}) / {TILE}) AS columns")
+    dealt = lookup(members, keep(members.groupBy("group").agg(*sizes).where("rows > 0 AND columns > 0")), "group")
     asking = dealt.where("asks").selectExpr("*", "pmod(xxhash64(id), rows)", "explode(sequence(0, columns - 1))", "1")
-    asked = dealt.selectExpr("*", "explode(sequence(0, rows - 1))", "pmod(xxhash64(id), columns)", "2")
+    asked = dealt.where(is_asked).selectExpr("*", "explode(sequence(0, rows - 1))", "pmod(xxhash64(id), columns)", "2")
     placed = asking.union(asked).toDF(*dealt.columns, "row", "column", "side")
     return placed.selectExpr(*members.columns, "xxhash64(group, row, column) AS cell", "side")
 
 
-def links_within(regions: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """For a written table of each ``id`` and its region's ``group``, parts of the number of ``links`` there.
+def against_all(
+    questions: DataFrame, points: DataFrame, work: Callable[[pa.RecordBatch, Batches], Batches], schema: str, keep: Keep
+) -> DataFrame:
+    """What ``work`` makes of all points and each block of ``questions``, a written table of one vector or more.
+
+    One block is broadcast at a time, so the points are not shuffled and no machine holds all questions.
+    """
+
+    def answers(block: pa.RecordBatch) -> DataFrame:
+        shared = points.sparkSession.sparkContext.broadcast(block)
+        try:
+            return keep(points.mapInArrow(lambda batches: work(shared.value, batches), schema))
+        finally:
+            shared.destroy()
+
+    count = math.ceil(questions.agg(F.sum(F.size("embedding"))).first()[0] / BROADCAST_NUMBERS)
+    shares = (questions.where(f"pmod(xxhash64(id), {count}) = {number}").toArrow() for number in range(count))
+    return stack(answers(block) for share in shares for block in share.combine_chunks().to_batches() if len(block))
+
 
+def region_links(regions: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """For a written table of each ``id`` and its region's ``group``, count all links with an end in a region.
+
+    Each row has an ``id``, a ``group`` that it is connected with, and a part of its number of ``links``.
     A link counts for as many ``copies`` as ``points`` gives its other end.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch, cells in whole_groups(batches, "cell"):
-            vectors, copies = Vectors(batch), batch["copies"].to_numpy()
-            is_core = ~batch["asks"].to_numpy(zero_copy_only=False)
+            vectors, copies, links = Vectors(batch), batch["copies"].to_numpy(), np.zeros(len(batch), np.int64)
+            asks, is_guest = (batch[name].to_numpy(zero_copy_only=False) for name in ("asks", "is_guest"))
             for asking, asked in cell_sides(batch["side"].to_numpy(), cells):
                 linked = vectors.block(asking).cosines(vectors.block(asked)) >= threshold
-                links = np.append(linked @ copies[asked], copies[asking] @ linked * is_core[asked])
-                yield pa.record_batch({"id": np.append(vectors.ids[asking], vectors.ids[asked]), "links": links})
-
-    members = keep(_with_core(lookup(points, regions, "id"), threshold, keep))
+                meets_once = is_guest[asking, None] | ~asks[asked]
+                links[asking], links[asked] = linked @ copies[asked], copies[asking] @ (linked & meets_once)
+            yield batch.select(["id", "group"]).append_column("links", pa.array(links)).filter(links > 0)
+
+    members, centres = _centred(lookup(points, regions, "id"), keep)
+    guests = _guests(members, centres, lookup(points, regions, "id", "left"), threshold, keep)
+    asks = F.col("closeness") <= math.cos(math.acos(threshold) / 2) + MARGIN
+    members = members.withColumns({"asks": asks, "is_guest": F.lit(False)}).drop("closeness")
     core = members.where("NOT asks")
     totals = keep(core.groupBy("group").agg(F.sum("copies").alias("total")))
-    compared = tiles(members, keep).repartition("cell").sortWithinPartitions("cell", "side")
-    among_core = lookup(core, totals, "group").selectExpr("id", "total - copies")
-    return compared.mapInArrow(count, "id long, links long").union(among_core)
+    cells = tiles(members.union(guests.selectExpr("*", "true AS asks", "true AS is_guest")), keep, "NOT is_guest")
+    compared = cells.repartition("cell").sortWithinPartitions("cell", "side")
+    among_core = lookup(core, totals, "group").selectExpr("id", "group", "total - copies")
+    parts = compared.mapInArrow(count, "id long, group long, links long").union(among_core)
+    return keep(parts.groupBy("id", "group").agg(F.sum("links").alias("links")))
 
 
-def _with_core(members: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """Mark as ``asks`` the members that lie outside their region's core."""
+def _centred(members: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Written tables of the members with their cosine to the centre as ``closeness``, and of each ``centre``.
+
+    The bounds hold around any point, so a region whose members cancel out gets an arbitrary centre.
+    """
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def normalise(batches: Batches) -> Batches:
         for batch in batches:
             for rows, block in Vectors(batch).blocks(TILE):
-                units = as_lists(block.units.ravel(), np.arange(0, block.units.size + 1, block.units.shape[1]))
-                yield batch.select(["id", "group", "copies"]).take(rows).append_column("embedding", units)
+                yield batch.select(["id", "group", "copies"]).take(rows).append_column("embedding", _lists(block.units))
 
     def product(one: str, other: str) -> str:
         return f"aggregate(zip_with({one}, {other}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
 
-    units = keep(members.mapInArrow(normalise, "id long, group long, copies long, embedding array<double>"))
+    units = keep(members.mapInArrow(normalise, UNITS))
     sums = units.select("group", F.posexplode("embedding")).groupBy("group", "pos").agg(F.sum("col").alias("sum"))
-    centres = keep(sums.groupBy("group").agg(F.expr("sort_array(collect_list((pos, sum))).sum AS centre")))
-    least = math.cos(math.acos(threshold) / 2) + CORE_MARGIN
-    asks = f"{product('embedding', 'centre')} <= {least!r}D * sqrt({product('centre', 'centre')}) AS asks"
-    return lookup(units, centres, "group").selectExpr(*units.columns, asks)
+    sums = sums.groupBy("group").agg(F.expr("sort_array(collect_list((pos, sum))).sum AS sums"))
+    centre = f"if({product('sums', 'sums')} > {MARGIN!r}D, sums, array_repeat(1D, size(sums))) AS centre"
+    centres = keep(sums.selectExpr("group", centre))
+    closeness = f"{product('embedding', 'centre')} / sqrt({product('centre', 'centre')}) AS closeness"
+    return keep(lookup(units, centres, "group").selectExpr(*units.columns, closeness)), centres
+
+
+def _guests(members: DataFrame, centres: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The points, once for each ``group`` within reach. Of two regions, the one with the smaller id is the host."""
+
+    def visit(hosts: pa.RecordBatch, batches: Batches) -> Batches:
+        blocks, bounds = list(Vectors(hosts).blocks(TILE)), hosts["bound"].to_numpy()
+        for batch in batches:
+            homes, copies = batch["group"].fill_null(np.iinfo(np.int64).max).to_numpy(), batch["copies"].to_numpy()
+            for own, block in Vectors(batch).blocks(TILE):
+                for rows, host in blocks:
+                    if host.units.shape[1] == block.units.shape[1]:
+                        is_near = block.units @ host.units.T >= bounds[rows]
+                        guest, visited = np.nonzero(is_near & (homes[own, None] > host.ids))
+                        columns = [block.ids[guest], host.ids[visited], copies[own[guest]], _lists(block.units[guest])]
+                        yield pa.record_batch(columns, ["id", "group", "copies", "embedding"])
+
+    radius = F.acos(F.greatest(F.min("closeness") - MARGIN, F.lit(-1.0)))
+    bound = F.cos(F.least(radius + math.acos(threshold), F.pi())) - MARGIN
+    reaches = lookup(members.groupBy("group").agg(bound.alias("bound")), centres, "group")
+    reaches = keep(reaches.selectExpr("group AS id", "centre AS embedding", "bound"))
+    return against_all(reaches, points, visit, UNITS, keep)
+
+
+def _lists(units: np.ndarray) -> pa.Array:
+    return as_lists(units.ravel(), np.arange(0, units.size + 1, units.shape[1]))

@@ -3,8 +3,9 @@
 NN-descent (Dong, Charikar and Li 2011) keeps a list of the nearest vectors found so far for each one. A
 neighbour's neighbour is likely a neighbour, so each sweep compares the vectors that share a neighbour,
 and improves the lists. A list that is full of links may hide more, and is doubled. Where even the longest
-is full, :mod:`lanewise.llm.dense_regions` counts the links instead. The search is approximate, so its recall
-is then measured against brute force, and it goes on until that is high enough. No link is ever wrong.
+is full, :mod:`lanewise.llm.dense_regions` counts all of that vector's links instead, so no link that was seen
+is lost. The search is approximate, so its recall is then measured against brute force, and it goes on until
+that is high enough. No link is ever wrong.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
-from lanewise.llm.dense_regions import TILE, links_within, tiles
+from lanewise.llm.dense_regions import TILE, region_links, tiles
 from lanewise.llm.joins import lookup
 from lanewise.llm.texts import runs, whole_groups
 from lanewise.llm.vectors import EDGES, Edges, Vectors, cell_sides, edge_batches
@@ -90,15 +91,17 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
 
 
 def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, DataFrame, float]:
-    """Search a written table of usable vectors. Returns the listed links, each id's number of all, and the recall."""
+    """Search a written table of usable vectors.
+
+    Returns edges that span the components, each id's number of links, and the recall.
+    """
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     graph = points.selectExpr("id", "id AS neighbour", "1D AS cosine").limit(0)
     if not count:
         return graph, graph.selectExpr("id", "0L AS links"), 1.0
     for attempt in range(MAX_ATTEMPTS):
         graph = _descend(graph, _seeds(points, count, descent, attempt), points, descent, keep)
-        links = graph.where(F.col("cosine") >= descent.threshold)
-        degrees = keep(_degrees(links, points, descent.threshold, keep))
+        links, degrees = _completed(graph.where(F.col("cosine") >= descent.threshold), points, descent.threshold, keep)
         shuffled = points.orderBy(F.xxhash64("id", F.lit(attempt)))
         audited = shuffled.limit(max(min(descent.audited, MAX_AUDIT_NUMBERS // dimension), 1))
         recall = _recall(degrees, points, audited, descent.threshold)
@@ -127,7 +130,10 @@ def _descend(graph: DataFrame, found: DataFrame, points: DataFrame, descent: Des
 
 
 def _seeds(points: DataFrame, count: int, descent: Descent, attempt: int) -> DataFrame:
-    """First edges. The orders are cut into ranges of equal size, so no dense region can crowd a task."""
+    """First edges. The orders are cut into ranges of equal size, so no dense region can crowd a task.
+
+    A vector gives all the links that it meets, or else enough to fill the longest list.
+    """
     threshold, wanted = descent.threshold, descent.neighbours // 2
     meeting = (1 - math.acos(threshold) / math.pi) ** max(math.log2(count / SEED_REACH), 4)
     orders = math.ceil(math.log(SEED_MISS_RATE) / math.log1p(-min(meeting, 0.6)))
@@ -148,7 +154,7 @@ def _seeds(points: DataFrame, count: int, descent: Descent, attempt: int) -> Dat
                 for start in range(run.start, run.stop, SEED_REACH):
                     own = slice(start, min(start + SEED_REACH, run.stop))
                     nearby = slice(max(start - SEED_REACH, run.start), min(own.stop + SEED_REACH, run.stop))
-                    yield vectors.block(own).nearest(vectors.block(nearby), threshold, wanted, wanted)
+                    yield vectors.block(own).nearest(vectors.block(nearby), threshold, wanted, descent.max_neighbours)
 
     schema = f"id long, embedding {dict(points.dtypes)['embedding']}, order long, sides long"
     placed = points.select("id", "embedding").mapInArrow(place, schema)
@@ -211,22 +217,26 @@ def _compare(cells: DataFrame, points: DataFrame, descent: Descent) -> DataFrame
     return gathered.mapInArrow(lambda batches: edge_batches(in_cells(batches), threshold), EDGES)
 
 
-def _degrees(links: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """Each id's number of ``links`` to other vectors and their copies.
+def _completed(links: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Edges that span the components, and each id's number of ``links`` to other vectors and their copies.
 
-    Vectors with full lists, and those that link with them, form regions. Links within one are counted
-    there, and all others are in the lists.
+    Vectors with full lists, and those that link with them, form regions. Links with an end in one are
+    counted exactly, wherever the other end lies, and all others are taken from the lists.
     """
-    parts, full = [], keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
+    edges, parts, full = [], [], keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
     if not full.isEmpty():
         crowded = links.where("is_full").unionByName(lookup(links.where("NOT is_full"), full, "neighbour"))
         stars = connected_components(crowded.select("id", "neighbour"), keep)
         regions = keep(stars.union(stars.select("root", "root").distinct()).toDF("id", "group"))
         ends = lookup(lookup(links, regions, "id", "left"), regions.toDF("neighbour", "other"), "neighbour", "left")
-        links = ends.where("(group = other) IS NOT TRUE")
-        parts.append(links_within(regions, points, threshold, keep))
+        links = ends.where("group IS NULL AND other IS NULL")
+        counted = region_links(regions, points, threshold, keep)
+        edges.append(counted.selectExpr("id", "group AS neighbour"))
+        parts.append(counted)
+    edges.append(links.select("id", "neighbour"))
     parts.append(lookup(links, points.selectExpr("id AS neighbour", "copies AS links"), "neighbour"))
-    return stack(part.select("id", "links") for part in parts).groupBy("id").agg(F.sum("links").alias("links"))
+    degrees = stack(part.select("id", "links") for part in parts).groupBy("id").agg(F.sum("links").alias("links"))
+    return stack(edges), keep(degrees)
 
 
 def _recall(degrees: DataFrame, points: DataFrame, audited: DataFrame, threshold: float) -> float:

@@ -12,6 +12,20 @@ def table(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>").coalesce(2)
 
 
+def brute_force(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
+    return {(n, int(linked[n].sum()) - 1, root, n == root) for n, root in roots.items()}
+
+
+def on_an_arc(random, degrees, sizes):
+    """Near copies at each of some angles in a random plane. Two vectors link up to 18.19 degrees apart."""
+    plane = np.linalg.qr(random.normal(size=(48, 2)))[0].T
+    angles = np.radians(np.repeat(degrees, sizes))
+    return np.column_stack([np.cos(angles), np.sin(angles)]) @ plane + random.normal(0, 1e-4, (len(angles), 48))
+
+
 def test_pairs_chains_and_crowds_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(dense_regions, "TILE", 128)
     random = np.random.default_rng(3)
@@ -37,6 +51,24 @@ def test_pairs_chains_and_crowds_equal_brute_force(spark, monkeypatch):
     assert recall == 1
 
 
+def test_single_links_to_large_crowds_equal_brute_force(spark):
+    random = np.random.default_rng(5)
+    # Only the vectors at 6 and 24 degrees join the crowds, and each outermost one links with one member.
+    arc = on_an_arc(random, [-24, -6, 6, 24, 36, 54, 0, 30], [1, 1, 1, 1, 1, 1, 2000, 2000])
+    vectors = random.permutation(np.vstack([arc, arc[[0, 2, 2]]]))
+    result, _ = embedding_duplicates(table(spark, enumerate(vectors.tolist())))
+    wrong = len(brute_force(vectors) - set(result.collect()))
+    assert (wrong, result.count()) == (0, len(vectors))
+
+
+def test_single_links_between_small_groups_equal_brute_force(spark):
+    random = np.random.default_rng(6)
+    vectors = random.permutation(np.vstack([on_an_arc(random, [0, 6, 24, 30], [50, 1, 1, 50]) for _ in range(5)]))
+    result, _ = embedding_duplicates(table(spark, enumerate(vectors.tolist())))
+    wrong = len(brute_force(vectors) - set(result.collect()))
+    assert (wrong, result.count()) == (0, len(vectors))
+
+
 def test_odd_vectors_link_with_nothing(spark, spread_out):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     usable = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (21, None), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
