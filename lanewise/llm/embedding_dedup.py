@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
-from lanewise.llm.dense_regions import TILE, region_links, tiles
+from lanewise.llm.dense_regions import TILE, against_all, region_links, tiles
 from lanewise.llm.joins import lookup
 from lanewise.llm.texts import runs, whole_groups
 from lanewise.llm.vectors import EDGES, Edges, Vectors, cell_sides, edge_batches
@@ -34,8 +34,6 @@ SEED_REACH = 256
 SEED_MISS_RATE = 0.01
 HYPERPLANES = 62
 
-# The audit's vectors are broadcast, so they may hold no more numbers than this.
-MAX_AUDIT_NUMBERS = 2**22
 MAX_ATTEMPTS = 8
 
 
@@ -48,7 +46,8 @@ class Descent:
     """The settings of a search.
 
     A list holds ``neighbours`` at first and up to ``max_neighbours`` when enlarged. To measure recall,
-    ``audited`` vectors are chosen by a hash and compared with all.
+    vectors are chosen by a hash and compared with all. Both inside and outside dense regions these are
+    about ``audited``, or the ``audited_share`` if that is more.
     """
 
     threshold: float = 0.95
@@ -56,17 +55,19 @@ class Descent:
     max_neighbours: int = 64
     min_recall: float = 0.97
     audited: int = 2048
+    audited_share: float = 0.01
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or not 2 <= self.neighbours <= self.max_neighbours:
             raise ValueError("the threshold is above 0 and at most 1, and a list holds two neighbours at least")
 
 
-def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tuple[DataFrame, float]:
+def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tuple[DataFrame, float | None]:
     """Each ``vec_id`` with its ``n_links``, ``component_id`` and ``kept``, and the audited recall.
 
     Two vectors link if the cosine of their ``embedding`` reaches the threshold. A component goes by its
     smallest id, and that vector is kept. Equal vectors are searched once, however many there are.
+    The recall is None if no audited vector has a link, since nothing was measured then.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and vectors of
     different dimensions do not link. Rows that share an id count as the least of their usable vectors.
@@ -90,7 +91,7 @@ def embedding_duplicates(vectors: DataFrame, descent: Descent = Descent()) -> tu
         return write_down(result), recall
 
 
-def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, DataFrame, float]:
+def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFrame, DataFrame, float | None]:
     """Search a written table of usable vectors.
 
     Returns edges that span the components, each id's number of links, and the recall.
@@ -98,14 +99,12 @@ def find_links(points: DataFrame, descent: Descent, keep: Keep) -> tuple[DataFra
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     graph = points.selectExpr("id", "id AS neighbour", "1D AS cosine").limit(0)
     if not count:
-        return graph, graph.selectExpr("id", "0L AS links"), 1.0
+        return graph, graph.selectExpr("id", "0L AS links"), None
     for attempt in range(MAX_ATTEMPTS):
         graph = _descend(graph, _seeds(points, count, descent, attempt), points, descent, keep)
         links, degrees = _completed(graph.where(F.col("cosine") >= descent.threshold), points, descent.threshold, keep)
-        shuffled = points.orderBy(F.xxhash64("id", F.lit(attempt)))
-        audited = shuffled.limit(max(min(descent.audited, MAX_AUDIT_NUMBERS // dimension), 1))
-        recall = _recall(degrees, points, audited, descent.threshold)
-        if recall >= descent.min_recall:
+        recall = _recall(keep(_audited(points, count, degrees, descent, attempt)), points, descent.threshold, keep)
+        if recall is None or recall >= descent.min_recall:
             return links, degrees, recall
     raise LowRecall(f"the recall is {recall:.3f} after {MAX_ATTEMPTS} attempts")
 
@@ -221,7 +220,8 @@ def _completed(links: DataFrame, points: DataFrame, threshold: float, keep: Keep
     """Edges that span the components, and each id's number of ``links`` to other vectors and their copies.
 
     Vectors with full lists, and those that link with them, form regions. Links with an end in one are
-    counted exactly, wherever the other end lies, and all others are taken from the lists.
+    counted exactly, wherever the other end lies, and all others are taken from the lists. The members of
+    regions are marked as ``in_region``.
     """
     edges, parts, full = [], [], keep(links.where("is_full AND rank = 1").selectExpr("id AS neighbour"))
     if not full.isEmpty():
@@ -232,29 +232,45 @@ def _completed(links: DataFrame, points: DataFrame, threshold: float, keep: Keep
         links = ends.where("group IS NULL AND other IS NULL")
         counted = region_links(regions, points, threshold, keep)
         edges.append(counted.selectExpr("id", "group AS neighbour"))
-        parts.append(counted)
+        parts += [counted.select("id", "links"), regions.selectExpr("id", "true AS in_region")]
     edges.append(links.select("id", "neighbour"))
-    parts.append(lookup(links, points.selectExpr("id AS neighbour", "copies AS links"), "neighbour"))
-    degrees = stack(part.select("id", "links") for part in parts).groupBy("id").agg(F.sum("links").alias("links"))
+    listed = lookup(links, points.selectExpr("id AS neighbour", "copies AS links"), "neighbour")
+    parts.append(listed.selectExpr("id", "links", "false AS in_region"))
+    degrees = stack(parts).groupBy("id").agg(F.sum("links").alias("links"), F.max("in_region").alias("in_region"))
     return stack(edges), keep(degrees)
 
 
-def _recall(degrees: DataFrame, points: DataFrame, audited: DataFrame, threshold: float) -> float:
-    """The share of its true links that was found, averaged over the audited vectors that have any.
+def _audited(points: DataFrame, count: int, degrees: DataFrame, descent: Descent, attempt: int) -> DataFrame:
+    """The vectors to audit, with their ``links`` as found. Those outside regions are drawn apart from the others."""
+    dense = degrees.where("in_region").count()
+    inside, outside = (max(descent.audited / max(size, 1), descent.audited_share) for size in (dense, count - dense))
+    lot = F.pmod(F.xxhash64("id", F.lit(attempt)), F.lit(2**32)) / 2**32
+    found = lookup(points, degrees, "id", "left").fillna({"links": 0, "in_region": False})
+    return found.where(lot < F.when(F.col("in_region"), inside).otherwise(outside))
 
-    Each vector counts alike, so the many links of a large group cannot hide that lone pairs were missed.
+
+def _recall(audited: DataFrame, points: DataFrame, threshold: float, keep: Keep) -> float | None:
+    """The share of its true links that was found, averaged over the audited vectors that have any, or None.
+
+    It is taken apart for the members of regions, for other vectors with a single partner, and for the rest.
+    The lowest counts, so groups that are easy to find cannot hide that lone pairs were missed.
     """
-    shared = points.sparkSession.sparkContext.broadcast(audited.toArrow().combine_chunks().to_batches()[0])
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        questions = list(Vectors(shared.value).blocks(TILE))
-        counts = np.zeros(len(shared.value), np.int64)
+    def count_links(questions: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = list(Vectors(questions).blocks(TILE))
+        exact, partners = np.zeros((2, len(questions)), np.int64)
         for batch in batches:
             for own, block in Vectors(batch).blocks(TILE):
-                for rows, asked in questions:
+                for rows, asked in blocks:
                     if asked.units.shape[1] == block.units.shape[1]:
-                        counts[rows] += (asked.cosines(block) >= threshold) @ batch["copies"].to_numpy()[own]
-        yield pa.record_batch({"id": shared.value["id"], "exact": counts}).filter(counts > 0)
-
-    exact = points.mapInArrow(count_links, "id long, exact long").groupBy("id").agg(F.sum("exact").alias("exact"))
-    return exact.join(degrees, "id", "left").selectExpr("coalesce(avg(coalesce(links, 0) / exact), 1D)").first()[0]
+                        linked = asked.cosines(block) >= threshold
+                        exact[rows] += linked @ batch["copies"].to_numpy()[own]
+                        partners[rows] += linked.sum(axis=1)
+        yield pa.record_batch({"id": questions["id"], "exact": exact, "partners": partners}).filter(exact > 0)
+
+    if audited.isEmpty():
+        return None
+    counts = against_all(audited, points, count_links, "id long, exact long, partners long", keep)
+    totals = counts.groupBy("id").agg(F.sum("exact").alias("exact"), F.sum("partners").alias("partners"))
+    kinds = totals.join(audited.drop("embedding"), "id").groupBy("in_region", F.expr("in_region OR partners > 1"))
+    return kinds.agg(F.expr("avg(links / exact) AS recall")).agg(F.min("recall")).first()[0]

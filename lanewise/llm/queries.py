@@ -103,4 +103,4 @@ def byte_bpe(spark: SparkSession, input_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each embedding's links and group at a cosine of 0.95, and the recall that the search's audit measured."""
     grouped, recall = embedding_duplicates(read_table(spark, input_dir, "embeddings"), Descent(threshold=0.95))
-    return grouped.withColumn("audited_recall", F.lit(recall))
+    return grouped.withColumn("audited_recall", F.lit(recall).cast("double"))

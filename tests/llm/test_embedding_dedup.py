@@ -3,8 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lanewise.llm import dense_regions, embedding_dedup
-from lanewise.llm.embedding_dedup import LowRecall, embedding_duplicates
+from lanewise.llm import dense_regions, embedding_dedup, queries
+from lanewise.llm.embedding_dedup import Descent, LowRecall, embedding_duplicates
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
 
@@ -85,5 +85,33 @@ def test_the_audit_refuses_a_search_that_finds_nothing(spark, monkeypatch):
         embedding_duplicates(table(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1])]))
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    def without_pairs_at_first(points, count, descent, attempt):
+        return seeds(points if attempt else points.where("id < 600"), count, descent, attempt)
+
+    seeds, random = embedding_dedup._seeds, np.random.default_rng(7)
+    monkeypatch.setattr(embedding_dedup, "_seeds", without_pairs_at_first)
+    monkeypatch.setattr(dense_regions, "BROADCAST_NUMBERS", 10_000)
+    vectors = np.vstack([on_an_arc(random, [0], [size]) for size in [600, 2, 2, 2, 2, 2]])
+    result, recall = embedding_duplicates(table(spark, enumerate(vectors.tolist())))
+    wrong = len(brute_force(vectors) - set(result.collect()))
+    assert (wrong, recall) == (0, 1)
+
+
+def test_the_audit_grows_with_the_table_and_takes_the_few_outside_regions(spark):
+    points = spark.range(1_000_000).selectExpr("id", "array(1D) AS embedding")
+    degrees = spark.range(100, 1_000_000).selectExpr("id", "64L AS links", "true AS in_region")
+    audited = embedding_dedup._audited(points, 1_000_000, degrees, Descent(), 0)
+    counts = dict(audited.groupBy("in_region").count().collect())
+    assert counts == {True: pytest.approx(10_000, rel=0.05), False: 100}
+
+
+def test_the_recall_is_null_when_no_audited_vector_has_a_link(spark, tmp_path):
+    table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = queries.embedding_dedup(spark, str(tmp_path))
+    assert [row.audited_recall for row in result.collect()] == [None, None]
+    assert dict(result.dtypes)["audited_recall"] == "double"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert embedding_duplicates(table(spark, []))[0].collect() == []
