@@ -109,15 +109,15 @@ class Tables:
 
     def added_since(self, earlier: Tables, table: Table) -> DataFrame:
         """The rows that were appended to a table after an ``earlier`` snapshot. Older folders are not read."""
-        known = set(earlier._stored(table).folders)
-        return self._scan(table, [folder for folder in self._stored(table).folders if folder not in known])
+        return self._scan(table, self._stored(table).folders, f"write_id > {earlier._stored(table).last_write_id}L")
 
-    def _scan(self, table: Table | str, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table | str, folders: list[str], condition: str | None = None) -> DataFrame:
         schema = self._stored(table).row_type
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        rows = reader.parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
+        return (rows.where(condition) if condition else rows).selectExpr(*schema.names)
 
     def _stored(self, table: Table | str) -> StoredTable:
         if isinstance(table, Table) and not self.has(table):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from lanewise.schema import BIGINT, INT, TEXT, Table, columns
 from lanewise.sources.folders import Folder, scratch_tables, shared_folder
 from lanewise.sources.store import CommitConflict, Store
 from lanewise.warehouse.setup import compact
-from tests.support import values
+from tests.support import spoil, values
 
 THINGS = Table("things", columns(thing_id=BIGINT, code=TEXT, size=INT), key=["code"], surrogate="thing_id")
 READINGS = Table("readings", columns(code=TEXT, size=INT), partition="size")
@@ -62,6 +63,22 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(store, rows):
     assert len(store.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("table", [THINGS, READINGS], ids=str)
+def test_added_rows_are_found_by_a_filter_on_the_write_id(store, rows, table, capsys):
+    with store.transaction() as changes:
+        blank = changes.snapshot()
+        changes.append(table, rows(("a", 1)))
+        earlier = changes.snapshot()
+        changes.append(table, rows(("b", 1), ("c", 2)))
+    assert values(store.added_since(blank, table)) == values(store.read(table))
+    assert values(store.added_since(store, table)) == []
+    spoil(earlier.paths(table))
+    added = store.added_since(earlier, table)
+    assert values(added, "code", "size") == [("b", 1), ("c", 2)]
+    added.explain("formatted")
+    assert re.search(r"PartitionFilters: .*write_id#\d+L > ", capsys.readouterr().out)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store, rows):
     with pytest.raises(CommitConflict), store.transaction() as changes:
         changes.upsert(THINGS, rows(("slow", 1)))
