@@ -62,10 +62,12 @@ def _performance(shipped_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``order_lines`` counts a line once but ``otif_lines`` counts it once per leg, so a group that
     splits its lines can show a rate above 1. ``trends.carrier_weekly_trend`` counts both alike.
+    Where the legs come with the number of their ``line_legs``, only the keys of split lines are shuffled.
     """
-    counts = aggregate(
-        shipped_legs, keys, order_lines="count(DISTINCT order_id, line_number)", otif_lines="sum(is_otif)"
-    )
+    is_split = "line_legs > 1" if "line_legs" in shipped_legs.columns else "true"
+    split_key = ", ".join(f"if({is_split}, {name}, NULL)" for name in LINE_KEY)
+    lines = f"count_if(NOT {is_split}) + count(DISTINCT {split_key})"
+    counts = aggregate(shipped_legs, keys, order_lines=lines, otif_lines="sum(is_otif)")
     return counts.withColumn("otif_rate", rate("otif_lines", "order_lines"))
 
 

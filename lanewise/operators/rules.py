@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.otif import IS_DELIVERY
+from lanewise.functions.otif import IS_DELIVERY, otif_flags
 from lanewise.operators import status
 from lanewise.operators.frames import aggregate, among, labelled, stack, with_columns
 from lanewise.schema import EVENTS, FACT_ORDER_LINES, LINE_KEY, ORDER_LINES, ORDERS, PROMISES, SHIPMENT_LINES, SHIPMENTS
@@ -40,17 +40,22 @@ class Rule:
         return labelled(shown, rule_id=self.rule_id, rule_description=self.description)
 
 
-def lines_and_legs(records: Records) -> DataFrame:
-    """Each order line and each leg, with all that any rule or risk asks of it. Every feed is read once."""
+def lines_and_legs(records: Records, shipments: DataFrame | None = None) -> DataFrame:
+    """Each order line and each leg, with all that any rule, risk or KPI asks of it. Every feed is read once.
+
+    ``shipments`` has a row for each known shipment, with any columns that its legs are to take along.
+    """
     promises = records.current(PROMISES).selectExpr(*LINE_KEY, "promised_ship_date", "promised_delivery_date")
     lines = _lines_with_order(records).selectExpr(
         *LINE_KEY, *records.id_columns(FACT_ORDER_LINES), "ordered_qty", "has_order", "'line' AS kind"
     )
-    shipments = records.keys(SHIPMENTS).selectExpr("*", "true AS has_shipment")
+    shipments = (records.keys(SHIPMENTS) if shipments is None else shipments).selectExpr("*", "true AS has_shipment")
     legs = status.legs(records, shipments, status.first_deliveries(records)).selectExpr("*", "'leg' AS kind")
     of_line = {
         "missing_order_line": "min(kind IS DISTINCT FROM 'line')",
-        "actual_delivery_at": "min(delivered_at)",
+        **status.LINE_TOTALS,
+        "line_qty": "max(ordered_qty)",
+        "line_legs": "count_if(kind = 'leg')",
         "ship_by": "max(promised_ship_date)",
         "deliver_by": "max(promised_delivery_date)",
     }
@@ -59,6 +64,18 @@ def lines_and_legs(records: Records) -> DataFrame:
     return with_columns(rows.where("kind IS NOT NULL"), missing_shipment="has_shipment IS NULL", **promised)
 
 
+def with_line_status(rows: DataFrame) -> DataFrame:
+    """The lines of :func:`lines_and_legs` and their legs on known shipments, with the line's OTIF flags.
+
+    As in a join, a line whose key is incomplete has no promise and no legs.
+    """
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in LINE_KEY)
+    joined = [*status.LINE_TOTALS, "promised_ship_date", "promised_delivery_date"]
+    rows = rows.where(f"{IS_LINE} OR {has_key} AND NOT missing_shipment AND NOT missing_order_line")
+    rows = with_columns(rows, ordered_qty="line_qty", **{name: f"if({has_key}, {name}, NULL)" for name in joined})
+    return rows.withColumns(otif_flags())
+
+
 def counted_events(records: Records) -> DataFrame:
     """Each event with the number of its rows and the creation of its shipment, from one read of either feed."""
     salt = records.salt(["shipment_id"], EVENTS)
@@ -174,15 +191,21 @@ def risk_summary(line_status: DataFrame) -> DataFrame:
     return _line_defects(line_status).selectExpr("risk_type", "issue_count AS affected_rows")
 
 
-def issue_counts(records: Records) -> DataFrame:
-    """One row per issue of the monitoring dashboard, with its count and severity."""
+def issue_counts(
+    records: Records, lines: DataFrame | None = None, violations: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """One row per issue of the monitoring dashboard, with its count and severity.
+
+    A job that already has the status of the ``lines``, or the ``violations`` by rule name, passes them.
+    """
+    lines = status.line_status(records) if lines is None else lines
     by_rule = [
-        rule.violations(records).selectExpr(
+        (violations[rule.name] if violations else rule.violations(records)).selectExpr(
             f"'{issue}' AS issue_type", "count(*) AS issue_count", f"'{severity}' AS severity"
         )
         for issue, severity, rule in RULE_ISSUES
     ]
-    return stack([_line_defects(status.line_status(records)).drop("risk_type"), *by_rule])
+    return stack([_line_defects(lines).drop("risk_type"), *by_rule])
 
 
 def _line_defects(line_status: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # What :func:`scratch_tables` yields: a function that writes rows down and returns them as written.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Version 2 stores ids and times as differences, which are small where a join or a window has sorted the rows.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Folder:
     """The few file operations that Spark has no call for, through Hadoop's file system API."""
@@ -105,18 +108,18 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, shared_folder(spark)).temporary_child(f"lanewise-scratch-{uuid.uuid4().hex}")
 
 
-def write_down(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def write_down(rows: DataFrame, folder: str | None = None, **parquet_options: str) -> DataFrame:
     """Compute rows once into a new table under ``folder``, or in a new work folder, and return that table.
 
     This cuts the lineage, and unlike a cache the table survives the loss of any executor.
     """
     path = f"{folder or new_work_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+def scratch_tables(spark: SparkSession, **parquet_options: str) -> Iterator[Keep]:
     """Yield ``keep(rows)``, which is :func:`write_down` for tables that last as long as the block."""
     with scratch_folder(spark) as folder:
-        yield lambda rows: write_down(rows, folder)
+        yield lambda rows: write_down(rows, folder, **parquet_options)

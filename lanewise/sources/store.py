@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from lanewise.operators.frames import conform, empty_frame
 from lanewise.schema import Table
-from lanewise.sources.folders import Folder, Keep, new_work_folder, scratch_tables
+from lanewise.sources.folders import PARQUET_OPTIONS, Folder, Keep, new_work_folder, scratch_tables
 
 # A range of ids spans two to the power of this setting, as it stands when a table is first written.
 ID_RANGE_SETTING = "spark.lanewise.idRangeBits"
@@ -182,7 +182,7 @@ class Transaction(Tables):
         write_id, written = max(time.time_ns(), stored.last_write_id + 1), Observation()
         folder, path = f"write_id={write_id}", f"{self.root}/{table}/write_id={write_id}"
         last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
-        writer = rows.observe(written, F.expr("count(*) AS rows"), last_id).write
+        writer = rows.observe(written, F.expr("count(*) AS rows"), last_id).write.options(**PARQUET_OPTIONS)
         writer.parquet(path, partitionBy=stored.partition)
 
         added = [folder] if written.get["rows"] else []
@@ -264,7 +264,7 @@ class Store(Tables):
         """Commit everything written in the block at once, or nothing if the block raises."""
         self.refresh()
         base, version = self.snapshot(), self.version + 1
-        with scratch_tables(self.spark) as keep:
+        with scratch_tables(self.spark, **PARQUET_OPTIONS) as keep:
             changes = Transaction(base, keep)
             yield changes
         if (changes.tables, changes.notes) == (base.tables, base.notes):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.measures import any_of
 from lanewise.operators import kpis, marts, rollups, rules, status
-from lanewise.operators.frames import aggregate, one_row, row_counts, stack
-from lanewise.schema import EVENTS, FACT_OF, FEEDS, LINE_KEY, SHIPMENT_LINES
+from lanewise.operators.frames import aggregate, among, one_row, row_counts, stack
+from lanewise.schema import EVENTS, FACT_OF, FACT_ORDER_LINES, FEEDS, LINE_KEY, SHIPMENT_LINES
 from lanewise.session import concurrently
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store, Transaction
@@ -24,6 +24,9 @@ RULE_SUMMARY = "dq_rule_summary"
 KPI_TABLES = ("line_status", "otif_daily", "carrier_performance", "warehouse_performance", "lane_performance")
 MART_TABLES = ("order_delivery", *rollups.ROLLUPS, "tracking_events", "data_quality")
 
+# What the performance tables group the legs by.
+SHIPPER_NAMES = ("carrier_name", "warehouse_name", "origin_city", "dest_city")
+
 # The closing report shows the OTIF of this many promised days.
 SAMPLE_DAYS = 10
 
@@ -47,9 +50,10 @@ def publish_marts(store: Store, records: Records) -> None:
 def publish_reports(store: Store, records: Records, kinds: Iterable[str] = REPORT_KINDS) -> None:
     """Store several kinds of reports on the same records, side by side and in one commit."""
     writers = {"kpis": _write_kpis, "quality": _write_quality, "marts": _write_marts}
+    wanted = [writers[kind] for kind in set(kinds)]
     with store.transaction() as changes, concurrently(store.spark) as start:
-        for kind in set(kinds):
-            start(writers[kind], changes, records)
+        for write in [_write_all] if len(wanted) == len(writers) else wanted:
+            start(write, changes, records)
 
 
 def publish_load_report(store: Store) -> DataFrame:
@@ -72,21 +76,41 @@ def publish_load_report(store: Store) -> DataFrame:
     return counts.result()
 
 
+def _write_all(changes: Transaction, records: Records) -> None:
+    """KPIs, rules and the data-quality mart ask the same of each line and leg, so one pass serves them all."""
+    with concurrently(changes.spark) as start:
+        start(_write_row_marts, changes, records)
+        rows = rules.lines_and_legs(records, status.named_shipments(records).select("shipment_id", *SHIPPER_NAMES))
+        reported = [name for rule in rules.RULES for name in rule.columns]
+        needed = ["kind", "has_order", "line_qty", "line_legs", *SHIPPER_NAMES, *kpis.LINE_STATUS_COLUMNS, *reported]
+        rows = changes.keep(rows.select(*among(rows, needed)))
+        judged = rules.with_line_status(rows)
+        lines, legs = judged.where(rules.IS_LINE), judged.where(f"NOT {rules.IS_LINE}")
+        report = lines.select(*records.id_columns(FACT_ORDER_LINES), *kpis.LINE_STATUS_COLUMNS)
+        start(_replace_all, changes, {"line_status": report, **_kpi_summaries(lines, legs, records)})
+        _write_quality(changes, records, rows)
+        violations = {rule.name: changes.read(rule.name) for rule in rules.RULES}
+        changes.replace("data_quality", rules.issue_counts(records, lines, violations))
+
+
 def _write_kpis(changes: Transaction, records: Records) -> None:
     with concurrently(changes.spark) as start:
         lines = start(changes.replace, "line_status", kpis.line_status_report(records))
         legs = start(changes.keep, _named_legs(records))
     legs = _with_verdict(legs.result(), lines.result(), records)
-    tables = {
-        "otif_daily": kpis.daily_otif(lines.result(), records.calendar),
+    _replace_all(changes, _kpi_summaries(lines.result(), legs, records))
+
+
+def _kpi_summaries(lines: DataFrame, legs: DataFrame, records: Records) -> dict[str, DataFrame]:
+    return {
+        "otif_daily": kpis.daily_otif(lines, records.calendar),
         "carrier_performance": kpis.carrier_performance(legs),
         "warehouse_performance": kpis.warehouse_performance(legs),
         "lane_performance": kpis.lane_performance(legs),
     }
-    _replace_all(changes, tables)
 
 
-def _write_quality(changes: Transaction, records: Records) -> None:
+def _write_quality(changes: Transaction, records: Records, lines_and_legs: DataFrame | None = None) -> None:
     """Two passes, over lines and over events, count what each rule examines and keep the rows that any flags."""
     flagged, counts = {}, {}
     is_broken = {rule.name: f"{rule.applies_to} AND ({rule.broken_when})" for rule in rules.RULES}
@@ -94,7 +118,8 @@ def _write_quality(changes: Transaction, records: Records) -> None:
     def screen(shared: Callable[[Records], DataFrame], *at_risk: str) -> None:
         own, observed = [rule for rule in rules.RULES if rule.shared is shared], Observation()
         tallies = {rule.name: f"array(count_if({rule.applies_to}), count_if({is_broken[rule.name]}))" for rule in own}
-        rows = shared(records).observe(observed, *(F.expr(tally).alias(name) for name, tally in tallies.items()))
+        rows = lines_and_legs if shared is rules.lines_and_legs and lines_and_legs is not None else shared(records)
+        rows = rows.observe(observed, *(F.expr(tally).alias(name) for name, tally in tallies.items()))
         flagged[shared] = changes.keep(rows.where(any_of([*(is_broken[rule.name] for rule in own), *at_risk])))
         counts.update(observed.get)
 
@@ -112,10 +137,15 @@ def _write_quality(changes: Transaction, records: Records) -> None:
 
 
 def _write_marts(changes: Transaction, records: Records) -> None:
-    """The roll-ups are taken from the stored wide mart."""
     with concurrently(changes.spark) as start:
-        start(lambda: changes.replace("tracking_events", marts.tracking_events(records), partition="event_date"))
         start(lambda: changes.replace("data_quality", rules.issue_counts(records)))
+        _write_row_marts(changes, records)
+
+
+def _write_row_marts(changes: Transaction, records: Records) -> None:
+    """The two marts of single rows, and the roll-ups, which are taken from the stored wide mart."""
+    with concurrently(changes.spark) as start:
+        start(lambda: changes.replace("tracking_events", marts.tracking_events(records), partition="event_date"))
         rows = changes.replace("order_delivery", marts.wide_mart(records), partition=rollups.PROMISED)
         for name, roll_up in rollups.ROLLUPS.items():
             start(changes.replace, name, roll_up(rows, records))
@@ -130,7 +160,7 @@ def _stored_counts(records: Records) -> DataFrame:
 def _named_legs(records: Records) -> DataFrame:
     """The legs of known shipments, with just the names that the performance tables group by."""
     legs = records.joined(SHIPMENT_LINES, ["shipment_id"], status.named_shipments(records), how="inner")
-    return legs.select(*LINE_KEY, "carrier_name", "warehouse_name", "origin_city", "dest_city", "shipment_id")
+    return legs.select(*LINE_KEY, *SHIPPER_NAMES, "shipment_id")
 
 
 def _with_verdict(legs: DataFrame, line_status: DataFrame, records: Records) -> DataFrame:
