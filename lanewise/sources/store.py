@@ -18,6 +18,7 @@ import json
 import time
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise.operators.frames import conform, empty_frame
+from lanewise.operators.sizes import estimated_bytes, is_small
 from lanewise.schema import Table
 from lanewise.sources.folders import PARQUET_OPTIONS, Folder, Keep, new_work_folder, scratch_tables
 
@@ -38,6 +40,13 @@ MAX_ID_RANGES = 4096
 # Spark's increasing ids count a task's rows in this many low bits, below the task's number.
 ROW_BITS = 33
 
+# Up to so many partitions, reading rows from disk once for each costs less than sorting them.
+MAX_WRITE_PASSES = 4
+
+# Rows on disk are not gathered by partition while so many tasks, with so many bytes each, can write them.
+MAX_FILES_PER_PARTITION = 32
+MAX_BYTES_PER_WRITER = 128 * 2**20
+
 
 class CommitConflict(RuntimeError):
     """Another job changed the store first. Nothing was committed; run the job again."""
@@ -175,22 +184,21 @@ class Transaction(Tables):
 
         Rows that are ``is_prepared`` have their ids already, as those from :meth:`prepare` do.
         """
-        stored = self._stored(table)
-        rows = conform(rows if is_prepared or not stored.surrogate else self.prepare(table, rows), stored.row_type)
-        if stored.partition:
-            rows = rows.withColumn(stored.partition, F.expr(stored.partition_value))
-        write_id, written = max(time.time_ns(), stored.last_write_id + 1), Observation()
-        folder, path = f"write_id={write_id}", f"{self.root}/{table}/write_id={write_id}"
-        last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
-        writer = rows.observe(written, F.expr("count(*) AS rows"), last_id).write.options(**PARQUET_OPTIONS)
-        writer.parquet(path, partitionBy=stored.partition)
-
-        added = [folder] if written.get["rows"] else []
-        if stored.partition:
-            added = [f"{folder}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
-        changed = {"last_write_id": write_id, "last_surrogate": written.get["last_id"]} if added else {}
-        self._update(table, folders=stored.folders + added, **changed)
-        return self._scan(table, added)
+        if self._stored(table).surrogate and not is_prepared:
+            rows = self.prepare(table, rows)
+        return self._scan(table, self._write(table, rows))
+
+    def append_kept(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that are read from disk and have their ids. They are shuffled only to avoid a mass of files."""
+        value, rows = self._stored(table).partition_value, conform(rows, self._stored(table).row_type)
+        if value and not is_small(rows):
+            partitions = [found for (found,) in rows.selectExpr(value).distinct().take(MAX_WRITE_PASSES + 1)]
+            if len(partitions) <= MAX_WRITE_PASSES and None not in partitions:
+                self.create(table)
+                for partition in sorted(partitions):
+                    self._write(table, rows.where(F.expr(value) == partition), partition)
+                return
+        self._write(table, self._in_few_files(table, rows))
 
     def replace(self, table: Table | str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
@@ -228,6 +236,35 @@ class Transaction(Tables):
         cleared = set(stored.folders if partitions is None else stored.folders_of(partitions))
         self._update(table, folders=[folder for folder in stored.folders if folder not in cleared])
 
+    def _write(self, table: Table | str, rows: DataFrame, partition: object = None) -> list[str]:
+        """Add rows to the table and return their folders. Rows that all lie in one ``partition`` need no sort."""
+        stored = self._stored(table)
+        write_id, written = max(time.time_ns(), stored.last_write_id + 1), Observation()
+        folder, path = f"write_id={write_id}", f"{self.root}/{table}/write_id={write_id}"
+        last_id = F.expr(f"greatest(max({stored.surrogate or 0}), {stored.last_surrogate}L) AS last_id")
+        rows = conform(rows, stored.row_type).observe(written, F.expr("count(*) AS rows"), last_id)
+        # Numbers and dates are spelled in a folder's name as they are. Any other value is left to Spark.
+        if type(partition) in (int, date):
+            writer = rows.drop(stored.partition).write.options(**PARQUET_OPTIONS)
+            writer.parquet(f"{path}/{stored.partition}={partition}")
+        else:
+            if stored.partition:
+                rows = rows.withColumn(stored.partition, F.expr(stored.partition_value))
+            rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=stored.partition)
+
+        added = [folder] if written.get["rows"] else []
+        if stored.partition:
+            added = [f"{folder}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
+        changed = {"last_write_id": write_id, "last_surrogate": written.get["last_id"]} if added else {}
+        self._update(table, folders=stored.folders + added, **changed)
+        return added
+
+    def _in_few_files(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Bound the files per partition: by the number of writing tasks, or by a shuffle if those are too few."""
+        if estimated_bytes(rows) > MAX_FILES_PER_PARTITION * MAX_BYTES_PER_WRITER:
+            return self._by_partition(table, rows)
+        return rows.coalesce(1 if is_small(rows) else MAX_FILES_PER_PARTITION)
+
     def _by_partition(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that not every task writes a file for it. A large one is split evenly."""
         value = self._stored(table).partition_value

@@ -168,7 +168,7 @@ def retry_quarantined(
     with concurrently(changes.spark) as start:
         start(run.record_counts, changes, of_run)
         quarantine.replace_quarantined(changes, LOAD_QUARANTINE, judged, dict.fromkeys(judged, days))
-        changes.append(RECOVERED_ROWS, recovered.where("reason IS NULL").hint("rebalance"))
+        changes.append_kept(RECOVERED_ROWS, recovered.where("reason IS NULL"))
 
 
 def _note_loaded(changes: Transaction, drops: StagedRecords, days: Sequence[date]) -> None:

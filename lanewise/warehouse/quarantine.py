@@ -39,8 +39,11 @@ def replace_quarantined(
     """
     months = _months(day for own in days.values() for day in own)
     is_replaced = any_of((F.col("table_name") == feed.name) & on_days(own) for feed, own in days.items() if own)
-    rejected = _without(rejected_rows(judged), changes.read(RECOVERED_ROWS, months))
-    changes.overwrite(table, months, stack([changes.read(table, months).where(~is_replaced), rejected]))
+    rejected, others = rejected_rows(judged), changes.read(table, months).where(~is_replaced)
+    if not changes.is_blank(RECOVERED_ROWS):
+        rejected = changes.keep(_without(rejected, changes.read(RECOVERED_ROWS, months)))
+    changes.clear(table, months)
+    changes.append_kept(table, stack([others, rejected]))
 
 
 def add_quarantined(changes: Transaction, judged: Mapping[Feed, DataFrame], days: Sequence[date]) -> None:

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lanewise import schema
+from lanewise.functions.dates import Calendar
 from lanewise.operators import kpis, rules, status
-from lanewise.warehouse import publish
+from lanewise.warehouse import load, publish, repair, setup
 from tests import support
 from tests.awkward import awkward_rows
-from tests.support import values
+from tests.support import day, values
 
 
 def plan_of(rows) -> str:
@@ -62,3 +63,30 @@ def test_sorted_ids_take_under_a_byte_each_in_stored_and_scratch_tables(spark, s
         for rows in (kept, changes.replace("ids", kept)):
             [file] = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
             assert file.stat().st_size < pq.ParquetFile(file).read().num_rows == 100_000
+
+
+def test_rows_enter_and_leave_quarantine_without_a_shuffle_or_a_sort(store, drops, written, nothing_is_small):
+    records = drops(support.order(1), support.order(2, run_date="2025-02-03"), support.line(1))
+    setup.bootstrap(store, records, calendar=Calendar(day("2024-01-01"), day("2024-12-31")))
+    load.replay(store, records)
+    assert values(store.read(schema.LOAD_QUARANTINE, [day("2025-02-01")]), "order_id") == [(2,)]
+    repair.extend_calendar(store, records.calendar)
+    assert values(store.read(schema.RECOVERED_ROWS), "order_id") == [(1,), (1,), (2,)]
+    assert store.is_blank(schema.LOAD_QUARANTINE)
+    for table in (schema.LOAD_QUARANTINE, schema.RECOVERED_ROWS):
+        assert not re.search("Exchange|Sort", "".join(written[table.name]))
+
+
+@pytest.mark.parametrize(("bytes_per_writer", "is_gathered"), [(2**27, False), (1, True)])
+def test_kept_rows_of_many_partitions_make_few_files(
+    spark, store, written, nothing_is_small, monkeypatch, bytes_per_writer, is_gathered
+):
+    monkeypatch.setattr("lanewise.sources.store.MAX_FILES_PER_PARTITION", 2)
+    monkeypatch.setattr("lanewise.sources.store.MAX_BYTES_PER_WRITER", bytes_per_writer)
+    table = schema.Table("parts", schema.columns(id=schema.BIGINT, part=schema.INT), partition="part")
+    rows = spark.range(600, numPartitions=6).selectExpr("id", "int(nullif(id % 7, 0)) AS part")
+    with store.transaction() as changes:
+        changes.append_kept(table, changes.keep(rows))
+    assert values(store.read(table)) == values(rows)
+    assert len(store.read(table).inputFiles()) <= 2 * 7
+    assert ["Exchange" in plan for plan in written["parts"]] == [is_gathered]
