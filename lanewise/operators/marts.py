@@ -15,6 +15,7 @@ from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
 from lanewise.operators.frames import among, with_columns
+from lanewise.operators.sizes import tasks_for
 from lanewise.schema import (
     DIM_CARRIER,
     DIM_CUSTOMER,
@@ -51,6 +52,9 @@ ATTRIBUTE_COLUMNS = """
 
 SURROGATE_IDS = ["order_line_id", "customer_id", "product_id", "carrier_id", "warehouse_id", "lane_id"]
 
+# A task of the tracking mart takes the events of so many bytes of files, so that it can sort them in memory.
+EVENT_BYTES_PER_TASK = 6 * 2**20
+
 
 def mart_rows(records: Records, *, shipments: bool = True, customers: bool = False) -> DataFrame:
     """Mart rows with their measures, as the roll-ups and dashboards take them.
@@ -86,21 +90,17 @@ def wide_mart(records: Records) -> DataFrame:
 
 def tracking_events(records: Records) -> DataFrame:
     """Each event of a known shipment, dated within the calendar, with the shipment's description."""
-    shipments = status.named_shipments(records).withColumn("lane_name", lane_name())
-    # The event's time is part of its key, so this filter runs at the scan, before versions are resolved.
-    events = records.joined(EVENTS, ["shipment_id"], shipments, how="inner")
+    details = ["shipment_created_at", "actual_ship_at", "carrier_name", "warehouse_name", "origin_city", "dest_city"]
+    shipments = status.named_shipments(records).select("shipment_id", *details)
+    tasks = tasks_for(records.versions(EVENTS), EVENT_BYTES_PER_TASK)
+    events = records.joined_in_ranges(EVENTS, ["shipment_id"], shipments, tasks)
     return events.where(records.calendar.holds("event_time")).select(
         *among(events, ["event_id", *EVENTS.key, "event_city", "event_country"]),
         F.expr("date(event_time) AS event_date"),
         *date_parts("event_time", event_year="year", event_month="month", event_day_of_week="day_of_week"),
         F.expr("hour(event_time) AS event_hour"),
-        "shipment_created_at",
-        "actual_ship_at",
-        "carrier_name",
-        "warehouse_name",
-        "origin_city",
-        "dest_city",
-        "lane_name",
+        *details,
+        lane_name().alias("lane_name"),
         whole_hours_between("actual_ship_at", "event_time").alias("hours_since_ship"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ MAX_BROADCAST_BLOCKS = 4_000_000
 STRETCH_BITS = 12
 MAX_PUSHED_RANGES = 64
 
+# A source of unknown size reports the largest there is, and so would ask for more tasks than this.
+MAX_TASKS = 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files that a frame is made from, whatever is filtered or joined. This runs no job."""
@@ -32,6 +37,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """So many tasks that each takes no more of a frame's files than this, and that a large one busies all cores."""
+    spark, tasks = rows.sparkSession, math.ceil(estimated_bytes(rows) / bytes_per_task)
+    if tasks > MAX_TASKS:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism if tasks > 1 else 2)
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join's side that grows with the data, so that it is never broadcast and can always spill.
 

@@ -99,6 +99,21 @@ class Salt:
         unmatched = one.where(self._is_hot).join(matched_hot_keys, self.on, "left_anti")
         return stack([joined.where(f"is_matched OR NOT {self._is_hot}").drop("salt", "is_matched"), unmatched])
 
+    def in_ranges(self, many: DataFrame, one: DataFrame, tasks: int) -> DataFrame:
+        """The shuffle of an inner :meth:`join`, by ranges of the key, for :meth:`paired` to finish.
+
+        Neighbouring ids tend to be of the same few days, so each task has few files to write by day.
+        ``one`` has at most one row per key, which goes along as a row with a ``partner``.
+        """
+        partner = f"struct({', '.join(name for name in one.columns if name not in self.on)}) AS partner"
+        partners = self.repeat(one.dropna(subset=self.on).selectExpr(*self.on, partner), may_be_small=True)
+        return stack([self.deal(many), partners]).repartitionByRange(tasks, *self.keys)
+
+    def paired(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows :meth:`in_ranges` that have a partner, with its columns and any ``salt``."""
+        found = rows.selectExpr("*", f"first(partner, true) {over(self.keys)} AS found")
+        return found.where("partner IS NULL AND found IS NOT NULL").select(*rows.drop("partner").columns, "found.*")
+
     def fold_hot_copies(self, rows: DataFrame) -> DataFrame:
         """Raw rows, each with the number of ``copies`` that it stands for.
 

@@ -104,6 +104,12 @@ class Records(ABC):
             rows = rows.join(salt.repeat(other), salt.keys, how)
         return rows.drop("salt")
 
+    def joined_in_ranges(self, feed: Feed, on: Sequence[str], other: DataFrame, tasks: int) -> DataFrame:
+        """An inner :meth:`joined` that leaves each of so many ``tasks`` one range of ``on``."""
+        salt = self.salt(on, feed)
+        rows = salt.paired(salt.in_ranges(salt.without_hot_copies(self.versions(feed)), other, tasks))
+        return self._standing(feed, rows, list(dict.fromkeys(salt.keys + feed.key))).drop("salt")
+
     def look_up(
         self, rows: DataFrame, members: DataFrame, on: Sequence[str], feed: Feed | None, how: str = "left"
     ) -> DataFrame:

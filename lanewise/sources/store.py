@@ -200,15 +200,18 @@ class Transaction(Tables):
                 return
         self._write(table, self._in_few_files(table, rows))
 
-    def replace(self, table: Table | str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+    def replace(
+        self, table: Table | str, rows: DataFrame, partition: str | None = None, gather: bool = True
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         A table that is given by a bare name takes their schema, and the ``partition`` column if there is one.
+        Without ``gather`` the rows are not shuffled, and each task writes a file for each partition that it meets.
         """
         if isinstance(table, str):
             self.tables[table] = self._declared(Table(table, rows.schema, partition=partition))
         self.clear(table)
-        return self.append(table, self._by_partition(table, rows))
+        return self.append(table, self._by_partition(table, rows) if gather else rows)
 
     def overwrite(self, table: Table | str, partitions: Collection[object] | None, rows: DataFrame) -> DataFrame:
         """Put rows that have their ids in place of some partitions, or of all, in few files of even size."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.measures import any_of
 from lanewise.operators import kpis, marts, rollups, rules, status
 from lanewise.operators.frames import aggregate, among, one_row, row_counts, stack
-from lanewise.schema import EVENTS, FACT_OF, FACT_ORDER_LINES, FEEDS, LINE_KEY, SHIPMENT_LINES
+from lanewise.operators.sizes import is_small
+from lanewise.schema import EVENTS, FACT_OF, FACT_ORDER_LINES, FEEDS, LINE_KEY, PROMISES, SHIPMENT_LINES, Feed
 from lanewise.session import concurrently
 from lanewise.sources.records import LoadedRecords, Records
 from lanewise.sources.store import Store, Transaction
@@ -27,6 +28,10 @@ MART_TABLES = ("order_delivery", *rollups.ROLLUPS, "tracking_events", "data_qual
 # What the performance tables group the legs by.
 SHIPPER_NAMES = ("carrier_name", "warehouse_name", "origin_city", "dest_city")
 
+# A mart of up to so many days is written by the tasks that join it, with a file per task and day. That
+# spares its widest shuffle. With more days those files would be too small, and the rows are gathered by day.
+MAX_UNGATHERED_DAYS = 200
+
 # The closing report shows the OTIF of this many promised days.
 SAMPLE_DAYS = 10
 
@@ -144,9 +149,14 @@ def _write_marts(changes: Transaction, records: Records) -> None:
 
 def _write_row_marts(changes: Transaction, records: Records) -> None:
     """The two marts of single rows, and the roll-ups, which are taken from the stored wide mart."""
+
+    def by_day(name: str, rows: DataFrame, partition: str, feed: Feed, moment: str) -> DataFrame:
+        days = records.versions(feed).where(records.calendar.holds(moment)).selectExpr(f"date({moment})").distinct()
+        return changes.replace(name, rows, partition, gather=is_small(rows) or days.count() > MAX_UNGATHERED_DAYS)
+
     with concurrently(changes.spark) as start:
-        start(lambda: changes.replace("tracking_events", marts.tracking_events(records), partition="event_date"))
-        rows = changes.replace("order_delivery", marts.wide_mart(records), partition=rollups.PROMISED)
+        start(lambda: by_day("tracking_events", marts.tracking_events(records), "event_date", EVENTS, "event_time"))
+        rows = by_day("order_delivery", marts.wide_mart(records), rollups.PROMISED, PROMISES, rollups.PROMISED)
         for name, roll_up in rollups.ROLLUPS.items():
             start(changes.replace, name, roll_up(rows, records))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from lanewise import schema
 from lanewise.functions.dates import Calendar
-from lanewise.operators import kpis, rules, status
+from lanewise.operators import kpis, marts, rules, status
 from lanewise.warehouse import load, publish, repair, setup
 from tests import support
 from tests.awkward import awkward_rows
@@ -90,3 +90,29 @@ def test_kept_rows_of_many_partitions_make_few_files(
     assert values(store.read(table)) == values(rows)
     assert len(store.read(table).inputFiles()) <= 2 * 7
     assert ["Exchange" in plan for plan in written["parts"]] == [is_gathered]
+
+
+@pytest.mark.parametrize(("days", "is_gathered"), [(2, False), (3, True)])
+def test_row_marts_are_gathered_by_day_only_if_they_span_many(
+    store, drops, written, nothing_is_small, monkeypatch, days, is_gathered
+):
+    monkeypatch.setattr(publish, "MAX_UNGATHERED_DAYS", 2)
+    dates = [f"2025-01-1{number}" for number in range(days)]
+    rows = [support.order(1), support.shipment(1)]
+    for number, date in enumerate(dates):
+        rows += [support.line(1, number), support.promise(1, number, promised_delivery_date=date)]
+        rows += [support.leg(1, 1, number), support.event(1, "AT_HUB", f"{date} 08:00")]
+    publish.publish_marts(store, drops(*rows))
+    for mart in ("order_delivery", "tracking_events"):
+        assert [store.read(mart, [date]).count() for date in dates] == [1] * days
+        assert ["REBALANCE" in plan for plan in written[mart]] == [is_gathered]
+
+
+def test_each_task_of_the_tracking_mart_meets_few_days(drops, monkeypatch):
+    monkeypatch.setattr(marts, "EVENT_BYTES_PER_TASK", 512)
+    events = [support.event(number, "AT_HUB", f"2025-01-{10 + number // 20} 08:00") for number in range(400)]
+    rows = marts.tracking_events(drops(*events, *map(support.shipment, range(400))))
+    files = set(values(rows, "spark_partition_id()", "event_date"))
+    tasks = len({task for task, _ in files})
+    assert tasks > 4
+    assert len(files) < 20 + tasks
