@@ -230,7 +230,9 @@ class Transaction(Tables):
         touched = self.partitions_of(table, rows) if stored.partition else None
         if touched or not (stored.partition or rows.isEmpty()):
             others = self.read(table, touched).join(rows.select(*stored.key), stored.key, "left_anti")
-            self.overwrite(table, touched, others.unionByName(conform(rows, stored.row_type)))
+            merged = others.unionByName(conform(rows, stored.row_type))
+            self.clear(table, touched)
+            self._write(table, self._in_few_files(table, merged) if touched else merged.hint("rebalance"))
         return rows
 
     def clear(self, table: Table | str, partitions: Collection[object] | None = None) -> None:

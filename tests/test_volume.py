@@ -116,3 +116,13 @@ def test_each_task_of_the_tracking_mart_meets_few_days(drops, monkeypatch):
     tasks = len({task for task, _ in files})
     assert tasks > 4
     assert len(files) < 20 + tasks
+
+
+def test_an_upsert_does_not_gather_the_partitions_that_it_rewrites(spark, store, written, nothing_is_small):
+    table = schema.Table("ranged", schema.columns(id=schema.BIGINT, value=schema.INT), key=["id"], id_range="id")
+    store.publish(table, spark.range(0, 2**22, 2**19).selectExpr("id", "1 AS value"))
+    with store.transaction() as changes:
+        changes.upsert(table, spark.range(0, 2**21, 2**20).selectExpr("id", "2 AS value"))
+    assert [value for _, value in values(store.read(table))] == [2, 1, 2, 1, 1, 1, 1, 1]
+    assert len(store.unused_folders()) == 2
+    assert "REBALANCE" not in written["ranged"][-1]
