@@ -9,7 +9,7 @@ from lanewise.functions.measures import each_of, first_that_holds, rate
 from lanewise.operators.calendar import days_spanned
 from lanewise.operators.frames import aggregate, over, stack
 from lanewise.operators.status import shipment_headers
-from lanewise.schema import EVENTS, FEEDS
+from lanewise.schema import EVENTS, FEEDS, Feed
 from lanewise.sources.records import Records
 
 # A drop is low when it is under half the daily mean of this many days before it.
@@ -18,9 +18,8 @@ BASELINE_DAYS = 7
 
 def drop_completeness(records: Records) -> DataFrame:
     """Rows per feed and day, days without any included, each rated missing, low or ok."""
-    rows = stack(records.versions(feed).selectExpr(f"'{feed}' AS table_name", "run_date", *feed.key) for feed in FEEDS)
     keys = ["table_name", "run_date"]
-    sent = aggregate(rows.where(records.calendar.holds("run_date")).distinct(), keys, staged_rows="count(*)")
+    sent = aggregate(stack(_sent_once(records, feed) for feed in FEEDS), keys, staged_rows="count(*)")
     days = days_spanned(sent.where("staged_rows > 0"), "run_date", records.calendar)
     expected = days.withColumn("table_name", each_of(FEEDS))
     counts = aggregate(stack([sent, expected]), keys, staged_rows="coalesce(sum(staged_rows), 0)")
@@ -41,3 +40,9 @@ def event_arrival_lag(records: Records) -> DataFrame:
     counts = aggregate(events, ["carrier_code", lag], event_count="count(*)")
     caught = f"sum(if(lag_days >= 0, event_count, 0)) {over(['carrier_code'], 'lag_days')}"
     return counts.withColumn("covered_share", rate(caught, f"sum(event_count) {over(['carrier_code'])}"))
+
+
+def _sent_once(records: Records, feed: Feed) -> DataFrame:
+    """The ``table_name`` and ``run_date`` of each version that the feed sent within the calendar."""
+    rows = records.versions(feed).select("run_date", *feed.key).where(records.calendar.holds("run_date"))
+    return records.salt(feed.key, feed).distinct(rows).selectExpr(f"'{feed}' AS table_name", "run_date")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.frames import aggregate, over, stack, with_columns
-from lanewise.operators.sizes import estimated_bytes, is_small, shuffled
+from lanewise.operators.sizes import estimated_bytes, is_small, shuffled, tasks_for
 
 # The rows to sample for each shuffle partition, and a first guess at a row's size in the files.
 SAMPLE_ROWS_PER_PARTITION = 400
@@ -27,6 +27,9 @@ TYPICAL_ROW_BYTES = 16
 # A key is hot, and is cut into slices, once it would fill a quarter of an average partition.
 SLICES_PER_PARTITION = 4
 
+# A task that removes copies holds the rows of no more than so many bytes of files.
+DISTINCT_BYTES_PER_TASK = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Salt:
@@ -128,6 +131,17 @@ class Salt:
         """:meth:`fold_hot_copies` for work in which copies count once."""
         return rows.distinct() if self.has_hot_record else rows
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``rows.distinct()`` for a plain scan with few copies, in tasks whose memory does not grow with it.
+
+        A plain distinct first puts each task's whole split into a hash table, which removes next to nothing.
+        Here only the rows of hot keys are folded ahead of the shuffle, and its tasks grow in number instead.
+        """
+        tasks = tasks_for(rows, DISTINCT_BYTES_PER_TASK)
+        if self.hot_hashes:
+            rows = stack([rows.where(f"NOT {self._is_hot}"), rows.where(self._is_hot).distinct()])
+        return rows.repartition(tasks, *rows.columns).distinct()
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle raw rows once for all later steps by :attr:`keys` or more. Copies may be dropped."""
         return self.deal(self.without_hot_copies(rows)).repartition(*self.keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from lanewise import schema
 from lanewise.functions.dates import Calendar
-from lanewise.operators import kpis, marts, rules, status
+from lanewise.operators import arrivals, kpis, marts, rules, skew, status
 from lanewise.warehouse import load, publish, repair, setup
 from tests import support
 from tests.awkward import awkward_rows
@@ -126,3 +126,20 @@ def test_an_upsert_does_not_gather_the_partitions_that_it_rewrites(spark, store,
     assert [value for _, value in values(store.read(table))] == [2, 1, 2, 1, 1, 1, 1, 1]
     assert len(store.unused_folders()) == 2
     assert "REBALANCE" not in written["ranged"][-1]
+
+
+def test_drops_are_counted_in_more_tasks_as_they_grow(drops, monkeypatch):
+    monkeypatch.setattr(skew, "DISTINCT_BYTES_PER_TASK", 4096)
+    tasks = []
+    for orders in (500, 5000):
+        counts = arrivals.drop_completeness(drops(*(support.order(number % orders) for number in range(orders + 9))))
+        tasks.append(int(re.search(r"hashpartitioning\(run_date#\d+, order_id#\d+L, (\d+)\)", plan_of(counts))[1]))
+        assert values(counts.where("staged_rows > 0"), "table_name", "staged_rows") == [("stg_orders", orders)]
+    assert tasks[1] >= 4 * tasks[0]
+
+
+def test_only_a_flood_of_copies_is_folded_ahead_of_a_distinct(spark, nothing_is_small):
+    for key, remaining, shuffles in (("id", 9000, 1), ("if(id % 3 = 0, -1, id)", 6001, 2)):
+        rows = spark.range(9000).selectExpr(f"{key} AS key")
+        once = skew.Salt.measure(rows, ["key"], ["key"]).distinct(rows)
+        assert (once.count(), plan_of(once).count("Exchange")) == (remaining, shuffles)
