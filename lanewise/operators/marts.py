@@ -15,13 +15,16 @@ from lanewise.functions.otif import delivery_status, lane_name, lateness_bucket
 from lanewise.operators import status
 from lanewise.operators.attributes import described, with_listed_service_level
 from lanewise.operators.frames import among, with_columns
-from lanewise.operators.sizes import tasks_for
+from lanewise.operators.sizes import is_small, tasks_for
 from lanewise.schema import (
     DIM_CARRIER,
     DIM_CUSTOMER,
+    DIM_LANE,
     DIM_PRODUCT,
     DIM_WAREHOUSE,
     EVENTS,
+    LANE_DETAILS,
+    LANE_KEY,
     LINE_KEY,
     ORDER_LINES,
     ORDERS,
@@ -52,8 +55,9 @@ ATTRIBUTE_COLUMNS = """
 
 SURROGATE_IDS = ["order_line_id", "customer_id", "product_id", "carrier_id", "warehouse_id", "lane_id"]
 
-# A task of the tracking mart takes the events of so many bytes of files, so that it can sort them in memory.
+# A task of a mart takes the events or lines of so many bytes of files, so that it can sort its rows in memory.
 EVENT_BYTES_PER_TASK = 6 * 2**20
+LINE_BYTES_PER_TASK = 3 * 2**19
 
 
 def mart_rows(records: Records, *, shipments: bool = True, customers: bool = False) -> DataFrame:
@@ -82,8 +86,20 @@ def order_attributes(records: Records) -> DataFrame:
 
 def wide_mart(records: Records) -> DataFrame:
     """:func:`order_attributes` and :func:`order_delivery` in one, with any surrogate ids there are."""
-    rows = status.leg_status(records, status.shipments_with_lanes(records), keep_unshipped=True)
-    rows = _with_lateness(_of_listed_orders(rows, records, customers=True), shipments=True)
+    shipments, lanes = status.shipments_with_lanes(records), records.lanes()
+    lane_columns = LANE_KEY + LANE_DETAILS
+    lane = f"struct({', '.join(lane_columns)})"
+    # Lanes that can be broadcast travel through the shuffles as their id alone.
+    by_id = records.id_columns(DIM_LANE) and is_small(lanes)
+    if by_id:
+        shipments = with_columns(shipments, unlisted_lane=f"if(lane_id IS NULL, {lane}, NULL)").drop(*lane_columns)
+    orders = _listed_orders(records, customers=True).drop("order_created_at", "order_status", "service_level_id")
+    tasks = tasks_for(records.versions(ORDER_LINES), LINE_BYTES_PER_TASK)
+    rows = status.leg_status_by_order(records, orders, shipments, tasks)
+    rows = _with_lateness(rows.where(records.calendar.holds("order_line_created_at")), shipments=True)
+    if by_id:
+        rows = records.look_up(rows, lanes.selectExpr("lane_id", f"{lane} AS lane"), ["lane_id"], None)
+        rows = with_columns(rows, lane="coalesce(lane, unlisted_lane)").select("*", "lane.*")
     rows = _with_line_attributes(_with_labels(rows), records)
     return rows.selectExpr(*among(rows, [*MART_KEY, *SURROGATE_IDS, *ATTRIBUTE_COLUMNS, *DELIVERY_COLUMNS]))
 
@@ -111,11 +127,13 @@ def _of_listed_orders(rows: DataFrame, records: Records, customers: bool) -> Dat
     This join comes last, so that the rows leave it grouped by order and the roll-ups count distinct
     orders without another shuffle.
     """
-    orders = with_listed_service_level(status.order_headers(records), records)
-    if customers:
-        orders = described(orders, records, DIM_CUSTOMER, feed=ORDERS)
     rows = rows.where(records.calendar.holds("order_line_created_at"))
-    return records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES).join(rows, orders)
+    return records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES).join(rows, _listed_orders(records, customers))
+
+
+def _listed_orders(records: Records, customers: bool) -> DataFrame:
+    orders = with_listed_service_level(status.order_headers(records), records)
+    return described(orders, records, DIM_CUSTOMER, feed=ORDERS) if customers else orders
 
 
 def _with_lateness(rows: DataFrame, shipments: bool) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lanewise.functions.otif import IS_DELIVERY, otif_flags
 from lanewise.operators.attributes import described
-from lanewise.operators.frames import aggregate
+from lanewise.operators.frames import aggregate, stack
 from lanewise.operators.sizes import shuffled
 from lanewise.schema import (
     DIM_CARRIER,
@@ -95,6 +95,29 @@ def leg_status(records: Records, *per_shipment: DataFrame, keep_unshipped: bool
     return joined.withColumns(otif_flags())
 
 
+def leg_status_by_order(records: Records, orders: DataFrame, shipments: DataFrame, tasks: int) -> DataFrame:
+    """The :func:`leg_status` of the lines of some ``orders``, shipped or not, with the columns of their order.
+
+    A join needs its rows dealt by all of its keys, but a window is content with part of them. So here
+    all four meet in windows, after one shuffle into ``tasks`` ranges of orders. Hot orders need two shuffles.
+    """
+    lines = records.current(ORDER_LINES).drop("run_date")
+    dates = ["promised_ship_date", "promised_delivery_date"]
+    promises = records.current(PROMISES).select(*LINE_KEY, *dates)
+    shipped = legs(records, first_deliveries(records), shipments).selectExpr("*", "true AS is_leg")
+    rows = stack([lines.selectExpr("*", "false AS is_leg"), stack([promises, shipped]).dropna(subset=LINE_KEY)])
+    by_order, is_kept = records.salt(["order_id"], ORDER_LINES, SHIPMENT_LINES), "NOT lacks_line AND is_leg = has_legs"
+    if not by_order.hot_hashes:
+        rows, is_kept = by_order.in_ranges(rows, orders, tasks), f"{is_kept} OR partner IS NOT NULL"
+    of_line = [name for name in (*lines.columns, *dates) if name not in LINE_KEY]
+    totals = {f"line_{name}": f"max({name})" for name in of_line}
+    totals |= {**LINE_TOTALS, "lacks_line": "min(is_leg)", "has_legs": "max(is_leg)"}
+    rows = records.salt(LINE_KEY, SHIPMENT_LINES).with_totals(rows, **totals)
+    rows = rows.where(is_kept).drop(*of_line, "is_leg", "lacks_line", "has_legs")
+    rows = by_order.join(rows, orders) if by_order.hot_hashes else by_order.paired(rows)
+    return rows.withColumnsRenamed({f"line_{name}": name for name in of_line}).withColumns(otif_flags())
+
+
 def shipped_leg_status(records: Records, *dimensions: Dimension) -> DataFrame:
     """The :func:`leg_status` of the legs whose shipment is known, with its columns and those of ``dimensions``."""
     shipments = described(shipment_headers(records), records, *dimensions, feed=SHIPMENTS)

@@ -143,3 +143,12 @@ def test_only_a_flood_of_copies_is_folded_ahead_of_a_distinct(spark, nothing_is_
         rows = spark.range(9000).selectExpr(f"{key} AS key")
         once = skew.Salt.measure(rows, ["key"], ["key"]).distinct(rows)
         assert (once.count(), plan_of(once).count("Exchange")) == (remaining, shuffles)
+
+
+def test_the_wide_mart_is_not_shuffled_between_its_lines_and_its_orders(awkward):
+    wide = marts.wide_mart(awkward)
+    above_the_lines, window, _ = plan_of(wide).partition("Window [max(")
+    assert window
+    assert "Exchange" not in above_the_lines
+    for half in (marts.order_delivery(awkward), marts.order_attributes(awkward)):
+        assert values(wide, *half.columns) == values(half)
