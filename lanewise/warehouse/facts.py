@@ -64,8 +64,11 @@ def merge_fact(changes: Transaction, fact: Fact, batch: Batch) -> DataFrame:
         if dimension is not DIM_SERVICE_LEVEL:
             rows = _with_member_id(rows, changes, dimension, drops, feed)
     rows = rows.selectExpr(*dict.fromkeys(fact.columns + feed.columns), "outcome", "reason", "is_written")
-    judged, write = changes.prepare(fact, rows), changes.append if feed.immutable else changes.upsert
-    write(fact, judged.where("is_written"), is_prepared=True)
+    judged = changes.prepare(fact, rows)
+    if feed.immutable or changes.is_blank(fact):
+        changes.append_kept(fact, judged.where("is_written"))
+    else:
+        changes.upsert(fact, judged.where("is_written"), is_prepared=True)
     return judged.where("outcome IS NOT NULL")
 
 

@@ -152,3 +152,13 @@ def test_the_wide_mart_is_not_shuffled_between_its_lines_and_its_orders(awkward)
     assert "Exchange" not in above_the_lines
     for half in (marts.order_delivery(awkward), marts.order_attributes(awkward)):
         assert values(wide, *half.columns) == values(half)
+
+
+def test_a_first_load_stores_its_facts_without_a_second_shuffle(store, drops, written, nothing_is_small):
+    rows = [support.order(1), support.line(1), support.promise(1), support.shipment(1), support.leg(1, 1)]
+    records = drops(*rows, support.event(1, "DELIVERED", "2025-01-07 08:00"))
+    setup.bootstrap(store, records)
+    load.replay(store, records)
+    for fact in schema.FACTS:
+        assert store.read(fact).count() == 1
+        assert "Exchange" not in "".join(written[fact.name])
