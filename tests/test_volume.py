@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 
 from lanewise import schema
@@ -130,6 +131,7 @@ def test_an_upsert_does_not_gather_the_partitions_that_it_rewrites(spark, store,
 
 def test_drops_are_counted_in_more_tasks_as_they_grow(drops, monkeypatch):
     monkeypatch.setattr(skew, "DISTINCT_BYTES_PER_TASK", 4096)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     tasks = []
     for orders in (500, 5000):
         counts = arrivals.drop_completeness(drops(*(support.order(number % orders) for number in range(orders + 9))))
